@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from pumpwatch.functions.sql import all_present, named
+from pumpwatch.functions.sql import all_present, named, quote
 from pumpwatch.functions.stats import exceeds_percent
 from pumpwatch.functions.text import match_key
 from pumpwatch.operators.checks import MAX_UNRESOLVED_PERCENT, tag_violations
 from pumpwatch.operators.components import connected_components
 from pumpwatch.operators.joins import Lookup, lookup_join
-from pumpwatch.operators.places import NAME_KEY
+from pumpwatch.operators.places import NAME_KEY, States
 from pumpwatch.operators.sampling import stratified_sample
 from pumpwatch.operators.similarity import similar_names
 from pumpwatch.runtime import materialize
@@ -22,6 +22,18 @@ def spelling_keys(bronze: DataFrame) -> DataFrame:
     return spellings.selectExpr("municipio", f"{match_key('municipio')} AS match_key", "n_rows")
 
 
+def state_spellings(bronze: DataFrame, states: States) -> DataFrame:
+    """Every distinct spelling of a state with its code, null if it is unknown, and its number of rows."""
+    spellings = bronze.groupBy("estado").agg(*named(n_rows="count(*)"))
+    return states.attach(spellings).select("estado", "uf_sigla", "n_rows")
+
+
+def matches_by(resolved: DataFrame, method: str) -> DataFrame:
+    """The name keys that one ``metodo_match`` turned into codes, with the rows and weeks that depend on each."""
+    usage = named(n_rows="count(*)", first_week="min(data_inicial)", last_week="max(data_inicial)")
+    return resolved.where(f"metodo_match = {quote(method)}").groupBy(*NAME_KEY, "codigo_ibge").agg(*usage)
+
+
 def match_rate_by_state(resolved: DataFrame, max_percent: float = MAX_UNRESOLVED_PERCENT) -> DataFrame:
     """Count rows by match method for each week and state, and flag groups with too many unresolved."""
     counts = named(

@@ -65,6 +65,26 @@ def rejected_cells(bronze: DataFrame) -> DataFrame:
     )
 
 
+def lenient_readings(bronze: DataFrame) -> DataFrame:
+    """Each distinct cell of the margin and coefficient columns, its count, and the ``value`` it is read as.
+
+    These columns reject no rows, so this is where values that silently became null show up.
+    """
+    cells = _lenient_cells(localized=False).values()
+    counts = (
+        bronze.groupingSets([[cell.source] for cell in cells], *(cell.source for cell in cells))
+        .agg(*named(n_cells="count(*)"))
+        .where(" OR ".join(f"{cell.source} IS NOT NULL" for cell in cells))
+    )
+    which = " ".join(f"WHEN {cell.source} IS NOT NULL THEN '{cell.source}'" for cell in cells)
+    return counts.selectExpr(
+        f"CASE {which} END AS column_name",
+        f"coalesce({', '.join(cell.source for cell in cells)}) AS raw_value",
+        f"coalesce({', '.join(cell.value_or_null for cell in cells)}) AS value",
+        "n_cells",
+    )
+
+
 def recover_localized_prices(rejected: DataFrame, states: States) -> DataFrame:
     """Type rejected rows again, now also accepting dd/MM/yyyy dates and decimal commas."""
     return _type_survey(rejected.where(_acceptable(localized=True)), states, localized=True)
@@ -136,7 +156,7 @@ def rejected_station_rows(bronze: DataFrame, states: States, municipalities: Mun
     return unreadable.union(unresolved.select(*bronze.columns, F.lit("unresolved")))
 
 
-def lenient_cells(localized: bool = False) -> dict[str, Cell]:
+def _lenient_cells(localized: bool) -> dict[str, Cell]:
     """The survey columns in which an unreadable cell, usually the marker '-', just means no value."""
     return {
         "margem_media_revenda": decimal_cell("margem_media_revenda", comma=localized),
@@ -177,7 +197,7 @@ def _type_survey(acceptable: DataFrame, states: States, localized: bool) -> Data
         strict["desvio_padrao_revenda"],
         strict["preco_minimo_revenda"],
         strict["preco_maximo_revenda"],
-        *(f"{cell.value_or_null} AS {name}" for name, cell in lenient_cells(localized).items()),
+        *(f"{cell.value_or_null} AS {name}" for name, cell in _lenient_cells(localized).items()),
         "_source_file",
         strict["ingested_at"],
     )

@@ -18,7 +18,7 @@ from pumpwatch.runtime import concurrently, materialize, utc_now
 from pumpwatch.sources.headers import data_rows, detect_headers
 from pumpwatch.sources.lake import CELL_COLUMNS, Lake
 from pumpwatch.sources.landing import CONTENT_KEY, FILE_FORMAT, fingerprint, first_copies, read_grid
-from pumpwatch.sources.tables import LINEAGE_COLUMNS, PARTITION_COLUMNS, SCHEMAS, text_schema
+from pumpwatch.sources.tables import LINEAGE_COLUMNS, PARTITION_COLUMNS, text_schema
 
 JOURNAL_COLUMNS = (*CONTENT_KEY, "input_file", "ano_mes")
 REFUSED_SCHEMA = text_schema("file_path", "fonte", "ano_mes", "file_hash", "reason", "refused_at")
@@ -48,7 +48,7 @@ def loaded_files(lake: Lake) -> DataFrame:
         ledger_records="count(*)",
         logged_rows="sum(n_rows)",
     )
-    logged = lake.appended(lake.ledger_path, SCHEMAS["ingestion_log"]).groupBy(*CONTENT_KEY).agg(*records)
+    logged = lake.ledger().groupBy(*CONTENT_KEY).agg(*records)
     stored = lake.bronze().groupBy("fonte", *named(file_hash="_file_hash")).agg(*named(bronze_rows="count(*)"))
     return logged.join(stored, list(CONTENT_KEY), "full").fillna(0, ["ledger_records", "logged_rows", "bronze_rows"])
 

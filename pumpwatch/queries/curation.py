@@ -12,6 +12,21 @@ def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
     return curation.spelling_keys(read_table(spark, folder, "weekly_prices"))
 
 
+def state_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spelling of a state in the weekly survey with its code. Rows without one can never be matched."""
+    return curation.state_spellings(read_table(spark, folder, "weekly_prices"), Silver.of_folder(spark, folder).states)
+
+
+def direct_match(spark: SparkSession, folder: str) -> DataFrame:
+    """The names that match the registry as they are, with their rows and time span."""
+    return curation.matches_by(Silver.of_folder(spark, folder).resolved, "direto")
+
+
+def exception_match(spark: SparkSession, folder: str) -> DataFrame:
+    """The dictionary entries that are in use, with the rows they rescue and when they were last needed."""
+    return curation.matches_by(Silver.of_folder(spark, folder).resolved, "exception_dict")
+
+
 def match_rate_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """How price rows were matched, by week and state."""
     return curation.match_rate_by_state(Silver.of_folder(spark, folder).resolved)

@@ -61,6 +61,11 @@ def ingest_survey_files(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_survey_files(_landed(spark, folder), new_lake(spark, folder, "ingestion_log"))
 
 
+def ingestion_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landed files and give the ledger's new records, without the run's own time and paths."""
+    return _loaded_lake(spark, folder).ledger().drop("logged_at", "output_path")
+
+
 def bronze_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landed files, then read the weekly feed back as one table, whatever the files' layouts."""
     return _loaded_lake(spark, folder).read("weekly_prices").select(*SURVEY_COLUMNS, "_source_file", "ano_mes")

@@ -6,6 +6,7 @@ from pumpwatch.operators import history, places, staging
 from pumpwatch.plans import stage
 from pumpwatch.plans.silver import Silver
 from pumpwatch.queries._lakes import LOOKUP_TABLES, new_lake
+from pumpwatch.sources.tables import read_table
 
 
 def typed_prices(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
@@ -25,6 +26,11 @@ def rejected_price_cells(spark: SparkSession, folder: str) -> DataFrame:
     return staging.rejected_cells(Silver.of_folder(spark, folder).raw("weekly_prices"))
 
 
+def lenient_decimal(spark: SparkSession, folder: str) -> DataFrame:
+    """How each distinct margin and coefficient cell is read, including those that silently become null."""
+    return staging.lenient_readings(read_table(spark, folder, "weekly_prices"))
+
+
 def municipality_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The municipalities of the newest registry snapshot, with the key on which names are matched."""
     return Silver.of_folder(spark, folder).dimension

@@ -9,10 +9,10 @@ WITH places AS (
     SELECT _source_file AS spelling, codigo_ibge, uf_sigla FROM ({resolved_only})
 ), cells AS (
     SELECT posto_id, upper(trim(produto)) AS produto,
-        if(trim(data_da_coleta) ~ '\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}',
+        if(regexp_full_match(trim(data_da_coleta), '\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}'),
            try_strptime(trim(data_da_coleta), ['%d/%m/%Y', '%Y-%m-%d'])::DATE, NULL) AS data_coleta,
         data_coleta - dayofweek(data_coleta)::INT AS data_inicial, codigo_ibge, uf_sigla, upper(trim(bandeira)) AS bandeira,
-        if(trim(valor_de_venda) ~ '[+-]?\d+([.,]\d+)?',
+        if(regexp_full_match(trim(valor_de_venda), '[+-]?\d+([.,]\d+)?'),
            try_cast(replace(trim(valor_de_venda), ',', '.') AS DECIMAL(10, 3)), NULL) AS valor_venda,
         try_cast(trim(_ingested_at) AS TIMESTAMP) AS ingested_at
     FROM station_prices JOIN places ON spelling = to_json([estado, municipio])::VARCHAR

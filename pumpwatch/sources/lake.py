@@ -71,6 +71,10 @@ class Lake:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(path)
 
+    def ledger(self) -> DataFrame:
+        """The records of the files loaded into this lake."""
+        return self.appended(self.ledger_path, SCHEMAS["ingestion_log"])
+
     def bronze(self, feed: str | None = None) -> DataFrame:
         """The price rows loaded into this lake. Given a ``feed``, no other feed's folders are even listed."""
         root = self.bronze_path()
@@ -89,7 +93,7 @@ class Lake:
             loaded = self.bronze(FEED_TABLES[name]).withColumn("posto_id", F.expr("try_cast(posto_id AS BIGINT)"))
             return history.union(loaded.select(*history.columns))
         if name == "ingestion_log":
-            return history.union(self.appended(self.ledger_path, SCHEMAS[name]))
+            return history.union(self.ledger())
         if name == "registry_snapshots" and (store := self.registry_store()).exists():
             return history.where(~F.col("snapshot_date").isin(store.progress()["days"])).union(store.read())
         return history

@@ -10,8 +10,19 @@ from dataclasses import dataclass
 
 from pumpwatch.functions.text import trim
 
-_ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_DAY_FIRST_DATE = r"(\d\d)/(\d\d)/(?!0000)(\d{4})"
+_ANY_YEAR = r"(?!0000)\d{4}"
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = rf"(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)"
+
+# The days of the calendar, as patterns of (year, month, day).
+_CALENDAR = (
+    (_ANY_YEAR, "(?:0[1-9]|1[0-2])", r"(?:0[1-9]|1\d|2[0-8])"),
+    (_ANY_YEAR, "(?:0[13-9]|1[0-2])", "(?:29|30)"),
+    (_ANY_YEAR, "(?:0[13578]|1[02])", "31"),
+    (_LEAP_YEAR, "02", "29"),
+)
+_ISO_DATE = "|".join(f"{year}-{month}-{day}" for year, month, day in _CALENDAR)
+_DAY_FIRST_DATE = "|".join(f"{day}/{month}/{year}" for year, month, day in _CALENDAR)
 _TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d++)?)?"
 _UTC_OFFSET = r"[+-](?:0\d|1[0-4]):[0-5]\d"
 
@@ -39,10 +50,8 @@ def date_cell(source: str, day_first: bool = False) -> Cell:
     """A valid yyyy-MM-dd date, or with ``day_first`` also dd/MM/yyyy."""
     text, shape = trim(source), _ISO_DATE
     if day_first:
-        text = f"regexp_replace({text}, r'{_DAY_FIRST_DATE}', '$3-$2-$1')"
-        shape = f"(?:{_ISO_DATE}|{_DAY_FIRST_DATE})"
-    value = f"try_cast({text} AS DATE)"
-    return Cell(source, f"({_has_shape(source, shape)} AND {value} IS NOT NULL)", value)
+        text, shape = f"array_join(reverse(split({text}, '/')), '-')", f"{_DAY_FIRST_DATE}|{_ISO_DATE}"
+    return Cell(source, _has_shape(source, shape), f"try_cast({text} AS DATE)")
 
 
 def decimal_cell(source: str, scale: int = 3, comma: bool = False) -> Cell:
@@ -50,38 +59,35 @@ def decimal_cell(source: str, scale: int = 3, comma: bool = False) -> Cell:
 
     With ``comma`` the decimal mark may be a comma as well as a point.
     """
-    value = f"try_cast({_number_text(source, comma)} AS DECIMAL(10, {scale}))"
-    return _number_cell(source, value, comma, always_fits=10 - scale)
+    text, mark = _number_text(source, comma)
+    digits = 10 - scale
+    rounds_over = f"9{{{digits}}}{mark}9{{{scale}}}[5-9]"
+    shape = rf"[+-]?0*(?!{rounds_over})\d{{1,{digits}}}+(?:{mark}\d++)?"
+    return Cell(source, _has_shape(source, shape), f"try_cast({text} AS DECIMAL(10, {scale}))")
 
 
 def integer_cell(source: str, comma: bool = False) -> Cell:
     """A plain number that fits an INT once rounded half away from zero, so '12.0' is 12."""
-    value = f"try_cast(try_cast({_number_text(source, comma)} AS DECIMAL(10, 0)) AS INT)"
-    return _number_cell(source, value, comma, always_fits=9)
+    text, mark = _number_text(source, comma)
+    value = f"try_cast(try_cast({text} AS DECIMAL(10, 0)) AS INT)"
+    shaped = _has_shape(source, rf"[+-]?\d++(?:{mark}\d++)?")
+    return Cell(source, f"({shaped} AND (octet_length({source}) < 10 OR {value} IS NOT NULL))", value)
 
 
 def timestamp_cell(source: str) -> Cell:
     """An ISO time as a TIMESTAMP_NTZ in UTC. A time without an offset is taken to be in UTC."""
-    text = trim(source)
-    shape = f"{_ISO_DATE}(?:[T ]{_TIME_OF_DAY}(?:{_UTC_OFFSET}|Z)?)?"
-    offset = rf"concat('UTC', regexp_extract({text}, r'{_UTC_OFFSET}\z', 0))"
-    value = (
-        f"IF(endswith({source}, '+00:00'), try_cast(substring_index({text}, '+', 1) AS TIMESTAMP_NTZ), "
-        f"convert_timezone({offset}, 'UTC', try_cast({text} AS TIMESTAMP_NTZ)))"
-    )
-    return Cell(source, f"({_has_shape(source, shape)} AND try_cast({text} AS DATE) IS NOT NULL)", value)
+    shape = f"(?:{_ISO_DATE})(?:[T ]{_TIME_OF_DAY}(?:{_UTC_OFFSET}|Z)?)?"
+    as_stamped = f"try_cast(substring_index({source}, '+', 1) AS TIMESTAMP_NTZ)"
+    local_time = rf"try_cast(regexp_extract({source}, r'\d.*\d', 0) AS TIMESTAMP_NTZ)"
+    in_any_zone = f"convert_timezone(concat('UTC', regexp_extract({source}, r'{_UTC_OFFSET}', 0)), 'UTC', {local_time})"
+    value = f"coalesce(IF(endswith({source}, '+00:00'), {as_stamped}, NULL), {in_any_zone})"
+    return Cell(source, _has_shape(source, shape), value)
 
 
-def _number_text(source: str, comma: bool) -> str:
-    return f"replace({trim(source)}, ',', '.')" if comma else trim(source)
-
-
-def _number_cell(source: str, value: str, comma: bool, always_fits: int) -> Cell:
-    """Cells of at most ``always_fits`` characters cannot overflow and need no trial cast."""
-    mark = "[.,]" if comma else r"\."
-    shaped = _has_shape(source, rf"[+-]?+\d++(?:{mark}\d++)?+")
-    return Cell(source, f"({shaped} AND (octet_length({source}) <= {always_fits} OR {value} IS NOT NULL))", value)
+def _number_text(source: str, comma: bool) -> tuple[str, str]:
+    """SQL for the number written with a point, and the pattern of the decimal marks that are allowed."""
+    return (f"replace({trim(source)}, ',', '.')", "[.,]") if comma else (trim(source), r"\.")
 
 
 def _has_shape(source: str, shape: str) -> str:
-    return rf"{source} RLIKE r'\A\p{{Zs}}*+{shape}\p{{Zs}}*+\z'"
+    return rf"{source} RLIKE r'\A\p{{Zs}}*+(?:{shape})\p{{Zs}}*+\z'"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from pumpwatch.functions.sql import named
 from pumpwatch.operators.joins import Lookup, lookup_join
-from pumpwatch.runtime import materialize_with
+from pumpwatch.runtime import materialize_step
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,14 +16,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shrinks by a constant factor per pass, so even a long chain takes few passes, and no component is ever
     gathered in one place. The label is one of the component's nodes.
     """
-    edges, n_edges = _links(edges)
-    merges = []
+    edges, merges = _links(edges), []
     for seed in count():
-        lowest = f"min(least(struct(xxhash64({seed}, node), node AS id), struct(xxhash64({seed}, other), other AS id)))"
-        merges.append(Lookup.measure(edges.groupBy("node").agg(*named(component=f"{lowest}.id"))))
+        ranked = f"struct(xxhash64({seed}, {{0}}), {{0}} AS id)".format
+        lowest = f"min(least({ranked('node')}, {ranked('other')})).id"
+        merges.append(Lookup.measure(edges.groupBy("node").agg(*named(component=lowest))))
         half_moved = lookup_join(edges, merges[-1], ["node"]).selectExpr("other AS node", "component AS other")
-        edges, n_edges = _links(lookup_join(half_moved, merges[-1], ["node"]).selectExpr("component AS node", "other"))
-        if n_edges == 0:
+        edges = _links(lookup_join(half_moved, merges[-1], ["node"]).selectExpr("component AS node", "other"))
+        if edges.isEmpty():
             break
 
     labels = merges.pop()
@@ -34,8 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.rows
 
 
-def _links(edges: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct edges in both directions, without loops, and their number."""
+def _links(edges: DataFrame) -> DataFrame:
+    """The distinct edges in both directions, without loops."""
     both_ways = edges.where("node <> other").selectExpr("stack(2, node, other, other, node) AS (node, other)")
-    links, figures = materialize_with(both_ways.distinct(), n_edges="count(*)")
-    return links, figures["n_edges"]
+    return materialize_step(both_ways.distinct())

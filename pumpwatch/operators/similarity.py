@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from pumpwatch.functions.sql import all_present, named
 from pumpwatch.operators.joins import Lookup, lookup_join
-from pumpwatch.runtime import materialize
+from pumpwatch.runtime import materialize_step
 
 
 def similar_names(
@@ -35,7 +35,7 @@ def similar_names(
     entries = side(names, True, f"explode(sequence({-max_distance}, {max_distance}))").union(side(others, False, "0"))
     found = []
     while True:
-        entries = materialize(_remove_segments(entries, within, max_distance))
+        entries = materialize_step(_remove_segments(entries, within, max_distance))
         blocks, figures = Lookup.measure_with(
             _shared_blocks(entries, max_distance, block_pairs), n_crowded="count_if(crowded)"
         )
@@ -77,12 +77,15 @@ def _remove_segments(entries: DataFrame, within: Sequence[str], k: int) -> DataF
 
 
 def _shared_blocks(entries: DataFrame, k: int, block_pairs: int) -> DataFrame:
-    """The blocks with names from both sides. Once at most k characters are left, nearly all pairs match."""
+    """The blocks with names from both sides.
+
+    With k characters or fewer left there are not enough for k + 1 segments, and most pairs match anyway.
+    """
     return (
         entries.groupBy("block")
-        .agg(*named(n_pairs="double(count_if(probes)) * count_if(NOT probes)", longest="max(length(rest))"))
+        .agg(*named(n_pairs="double(count_if(probes)) * count_if(NOT probes)", size="min(length(rest) - growth)"))
         .where("n_pairs > 0")
-        .selectExpr("block", f"n_pairs > {block_pairs} AND longest > {k} AS crowded")
+        .selectExpr("block", f"n_pairs > {block_pairs} AND size > {k} AS crowded")
     )
 
 

@@ -9,6 +9,7 @@ from pumpwatch.functions.sql import all_present, named
 from pumpwatch.functions.text import label, match_key, trim
 from pumpwatch.operators.groups import greatest_row
 from pumpwatch.operators.places import Municipalities, States, resolved_only
+from pumpwatch.runtime import counted
 
 PRICE_KEY = ("codigo_ibge", "produto", "data_inicial")
 WHOLESALE_KEY = ("data_inicial", "uf_sigla", "produto")
@@ -181,25 +182,36 @@ def _acceptable(localized: bool) -> str:
 
 
 def _type_survey(acceptable: DataFrame, states: States, localized: bool) -> DataFrame:
-    strict = {name: f"{cell.value} AS {name}" for name, cell in _strict_cells(localized).items()}
-    return states.attach(acceptable).selectExpr(
-        strict["data_inicial"],
-        strict["data_final"],
+    figures = acceptable.selectExpr(
+        "regiao",
+        "estado",
+        "municipio",
+        "produto",
+        "unidade_de_medida",
+        "_source_file",
+        *(f"{cell.value} AS {name}" for name, cell in _strict_cells(localized).items()),
+        *(f"{cell.value_or_null} AS {name}" for name, cell in _lenient_cells(localized).items()),
+    )
+    # Figures and text are compiled apart. Together they exceed the largest method that the JVM optimizes.
+    return states.attach(counted(figures, "rows_typed")).selectExpr(
+        "data_inicial",
+        "data_final",
         f"{label('regiao')} AS regiao",
         f"{label('estado')} AS uf_nome_raw",
         "uf_sigla",
         f"{label('municipio')} AS nome_municipio_raw",
         f"{match_key('municipio')} AS nome_municipio_normalizado",
         f"{label('produto')} AS produto",
-        strict["numero_postos_pesquisados"],
+        "numero_postos_pesquisados",
         f"{trim('unidade_de_medida')} AS unidade_medida",
-        strict["preco_medio_revenda"],
-        strict["desvio_padrao_revenda"],
-        strict["preco_minimo_revenda"],
-        strict["preco_maximo_revenda"],
-        *(f"{cell.value_or_null} AS {name}" for name, cell in _lenient_cells(localized).items()),
+        "preco_medio_revenda",
+        "desvio_padrao_revenda",
+        "preco_minimo_revenda",
+        "preco_maximo_revenda",
+        "margem_media_revenda",
+        "coef_variacao_revenda",
         "_source_file",
-        strict["ingested_at"],
+        "ingested_at",
     )
 
 

@@ -67,6 +67,25 @@ def materialize_with(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dic
     return stored, observation.get
 
 
+def materialize_step(rows: DataFrame) -> DataFrame:
+    """``materialize`` for rows that a loop joins with themselves, as a Parquet table in the shared folder.
+
+    A checkpoint inherits the size estimate of its plan, which such a loop would square in every pass until
+    planning stalls on the arithmetic. A table is sized by its files.
+    """
+    path = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def counted(rows: DataFrame, metric: str) -> DataFrame:
+    """Report the number of rows passing here to Spark's query listeners, under a name starting with ``metric``.
+
+    An observation is also a boundary in the plan: no filter is moved across it, and generated code ends at it.
+    """
+    return rows.observe(f"{metric}_{uuid.uuid4().hex}", *named(n_rows="count(*)"))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

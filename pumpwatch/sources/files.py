@@ -14,6 +14,10 @@ class Folder:
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._path_type(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path in full, so that it means the same to a job started elsewhere."""
+        return self._file_system.makeQualified(self._entry("")).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the entry ``name`` in it, exists."""
         return self._file_system.exists(self._entry(name))

@@ -45,8 +45,8 @@ class Lake:
 
     def adopt(self, folder: str, *names: str) -> "Lake":
         """Take the named raw tables of ``folder`` as the lake's history. They are read in place, never written."""
-        settings = self._settings.current()
-        self._settings.commit(settings, adopted={**settings.get("adopted", {}), **dict.fromkeys(names, folder)})
+        settings, tables = self._settings.current(), dict.fromkeys(names, Folder(self.spark, folder).absolute())
+        self._settings.commit(settings, adopted=settings.get("adopted", {}) | tables)
         return self
 
     def bronze_path(self) -> str:

@@ -1,6 +1,8 @@
 """Downloads of the municipality registry: pages of nested JSON, or of flat CSV as a fallback."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 
 from pumpwatch.functions.sql import all_present, quote, quote_all
 from pumpwatch.sources.delimited import cells, records, split_text, without_byte_order_mark
@@ -16,6 +18,16 @@ ITEM_SCHEMA = """STRUCT<
 >"""
 
 
+def read_download(spark: SparkSession, path: str, fetched_at: datetime) -> DataFrame:
+    """The .json or .csv files under ``path`` as the pages of one fetch, made at a time in UTC."""
+    return spark.read.text(path, wholetext=True).selectExpr(
+        "xxhash64(_metadata.file_path) AS payload_id",
+        f"TIMESTAMP_NTZ '{fetched_at}' AS fetched_at",
+        "lower(substring_index(_metadata.file_name, '.', -1)) AS formato",
+        "value AS payload",
+    )
+
+
 def parse_pages(payloads: DataFrame) -> DataFrame:
     """Add to each page whether it is ``readable``, with its JSON ``items`` or its CSV ``header``."""
     # The JSON parser ignores whatever follows a complete value. Parsing the page ahead of a marker shows

@@ -1,11 +1,10 @@
 """The declared schemas of the raw tables, and a reader for a folder that holds them as Parquet."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpwatch.operators.joins import estimated_bytes
+from pumpwatch.runtime import counted
 
 SURVEY_COLUMNS = (
     "data_inicial",
@@ -98,11 +97,10 @@ def spread(scan: DataFrame, by: str = "_metadata.row_index DIV 512") -> DataFram
     """Deal the rows of a file scan out to all cores if it has too few splits to keep them busy.
 
     Parsing costs several times as much as scanning, so this pays for a feed that sits in one file. Larger
-    inputs are returned as they are. The row count is observed after the shuffle because the optimizer
-    moves no filter across an observation; it would otherwise push the parsing back into the scan.
+    inputs are returned as they are. Counting the rows keeps the optimizer from moving the parsing back
+    ahead of the shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if estimated_bytes(scan) < _WORTH_SPREADING_BYTES or scan.rdd.getNumPartitions() >= cores * 0.75:
         return scan
-    dealt = scan.repartition(cores, F.expr(by)).select(*scan.columns)
-    return dealt.observe(f"rows_read_{uuid.uuid4().hex}", F.expr("count(*) AS n_rows"))
+    return counted(scan.repartition(cores, F.expr(by)).select(*scan.columns), "rows_read")

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Sequence
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 
 from pumpwatch.sources.tables import SCHEMAS, table_path
@@ -17,13 +18,20 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def tuples(table: pa.Table, columns: Sequence[str] | None = None) -> list[tuple]:
-    return list(zip(*(table[name].to_pylist() for name in columns or table.column_names)))
-
-
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """The same columns by name and the same rows as often, in any order. Only doubles may differ, slightly."""
     assert sorted(actual.column_names) == sorted(expected.column_names)
-    assert_same_rows(tuples(actual), tuples(expected, actual.column_names))
+    assert actual.num_rows == expected.num_rows
+    doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
+    order = [(name, "ascending") for name in sorted(actual.column_names, key=doubles.__contains__)]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in actual.column_names:
+        got, wanted = actual[name], expected[name].cast(actual[name].type)
+        if name in doubles:
+            assert got.is_null().equals(wanted.is_null()), name
+            np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
+        else:
+            assert got.equals(wanted), name
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:

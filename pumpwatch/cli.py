@@ -47,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     build = command(_build)
     build.add_argument("--strict", action="store_true", help="fail on an unreadable price row")
     for options in (weekly, build):
-        options.add_argument("--fail-on-checks", action="store_true", help=f"exit with {CHECKS_FAILED} if a check fails")
+        options.add_argument("--fail-on-checks", action="store_true", help=f"exit with {CHECKS_FAILED} if any fails")
 
     for run in (_increment, _backfill, _compact):
         command(run)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pumpwatch.functions.text import trim
 
-_ANY_YEAR = r"(?!0000)\d{4}"
+_ANY_YEAR = r"(?!0000)\d\d\d\d"
 _MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
 _LEAP_YEAR = rf"(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)"
 
@@ -23,7 +23,7 @@ _CALENDAR = (
 )
 _ISO_DATE = "|".join(f"{year}-{month}-{day}" for year, month, day in _CALENDAR)
 _DAY_FIRST_DATE = "|".join(f"{day}/{month}/{year}" for year, month, day in _CALENDAR)
-_TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d++)?)?"
+_TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?"
 _UTC_OFFSET = r"[+-](?:0\d|1[0-4]):[0-5]\d"
 
 
@@ -62,7 +62,7 @@ def decimal_cell(source: str, scale: int = 3, comma: bool = False) -> Cell:
     text, mark = _number_text(source, comma)
     digits = 10 - scale
     rounds_over = f"9{{{digits}}}{mark}9{{{scale}}}[5-9]"
-    shape = rf"[+-]?0*(?!{rounds_over})\d{{1,{digits}}}+(?:{mark}\d++)?"
+    shape = rf"[+-]?0*(?!{rounds_over})\d{{1,{digits}}}+(?:{mark}\d+)?"
     return Cell(source, _has_shape(source, shape), f"try_cast({text} AS DECIMAL(10, {scale}))")
 
 
@@ -70,7 +70,7 @@ def integer_cell(source: str, comma: bool = False) -> Cell:
     """A plain number that fits an INT once rounded half away from zero, so '12.0' is 12."""
     text, mark = _number_text(source, comma)
     value = f"try_cast(try_cast({text} AS DECIMAL(10, 0)) AS INT)"
-    shaped = _has_shape(source, rf"[+-]?\d++(?:{mark}\d++)?")
+    shaped = _has_shape(source, rf"[+-]?\d+(?:{mark}\d+)?")
     return Cell(source, f"({shaped} AND (octet_length({source}) < 10 OR {value} IS NOT NULL))", value)
 
 
@@ -90,4 +90,4 @@ def _number_text(source: str, comma: bool) -> tuple[str, str]:
 
 
 def _has_shape(source: str, shape: str) -> str:
-    return rf"{source} RLIKE r'\A\p{{Zs}}*+(?:{shape})\p{{Zs}}*+\z'"
+    return rf"{source} RLIKE r'\A\p{{Zs}}*(?:{shape})\p{{Zs}}*\z'"

@@ -12,8 +12,8 @@ def named(**expressions: str) -> list[Column]:
 
 
 def quote(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    """``text`` as a SQL string literal, safe from the parser's ``${variable}`` substitution too."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
     return f"'{escaped}'"
 
 

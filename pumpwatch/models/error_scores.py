@@ -1,9 +1,9 @@
 """Finding likely recording errors without labels.
 
-Each row gets a few signals that are near 0 for a sound row. Their distributions are learned per product from
-the rows themselves, and a row's score adds up how improbable its signals are, as in outlier detection by
-empirical tail probabilities (Li and others, ECOD, 2022). No threshold is set by hand, so a product whose
-prices vary a lot is judged by its own standard.
+Each row gets a few signals that are near 0 for a sound row. How large each signal ordinarily gets is learned
+per product from the rows themselves, so a product whose prices vary a lot is judged by its own standard. A
+row's score is the negative log-likelihood of its signals under Cauchy distributions of those scales: their
+heavy tails keep one large signal from outweighing several that agree.
 """
 
 from pyspark.sql import DataFrame
@@ -21,6 +21,7 @@ _SHOWN = (
     "nome_municipio_raw",
     "produto",
     "data_inicial",
+    "data_final",
     "preco_medio_revenda",
     "preco_minimo_revenda",
     "preco_maximo_revenda",
@@ -29,26 +30,37 @@ _SHOWN = (
     "ingested_at",
 )
 _STATE_WEEK = ("uf_sigla", "produto", "data_inicial")
-_BINS_PER_DECADE = 16
+
+# A signal's scale is this quantile of it, but no less than rounding alone could cause.
+_ORDINARY_SHARE = 0.9
+_LEAST_SCALE = 0.005
+
+# A product with fewer rows than this is judged by the mean scales of the others.
+_ROWS_TO_LEARN_FROM = 100
 
 
 def _gap(value: str, expected: str) -> str:
     """SQL for a relative difference that stays between 0 and 1 even for zero and negative prices."""
-    return f"try_divide(abs(double({value}) - {expected}), abs(double({value})) + abs({expected}))"
+    a, b = f"double({value})", f"double({expected})"
+    return f"coalesce(try_divide(abs({a} - {b}), abs({a}) + abs({b})), 0)"
 
 
 _NEAREST_IN_RANGE = "least(greatest(preco_medio_revenda, preco_minimo_revenda), preco_maximo_revenda)"
-SIGNALS = {
+_COEFFICIENT = "try_divide(double(desvio_padrao_revenda), preco_medio_revenda)"
+_IMPOSSIBLE = """preco_medio_revenda <= 0 OR preco_minimo_revenda > preco_maximo_revenda OR desvio_padrao_revenda < 0
+                 OR numero_postos_pesquisados < 1"""
+_OWN_SIGNALS = {
+    "outside_own_range": _gap("preco_medio_revenda", _NEAREST_IN_RANGE),
+    "wide_range": _gap("preco_maximo_revenda", "preco_minimo_revenda"),
+    "coefficient": _gap("1 + coef_variacao_revenda", f"1 + {_COEFFICIENT}"),
+    "period": _gap("datediff(data_final, data_inicial)", "6"),
+    "impossible_figure": f"IF({_IMPOSSIBLE}, 1D, 0D)",
+}
+_PEER_SIGNALS = {
     "own_history": _gap("preco_medio_revenda", "usual_price"),
     "state_prices": _gap("preco_medio_revenda", "state_price"),
-    "outside_own_range": _gap("preco_medio_revenda", _NEAREST_IN_RANGE),
-    "range_width": (
-        f"IF(preco_minimo_revenda > preco_maximo_revenda, 1, {_gap('preco_maximo_revenda', 'preco_minimo_revenda')})"
-    ),
-    "deviation": (
-        f"IF(desvio_padrao_revenda < 0, 1, {_gap('preco_medio_revenda + desvio_padrao_revenda', 'preco_medio_revenda')})"
-    ),
 }
+SIGNALS = (*_OWN_SIGNALS, *_PEER_SIGNALS)
 
 
 def error_scores(resolved: DataFrame) -> DataFrame:
@@ -57,35 +69,45 @@ def error_scores(resolved: DataFrame) -> DataFrame:
     Adds ``usual_price`` and ``state_price`` for comparison, ``error_score``, the ``main_reason`` among the
     ``SIGNALS``, and ``review_rank``, which starts at 1 for the most suspect row and is shared by equal scores.
     """
-    rows = materialize(resolved.where(all_present("produto", "preco_medio_revenda")).select(*_SHOWN))
-    usual, state = concurrently(
-        rows.sparkSession, lambda: Lookup.measure(_usual_prices(rows)), lambda: Lookup.measure(_state_prices(rows))
-    )
-    compared = lookup_join(lookup_join(rows, usual, PRICE_KEY, "left"), state, _STATE_WEEK, "left")
-    # Signals are binned on a log scale. A missing signal counts as a sound one.
-    bins = ", ".join(f"int({_BINS_PER_DECADE} * log10(1 + 1000 * coalesce({sql}, 0)))" for sql in SIGNALS.values())
-    binned = materialize(compared.selectExpr(*_SHOWN, "usual_price", "state_price", f"array({bins}) AS bins"))
-
-    surprises = {name: f"tails[{i}].surprise[bins[{i}]]" for i, name in enumerate(SIGNALS)}
+    signals = materialize(_signals(resolved))
+    scales, overall = _learn_scales(signals)
+    surprises = {
+        name: f"log1p(pow({name} / coalesce({name}_scale, {overall[name] or _LEAST_SCALE}D), 2))" for name in SIGNALS
+    }
     reasons = ", ".join(f"named_struct('surprise', {sql}, 'name', '{name}')" for name, sql in surprises.items())
-    scored = lookup_join(binned, _tails(binned), ["produto"]).selectExpr(
+    scored = lookup_join(signals, scales, ["produto"], "left").selectExpr(
         *_SHOWN,
         "usual_price",
         "state_price",
         f"rint(100 * ({' + '.join(surprises.values())})) / 100 AS error_score",
         f"greatest({reasons}).name AS main_reason",
     )
-    return lookup_join(scored, _ranks(scored), ["error_score"]).select(*scored.columns, "review_rank")
+    return lookup_join(scored, _ranks(scored), ["error_score"], "left").select(*scored.columns, "review_rank")
+
+
+def _signals(resolved: DataFrame) -> DataFrame:
+    priced = resolved.where(all_present("produto", "preco_medio_revenda"))
+    rows = materialize(priced.select(*_SHOWN, *named(**_OWN_SIGNALS)))
+    usual, state = concurrently(
+        rows.sparkSession, lambda: Lookup.measure(_usual_prices(rows)), lambda: Lookup.measure(_state_prices(rows))
+    )
+    compared = lookup_join(lookup_join(rows, usual, PRICE_KEY, "left"), state, _STATE_WEEK, "left")
+    return compared.select("*", *named(**_PEER_SIGNALS))
 
 
 def _usual_prices(rows: DataFrame) -> DataFrame:
     """Per municipality, product and week, the median of its prices in the four weeks before and after."""
-    weeks = rows.where(all_present(*PRICE_KEY)).groupBy(*PRICE_KEY).agg(*named(price="double(avg(preco_medio_revenda))"))
     around = " || ".join(
         f"collect_list(price) OVER ({SERIES} RANGE BETWEEN {frame})"
         for frame in ("28 PRECEDING AND 1 PRECEDING", "1 FOLLOWING AND 28 FOLLOWING")
     )
-    return with_array_median(weeks.selectExpr(*PRICE_KEY, f"{around} AS around"), "around", "usual_price").drop("around")
+    weeks = (
+        rows.where(all_present(*PRICE_KEY))
+        .groupBy(*PRICE_KEY)
+        .agg(*named(price="double(avg(preco_medio_revenda))"))
+        .selectExpr(*PRICE_KEY, f"{around} AS around")
+    )
+    return with_array_median(weeks, "around", "usual_price").drop("around")
 
 
 def _state_prices(rows: DataFrame) -> DataFrame:
@@ -93,22 +115,21 @@ def _state_prices(rows: DataFrame) -> DataFrame:
     return medians.selectExpr(*_STATE_WEEK, "double(median) AS state_price")
 
 
-def _tails(binned: DataFrame) -> DataFrame:
-    """The model: per product, signal and bin, minus the log of the share of rows in that bin or beyond."""
-    beyond = "aggregate(counts, 0L, (total, entry) -> total + IF(entry.bin >= bin, entry.n, 0))"
-    return (
-        binned.selectExpr("produto", "posexplode(bins) AS (signal, bin)")
-        .groupBy("produto", "signal", "bin")
-        .agg(*named(n="count(*)"))
-        .groupBy("produto", "signal")
-        .agg(*named(counts="collect_list(struct(bin, n))", n_rows="sum(n)", last_bin="max(bin)"))
-        .selectExpr("produto", "signal", f"transform(sequence(0, last_bin), bin -> ln(n_rows / {beyond})) AS surprise")
-        .groupBy("produto")
-        .agg(*named(tails="sort_array(collect_list(struct(signal, surprise)))"))
-    )
+def _learn_scales(signals: DataFrame) -> tuple[Lookup, dict]:
+    """The model: each signal's scale per product, and the means of those scales.
+
+    Signals are counted in thousandths, so a quantile needs 1,001 counters at most and is the same in every run.
+    """
+    scales = {
+        f"{name}_scale": f"greatest(percentile(int(1000 * {name}), {_ORDINARY_SHARE}) / 1000, {_LEAST_SCALE})"
+        for name in SIGNALS
+    }
+    products = signals.groupBy("produto").agg(*named(n_rows="count(*)", **scales))
+    overall = {name: f"avg({name}_scale)" for name in SIGNALS}
+    return Lookup.measure_with(products.where(f"n_rows >= {_ROWS_TO_LEARN_FROM}"), **overall)
 
 
 def _ranks(scored: DataFrame) -> DataFrame:
-    """The rank of each distinct score. Scores have two decimals, so there are some thousands at most."""
+    """The rank of each distinct score. Scores are below 100 and have two decimals, so they fit one task."""
     ahead = "sum(count(*)) OVER (ORDER BY error_score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return scored.groupBy("error_score").agg(*named(review_rank=f"1 + coalesce({ahead}, 0)"))

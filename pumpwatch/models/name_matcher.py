@@ -16,6 +16,7 @@ from pumpwatch.operators.similarity import similar_names
 from pumpwatch.runtime import materialize
 
 _SPELLING = ("uf_sigla", "spelling")
+_CANDIDATE = "struct(text, core, code)"
 _FRAGMENT_LENGTH = 4
 
 
@@ -31,12 +32,10 @@ def match_names(
     requests = materialize(
         _labels(exceptions, registered).union(unresolved).selectExpr("*", f"{match_key('name_key')} AS spelling")
     )
-    official = materialize(_official_names(registry, registered))
+    official = _official_names(registry, registered)
     spellings = requests.groupBy(*_SPELLING).agg(*named(known_code="min(known_code)"))
-
-    pairs = lookup_join(lookup_join(_candidates(spellings, official), spellings, _SPELLING), official, ["uf_sigla", "name"])
     clues = materialize(
-        pairs.selectExpr(
+        _candidates(_with_cores(spellings, official)).selectExpr(
             *_SPELLING,
             "name",
             "codigo_ibge",
@@ -85,46 +84,57 @@ def _official_names(registry: DataFrame, registered: Lookup) -> DataFrame:
     )
 
 
-def _candidates(spellings: DataFrame, official: DataFrame) -> DataFrame:
-    """Pair each ``spelling`` with the official names that are plausible for it, and give both their ``core``.
-
-    A name is plausible if it or its core is within two edits, or if it alone in its state has a fragment
-    of the spelling. A text's core is its most distinctive word: long, and rare among official names.
-    """
-    texts = spellings.selectExpr("uf_sigla", "spelling AS text", "false AS official").union(
-        official.selectExpr("uf_sigla", "name", "true")
+def _with_cores(spellings: DataFrame, official: DataFrame) -> DataFrame:
+    """Both kinds of ``text`` with their ``core``, the most distinctive word: long, and rare in official names."""
+    texts = spellings.selectExpr("uf_sigla", "spelling AS text", "known_code AS code", "false AS official").union(
+        official.selectExpr("uf_sigla", "name", "codigo_ibge", "true")
     )
     words = texts.selectExpr("*", r"explode(split(text, r'[^\p{L}\p{N}]+')) AS word")
     uses = words.where("official").groupBy("word").agg(*named(uses="count(*)")).where("uses > 1")
-    cores = Lookup.measure(
+    return materialize(
         lookup_join(words, uses, ["word"], "left")
         .groupBy(*texts.columns)
         .agg(*named(core="max(struct(length(word) - log2(coalesce(uses, 1)), word)).word"))
     )
 
-    # Silent and doubled letters are the commonest slips, so they are not counted as edits here.
+
+def _candidates(texts: DataFrame) -> DataFrame:
+    """Each spelling paired with the official names of its state that are plausible for it."""
+    pair = (
+        "uf_sigla",
+        "text AS spelling",
+        "core AS spelling_core",
+        "code AS known_code",
+        "candidate.text AS name",
+        "candidate.core AS name_core",
+        "candidate.code AS codigo_ibge",
+    )
+    return _within_two_edits(texts).selectExpr(*pair).union(_by_telling_fragment(texts).selectExpr(*pair)).distinct()
+
+
+def _within_two_edits(texts: DataFrame) -> DataFrame:
+    """Candidates that are close as a whole or in their core. Silent and doubled letters are not counted."""
     sound = r"regexp_replace(replace({}, 'h', ''), r'(\p{{L}})\1', '$1')".format
-    views = cores.rows.selectExpr("*", f"posexplode(array({sound('text')}, {sound('core')})) AS (view, name)")
-    within = ["uf_sigla", "view"]
-    close = similar_names(views.where("NOT official"), views.where("official"), within)
-    bearers = views.where("official").selectExpr(*within, "name AS other", "text AS candidate")
-    by_edits = lookup_join(views.where("NOT official"), lookup_join(close, bearers, [*within, "other"]), [*within, "name"])
+    views = texts.selectExpr("*", f"posexplode(array({sound('text')}, {sound('core')})) AS (view, name)")
+    spellings, official, within = views.where("NOT official"), views.where("official"), ["uf_sigla", "view"]
+    bearers = official.selectExpr(*within, "name AS other", f"{_CANDIDATE} AS candidate")
+    close = lookup_join(similar_names(spellings, official, within), bearers, [*within, "other"])
+    return lookup_join(spellings, close, [*within, "name"])
 
+
+def _by_telling_fragment(texts: DataFrame) -> DataFrame:
+    """Candidates that alone in their state contain some fragment of the spelling, however far apart they are."""
     starts = f"sequence(1, greatest(length(text) - {_FRAGMENT_LENGTH} + 1, 1))"
-    fragments = cores.rows.selectExpr(
-        "*", f"explode(transform({starts}, i -> substr(text, i, {_FRAGMENT_LENGTH}))) AS fragment"
+    fragments = texts.selectExpr("*", f"explode({starts}) AS start").selectExpr(
+        "*", f"substr(text, start, {_FRAGMENT_LENGTH}) AS fragment"
     )
     telling = (
         fragments.where("official")
         .groupBy("uf_sigla", "fragment")
-        .agg(*named(candidate="IF(min(text) = max(text), min(text), NULL)"))
+        .agg(*named(candidate=f"IF(min(text) = max(text), min({_CANDIDATE}), NULL)"))
         .where("candidate IS NOT NULL")
     )
-    by_fragment = lookup_join(fragments.where("NOT official"), telling, ["uf_sigla", "fragment"])
-
-    pair = ("uf_sigla", "text AS spelling", "core AS spelling_core", "candidate AS name")
-    pairs = by_edits.selectExpr(*pair).union(by_fragment.selectExpr(*pair)).distinct()
-    return lookup_join(pairs, cores.part("official", "uf_sigla", "text AS name", "core AS name_core"), ["uf_sigla", "name"])
+    return lookup_join(fragments.where("NOT official"), telling, ["uf_sigla", "fragment"])
 
 
 def _clues() -> str:

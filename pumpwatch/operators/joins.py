@@ -96,21 +96,21 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: st
     Unlike a hash of the row, the partition also separates identical rows; unlike a random number, it is
     the same when a lost task runs again.
     """
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if facts.isStreaming:
         facts, lookup = (side.withColumn("_pieces", F.lit(_STREAM_PIECES)) for side in (facts, lookup))
     else:
         facts, lookup = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (facts, lookup))
-        hot = F.broadcast(_hot_keys(facts))
+        hot = F.broadcast(_hot_keys(facts, tasks))
         facts, lookup = (side.join(hot, "_key_hash", "left").drop("_key_hash") for side in (facts, lookup))
     facts = facts.withColumn("_salt", F.expr("pmod(spark_partition_id(), coalesce(_pieces, 1))"))
     lookup = lookup.withColumn("_salt", F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1))"))
-    lookup = lookup.drop("_pieces").hint("merge")
-    return facts.drop("_pieces").join(lookup, [*on, "_salt"], how).drop("_salt")
+    facts, lookup = (side.drop("_pieces").repartition(tasks, *on, "_salt") for side in (facts, lookup))
+    return facts.join(lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame) -> DataFrame:
-    """The keys that hold more than one task's share of the rows: fewer keys than tasks, by construction."""
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _hot_keys(facts: DataFrame, tasks: int) -> DataFrame:
+    """The keys with more than a quarter of one task's rows: under four per task, so safe to broadcast."""
     counts, figures = materialize_with(facts.groupBy("_key_hash").count(), n_rows="coalesce(sum(count), 0)")
-    share = figures["n_rows"] // tasks + 1
-    return counts.where(f"count > {share}").selectExpr("_key_hash", f"int(ceil(count / {share})) AS _pieces")
+    piece = figures["n_rows"] // (4 * tasks) + 1
+    return counts.where(f"count > {piece}").selectExpr("_key_hash", f"int(ceil(count / {piece})) AS _pieces")

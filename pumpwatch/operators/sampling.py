@@ -15,8 +15,8 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     hash, so they are counted first and draw together: among n copies the next arrival comes after an
     exponential time divided by the number still waiting, and only the first ``size`` arrivals can win.
     """
-    uniform = f"(shiftrightunsigned(xxhash64({seed}, _hash, i), 11) + 0.5D) / {2**53}"
-    arrival = f"aggregate(sequence(0, _copy), 0D, (elapsed, i) -> elapsed - ln({uniform}) / (_copies - i))"
+    wait = f"-ln((shiftrightunsigned(xxhash64({seed}, _hash, {{0}}), 11) + 0.5D) / {2**53}) / (_copies - {{0}})".format
+    arrival = f"IF(_copy = 0, {wait(0)}, aggregate(sequence(0, _copy), 0D, (elapsed, i) -> elapsed + {wait('i')}))"
     tickets = (
         rows.groupBy(*rows.columns)
         .agg(*named(_copies="count(*)"))

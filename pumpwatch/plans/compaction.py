@@ -38,9 +38,9 @@ def compact_bronze(lake: Lake, small_file_bytes: int = SMALL_FILE_BYTES) -> Data
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(copy)
         after = _inventory(lake, copy, small_file_bytes)
 
-    report = before.selectExpr(*PARTITION_COLUMNS, "n_files AS files_before", "digest AS original").join(
-        after.selectExpr(*PARTITION_COLUMNS, "n_files AS files_after", "digest AS copy"), list(PARTITION_COLUMNS), "full"
-    )
+    old = before.selectExpr(*PARTITION_COLUMNS, "n_files AS files_before", "digest AS original")
+    new = after.selectExpr(*PARTITION_COLUMNS, "n_files AS files_after", "digest AS copy")
+    report = old.join(new, list(PARTITION_COLUMNS), "full")
     if not report.where("original IS DISTINCT FROM copy").isEmpty():
         raise CompactionError(f"{copy} differs from {original} and was not published.")
     lake.switch_bronze(copy)
@@ -50,7 +50,7 @@ def compact_bronze(lake: Lake, small_file_bytes: int = SMALL_FILE_BYTES) -> Data
 def _inventory(lake: Lake, path: str, small_file_bytes: int) -> DataFrame:
     """Per partition, its files and bytes and a digest of its rows that ignores their order."""
     rows = read_bronze(lake.spark, path)
-    files = rows.groupBy(*PARTITION_COLUMNS, "_metadata.file_path", "_metadata.file_size").agg(
+    files = rows.groupBy(*PARTITION_COLUMNS, "_metadata.file_name", "_metadata.file_size").agg(
         *named(n_rows="count(*)", checksum=f"sum(CAST({row_hash(rows.columns)} AS DECIMAL(28, 0)))")
     )
     totals = named(
@@ -69,7 +69,7 @@ def _repack(lake: Lake, path: str, inventory: DataFrame, small_file_bytes: int)
         inventory.selectExpr(*PARTITION_COLUMNS, f"{wanted} AS n_pieces"), n_files="coalesce(sum(n_pieces), 0)"
     )
     rows = read_bronze(lake.spark, path)
-    runs = rows.selectExpr("*", "xxhash64(_metadata.file_path, _metadata.row_index DIV 1024) AS run")
+    runs = rows.selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index DIV 1024) AS run")
     tasks = max(figures["n_files"], lake.spark.sparkContext.defaultParallelism)
     dealt = lookup_join(runs, plan, PARTITION_COLUMNS).repartition(
         tasks, *PARTITION_COLUMNS, F.expr("pmod(run, n_pieces)")

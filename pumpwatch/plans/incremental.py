@@ -36,7 +36,7 @@ def refresh_state_prices(lake: Lake, until: datetime | None = None) -> None:
     the order in which they happen, and rows already counted are not matched again when the registry or the
     dictionary changes.
     """
-    table = lake.table(STATE_WEEK_TOTALS, BY_WEEK)
+    table = lake.table(STATE_WEEK_TOTALS, BY_WEEK, small_partitions=True)
     mark = table.progress().get("loaded_through")
     start = datetime.fromisoformat(mark) + timedelta(microseconds=1) if mark else None
     increment = Silver(lake.read).loaded_between(start, until)

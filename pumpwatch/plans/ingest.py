@@ -177,8 +177,8 @@ def _statuses(prints: DataFrame, contents: Lookup, readable: Lookup) -> DataFram
     decoded = readable.part(
         "true", *key, "IF(accepted, file_path, NULL) AS loaded_path", "header_row", "n_rows", f"{_N_COLS} AS n_cols"
     )
-    judged = lookup_join(lookup_join(prints, contents.part("logged", *key, "logged"), key, "left"), decoded, key, "left")
-    return judged.selectExpr(
+    checked = lookup_join(prints, contents.part("logged", *key, "logged"), key, "left")
+    return lookup_join(checked, decoded, key, "left").selectExpr(
         "file_path",
         "fonte",
         "ano_mes",

@@ -40,18 +40,20 @@ class Check:
     dataset: str
     suspect: str | None = None
     evaluate: Callable[[DataFrame], DataFrame] | None = None
+    column: str | None = None
     severity: str = "error"
 
 
 def not_null(dataset: str, *columns: str) -> list[Check]:
     """One check per column, failed by each row in which it is null."""
-    return [Check(f"not_null:{dataset}.{column}", dataset, f"{column} IS NULL") for column in columns]
+    return [Check(f"not_null:{dataset}.{column}", dataset, f"{column} IS NULL", column=column) for column in columns]
 
 
 def accepted_values(dataset: str, column: str, accepted: Sequence[str], severity: str = "error") -> Check:
     """A check that is failed once by each distinct value outside the list."""
     evaluate = partial(checks.check_accepted_values, column=column, accepted=accepted)
-    return Check(f"accepted_values:{dataset}.{column}", dataset, checks.outside(column, accepted), evaluate, severity)
+    suspect = checks.outside(column, accepted)
+    return Check(f"accepted_values:{dataset}.{column}", dataset, suspect, evaluate, column, severity)
 
 
 NOT_NULL_CHECKS = (
@@ -115,12 +117,16 @@ def store_failures(datasets: Mapping[str, DataFrame], lake: Lake, suite: Sequenc
 
 
 def violations(datasets: Mapping[str, DataFrame], suite: Sequence[Check] = SUITE) -> DataFrame:
-    """All violations in one table: ``check_name``, a few common columns and the whole row as JSON."""
+    """All violations in one table: the check and what it checks, a few common columns, and the row as JSON."""
     by_dataset = defaultdict(list)
     for check in suite:
         by_dataset[check.dataset].append(check)
-    found = (rows for name, its_checks in by_dataset.items() for rows in _check_dataset(datasets[name], its_checks))
-    return reduce(DataFrame.union, map(_as_audit_rows, found))
+    parts = [
+        _as_audit_rows(found, name, its_checks)
+        for name, its_checks in by_dataset.items()
+        for found in _check_dataset(datasets[name], its_checks)
+    ]
+    return reduce(DataFrame.union, parts)
 
 
 def _check_dataset(rows: DataFrame, suite: Sequence[Check]) -> Iterator[DataFrame]:
@@ -137,11 +143,13 @@ def _check_dataset(rows: DataFrame, suite: Sequence[Check]) -> Iterator[DataFram
             yield check.evaluate(examined).selectExpr("*", f"{quote(check.name)} AS check_name")
 
 
-def _as_audit_rows(found: DataFrame) -> DataFrame:
+def _as_audit_rows(found: DataFrame, dataset: str, suite: Sequence[Check]) -> DataFrame:
+    columns = quote_all(text for check in suite for text in (check.name, check.column or ""))
+    subject = (f"{quote(dataset)} AS dataset", f"nullif(map({columns})[check_name], '') AS column_name")
     present = [column for column in found.columns if column != "check_name"]
     copied = (name if name in present else f"CAST(NULL AS {kind}) AS {name}" for name, kind in _AUDIT_COLUMNS.items())
-    whole = f"to_json(struct({', '.join(present)}), map('ignoreNullFields', 'false'))"
-    return found.selectExpr("check_name", *copied, f"{whole} AS failing_row")
+    whole = f"to_json(struct({', '.join([*subject, *present])}), map('ignoreNullFields', 'false'))"
+    return found.selectExpr("check_name", *subject, *copied, f"{whole} AS failing_row")
 
 
 def _status(check: Check, failures: int) -> str:

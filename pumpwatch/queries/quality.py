@@ -8,16 +8,11 @@ from pumpwatch.plans.silver import Silver
 from pumpwatch.queries._lakes import new_lake
 from pumpwatch.runtime import materialize
 
-_CHECKED_COLUMN = (
-    r"regexp_extract(check_name, r':(\w+)', 1) AS dataset",
-    "substring_index(check_name, '.', -1) AS column_name",
-)
-
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the dictionary, silver and gold in which a required column is null."""
     found = quality.violations(_checked_datasets(spark, folder), quality.NOT_NULL_CHECKS)
-    return found.selectExpr(*_CHECKED_COLUMN, "codigo_ibge", "uf_sigla", "produto", "data_inicial")
+    return found.select("dataset", "column_name", "codigo_ibge", "uf_sigla", "produto", "data_inicial")
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,7 +20,7 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
     silver = Silver.of_folder(spark, folder)
     datasets = {"municipality_dimension": silver.dimension, "typed_prices": silver.typed}
     found = quality.violations(datasets, quality.ACCEPTED_VALUES_CHECKS)
-    return found.selectExpr(*_CHECKED_COLUMN, "bad_value", "n_records")
+    return found.select("dataset", "column_name", "bad_value", "n_records")
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +55,8 @@ def bronze_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Store the violations of the whole suite in one audit table, and read it back."""
-    return quality.store_failures(_checked_datasets(spark, folder), new_lake(spark, folder))
+    stored = quality.store_failures(_checked_datasets(spark, folder), new_lake(spark, folder))
+    return stored.drop("dataset", "column_name")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH RECURSIVE weeks AS (
-    SELECT codigo_ibge, produto, if(z_score > 0, 'high', 'low') AS direction, data_inicial AS week, max(abs(z_score)) AS z
+    SELECT codigo_ibge, produto, if(z_score > 0, 'high', 'low') AS direction, data_inicial AS week,
+        max(abs(z_score)) AS z
     FROM price_anomalies GROUP BY ALL
 ), chains AS (
     SELECT *, week AS first_week

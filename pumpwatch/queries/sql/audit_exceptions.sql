@@ -14,4 +14,5 @@ WITH entries AS (
     ])) AS problem
     FROM entries
 )
-SELECT name AS nome_anp_normalizado, state AS uf_sigla, code AS codigo_ibge, problem FROM judged WHERE problem IS NOT NULL
+SELECT name AS nome_anp_normalizado, state AS uf_sigla, code AS codigo_ibge, problem FROM judged
+    WHERE problem IS NOT NULL

@@ -7,5 +7,6 @@ GROUP BY uf_sigla
 UNION ALL
 SELECT 'typed_prices', 'produto', produto, count(*) FROM typed_prices
 -- The seven product labels.
-WHERE produto NOT IN ('GASOLINA COMUM', 'GASOLINA ADITIVADA', 'ETANOL HIDRATADO', 'OLEO DIESEL', 'OLEO DIESEL S10', 'GLP', 'GNV')
+WHERE produto NOT IN ('GASOLINA COMUM', 'GASOLINA ADITIVADA', 'ETANOL HIDRATADO', 'OLEO DIESEL', 'OLEO DIESEL S10',
+    'GLP', 'GNV')
 GROUP BY produto

@@ -1,5 +1,6 @@
 WITH means AS (
-    SELECT * FROM (SELECT data_inicial AS week, produto AS product, preco_medio_brasil AS mean FROM national_price_series)
+    SELECT * FROM (SELECT data_inicial AS week, produto AS product, preco_medio_brasil AS mean
+        FROM national_price_series)
     WHERE COLUMNS(*) IS NOT NULL
 )
 SELECT a.week AS data_inicial, product AS produto, a.mean AS preco_medio_brasil,

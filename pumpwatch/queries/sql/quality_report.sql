@@ -1,7 +1,8 @@
 WITH suite AS (
     SELECT unnest([
         'not_null:municipality_dimension.codigo_ibge', 'not_null:municipality_dimension.nome_municipio_normalizado',
-        'not_null:municipality_dimension.uf_sigla', 'not_null:typed_prices.data_inicial', 'not_null:typed_prices.produto',
+        'not_null:municipality_dimension.uf_sigla', 'not_null:typed_prices.data_inicial',
+            'not_null:typed_prices.produto',
         'not_null:typed_prices.preco_medio_revenda', 'not_null:name_exceptions.nome_anp_normalizado',
         'not_null:name_exceptions.codigo_ibge', 'not_null:state_weekly_prices.uf_sigla',
         'not_null:state_weekly_prices.produto', 'not_null:price_dispersion.codigo_ibge',

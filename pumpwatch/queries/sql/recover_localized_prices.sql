@@ -1,11 +1,14 @@
 WITH cells AS (
     SELECT *,
         CASE WHEN regexp_full_match(trim(data_inicial), '\d{4}-\d\d-\d\d') THEN try_cast(trim(data_inicial) AS DATE)
-             WHEN regexp_full_match(trim(data_inicial), '\d\d/\d\d/\d{4}') THEN try_strptime(trim(data_inicial), '%d/%m/%Y')::DATE END AS first_day,
+             WHEN regexp_full_match(trim(data_inicial), '\d\d/\d\d/\d{4}')
+                 THEN try_strptime(trim(data_inicial), '%d/%m/%Y')::DATE END AS first_day,
         CASE WHEN regexp_full_match(trim(data_final), '\d{4}-\d\d-\d\d') THEN try_cast(trim(data_final) AS DATE)
-             WHEN regexp_full_match(trim(data_final), '\d\d/\d\d/\d{4}') THEN try_strptime(trim(data_final), '%d/%m/%Y')::DATE END AS last_day,
+             WHEN regexp_full_match(trim(data_final), '\d\d/\d\d/\d{4}')
+                 THEN try_strptime(trim(data_final), '%d/%m/%Y')::DATE END AS last_day,
         CASE WHEN regexp_full_match(trim(numero_de_postos_pesquisados), '[+-]?\d+([.,]\d+)?')
-             THEN try_cast(try_cast(replace(trim(numero_de_postos_pesquisados), ',', '.') AS DECIMAL(18, 0)) AS INT) END AS stations,
+             THEN try_cast(try_cast(replace(trim(numero_de_postos_pesquisados), ',', '.') AS DECIMAL(18, 0))
+                 AS INT) END AS stations,
         CASE WHEN regexp_full_match(trim(preco_medio_revenda), '[+-]?\d+([.,]\d+)?')
              THEN try_cast(replace(trim(preco_medio_revenda), ',', '.') AS DECIMAL(10, 3)) END AS mean,
         CASE WHEN regexp_full_match(trim(desvio_padrao_revenda), '[+-]?\d+([.,]\d+)?')
@@ -21,7 +24,8 @@ WITH cells AS (
         try_cast(trim(_ingested_at) AS TIMESTAMP) AS loaded
     FROM weekly_prices
     -- Of the rows that are readable now, these were not readable before.
-    WHERE regexp_matches(concat(data_inicial, data_final, numero_de_postos_pesquisados, preco_medio_revenda, desvio_padrao_revenda,
+    WHERE regexp_matches(concat(data_inicial, data_final, numero_de_postos_pesquisados, preco_medio_revenda,
+        desvio_padrao_revenda,
                  preco_minimo_revenda, preco_maximo_revenda), '[,/]')
 )
 SELECT first_day AS data_inicial, last_day AS data_final, upper(trim(regiao)) AS regiao,

@@ -6,7 +6,8 @@ WITH days AS (
     FROM resolve_municipality WHERE codigo_ibge IS NULL AND data_inicial IS NOT NULL
 ), former AS (
     SELECT snapshot_date, uf_sigla, min(codigo_ibge) AS codigo_ibge,
-        trim(regexp_replace(lower(strip_accents(nome_municipio)), '[ \t\n\f\r]+', ' ', 'g')) AS nome_municipio_normalizado
+        trim(regexp_replace(lower(strip_accents(nome_municipio)), '[ \t\n\f\r]+', ' ', 'g'))
+            AS nome_municipio_normalizado
     FROM registry_snapshots r GROUP BY ALL HAVING count(DISTINCT r.codigo_ibge) = 1
 )
 SELECT misses.*, f.codigo_ibge,

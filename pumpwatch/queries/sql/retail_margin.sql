@@ -10,5 +10,6 @@ WITH retail AS (
 )
 SELECT data_inicial, uf_sigla, produto, (mean * 0.001)::DECIMAL(10, 3) AS preco_medio_revenda, preco_medio_distribuicao,
     (margin * 0.001)::DECIMAL(10, 3) AS margem_absoluta,
-    sign(margin) * sign(cost) * ((abs(margin) * 20000 + abs(cost)) // nullif(2 * abs(cost), 0)) / 10000 AS margem_percentual
+    sign(margin) * sign(cost) * ((abs(margin) * 20000 + abs(cost)) // nullif(2 * abs(cost), 0)) / 10000
+        AS margem_percentual
 FROM paired

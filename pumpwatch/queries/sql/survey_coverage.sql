@@ -1,5 +1,6 @@
 WITH members AS (
-    SELECT DISTINCT uf_sigla, codigo_ibge FROM municipality_dimension WHERE uf_sigla IS NOT NULL AND codigo_ibge IS NOT NULL
+    SELECT DISTINCT uf_sigla, codigo_ibge FROM municipality_dimension WHERE uf_sigla IS NOT NULL
+        AND codigo_ibge IS NOT NULL
 ), visits AS (
     SELECT DISTINCT codigo_ibge, data_inicial FROM resolved_only WHERE data_inicial IS NOT NULL
 ), due AS (

@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT if(regexp_full_match(trim(w.data_inicial), '\d{4}-\d\d-\d\d'), try_cast(trim(w.data_inicial) AS DATE), NULL) AS data_inicial,
+    SELECT if(regexp_full_match(trim(w.data_inicial), '\d{4}-\d\d-\d\d'), try_cast(trim(w.data_inicial) AS DATE), NULL)
+        AS data_inicial,
         s.uf_sigla, upper(trim(w.produto)) AS produto,
         if(regexp_full_match(trim(w.preco_medio_distribuicao), '[+-]?\d+(\.\d+)?'),
            try_cast(trim(w.preco_medio_distribuicao) AS DECIMAL(10, 3)), NULL) AS preco_medio_distribuicao,

@@ -43,7 +43,9 @@ def upsert_current_prices(spark: SparkSession, folder: str, first_run: datetime
     return incremental.upsert_current_prices(silver.loaded_between(start=first_run), lake)
 
 
-def incremental_mart_refresh(spark: SparkSession, folder: str, first_run: datetime = datetime(2025, 10, 1)) -> DataFrame:
+def incremental_mart_refresh(
+    spark: SparkSession, folder: str, first_run: datetime = datetime(2025, 10, 1)
+) -> DataFrame:
     """Publish the state-week mart as of ``first_run``, then refresh only the weeks that later loads touch."""
     lake = new_lake(spark, folder, "weekly_prices", *LOOKUP_TABLES)
     incremental.refresh_state_prices(lake, until=first_run)

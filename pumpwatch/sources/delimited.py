@@ -5,6 +5,7 @@ with built-in string functions instead.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pumpwatch.functions.sql import quote
 
@@ -12,6 +13,8 @@ from pumpwatch.functions.sql import quote
 DELIMITERS = (",", ";", "\t", "|")
 SNIFFED_LINES = 50
 
+_RECORDS_PER_RUN = 2048
+
 # One cell, with {d} for the delimiter: quoted runs, which may hold anything, then unquoted text.
 _CELL = r'(?:"[^"]*+")*+(?:[^{d}\r\n]++|\r(?!\n))*+'
 
@@ -22,25 +25,33 @@ def delimited_grid(files: DataFrame) -> DataFrame:
         "file_path", f"{without_byte_order_mark('string(file_bytes)')} AS text"
     )
     head = texts.selectExpr("*", f"substring_index(text, '\\n', {SNIFFED_LINES}) AS head")
-    return split_text(head.selectExpr("file_path", "text", f"{_commonest_delimiter('head')} AS delimiter"))
+    return split_text(head.selectExpr("file_path", "text", f"{_commonest_delimiter('head')} AS delimiter"), "file_path")
+
 
+def split_text(texts: DataFrame, key: str) -> DataFrame:
+    """Replace the columns ``text`` and ``delimiter`` by one row per record, with ``row_no`` and ``cells``.
 
-def split_text(texts: DataFrame) -> DataFrame:
-    """Replace the columns ``text`` and ``delimiter`` by one row per record, with ``row_no`` and ``cells``."""
+    Only finding the ends of records needs a text in one piece. They are then dealt out in runs, by ``key``,
+    so that everything after that is shared between tasks however large one text is.
+    """
     kept = [column for column in texts.columns if column not in ("text", "delimiter")]
-    rows = texts.selectExpr(*kept, "delimiter", f"posexplode({records('text', 'delimiter')}) AS (row_no, record)")
-    return rows.selectExpr(*kept, "bigint(row_no) AS row_no", f"{cells('record', 'delimiter')} AS cells")
+    return (
+        texts.selectExpr(*kept, "delimiter", f"posexplode({records('text', 'delimiter')}) AS (row_no, record)")
+        .repartition(key, F.expr(f"row_no DIV {_RECORDS_PER_RUN}"))
+        .selectExpr(*kept, "bigint(row_no) AS row_no", f"{cells('record', 'delimiter')} AS cells")
+    )
 
 
 def without_byte_order_mark(text: str) -> str:
     """SQL for the text without a leading byte-order mark."""
-    return rf"IF(startswith({text}, '﻿'), substr({text}, 2), {text})"
+    return rf"IF(startswith({text}, '\ufeff'), substr({text}, 2), {text})"
 
 
 def records(text: str, delimiter: str) -> str:
     """SQL for the array of a text's records. Empty lines are skipped unless they lie within quotes."""
     at_line_with_content = r"(?<![^\n])(?!\r?\n|\z)"
-    return f"regexp_extract_all({text}, {_pattern(at_line_with_content + f'{_CELL}(?:[{{d}}]{_CELL})*+', delimiter)}, 0)"
+    record = f"{at_line_with_content}{_CELL}(?:[{{d}}]{_CELL})*+"
+    return f"regexp_extract_all({text}, {_pattern(record, delimiter)}, 0)"
 
 
 def cells(record: str, delimiter: str) -> str:

@@ -57,9 +57,9 @@ class Lake:
         """From now on, read and append bronze prices at ``path``, a folder under the root."""
         self._settings.commit(self._settings.current(), bronze=path.removeprefix(f"{self.root}/"))
 
-    def table(self, name: str, partition_by: str | None = None) -> PublishedTable:
+    def table(self, name: str, partition_by: str | None = None, small_partitions: bool = False) -> PublishedTable:
         """The published table called ``name``, such as 'gold/price_anomalies'."""
-        return PublishedTable(self.spark, f"{self.root}/{name}", partition_by)
+        return PublishedTable(self.spark, f"{self.root}/{name}", partition_by, small_partitions)
 
     def registry_store(self) -> PublishedTable:
         """The registry snapshots loaded into this lake, one partition per day."""

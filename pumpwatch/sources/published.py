@@ -30,11 +30,12 @@ class PublishedTable:
     """A table with one writer at a time.
 
     ``partition_by`` is SQL for a partition's name, made of letters, digits and hyphens. Writers give it to
-    be able to replace single partitions; readers do not need it.
+    be able to replace single partitions; readers do not need it. A table whose partitions do not grow with
+    the data sets ``small_partitions``, and then gets exactly one file for each.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
-        self.spark, self.path, self.partition_by = spark, path, partition_by
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, small_partitions: bool = False):
+        self.spark, self.path, self.partition_by, self.small_partitions = spark, path, partition_by, small_partitions
         self._versions = Versions(spark, f"{path}/_versions")
 
     def exists(self) -> bool:
@@ -98,8 +99,12 @@ class PublishedTable:
         if self.partition_by is None:
             rows.write.parquet(f"{self.path}/{folder}")
             return {"all": folder}
-        # Rebalancing gives a small partition one file and lets several tasks share a large one.
-        placed = rows.withColumn("part", F.expr(self.partition_by)).hint("rebalance", "part")
+        placed = rows.withColumn("part", F.expr(self.partition_by))
+        if self.small_partitions:
+            placed = placed.repartition(self.spark.sparkContext.defaultParallelism, "part")
+        else:
+            # Rebalancing gives a small partition one file and lets several tasks share a large one.
+            placed = placed.hint("rebalance", "part")
         placed.write.partitionBy("part").parquet(f"{self.path}/{folder}")
         written = Folder(self.spark, f"{self.path}/{folder}").names()
         return {name.removeprefix("part="): f"{folder}/{name}" for name in written if name.startswith("part=")}

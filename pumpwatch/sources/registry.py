@@ -78,6 +78,6 @@ def _json_items(pages: DataFrame) -> DataFrame:
 
 
 def _csv_items(pages: DataFrame) -> DataFrame:
-    rows = split_text(pages.selectExpr("payload_id", "fetched_at", "header", "text", "',' AS delimiter"))
+    rows = split_text(pages.selectExpr("payload_id", "fetched_at", "header", "text", "',' AS delimiter"), "payload_id")
     values = (f"get(cells, int(array_position(header, '{name}')) - 1) AS {name}" for name in REGISTRY_COLUMNS)
     return rows.where("row_no > 0").selectExpr("payload_id", "fetched_at", *values)

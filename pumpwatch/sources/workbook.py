@@ -123,11 +123,11 @@ def _text(item: Element) -> str:
     return "".join(run.text or "" for run in (*item.findall("{*}t"), *item.findall("{*}r/{*}t")))
 
 
-def _column_position(reference: str) -> int:
-    """The position from 0 of the column in a reference such as 'AB12'."""
-    letters = reference.rstrip("0123456789").upper()
+def _column_position(address: str) -> int:
+    """The position from 0 of the column in an address such as 'AB12'."""
+    letters = address.rstrip("0123456789").upper()
     if not 1 <= len(letters) <= 3:
-        raise ValueError(f"Cell {reference} lies outside a sheet.")
+        raise ValueError(f"Cell {address} lies outside a sheet.")
     return sum((ord(letter) - 64) * 26**power for power, letter in enumerate(reversed(letters))) - 1
 
 

@@ -30,7 +30,9 @@ def run_to_end(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def replay(tables: Mapping[str, DataFrame], start: Callable[..., Sequence[StreamingQuery]], deliveries: int = 3) -> None:
+def replay(
+    tables: Mapping[str, DataFrame], start: Callable[..., Sequence[StreamingQuery]], deliveries: int = 3
+) -> None:
     """Run stored raw ``tables`` through a streaming job, to backfill its output or rehearse its restarts.
 
     Every row is put in one of several deliveries, without regard to time. After each delivery the job is

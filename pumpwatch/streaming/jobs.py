@@ -8,6 +8,7 @@ By default a job processes what has arrived and stops; pass ``every='5 minutes'`
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -29,6 +30,9 @@ ANOMALIES = "live/price_anomalies"
 RETAIL_MARGIN = "live/retail_margin"
 REJECTED_ROWS = "quarantine/streamed_prices"
 
+# Every partition of a stream's state writes files in every batch, so small state gets few of them.
+_STATE_PARTITIONS = 8
+
 
 def ingest_files(files: DataFrame, lake: Lake, every: str | None = None) -> list[StreamingQuery]:
     """Load landed files as they arrive. The ledger, not the checkpoint, recognizes a copy by its content."""
@@ -42,10 +46,10 @@ def ingest_files(files: DataFrame, lake: Lake, every: str | None = None) -> list
 def state_prices(bronze: DataFrame, lake: Lake, every: str | None = None) -> list[StreamingQuery]:
     """Keep the state-week mart current, and append unreadable rows to a quarantine folder."""
     mart = marts.state_weekly_prices(Silver(lake.read).resolve(bronze))
-    table = lake.table(STATE_PRICES, BY_MONTH)
+    table = lake.table(STATE_PRICES, BY_MONTH, small_partitions=True)
     quarantine = staging.rejected_prices(bronze).writeStream.option("path", f"{lake.root}/{REJECTED_ROWS}")
     return [
-        _start(_on_changes(mart, lambda rows: _upsert(table, rows, marts.STATE_WEEK_KEY)), lake, STATE_PRICES, every),
+        _start_aggregate(mart, partial(_upsert, table, marts.STATE_WEEK_KEY), lake, STATE_PRICES, every),
         _start(quarantine.format("parquet"), lake, REJECTED_ROWS, every),
     ]
 
@@ -53,7 +57,7 @@ def state_prices(bronze: DataFrame, lake: Lake, every: str | None = None) -> lis
 def load_quality(bronze: DataFrame, lake: Lake, every: str | None = None) -> list[StreamingQuery]:
     """Keep each load day's counts of unresolved, implausible and late rows current."""
     days, table = checks.load_quality(Silver(lake.read).resolve(bronze)), lake.table(LOAD_QUALITY)
-    return [_start(_on_changes(days, lambda rows: _upsert(table, rows, ["load_day"])), lake, LOAD_QUALITY, every)]
+    return [_start_aggregate(days, partial(_upsert, table, ["load_day"]), lake, LOAD_QUALITY, every)]
 
 
 def latest_prices(bronze: DataFrame, lake: Lake, every: str | None = None, buckets: int = 8) -> list[StreamingQuery]:
@@ -89,7 +93,9 @@ def price_anomalies(
     return [_start(bronze.writeStream.foreachBatch(update), lake, ANOMALIES, every)]
 
 
-def retail_margin(retail: DataFrame, wholesale: DataFrame, lake: Lake, every: str | None = None) -> list[StreamingQuery]:
+def retail_margin(
+    retail: DataFrame, wholesale: DataFrame, lake: Lake, every: str | None = None
+) -> list[StreamingQuery]:
     """Keep the margin mart current while the two bronze feeds arrive independently.
 
     A stream-to-stream join would hold every row for ever. Both feeds go through one aggregation instead,
@@ -108,24 +114,35 @@ def retail_margin(retail: DataFrame, wholesale: DataFrame, lake: Lake, every: st
         .groupBy(*key)
         .agg(*named(**moments("preco_medio_revenda"), offer="max(offer)"))
     )
-    stored, mart = lake.table(f"{RETAIL_MARGIN}_input", BY_MONTH), lake.table(RETAIL_MARGIN, BY_MONTH)
+    stored = lake.table(f"{RETAIL_MARGIN}_input", BY_MONTH, small_partitions=True)
+    mart = lake.table(RETAIL_MARGIN, BY_MONTH, small_partitions=True)
 
     def update(changes: DataFrame) -> None:
-        months = _upsert(stored, changes, key)
+        months = _upsert(stored, key, changes)
         rows = stored.read(months)
         latest_offers = rows.where("side = 'wholesale'").select(*staging.WHOLESALE_KEY, "offer.*")
         mart.replace(marts.retail_margin(rows.where("side = 'retail'"), latest_offers), months)
 
-    return [_start(_on_changes(sides, update), lake, RETAIL_MARGIN, every)]
+    return [_start_aggregate(sides, update, lake, RETAIL_MARGIN, every)]
 
 
-def _on_changes(aggregate: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
-    """A sink that hands ``apply`` the new state of the groups that each batch changed."""
-    return aggregate.writeStream.outputMode("update").foreachBatch(lambda changes, _batch_id: apply(changes))
+def _upsert(table: PublishedTable, key: Sequence[str], changes: DataFrame) -> list[str]:
+    return table.merge(changes, lambda old, new: new.unionByName(null_safe_join(old, new, key, "left_anti")))
 
 
-def _upsert(table: PublishedTable, changes: DataFrame, key: Sequence[str]) -> list[str]:
-    return table.merge(changes, lambda old, new: new.unionByName(null_safe_join(old, new, key, "left_anti")))
+def _start_aggregate(
+    aggregate: DataFrame, apply: Callable[[DataFrame], object], lake: Lake, name: str, every: str | None
+) -> StreamingQuery:
+    """Start a query that hands ``apply`` the new state of the groups that each batch changed."""
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda changes, _batch_id: apply(changes))
+    # A query takes its number of state partitions from the session at the moment it starts.
+    settings, partitions = aggregate.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = settings.get(partitions)
+    settings.set(partitions, min(int(usual), _STATE_PARTITIONS))
+    try:
+        return _start(writer, lake, name, every)
+    finally:
+        settings.set(partitions, usual)
 
 
 def _start(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) -> StreamingQuery:

@@ -14,7 +14,9 @@ from tests.building import STATES, exception, inline_rows, landed, municipality,
 _TOWNS = [f"{kind} {stem}" for kind in ("São", "Vila", "Poço d'") for stem in ("Tivó", "Araçá", "Bom Jardim", "Ubi")]
 _ODD_NUMBERS = [None, "", "-", "5,89", "1e1", ".5", "5.", "0", "-1.5", "+6", "\xa06.0005 ", "\t6", "9999999.9995", "60"]
 _ODD_DATES = [None, "", "2025-02-30", "12/01/2025", "2025-1-5", " 2025-01-12\xa0", "2025-01-08", "2025-01-15", "Fonte:"]
-_LOAD_TIMES = [f"2025-{day}+00:00" for day in ("02-01T00:00:00", "02-01T23:59:59.5", "07-01T00:00:00", "10-01T00:00:00")]
+_LOAD_TIMES = [
+    f"2025-{moment}+00:00" for moment in ("02-01T00:00:00", "02-01T23:59:59.5", "07-01T00:00:00", "10-01T00:00:00")
+]
 _SNAPSHOTS = [date(2025, 1, 10), date(2025, 2, 2), date(2025, 3, 1), date(2025, 4, 1)]
 
 
@@ -85,7 +87,9 @@ class _Dice(Random):
 
     def snapshot(self, day: date) -> list[dict]:
         return [
-            municipality(self.mostly(code, None, 1), self.mostly(town, None, "Antiga"), self.mostly(state, None, "sp"), day)
+            municipality(
+                self.mostly(code, None, 1), self.mostly(town, None, "Antiga"), self.mostly(state, None, "sp"), day
+            )
             for code, (state, town) in enumerate((state, town) for state in ("SP", "RJ") for town in _TOWNS)
             if self.random() < 0.9
         ]
@@ -105,7 +109,8 @@ class _Dice(Random):
             extension, content = self.choice(["xlsx", "XLSX"]), workbook(inline_rows(grid))[: self.mostly(None, 400)]
         else:
             text = io.StringIO()
-            csv.writer(text, delimiter=self.choice(",;\t|"), lineterminator=self.choice(["\n", "\r\n\n"])).writerows(grid)
+            writer = csv.writer(text, delimiter=self.choice(",;\t|"), lineterminator=self.choice(["\n", "\r\n\n"]))
+            writer.writerows(grid)
             extension = self.mostly("csv", "CSV", "txt", odds=0.2)
             content = text.getvalue().encode(self.mostly("utf-8", "utf-8-sig", "latin-1", odds=0.3))
         feed = [*FEEDS, "semanal"][number // 2 % 4] if number % 2 else FEEDS[0]
@@ -132,7 +137,8 @@ class _Dice(Random):
         if self.random() < 0.3:
             columns = self.sample(list(rows[0])[:6], self.mostly(6, 4))
             text = io.StringIO()
-            csv.writer(text).writerows([columns, *([self.mostly(row[c], "1.5", "a,b") for c in columns] for row in rows)])
+            records = [[self.mostly(row[name], "1.5", "a,b") for name in columns] for row in rows]
+            csv.writer(text).writerows([columns, *records])
             kind, payload = "csv", text.getvalue()
         else:
             kind, payload = self.mostly("json", "xml"), json.dumps([self.item(row) for row in rows])

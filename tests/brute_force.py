@@ -71,7 +71,8 @@ def load(files: list[dict], ledger: list[dict]) -> list[dict]:
             seen.add(content)
             lineage = {"_source_file": file["file_path"].split("/")[-1], **file}
             rows = [{**lineage, **dict(zip(names, row))} for row in cells[number + 1 :]]
-            outcome |= {"header_row": number, "n_rows": len(rows), "n_cols": len(names) + 2, "rows": rows, "names": names}
+            outcome |= {"header_row": number, "n_rows": len(rows), "n_cols": len(names) + 2}
+            outcome |= {"rows": rows, "names": names}
         outcomes.append(outcome)
     return outcomes
 
@@ -136,13 +137,13 @@ def _sheet_grid(archive: zipfile.ZipFile) -> Grid:
 
     rows = []
     for cell in elements(target, "c"):
-        reference, value = cell.getAttribute("r"), text(cell, "v") or text(cell, "t")
+        address, value = cell.getAttribute("r"), text(cell, "v") or text(cell, "t")
         if cell.getAttribute("t") == "s":
             value = shared[int(value)]
         elif value and not cell.getAttribute("t") and is_date[int(cell.getAttribute("s") or 0)]:
             value = str(date(2026, 1, 4) + timedelta(days=int(value) - 46026))
-        rows += [[None] * 26 for _ in range(int(reference[1:]) - len(rows))]
-        rows[int(reference[1:]) - 1][ord(reference[0]) - 65] = value or None
+        rows += [[None] * 26 for _ in range(int(address[1:]) - len(rows))]
+        rows[int(address[1:]) - 1][ord(address[0]) - 65] = value or None
     return _without_empty_tail([_without_empty_tail(row) for row in rows])
 
 

@@ -78,7 +78,9 @@ def exception(name: str | None, code: int | None, state: str | None = "SP") -> d
     return {"nome_anp_normalizado": name, "uf_sigla": state, "codigo_ibge": code, "nome_ibge_correto": "Curated"}
 
 
-def landed(path: str, content: bytes | str, feed: str = "semanal_revenda", period: str = "2026-01", day: int = 1) -> dict:
+def landed(
+    path: str, content: bytes | str, feed: str = "semanal_revenda", period: str = "2026-01", day: int = 1
+) -> dict:
     return {
         "file_path": path,
         "fonte": feed,

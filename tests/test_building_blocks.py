@@ -25,7 +25,7 @@ def test_a_salted_join_equals_a_plain_one(spark, no_broadcast, how):
 
 
 def test_a_salted_join_spreads_identical_rows(spark, no_broadcast):
-    facts = spark.range(0, 24_000, 1, 24).selectExpr("IF(id % 4 > 0, 0, id) AS key")
+    facts = spark.range(0, 24_000, 1, 24).selectExpr("IF(id % 4 > 0, 0, id + 1) AS key")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         joined = lookup_join(facts, spark.range(24_000).toDF("key"), ["key"])
@@ -75,7 +75,8 @@ def test_similar_names_misses_no_pair(spark, max_distance, block_pairs):
 
     def invent() -> list[tuple]:
         middles = ("".join(dice.choices("abç😀", k=dice.randrange(6))) for _ in range(150))
-        return [(dice.choice(["SP", "SP", "RJ", None]), dice.choice(["{}", "santa {} do sul"]).format(m)) for m in middles]
+        texts = (dice.choice(["{}", "santa {} do sul"]).format(middle) for middle in middles)
+        return [(dice.choice(["SP", "SP", "RJ", None]), text) for text in texts]
 
     names, others = invent(), invent()
     pairs = {(s, a, b, edit_distance(a, b)) for (s, a), (t, b) in product(names, others) if s and s == t}

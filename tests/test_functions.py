@@ -23,7 +23,7 @@ def test_decimals_are_plain_numbers_that_fit(spark):
         "5.89": "5.890",
         "+6": "6",
         "-1.2345": "-1.235",
-        "\xa0 1.0005 ": "1.001",
+        "\xa0 1.0005\u2003": "1.001",
         "0" * 50 + "7": "7",
         "1." + "4" * 60: "1.444",
         "9999999.99949": "9999999.999",
@@ -35,7 +35,7 @@ def test_decimals_are_plain_numbers_that_fit(spark):
 
 
 def test_a_decimal_comma_is_no_thousands_separator(spark):
-    expected = {"5,89": Decimal("5.89"), "5.89": Decimal("5.89"), "1.000,5": None, "1,000,5": None, "9999999,9995": None}
+    expected = dict.fromkeys(["5,89", "5.89"], Decimal("5.89")) | dict.fromkeys(["1.000,5", "1,000,5", "9999999,9995"])
     assert evaluate(spark, decimal_cell("cell", comma=True).value_or_null, expected) == expected
 
 
@@ -81,7 +81,7 @@ def test_load_times_become_utc(spark):
 def test_match_key(spark):
     expected = {
         " SÃO  Tivó-Mirim ": "sao tivo-mirim",
-        "SÃO\t\nBento": "sao bento",
+        "SA\u0303O\t\nBento": "sao bento",
         "\xa0Olho-d'Água\xa0Nº 1\t": "olho-d'agua\xa0nº 1",
         "Łódź\x0b": "łodz\x0b",
         " \xa0": "",

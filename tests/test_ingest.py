@@ -48,7 +48,11 @@ def test_a_load_stamps_logs_and_quarantines_and_a_second_one_adds_nothing(lake,
     assert all(Path(record.output_path).is_dir() for record in lake.ledger().where("n_rows > 0").collect())
     assert_same_rows(
         lake.appended(lake.refused_files_path, REFUSED_SCHEMA).select("file_path", "reason").collect(),
-        [("in/first.txt", "unknown_extension"), ("in/no_header.csv", "no_readable_header"), ("in/other.csv", "unknown_feed")],
+        [
+            ("in/first.txt", "unknown_extension"),
+            ("in/no_header.csv", "no_readable_header"),
+            ("in/other.csv", "unknown_feed"),
+        ],
     )
 
 

@@ -72,7 +72,8 @@ def test_the_forecast_beats_the_last_price_on_held_out_weeks(spark, medium_table
         f"""WITH prices AS (SELECT * FROM ({statement("current_prices")}) WHERE preco_medio_revenda > 0)
             SELECT codigo_ibge, produto, a.data_inicial, a.preco_medio_revenda, b.preco_medio_revenda
             FROM prices a JOIN prices b USING (codigo_ibge, produto)
-            WHERE a.data_inicial = b.data_inicial + 7 AND a.data_inicial > (SELECT max(data_inicial) - 84 FROM prices)"""
+            WHERE a.data_inicial = b.data_inicial + 7
+                AND a.data_inicial > (SELECT max(data_inicial) - 84 FROM prices)"""
     )
     assert_same_rows([row[:5] for row in rows], expected.fetchall())
     actual, last, predicted = np.array([row[3:] for row in rows], float).T
@@ -108,7 +109,7 @@ def assert_good_segments(rows: list):
 
 
 def test_segments_of_the_sample_tables(spark, medium_tables):
-    ratios = ", ".join(f"coalesce(median(r) FILTER (produto = '{product}'), 1)" for product in segments.PROFILE.values())
+    ratios = ", ".join(f"coalesce(median(r) FILTER (produto = '{name}'), 1)" for name in segments.PROFILE.values())
     expected = duckdb_over(medium_tables).sql(
         f"""SELECT codigo_ibge, {ratios} FROM (
                 SELECT *, preco_medio_revenda / avg(preco_medio_revenda) OVER (PARTITION BY produto, data_inicial) AS r
@@ -154,7 +155,11 @@ def test_the_name_matcher_cannot_recite_a_label(spark, tmp_path):
     )
     assert_same_rows(
         models.learned_name_matcher(spark, folder).select("origin", "name_key", "predicted_code").collect(),
-        [("dictionary", "sta. tivoranga", 1), ("dictionary", "nothing alike", None), ("unresolved", "sta. bujaremy", 2)],
+        [
+            ("dictionary", "sta. tivoranga", 1),
+            ("dictionary", "nothing alike", None),
+            ("unresolved", "sta. bujaremy", 2),
+        ],
     )
 
 
@@ -173,6 +178,8 @@ def test_planted_errors_head_the_review_list(spark, tmp_path):
         row(3, 5, preco_medio_revenda="0"),
         row(4, 6, preco_medio_revenda="-5.6"),
         row(5, 7, preco_minimo_revenda="5.9", preco_maximo_revenda="5.4"),
+        row(6, 8, scale=1.25),
+        row(7, 9, data_final="2025-01-01"),
         row(99, 8, preco_medio_revenda="0.6"),
     ]
     sound = [row(town, n) for town in range(30) for n in range(20)] + [row(1, 0, data_inicial=None, estado=None)]
@@ -184,4 +191,5 @@ def test_planted_errors_head_the_review_list(spark, tmp_path):
     ranked = models.learned_error_scores(spark, folder).orderBy("review_rank").collect()
     assert len(ranked) == len(sound) + len(errors)
     assert {entry._source_file for entry in ranked[: len(errors)]} == {"errors.csv"}
-    assert all(entry.review_rank == 1 + sum(other.error_score > entry.error_score for other in ranked) for entry in ranked)
+    for entry in ranked:
+        assert entry.review_rank == 1 + sum(other.error_score > entry.error_score for other in ranked)

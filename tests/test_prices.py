@@ -68,7 +68,8 @@ def test_a_jump_is_strictly_more_than_a_tenth(spark):
 def test_the_index_ignores_entrants_and_price_levels(spark):
     rows = [(1, 0, 5), (1, 1, 5.5), (2, 1, 50), (2, 3, 100), (3, 4, 1), (1, 4, 9)]
     index = series.chained_price_index(current_frame(spark, rows)).select("data_inicial", "n_matched", "price_index")
-    assert_same_rows(index.collect(), [(week(0), 0, 100.0), (week(1), 1, 110.0), (week(3), 1, 220.0), (week(4), 0, 220.0)])
+    expected = [(week(0), 0, 100.0), (week(1), 1, 110.0), (week(3), 1, 220.0), (week(4), 0, 220.0)]
+    assert_same_rows(index.collect(), expected)
 
 
 def test_range_bounds_pass(spark):

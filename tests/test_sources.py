@@ -27,7 +27,7 @@ def assert_grids(spark, extension: str, cases: list[tuple]):
 def test_delimited_files(spark):
     long_note = 'a "long"\nnote; ' * 20_000
     cases = [
-        ('﻿a;"b;\r\n\r\nc";"d""e"\r\n\r\n;;\n x ;NA;;""', [["a", "b;\r\n\r\nc", 'd"e'], [], [" x ", "NA"]]),
+        ('\ufeffa;"b;\r\n\r\nc";"d""e"\r\n\r\n;;\n x ;NA;;""', [["a", "b;\r\n\r\nc", 'd"e'], [], [" x ", "NA"]]),
         ("a,b;c", [["a", "b;c"]]),
         ("a|b\tc|\n|d\n", [["a", "b\tc"], [None, "d"]]),
         ('5" pipe,x\n \na\rb,""""', [['5" pipe', "x"], [" "], ["a\rb", '"']]),
@@ -88,7 +88,8 @@ def pages_of(spark, payloads: list[str]):
 
 def test_only_json_arrays_of_objects_are_readable(spark):
     readable = ["[]", " [{}]\n", '[{"id": 1, "microrregiao": "x"}]']
-    unreadable = ["", "null", "{}", "[1]", "[null]", '["{}"]', "[[]]", "[{}", "[{}] x", "[{}],[{}]", "[{'id': 1}]", '"[]"']
+    unreadable = ["", "null", "{}", "[1]", "[null]", '["{}"]', "[[]]"]
+    unreadable += ["[{}", "[{}] x", "[{}],[{}]", "[{'id': 1}]", '"[]"']
     pages = pages_of(spark, readable + unreadable).orderBy("payload_id").select("readable").collect()
     assert [page.readable for page in pages] == [True] * len(readable) + [False] * len(unreadable)
 
@@ -96,7 +97,11 @@ def test_only_json_arrays_of_objects_are_readable(spark):
 def test_a_null_leaf_is_kept_but_a_missing_one_falls_back(spark):
     item = '[{"id": 1, "microrregiao": {"mesorregiao": {"UF": %s}}, "regiao-imediata": %s}]'
     fallback = '{"regiao-intermediaria": {"UF": {"sigla": "MT"}}}'
-    states = ['{"sigla": null, "nome": "N", "regiao": {"nome": "R"}}', '{"sigla": "SP", "nome": "N", "regiao": {}}', "7"]
+    states = [
+        '{"sigla": null, "nome": "N", "regiao": {"nome": "R"}}',
+        '{"sigla": "SP", "nome": "N", "regiao": {}}',
+        "7",
+    ]
     rows = flatten_pages(pages_of(spark, [item % (state, fallback) for state in states]))
     expected = [(0, None, "N", "R"), (1, "MT", None, None), (2, "MT", None, None)]
     assert_same_rows(rows.select("payload_id", "uf_sigla", "uf_nome", "regiao").collect(), expected)

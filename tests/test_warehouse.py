@@ -48,9 +48,10 @@ def test_weekly_refresh_matches_against_the_newest_download(spark, awkward, tmp_
     snapshots = brute_force.registry_snapshots(read_rows(awkward, "registry_payloads"))
     registry = [dict(zip(["snapshot_date", *REGISTRY_COLUMNS], row)) for row in snapshots]
     database = duckdb_over(copy_with(awkward, tmp_path, registry_snapshots=registry))
+    totals = database.sql(statement("warehouse_totals")).fetchall()
     report = database.sql(statement("quality_report")).fetchall()
     expected = [
-        *(("dataset", name, n, "published") for name, _, n, *_ in database.sql(statement("warehouse_totals")).fetchall()),
+        *(("dataset", name, n, "published") for name, _, n, *_ in totals),
         *(("check", name, n, status) for name, _, n, status, _ in report),
         ("run", "overall", sum(line[3] == "fail" for line in report), "fail"),
     ]
@@ -128,10 +129,8 @@ def test_upserts_may_be_reordered_and_replayed(spark, stocked):
 
 
 def test_a_refresh_rewrites_only_the_weeks_it_touches(stocked):
-    late = {"_ingested_at": "2025-06-30T21:00:00-03:00"}
-    lake = stocked(
-        [survey_row(week_no=0), survey_row(week_no=1), survey_row(week_no=1, **late), survey_row(data_inicial=None, **late)]
-    )
+    early, late = [survey_row(week_no=0), survey_row(week_no=1)], [survey_row(week_no=1), survey_row(data_inicial=None)]
+    lake = stocked(early + [row | {"_ingested_at": "2025-06-30T21:00:00-03:00"} for row in late])
     table = lake.table(incremental.STATE_WEEK_TOTALS)
     incremental.refresh_state_prices(lake, until=datetime(2025, 7, 1))
     before = table.folders()

@@ -1,14 +1,11 @@
 """Prices that stand out from the other prices of their product and week."""
 
-from functools import reduce
-from itertools import count
-
 from pyspark.sql import DataFrame
 
 from pumpwatch.functions.sql import all_present, named
-from pumpwatch.functions.stats import MEAN, SAMPLE_DEVIATION, SCATTER, moments, round_half_away, weighted_moments
-from pumpwatch.operators.groups import histogram, histogram_median
-from pumpwatch.operators.joins import Lookup, lookup_join
+from pumpwatch.functions.stats import MEAN, SAMPLE_DEVIATION, moments, round_half_away
+from pumpwatch.operators.groups import histogram, histogram_median, with_median
+from pumpwatch.operators.joins import lookup_join
 from pumpwatch.operators.staging import PRICE_KEY
 from pumpwatch.runtime import materialize
 
@@ -76,14 +73,13 @@ def anomaly_streaks(anomalies: DataFrame, min_weeks: int = 3) -> DataFrame:
 def robust_state_anomalies(current: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Current prices far from their state's median, measured in median absolute deviations.
 
-    Both medians are exact and come from price histograms, so the price rows themselves are never sorted.
+    Both medians are exact and come from one price histogram, so the price rows themselves are never sorted.
     """
     market = ("uf_sigla", *PRODUCT_WEEK)
     prices = materialize(current.select(*PRICE_KEY, "uf_sigla", "preco_medio_revenda"))
-    centres = histogram_median(histogram(prices, market, "preco_medio_revenda"), market)
-    centred = lookup_join(prices, centres.withColumnRenamed("median", "centre"), market)
-    distances = histogram(centred, [*market, "centre"], "abs(preco_medio_revenda - centre)")
-    spreads = histogram_median(distances, [*market, "centre"]).where("median > 0")
+    centred = with_median(histogram(prices, market, "preco_medio_revenda"), market)
+    distances = centred.selectExpr(*market, "median AS centre", "abs(value - median) AS value", "weight")
+    spreads = histogram_median(distances, market, centre="max(centre)").where("median > 0")
     offset = f"{_MAD_TO_Z} * (preco_medio_revenda - centre)"
     return (
         lookup_join(prices, spreads, market)
@@ -95,54 +91,3 @@ def robust_state_anomalies(current: DataFrame, threshold: float = 3.5) -> DataFr
             f"double({offset}) / double(median) AS robust_z",
         )
     )
-
-
-def clipped_anomalies(current: DataFrame, deviations: float = 3) -> DataFrame:
-    """Sigma-clip every product and week until it is stable, and return the prices removed on the way.
-
-    What remains of a group is always a price interval. Each pass therefore aggregates one fixed histogram
-    within the groups' intervals and stores only the narrowed intervals; the rows are joined once, at the end.
-    """
-    prices = materialize(current.select(*PRICE_KEY, "preco_medio_revenda"))
-    counts = materialize(histogram(prices, PRODUCT_WEEK, "preco_medio_revenda"))
-    remaining, passes = counts, []
-    for number in count(1):
-        bands, figures = Lookup.measure_with(_clipping_bands(remaining, deviations, number), n_groups="count(*)")
-        passes.append(bands.rows)
-        if figures["n_groups"] == 0:
-            break
-        inside = lookup_join(counts, bands, PRODUCT_WEEK).where(_within_band("value"))
-        remaining = inside.select(*counts.columns)
-    return (
-        lookup_join(prices, reduce(DataFrame.union, passes), PRODUCT_WEEK)
-        .where(f"preco_medio_revenda BETWEEN lowest AND highest AND NOT {_within_band('preco_medio_revenda')}")
-        .selectExpr(*prices.columns, "round_no", "(preco_medio_revenda - mean) / deviation AS z_score")
-    )
-
-
-def _clipping_bands(counts: DataFrame, deviations: float, number: int) -> DataFrame:
-    """The groups that still have outliers, with the band of prices that this pass keeps.
-
-    The band is worked out on whole thousandths, so a price exactly on its edge is kept.
-    """
-    total = "double(price_sum * 1000)"
-    reach = f"sqrt({deviations**2} * n_prices * rint(double({SCATTER}) * 1e6) / greatest(n_prices - 1, 1))"
-    return (
-        counts.groupBy(*PRODUCT_WEEK)
-        .agg(*named(**weighted_moments("value", "weight"), lowest="min(value)", highest="max(value)"))
-        .selectExpr(
-            *PRODUCT_WEEK,
-            "lowest",
-            "highest",
-            f"{number} AS round_no",
-            f"{MEAN} AS mean",
-            f"{SAMPLE_DEVIATION} AS deviation",
-            f"CAST(ceil(({total} - {reach}) / n_prices) * 0.001 AS DECIMAL(18, 3)) AS band_low",
-            f"CAST(floor(({total} + {reach}) / n_prices) * 0.001 AS DECIMAL(18, 3)) AS band_high",
-        )
-        .where("lowest < highest AND (lowest < band_low OR highest > band_high)")
-    )
-
-
-def _within_band(price: str) -> str:
-    return f"({price} >= band_low AND {price} <= band_high)"

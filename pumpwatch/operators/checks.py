@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pumpwatch.domain import BOTTLED_GAS
 from pumpwatch.functions.sql import all_present, named, quote, quote_all
 from pumpwatch.functions.stats import exceeds_percent
+from pumpwatch.operators.joins import lookup_join
+from pumpwatch.runtime import materialize
 
 MAX_UNRESOLVED_PERCENT = 2
 
@@ -72,14 +74,22 @@ def check_match_rate(resolved: DataFrame, max_percent: float = MAX_UNRESOLVED_PE
 
 
 def check_price_grain(typed: DataFrame) -> DataFrame:
-    """The weeks, places and products that have several rows, and how many files, loads and prices do so."""
+    """The weeks, places and products that have several rows, and how many files, loads and prices do so.
+
+    Distinct counts shuffle a row once for each of them, so they are taken only of rows whose key's hash repeats.
+    """
+    keyed = typed.where(all_present(*_GRAIN)).selectExpr(
+        *_GRAIN, "_source_file", "ingested_at", "preco_medio_revenda", f"xxhash64({', '.join(_GRAIN)}) AS key_hash"
+    )
+    rows = materialize(keyed)
+    suspects = lookup_join(rows, check_unique(rows, "key_hash").drop("n_records"), ["key_hash"], "left_semi")
     counts = named(
         n_records="count(*)",
         n_files="count(DISTINCT _source_file)",
         n_loads="count(DISTINCT ingested_at)",
         n_prices="count(DISTINCT preco_medio_revenda)",
     )
-    return typed.where(all_present(*_GRAIN)).groupBy(*_GRAIN).agg(*counts).where("n_records > 1")
+    return suspects.groupBy(*_GRAIN).agg(*counts).where("n_records > 1")
 
 
 def check_price_consistency(typed: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pumpwatch.functions.sql import named, quote, quote_all
 from pumpwatch.functions.text import base_name
 from pumpwatch.operators.joins import Lookup, lookup_join
 from pumpwatch.runtime import concurrently, materialize, utc_now
-from pumpwatch.sources.headers import data_rows, detect_headers
+from pumpwatch.sources.headers import data_rows, detect_headers, with_row_counts
 from pumpwatch.sources.lake import CELL_COLUMNS, Lake
 from pumpwatch.sources.landing import CONTENT_KEY, FILE_FORMAT, fingerprint, first_copies, read_grid
 from pumpwatch.sources.tables import LINEAGE_COLUMNS, PARTITION_COLUMNS, text_schema
@@ -110,16 +110,14 @@ class Load:
 
     def _bronze_rows(self) -> DataFrame:
         """Each data row's cells, unchanged, under the names its own file gave them, with its lineage."""
-        known = f"array({quote_all(CELL_COLUMNS)})"
-        every_cell = "transform(column_names, (name, i) -> named_struct('name', name, 'value', get(cells, i)))"
-        extra_cells = f"filter({every_cell}, cell -> NOT array_contains({known}, cell.name))"
+        extra_cells = "transform(extra_positions, i -> named_struct('name', column_names[i], 'value', get(cells, i)))"
         return data_rows(self.grid, self.accepted).selectExpr(
-            *(f"get(cells, int(array_position(column_names, '{name}')) - 1) AS {name}" for name in CELL_COLUMNS),
+            *(f"get(cells, positions[{i}]) AS {name}" for i, name in enumerate(CELL_COLUMNS)),
             f"{quote(self.loaded_at)} AS _ingested_at",
             f"{base_name('input_file')} AS _source_file",
             "file_hash AS _file_hash",
             "row_no AS _row_no",
-            f"IF(has_extra_columns, {extra_cells}, NULL) AS _extra_cells",
+            f"IF(size(extra_positions) > 0, {extra_cells}, NULL) AS _extra_cells",
             *PARTITION_COLUMNS,
         )
 
@@ -141,8 +139,9 @@ def prepare_load(files: DataFrame, lake: Lake, run_time: datetime | None = None)
     contents = Lookup.measure(first_copies(prints.where(_KNOWN_FEED), lake.read("ingestion_log"), "format"))
     unlogged = contents.part("NOT logged", *CONTENT_KEY, "format", "first.*")
     grid = materialize(read_grid(lookup_join(files, unlogged, ["file_path"], "left_semi")))
+    decoded = with_row_counts(detect_headers(grid), grid).join(unlogged.rows, "file_path")
     readable, counts = Lookup.measure_with(
-        _readable_contents(detect_headers(grid).join(unlogged.rows, "file_path"), lake),
+        _with_positions(_readable_contents(decoded, lake)),
         n_new="count_if(accepted AND NOT resumed)",
         n_resumed="count_if(accepted AND resumed)",
     )
@@ -168,10 +167,16 @@ def _readable_contents(decoded: DataFrame, lake: Lake) -> DataFrame:
         "coalesce(begun.input_file, file_path) AS input_file",
         "begun IS NOT NULL AS resumed",
         f"{arrival} = 1 AS accepted",
-        f"size(array_except(column_names, array({quote_all(CELL_COLUMNS)}))) > 0 AS has_extra_columns",
     )
 
 
+def _with_positions(headers: DataFrame) -> DataFrame:
+    """Work out once per file where it has each bronze column (-1 if nowhere), and where it has others."""
+    known = f"transform(array({quote_all(CELL_COLUMNS)}), name -> int(array_position(column_names, name)) - 1)"
+    located = headers.selectExpr("*", f"{known} AS positions")
+    return located.selectExpr("*", "array_except(sequence(0, size(column_names) - 1), positions) AS extra_positions")
+
+
 def _statuses(prints: DataFrame, contents: Lookup, readable: Lookup) -> DataFrame:
     key = (*CONTENT_KEY, "format")
     decoded = readable.part(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pumpwatch.operators import anomalies, marts, series
+from pumpwatch.operators import anomalies, clipping, marts, series
 from pumpwatch.operators.staging import current_prices
 from pumpwatch.plans.silver import Silver
 from pumpwatch.runtime import materialize
@@ -77,7 +77,7 @@ def robust_state_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def clipped_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The prices removed by repeated three-sigma clipping, including those that gross errors would hide."""
-    return anomalies.clipped_anomalies(Silver.of_folder(spark, folder).current)
+    return clipping.clipped_anomalies(Silver.of_folder(spark, folder).current)
 
 
 def price_jumps(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,7 +55,17 @@ def records(text: str, delimiter: str) -> str:
 
 
 def cells(record: str, delimiter: str) -> str:
-    """SQL for a record's cells, unquoted and untrimmed. Empty cells are null, and trailing ones are dropped."""
+    """SQL for a record's cells, unquoted and untrimmed. Empty cells are null, and trailing ones are dropped.
+
+    Most records have neither quotes nor empty cells, and are simply split.
+    """
+    has_empty_cell = f"contains(concat({delimiter}, {record}, {delimiter}), repeat({delimiter}, 2))"
+    has_quote = f"contains({record}, '\"')"
+    simply_split = rf"split({record}, concat('\\', {delimiter}))"
+    return f"IF({has_quote} OR {has_empty_cell}, {_any_cells(record, delimiter)}, {simply_split})"
+
+
+def _any_cells(record: str, delimiter: str) -> str:
     written = f"regexp_extract_all(concat({delimiter}, {record}), {_pattern(f'[{{d}}]({_CELL})', delimiter)}, 1)"
     quoted = """startswith(cell, '"') AND endswith(cell, '"') AND cell <> '"'"""
     unquoted = """replace(substr(cell, 2, length(cell) - 2), '""', '"')"""

@@ -18,28 +18,27 @@ HEADER_SEARCH_ROWS = 50
 
 
 def detect_headers(grid: DataFrame) -> DataFrame:
-    """Per file that has a header: ``header_row``, its ``column_names`` and the ``n_rows`` below it.
+    """Per file that has a header: ``header_row`` and its ``column_names``.
 
     The header is the first of the top rows in which enough distinct keywords stand as whole cells.
     """
     space = r"[\p{IsWhite_Space}\x1c-\x1f]"
     titles = rf"transform(cells, cell -> upper(regexp_replace(cell, r'\A{space}++|{space}++\z', '')))"
     keywords = f"size(array_intersect({titles}, array({quote_all(HEADER_KEYWORDS)})))"
-    candidate = f"IF(row_no < {HEADER_SEARCH_ROWS} AND {keywords} >= {MIN_KEYWORDS}, struct(row_no, cells), NULL)"
     return (
-        grid.selectExpr("file_path", "row_no", f"{candidate} AS candidate")
+        grid.where(f"row_no < {HEADER_SEARCH_ROWS} AND {keywords} >= {MIN_KEYWORDS}")
         .groupBy("file_path")
-        .agg(*named(header="min(candidate)", last_row="max(row_no)"))
-        .where("header IS NOT NULL")
-        .select(
-            "file_path",
-            F.expr("int(header.row_no) AS header_row"),
-            F.arrow_udf(_name_headers, "ARRAY<STRING>")("header.cells").alias("column_names"),
-            F.expr("last_row - header.row_no AS n_rows"),
-        )
+        .agg(*named(header_row="int(min(row_no))", titles="min_by(cells, row_no)"))
+        .select("file_path", "header_row", F.arrow_udf(_name_headers, "ARRAY<STRING>")("titles").alias("column_names"))
     )
 
 
+def with_row_counts(headers: DataFrame, grid: DataFrame) -> DataFrame:
+    """Add to each file's header the number ``n_rows`` of grid rows below it."""
+    ends = grid.groupBy("file_path").agg(*named(last_row="max(row_no)"))
+    return headers.join(ends, "file_path").selectExpr("* EXCEPT (last_row)", "last_row - header_row AS n_rows")
+
+
 def data_rows(grid: DataFrame, headers: DataFrame | Lookup) -> DataFrame:
     """The grid rows below their file's header, with the columns of ``headers`` attached."""
     return lookup_join(grid, headers, ["file_path"]).where("row_no > header_row")

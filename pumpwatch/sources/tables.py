@@ -74,6 +74,9 @@ SCHEMAS = {
 # Below this size a shuffle costs more than the idle cores do.
 _WORTH_SPREADING_BYTES = 600 * 1024
 
+# Parquet is split only between row groups, and those are seldom smaller than this.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder of tables keeps the table ``name``, as one Parquet file or a folder of them."""
@@ -94,13 +97,13 @@ def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame, by: str = "_metadata.row_index DIV 512") -> DataFrame:
-    """Deal the rows of a file scan out to all cores if it has too few splits to keep them busy.
+    """Deal the rows of a file scan out to all cores if its files are too few and small to keep them busy.
 
     Parsing costs several times as much as scanning, so this pays for a feed that sits in one file. Larger
     inputs are returned as they are. Counting the rows keeps the optimizer from moving the parsing back
     ahead of the shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(scan) < _WORTH_SPREADING_BYTES or scan.rdd.getNumPartitions() >= cores * 0.75:
+    cores, size = scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan)
+    if not _WORTH_SPREADING_BYTES <= size < cores * _ROW_GROUP_BYTES or len(scan.inputFiles()) > cores / 2:
         return scan
     return counted(scan.repartition(cores, F.expr(by)).select(*scan.columns), "rows_read")

@@ -1,10 +1,13 @@
 """Worked examples at the boundaries of the price rules."""
 
+import statistics
 from decimal import Decimal
+from itertools import count
+from random import Random
 
 import pytest
 
-from pumpwatch.operators import anomalies, checks, series
+from pumpwatch.operators import anomalies, checks, clipping, series
 from pumpwatch.queries import prices
 from tests.building import current_frame, frame, money, municipality, survey_row, week, write_tables
 from tests.comparing import assert_same_rows
@@ -48,10 +51,25 @@ def test_a_price_exactly_three_deviations_out_is_not_clipped(spark):
     on_the_edge = [6.1] * 17 + [6.1 - 0.003, 6.1 + 0.003]
     nested = [6] * 30 + [6.1] * 30 + [7, 600]
     rows = [(code, n, price) for n, group in enumerate([on_the_edge, nested, [5]]) for code, price in enumerate(group)]
-    clipped = anomalies.clipped_anomalies(current_frame(spark, rows))
+    clipped = clipping.clipped_anomalies(current_frame(spark, rows))
     assert_same_rows(clipped.select("preco_medio_revenda", "round_no").collect(), [(money(600), 1), (money(7), 2)])
 
 
+@pytest.mark.parametrize("end_prices", [2, 100])
+def test_clipping_equals_the_plain_loop_however_few_prices_a_pass_sees(spark, end_prices):
+    dice = Random(1)
+    rows = [(code, code % 3, round(6 + dice.gauss(0, 0.05) / dice.random() ** 0.7, 2)) for code in range(450)]
+    expected = []
+    for group in ({code: price for code, n, price in rows if n == week_no} for week_no in range(3)):
+        for number in count(1):
+            mean, deviation = statistics.mean(group.values()), statistics.stdev(group.values())
+            if not (outliers := [code for code, price in group.items() if abs(price - mean) > 3 * deviation]):
+                break
+            expected += [(code, number, (group.pop(code) - mean) / deviation) for code in outliers]
+    clipped = clipping.clipped_anomalies(current_frame(spark, rows), end_prices=end_prices)
+    assert_same_rows(clipped.select("codigo_ibge", "round_no", "z_score").collect(), expected)
+
+
 def test_a_streak_ends_at_a_gap_or_a_change_of_direction(spark):
     scores = [(0, 2.0), (1, 3.0), (1, 2.5), (2, 2.1), (3, -2.0), (4, 2.0), (6, 2.0), (7, 2.0)]
     schema = "codigo_ibge BIGINT, produto STRING, data_inicial DATE, z_score DOUBLE"

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from pumpwatch.sources.files import Versions
-from pumpwatch.sources.headers import column_names, detect_headers
+from pumpwatch.sources.headers import column_names, detect_headers, with_row_counts
 from pumpwatch.sources.landing import read_grid
 from pumpwatch.sources.registry import flatten_pages, parse_pages
 from pumpwatch.sources.seeds import export_seed, read_seed
@@ -68,7 +68,8 @@ def test_a_header_needs_three_distinct_keywords_in_the_top_rows(spark):
         "too_deep.csv": "x\n" * 50 + header,
         "decoy.csv": "PRODUTO,PRODUTO,ESTADO,MUNICIPIO: todos",
     }
-    found = detect_headers(grid_of(spark, files)).select("file_path", "header_row", "n_rows")
+    grid = grid_of(spark, files)
+    found = with_row_counts(detect_headers(grid), grid).select("file_path", "header_row", "n_rows")
     assert_same_rows(found.collect(), [("top.csv", 0, 3), ("deep.csv", 49, 1)])
 
 

@@ -1,7 +1,7 @@
 """Finding likely recording errors without labels.
 
 Each row gets a few signals that are near 0 for a sound row. How large each signal ordinarily gets is learned
-per product from the rows themselves, so a product whose prices vary a lot is judged by its own standard. A
+per product from the rows themselves, so a product whose prices vary a lot is measured by its own standard. A
 row's score is the negative log-likelihood of its signals under Cauchy distributions of those scales: their
 heavy tails keep one large signal from outweighing several that agree.
 """
@@ -35,7 +35,7 @@ _STATE_WEEK = ("uf_sigla", "produto", "data_inicial")
 _ORDINARY_SHARE = 0.9
 _LEAST_SCALE = 0.005
 
-# A product with fewer rows than this is judged by the mean scales of the others.
+# A product with fewer rows than this is measured by the mean scales of the others.
 _ROWS_TO_LEARN_FROM = 100
 
 

@@ -33,11 +33,11 @@ def forecast_inputs(current: DataFrame, wholesale: DataFrame) -> DataFrame:
         f"collect_list(level) OVER {days_back(series, 56, 0)} AS history",
         f"max(preco_medio_revenda) OVER ({SERIES} RANGE BETWEEN 7 FOLLOWING AND 7 FOLLOWING) AS next_price",
     )
-    judged = with_array_median(recent, "history", "usual").selectExpr(
+    screened = with_array_median(recent, "history", "usual").selectExpr(
         "*", "level - usual AS own_drift", f"size(history) > 2 AND abs(level - usual) > {_GROSS_ERROR} AS suspect"
     )
     bounded = f"IF(suspect, 0, greatest(least(coalesce({{0}}, 0), {_ORDINARY_MOVE}), -{_ORDINARY_MOVE})) AS {{0}}"
-    return lookup_join(judged, wholesale_changes(wholesale), WHOLESALE_KEY, "left").selectExpr(
+    return lookup_join(screened, wholesale_changes(wholesale), WHOLESALE_KEY, "left").selectExpr(
         *PRICE_KEY,
         "preco_medio_revenda",
         "next_price",

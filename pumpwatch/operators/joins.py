@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
-from pumpwatch.functions.sql import all_present, named
+from pumpwatch.functions.sql import all_present
 from pumpwatch.runtime import materialize_with
 
 BROADCAST_LIMIT_SETTING = "spark.pumpwatch.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
-# How much larger than their compressed files rows are allowed to be when a lookup is judged by file size.
+# The allowance for compression when a lookup is sized by its files.
 _FILE_EXPANSION = 32
 
 # A stream cannot be counted in advance, so all of its keys are split this many ways.

@@ -55,7 +55,7 @@ def loaded_files(lake: Lake) -> DataFrame:
 
 @dataclass(frozen=True)
 class Load:
-    """A set of files that has been decoded and judged, with the writes that complete it."""
+    """A set of files that has been decoded and sorted out, with the writes that complete it."""
 
     lake: Lake
     loaded_at: str
@@ -63,20 +63,20 @@ class Load:
     accepted: Lookup
     statuses: DataFrame
     n_new: int
-    n_resumed: int
+    resumed_periods: list[str]
 
     def write_bronze(self) -> None:
         """Journal the accepted files, then append those of their rows that bronze does not have yet."""
         if self.n_new:
             begun = self.accepted.rows.where("NOT resumed").select(*JOURNAL_COLUMNS)
             begun.write.mode("append").parquet(self.lake.journal_path)
-        if self.n_new or self.n_resumed:
+        if self.n_new or self.resumed_periods:
             rows = self._without_stored_rows(self._bronze_rows()).hint("rebalance", *PARTITION_COLUMNS)
             rows.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(self.lake.bronze_path())
 
     def write_ledger(self) -> None:
         """Append one audit record per accepted file, which marks it as loaded for good."""
-        if not (self.n_new or self.n_resumed):
+        if not (self.n_new or self.resumed_periods):
             return
         folder = f"concat({quote(self.lake.bronze_path())}, '/fonte=', fonte, '/ano_mes=', {_folder_name('ano_mes')})"
         self.accepted.rows.selectExpr(
@@ -123,27 +123,28 @@ class Load:
 
     def _without_stored_rows(self, rows: DataFrame) -> DataFrame:
         """Leave out rows that a stopped run wrote. Bronze is only searched then, in the journaled partitions."""
-        if not self.n_resumed:
+        if not self.resumed_periods:
             return rows
-        resumed = self.accepted.part("resumed", *PARTITION_COLUMNS, "file_hash AS _file_hash")
-        stored = lookup_join(self.lake.bronze(), resumed, [*PARTITION_COLUMNS, "_file_hash"], "left_semi")
+        periods = self.lake.bronze().where(f"ano_mes IN ({quote_all(self.resumed_periods)})")
+        resumed = self.accepted.part("resumed", "fonte", "file_hash AS _file_hash")
+        stored = lookup_join(periods, resumed, ["fonte", "_file_hash"], "left_semi")
         return rows.join(stored, ["fonte", "_file_hash", "_row_no"], "left_anti").select(*rows.columns)
 
 
 def prepare_load(files: DataFrame, lake: Lake, run_time: datetime | None = None) -> Load:
     """Fingerprint the files, decode one copy of each new content and decide every file's status.
 
-    Nothing is written to the lake, and only file metadata is shuffled. ``run_time`` is in UTC.
+    Nothing is written to the lake yet. ``run_time`` is in UTC.
     """
     prints = materialize(fingerprint(files).selectExpr("*", f"{FILE_FORMAT} AS format"))
     contents = Lookup.measure(first_copies(prints.where(_KNOWN_FEED), lake.read("ingestion_log"), "format"))
     unlogged = contents.part("NOT logged", *CONTENT_KEY, "format", "first.*")
     grid = materialize(read_grid(lookup_join(files, unlogged, ["file_path"], "left_semi")))
     decoded = with_row_counts(detect_headers(grid), grid).join(unlogged.rows, "file_path")
-    readable, counts = Lookup.measure_with(
+    readable, figures = Lookup.measure_with(
         _with_positions(_readable_contents(decoded, lake)),
         n_new="count_if(accepted AND NOT resumed)",
-        n_resumed="count_if(accepted AND resumed)",
+        resumed_periods="collect_set(IF(accepted AND resumed, ano_mes, NULL))",
     )
     return Load(
         lake=lake,
@@ -151,8 +152,8 @@ def prepare_load(files: DataFrame, lake: Lake, run_time: datetime | None = None)
         grid=grid,
         accepted=readable.part("accepted", "*"),
         statuses=_statuses(prints, contents, readable),
-        n_new=counts["n_new"],
-        n_resumed=counts["n_resumed"],
+        n_new=figures["n_new"],
+        resumed_periods=list(figures["resumed_periods"]),
     )
 
 

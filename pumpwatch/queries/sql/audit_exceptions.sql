@@ -1,6 +1,6 @@
 WITH entries AS (
     SELECT DISTINCT nome_anp_normalizado AS name, uf_sigla AS state, codigo_ibge AS code FROM name_exceptions
-), judged AS (
+), audited AS (
     SELECT *, unnest(if(name IS NULL OR state IS NULL OR code IS NULL, ['incomplete'], [
         if(name <> trim(regexp_replace(lower(strip_accents(name)), '[ \t\n\f\r]+', ' ', 'g')), 'not_normalized', NULL),
         (SELECT if(count(*) > 1, 'repeated_key', NULL) FROM name_exceptions
@@ -14,5 +14,5 @@ WITH entries AS (
     ])) AS problem
     FROM entries
 )
-SELECT name AS nome_anp_normalizado, state AS uf_sigla, code AS codigo_ibge, problem FROM judged
+SELECT name AS nome_anp_normalizado, state AS uf_sigla, code AS codigo_ibge, problem FROM audited
     WHERE problem IS NOT NULL

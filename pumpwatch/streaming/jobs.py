@@ -4,11 +4,13 @@ Corrections arrive months late and must still count, so there are no watermarks.
 same: it is keyed by week, state and product, or by day. Whatever grows with the number of municipalities
 is kept in tables instead. Every sink gives the same table when a batch is delivered twice.
 
-By default a job processes what has arrived and stops; pass ``every='5 minutes'`` to keep it running.
+By default a job processes what has arrived and stops; pass ``every='5 minutes'`` to keep it running. Rows are
+matched once, on arrival, and a running job may not see a new registry or dictionary until it is restarted.
 """
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -32,6 +34,7 @@ REJECTED_ROWS = "quarantine/streamed_prices"
 
 # Every partition of a stream's state writes files in every batch, so small state gets few of them.
 _STATE_PARTITIONS = 8
+_STARTING = Lock()
 
 
 def ingest_files(files: DataFrame, lake: Lake, every: str | None = None) -> list[StreamingQuery]:
@@ -137,12 +140,13 @@ def _start_aggregate(
     writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda changes, _batch_id: apply(changes))
     # A query takes its number of state partitions from the session at the moment it starts.
     settings, partitions = aggregate.sparkSession.conf, "spark.sql.shuffle.partitions"
-    usual = settings.get(partitions)
-    settings.set(partitions, min(int(usual), _STATE_PARTITIONS))
-    try:
-        return _start(writer, lake, name, every)
-    finally:
-        settings.set(partitions, usual)
+    with _STARTING:
+        usual = settings.get(partitions)
+        settings.set(partitions, min(int(usual), _STATE_PARTITIONS))
+        try:
+            return _start(writer, lake, name, every)
+        finally:
+            settings.set(partitions, usual)
 
 
 def _start(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) -> StreamingQuery:

@@ -36,7 +36,7 @@ def test_a_salted_join_spreads_identical_rows(spark, no_broadcast):
     assert max(tasks.values()) <= 9_000
 
 
-def test_a_lookup_is_judged_by_its_measured_bytes(spark, no_broadcast):
+def test_a_lookup_is_sized_by_its_measured_bytes(spark, no_broadcast):
     spark.conf.set(BROADCAST_LIMIT_SETTING, "10000")
     assert Lookup.measure(spark.range(10).selectExpr("repeat('x', 10) AS text")).fits_broadcast
     assert not Lookup.measure(spark.range(10).selectExpr("repeat('x', 1000) AS text")).fits_broadcast

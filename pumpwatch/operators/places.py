@@ -11,6 +11,15 @@ from pumpwatch.operators.joins import Lookup, lookup_join
 
 NAME_KEY = ("uf_sigla", "nome_municipio_normalizado")
 
+# The columns that matching adds to a row.
+_MATCH_COLUMNS = {
+    "regiao_ibge": "_region",
+    "codigo_ibge": "coalesce(_code, _curated_code)",
+    "nome_municipio_ibge": "coalesce(_name, _curated_name)",
+    "metodo_match": "IF(_code IS NOT NULL, 'direto', IF(_curated_code IS NOT NULL, 'exception_dict', 'nao_resolvido'))",
+    "municipio_nao_resolvido": "_code IS NULL AND _curated_code IS NULL",
+}
+
 
 def municipality_dimension(registry: DataFrame) -> DataFrame:
     """The rows of the newest registry snapshot, with their name key. Repeats and nulls stay for the checks."""
@@ -30,6 +39,11 @@ def resolved_only(resolved: DataFrame) -> DataFrame:
     return resolved.where("codigo_ibge IS NOT NULL")
 
 
+def before_matching(marked: DataFrame) -> DataFrame:
+    """The rows that went into ``Municipalities.resolve_marked``, recovered from its result."""
+    return marked.where("first_match").drop("first_match", *_MATCH_COLUMNS)
+
+
 class States:
     """The state map, sized once and reusable across batches."""
 
@@ -48,7 +62,11 @@ class Municipalities:
     def __init__(self, dimension: DataFrame, exceptions: DataFrame):
         self._official = Lookup.of_table(
             dimension.selectExpr(
-                *NAME_KEY, "codigo_ibge AS _code", "nome_municipio AS _name", "regiao AS regiao_ibge"
+                *NAME_KEY,
+                "codigo_ibge AS _code",
+                "nome_municipio AS _name",
+                "regiao AS _region",
+                f"{_is_repeat('nome_municipio_normalizado', 'nome_municipio, regiao')} AS _repeat",
             )
         )
         self._curated = Lookup.of_table(
@@ -57,6 +75,7 @@ class Municipalities:
                 "nome_anp_normalizado AS _unmatched_name",
                 "codigo_ibge AS _curated_code",
                 "nome_ibge_correto AS _curated_name",
+                f"{_is_repeat('nome_anp_normalizado', 'nome_ibge_correto')} AS _curated_repeat",
             )
         )
 
@@ -66,22 +85,16 @@ class Municipalities:
         The dimension is tried first, and the dictionary wherever that gives no code. No row is lost, and
         a key that is listed several times gives several rows.
         """
+        return self.resolve_marked(rows).drop("first_match")
+
+    def resolve_marked(self, rows: DataFrame) -> DataFrame:
+        """``resolve`` with a column ``first_match`` that is true once for each input row."""
         if self._official.fits_broadcast and self._curated.fits_broadcast:
             matched = self._cascade(rows)
         else:
             matched = lookup_join(rows, self._index, NAME_KEY, "left")
-        return matched.select(
-            *rows.columns,
-            "regiao_ibge",
-            *named(
-                codigo_ibge="coalesce(_code, _curated_code)",
-                nome_municipio_ibge="coalesce(_name, _curated_name)",
-                metodo_match="""CASE WHEN _code IS NOT NULL THEN 'direto'
-                                     WHEN _curated_code IS NOT NULL THEN 'exception_dict'
-                                     ELSE 'nao_resolvido' END""",
-                municipio_nao_resolvido="_code IS NULL AND _curated_code IS NULL",
-            ),
-        )
+        first_match = "_repeat IS NOT TRUE AND _curated_repeat IS NOT TRUE"
+        return matched.select(*rows.columns, *named(**_MATCH_COLUMNS, first_match=first_match))
 
     def _cascade(self, rows: DataFrame) -> DataFrame:
         direct = lookup_join(rows, self._official, NAME_KEY, "left").selectExpr(
@@ -95,3 +108,8 @@ class Municipalities:
         curated_keys = self._curated.rows.select("uf_sigla", "_unmatched_name")
         keys = self._official.rows.select(*NAME_KEY).union(curated_keys).distinct()
         return Lookup.measure(self._cascade(keys))
+
+
+def _is_repeat(name_key: str, attributes: str) -> str:
+    """SQL that is true of all but one of the lookup rows with the same name and state."""
+    return f"row_number() OVER (PARTITION BY uf_sigla, {name_key} ORDER BY codigo_ibge, {attributes}) > 1"

@@ -134,7 +134,7 @@ def rejected_wholesale(bronze: DataFrame, states: States) -> DataFrame:
 def station_quotes(bronze: DataFrame, states: States, municipalities: Municipalities) -> DataFrame:
     """One positive pump price per station, product and day, with its municipality and survey week."""
     figures = {name: cell.value for name, cell in _STATION_CELLS.items()}
-    located = resolved_only(_locate(bronze.where(_complete_quote()), states, municipalities))
+    located = resolved_only(municipalities.resolve(_with_name_key(bronze.where(_complete_quote()), states)))
     quotes = located.select(
         "posto_id", "codigo_ibge", "uf_sigla", *named(produto=label("produto"), bandeira=label("bandeira"), **figures)
     )
@@ -152,9 +152,10 @@ def station_quotes(bronze: DataFrame, states: States, municipalities: Municipali
 
 def rejected_station_rows(bronze: DataFrame, states: States, municipalities: Municipalities) -> DataFrame:
     """The raw station rows that give no quote, with a ``reason``."""
-    unreadable = bronze.where(f"NOT {_complete_quote()}").withColumn("reason", F.lit("unreadable"))
-    unresolved = _locate(bronze.where(_complete_quote()), states, municipalities).where("municipio_nao_resolvido")
-    return unreadable.union(unresolved.select(*bronze.columns, F.lit("unresolved")))
+    reason = f"""CASE WHEN NOT {_complete_quote()} THEN IF(first_match, 'unreadable', NULL)
+                      WHEN municipio_nao_resolvido THEN 'unresolved' END"""
+    located = municipalities.resolve_marked(_with_name_key(bronze, states))
+    return located.select(*bronze.columns, *named(reason=reason)).where("reason IS NOT NULL")
 
 
 def _lenient_cells(localized: bool) -> dict[str, Cell]:
@@ -226,6 +227,5 @@ def _complete_quote() -> str:
     return f"coalesce({all_present('posto_id', 'produto')} AND {readable} AND {positive}, false)"
 
 
-def _locate(bronze: DataFrame, states: States, municipalities: Municipalities) -> DataFrame:
-    keyed = states.attach(bronze).selectExpr("*", f"{match_key('municipio')} AS nome_municipio_normalizado")
-    return municipalities.resolve(keyed)
+def _with_name_key(bronze: DataFrame, states: States) -> DataFrame:
+    return states.attach(bronze).selectExpr("*", f"{match_key('municipio')} AS nome_municipio_normalizado")

@@ -6,13 +6,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from pumpwatch.functions.sql import named, quote
-from pumpwatch.operators import anomalies, marts
+from pumpwatch.operators import anomalies, marts, places
 from pumpwatch.plans.silver import Silver
 from pumpwatch.plans.stage import quarantine_weekly_prices
 from pumpwatch.runtime import concurrently
 from pumpwatch.sources.lake import Lake
 
-SILVER = ("typed_prices", "municipality_dimension", "resolve_municipality")
 GOLD = ("state_weekly_prices", "national_price_series", "price_dispersion", "price_anomalies", "retail_margin")
 
 _RESOLVED_PRICES = "silver/resolve_municipality"
@@ -22,11 +21,15 @@ def build_warehouse(lake: Lake, strict: bool = False, anomaly_threshold: float =
     """Rebuild everything from bronze and the seeds, and return the ``published_datasets``.
 
     Unreadable price rows are quarantined; with ``strict`` they also fail the build before gold is touched.
-    The resolved prices are stored once, as all marts read them. The margin mart has rows only if the lake
-    has a wholesale feed.
+    The resolved prices are stored once, and the marts and both price views read them instead of parsing
+    bronze again. The margin mart has rows only if the lake has a wholesale feed.
     """
     silver, stored = Silver(lake.read, strict), lake.table(_RESOLVED_PRICES)
-    concurrently(lake.spark, partial(stored.replace, silver.resolved), partial(quarantine_weekly_prices, lake))
+    concurrently(
+        lake.spark,
+        partial(stored.replace, silver.municipalities.resolve_marked(silver.typed)),
+        partial(quarantine_weekly_prices, lake),
+    )
     resolved = stored.read()
     builders = {
         "state_weekly_prices": lambda: marts.state_weekly_prices(resolved),
@@ -72,12 +75,17 @@ def summarize(datasets: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _expose(lake: Lake, silver: Silver) -> dict[str, DataFrame]:
-    datasets = dict(zip(SILVER, (silver.typed, silver.dimension, lake.table(_RESOLVED_PRICES).read())))
-    datasets.update({name: lake.table(f"gold/{name}").read() for name in GOLD})
+    marked = lake.table(_RESOLVED_PRICES).read()
+    datasets = {
+        "typed_prices": places.before_matching(marked),
+        "municipality_dimension": silver.dimension,
+        "resolve_municipality": marked.drop("first_match"),
+        **{name: lake.table(f"gold/{name}").read() for name in GOLD},
+    }
     for name, rows in datasets.items():
         rows.createOrReplaceTempView(f"{_layer(name)}_{name}")
     return datasets
 
 
 def _layer(name: str) -> str:
-    return "silver" if name in SILVER else "gold"
+    return "gold" if name in GOLD else "silver"

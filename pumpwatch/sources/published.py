@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pumpwatch.functions.sql import quote
 from pumpwatch.runtime import materialize_with
 from pumpwatch.sources.files import Folder, Versions
 
 BY_WEEK = "coalesce(string(data_inicial), 'undated')"
 BY_MONTH = "coalesce(string(trunc(data_inicial, 'month')), 'undated')"
 
+# The name of the only partition of an unpartitioned table.
+_WHOLE = "all"
+
 
 def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A DataFrame without rows that the optimizer knows to be empty."""
@@ -46,6 +50,10 @@ class PublishedTable:
         """The marks that writers have published along with their rows."""
         return self._versions.current().get("progress", {})
 
+    def last_written(self) -> list[str]:
+        """The partitions to which the latest publication brought rows."""
+        return self._versions.current().get("written", [])
+
     def folders(self) -> dict[str, list[str]]:
         """The folders that hold the table now, by partition. Any other data folder may be expired."""
         partitions = self._versions.current().get("partitions", {})
@@ -69,12 +77,14 @@ class PublishedTable:
         version = self._versions.current()
         stored = version.get("partitions", {})
         kept = {} if partitions is None else {name: stored[name] for name in stored.keys() - set(partitions)}
-        for name, folder in self._write(rows).items():
+        written = self._write(rows)
+        for name, folder in written.items():
             kept[name] = [*kept.get(name, []), folder]
         self._versions.commit(
             version,
             schema=json.loads(rows.schema.json()),
             partitions=dict(sorted(kept.items())),
+            written=list(written),
             progress={**version.get("progress", {}), **progress},
         )
 
@@ -82,23 +92,17 @@ class PublishedTable:
         """Publish ``rows`` in addition to those the table has."""
         self.replace(rows, partitions=(), **progress)
 
-    def locate(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        """Materialize ``rows`` and name the partitions they fall in."""
-        stored, figures = materialize_with(rows, touched=f"collect_set({self.partition_by or "'all'"})")
-        return stored, list(figures["touched"])
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **progress) -> list[str]:
-        """Replace the partitions that ``changes`` fall in by ``combine(their rows, changes)`` and name them."""
-        changes, touched = self.locate(changes)
-        stored = self.read(touched) if self.exists() else changes.where("false")
-        self.replace(combine(stored, changes), touched, **progress)
-        return touched
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the partitions that ``changes`` fall in by ``combine(their rows, changes)``."""
+        changes, figures = materialize_with(changes, touched=f"collect_set({self.partition_by or quote(_WHOLE)})")
+        stored = self.read(figures["touched"]) if self.exists() else changes.where("false")
+        self.replace(combine(stored, changes), figures["touched"])
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data-{uuid.uuid4().hex}"
         if self.partition_by is None:
             rows.write.parquet(f"{self.path}/{folder}")
-            return {"all": folder}
+            return {_WHOLE: folder}
         placed = rows.withColumn("part", F.expr(self.partition_by))
         if self.small_partitions:
             placed = placed.repartition(self.spark.sparkContext.defaultParallelism, "part")

@@ -88,9 +88,8 @@ def price_anomalies(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         if seen.progress().get("batch_id", -1) < batch_id:
-            prices, months = seen.locate(anomalies.scorable_prices(Silver(lake.read).resolve(batch)))
-            seen.append(prices, batch_id=batch_id, months=months)
-        months = seen.progress()["months"]
+            seen.append(anomalies.scorable_prices(Silver(lake.read).resolve(batch)), batch_id=batch_id)
+        months = seen.last_written()
         mart.replace(anomalies.anomalous(anomalies.group_zscore(seen.read(months)), threshold), months)
 
     return [_start(bronze.writeStream.foreachBatch(update), lake, ANOMALIES, every)]
@@ -121,7 +120,8 @@ def retail_margin(
     mart = lake.table(RETAIL_MARGIN, BY_MONTH, small_partitions=True)
 
     def update(changes: DataFrame) -> None:
-        months = _upsert(stored, key, changes)
+        _upsert(stored, key, changes)
+        months = stored.last_written()
         rows = stored.read(months)
         latest_offers = rows.where("side = 'wholesale'").select(*staging.WHOLESALE_KEY, "offer.*")
         mart.replace(marts.retail_margin(rows.where("side = 'retail'"), latest_offers), months)
@@ -129,8 +129,8 @@ def retail_margin(
     return [_start_aggregate(sides, update, lake, RETAIL_MARGIN, every)]
 
 
-def _upsert(table: PublishedTable, key: Sequence[str], changes: DataFrame) -> list[str]:
-    return table.merge(changes, lambda old, new: new.unionByName(null_safe_join(old, new, key, "left_anti")))
+def _upsert(table: PublishedTable, key: Sequence[str], changes: DataFrame) -> None:
+    table.merge(changes, lambda old, new: new.unionByName(null_safe_join(old, new, key, "left_anti")))
 
 
 def _start_aggregate(

@@ -1,8 +1,9 @@
 """Kinds of market: municipalities clustered by how their prices compare with the nation's."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from pumpwatch.domain import BOTTLED_GAS, DIESEL, ETHANOL, GASOLINE
 from pumpwatch.functions.sql import named, quote, quote_all
@@ -13,6 +14,9 @@ from pumpwatch.runtime import materialize, materialize_with
 
 PROFILE = {"gasoline": GASOLINE, "ethanol": ETHANOL, "diesel": DIESEL, "bottled_gas": BOTTLED_GAS}
 
+# A squared distance below this is rounding error.
+_SAME_POINT = 1e-20
+
 
 def price_profiles(current: DataFrame) -> DataFrame:
     """Per municipality, the median ratio of its price to the national mean for four products, else 1."""
@@ -35,26 +39,44 @@ def segment(profiles: DataFrame, k: int = 4, settled_share: float = 0.01, max_pa
     """
     shares = ", ".join(str(i / k) for i in range(1, k))
     points, figures = materialize_with(profiles, n="count(*)", cuts=f"percentile_approx(gasoline, array({shares}))")
-    assignment = " + ".join(["0", *(f"int(gasoline > {cut!r}D)" for cut in figures["cuts"] or [])])
-    previous, distance, n_used = None, _squared_distance([1.0] * len(PROFILE)), 0
-    for _ in range(max_passes if figures["n"] else 0):
-        summary = named(
-            centre=f"array({', '.join(f'avg({name})' for name in PROFILE)})",
-            outlier=f"max(struct({distance} AS distance, array({', '.join(PROFILE)}) AS point))",
-            n_moved=f"count_if(segment <> ({previous or -1}))",
-        )
-        clusters = points.selectExpr("*", f"{assignment} AS segment").groupBy("segment").agg(*summary).collect()
-        outliers = sorted(cluster.outlier for cluster in clusters)
-        settled = sum(cluster.n_moved for cluster in clusters) <= settled_share * figures["n"]
-        if settled and (n_used == k or outliers[-1].distance < 1e-20):
-            assignment = previous
+    by_slice = " + ".join(["0", *(f"int(gasoline > {cut!r}D)" for cut in figures["cuts"] or [])])
+    rule = _Rule(segment=by_slice, distance=_squared_distance([1.0] * len(PROFILE)))
+    clusters = _clusters(points, rule, rule)
+    for _ in range(max_passes):
+        worst_fit = max((cluster.worst_fit for cluster in clusters), default=None)
+        if worst_fit is None or worst_fit.distance < _SAME_POINT:
             break
         # A cluster that has run empty starts again at the worst-fitting point.
         centres = {cluster.segment: cluster.centre for cluster in clusters}
-        distances = ", ".join(_squared_distance(centres.get(i, outliers[-1].point)) for i in range(k))
-        previous, distance, n_used = assignment, f"least({distances})", len(clusters)
-        assignment = f"int(array_position(array({distances}), {distance})) - 1"
-    return points.selectExpr("*", f"{assignment} AS segment")
+        improved = _Rule.nearest([centres.get(number, worst_fit.point) for number in range(k)])
+        clusters = _clusters(points, improved, rule)
+        if len(centres) == k and sum(cluster.n_moved for cluster in clusters) <= settled_share * figures["n"]:
+            break
+        rule = improved
+    return points.selectExpr("*", f"{rule.segment} AS segment")
+
+
+@dataclass(frozen=True)
+class _Rule:
+    """SQL for a point's ``segment`` and for its squared ``distance`` from where that segment is centred."""
+
+    segment: str
+    distance: str
+
+    @classmethod
+    def nearest(cls, centres: Sequence[Sequence[float]]) -> "_Rule":
+        distances = ", ".join(map(_squared_distance, centres))
+        return cls(f"int(array_position(array({distances}), least({distances}))) - 1", f"least({distances})")
+
+
+def _clusters(points: DataFrame, rule: _Rule, earlier: _Rule) -> list[Row]:
+    """Each segment's centre and worst-fitting point, and how many of its points ``earlier`` put elsewhere."""
+    summary = named(
+        centre=f"array({', '.join(f'avg({name})' for name in PROFILE)})",
+        worst_fit=f"max(struct({rule.distance} AS distance, array({', '.join(PROFILE)}) AS point))",
+        n_moved=f"count_if(segment <> {earlier.segment})",
+    )
+    return points.selectExpr("*", f"{rule.segment} AS segment").groupBy("segment").agg(*summary).collect()
 
 
 def _squared_distance(centre: Sequence[float]) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pumpwatch.functions.sql import all_present, named, quote
 from pumpwatch.functions.stats import exceeds_percent
 from pumpwatch.functions.text import match_key
-from pumpwatch.operators.checks import MAX_UNRESOLVED_PERCENT, tag_violations
+from pumpwatch.operators.checks import MAX_UNRESOLVED_PERCENT, check_unique, tag_violations
 from pumpwatch.operators.components import connected_components
 from pumpwatch.operators.joins import Lookup, lookup_join
 from pumpwatch.operators.places import NAME_KEY, States
@@ -85,15 +85,14 @@ def unknown_names(resolved: DataFrame, n_rows: str = "count(*)") -> DataFrame:
 def suggest_exceptions(unknown: DataFrame, dimension: DataFrame, max_distance: int = 2) -> DataFrame:
     """For each of the ``unknown_names``, the nearest official names of its state within ``max_distance``."""
     official = dimension.where("codigo_ibge IS NOT NULL")
-    codes = Lookup.of_table(
-        official.selectExpr("uf_sigla", "nome_municipio_normalizado AS other", "codigo_ibge").distinct()
-    )
     pairs = similar_names(_as_names(unknown), _as_names(official), ["uf_sigla"], max_distance)
     nearest = (
-        lookup_join(pairs, codes, ["uf_sigla", "other"])
+        lookup_join(pairs, _code_sets(official), ["uf_sigla", "other"])
         .withColumnsRenamed({"name": "nome_municipio_normalizado", "distance": "edit_distance"})
+        .select(*NAME_KEY, "edit_distance", "least_code", "n_codes")
+        .distinct()
         .groupBy(*NAME_KEY, "edit_distance")
-        .agg(*named(codigo_ibge="min(codigo_ibge)", n_candidates="count(DISTINCT codigo_ibge)"))
+        .agg(*named(codigo_ibge="min(least_code)", n_candidates="sum(n_codes)"))
         .groupBy(*NAME_KEY)
         .agg(*named(best="min(struct(edit_distance, codigo_ibge, n_candidates))"))
     )
@@ -140,7 +139,9 @@ def name_variant_clusters(unknown: DataFrame, max_distance: int = 2) -> DataFram
 def audit_exceptions(exceptions: DataFrame, dimension: DataFrame) -> DataFrame:
     """One row per dictionary entry and ``problem``: it conflicts, multiplies rows or can never apply."""
     entry = (*ENTRY_KEY, "codigo_ibge")
-    official = dimension.where("codigo_ibge IS NOT NULL").withColumnRenamed(NAME_KEY[1], ENTRY_KEY[0])
+    official = dimension.where("codigo_ibge IS NOT NULL").withColumnRenamed(
+        "nome_municipio_normalizado", "nome_anp_normalizado"
+    )
     evidence = (
         (exceptions, ENTRY_KEY, {"n_listed": "count(*)", "codes_differ": "min(codigo_ibge) < max(codigo_ibge)"}),
         (official, ["codigo_ibge"], {"n_with_code": "count(*)"}),
@@ -164,5 +165,20 @@ def audit_exceptions(exceptions: DataFrame, dimension: DataFrame) -> DataFrame:
     return tag_violations(entries, problems, "problem").select(*entry, "problem")
 
 
+def _code_sets(official: DataFrame) -> DataFrame:
+    """The codes of each official name (``other``) as disjoint sets, each given by its ``least_code`` and size.
+
+    However many codes share a name, they make one row. Only a code that has several names is a set of its own,
+    so that it can be counted once.
+    """
+    code = ("uf_sigla", "codigo_ibge")
+    names = official.selectExpr(*code, "nome_municipio_normalizado AS other").distinct()
+    return (
+        lookup_join(names, Lookup.of_table(check_unique(names, *code)), code, "left")
+        .groupBy("uf_sigla", "other", *named(own_set="IF(n_records > 1, codigo_ibge, NULL)"))
+        .agg(*named(least_code="min(codigo_ibge)", n_codes="count(*)"))
+    )
+
+
 def _as_names(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("uf_sigla", "nome_municipio_normalizado AS name")

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpwatch.functions.sql import named
+from pumpwatch.functions.sql import all_present, named
 from pumpwatch.functions.text import match_key
 from pumpwatch.operators.joins import Lookup, lookup_join
 
@@ -61,7 +61,7 @@ class Municipalities:
 
     def __init__(self, dimension: DataFrame, exceptions: DataFrame):
         self._official = Lookup.of_table(
-            dimension.selectExpr(
+            dimension.where(all_present(*NAME_KEY)).selectExpr(
                 *NAME_KEY,
                 "codigo_ibge AS _code",
                 "nome_municipio AS _name",
@@ -70,7 +70,7 @@ class Municipalities:
             )
         )
         self._curated = Lookup.of_table(
-            exceptions.selectExpr(
+            exceptions.where(all_present("uf_sigla", "nome_anp_normalizado")).selectExpr(
                 "uf_sigla",
                 "nome_anp_normalizado AS _unmatched_name",
                 "codigo_ibge AS _curated_code",

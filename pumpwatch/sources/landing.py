@@ -19,7 +19,10 @@ FILE_FORMAT = r"regexp_extract(lower(file_path), r'\.(csv|xlsx)\z', 1)"
 
 
 def read_landing_folder(spark: SparkSession, path: str, feed: str, period: str) -> DataFrame:
-    """Every file under ``path`` as a landed file of the given feed and period label."""
+    """The files under ``path`` as landed files of the given feed and period label.
+
+    Spark's file sources pass over empty files and names that start with '.' or '_', so those get no status.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     return files.selectExpr(
         "path AS file_path",

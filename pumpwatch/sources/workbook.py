@@ -5,6 +5,7 @@ which bounds the work for one file.
 """
 
 import io
+import lzma
 import posixpath
 import re
 import zipfile
@@ -21,7 +22,11 @@ GRID_SCHEMA = "file_path STRING, row_no BIGINT, cells ARRAY<STRING>"
 
 _MAX_ROWS = 1_048_576
 _ROWS_PER_BATCH = 10_000
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError, RuntimeError)
+
+# What reading a damaged archive, or damaged XML within it, can raise. The bytes are in memory, so none of
+# these can be a passing fault of the storage.
+_BAD_ARCHIVE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, EOFError, RuntimeError)
+_BAD_CONTENT = (ElementTree.ParseError, LookupError, ValueError)
 
 # The built-in number formats of the file format that show a calendar date.
 _DATE_FORMAT_IDS = {14, 15, 16, 17, 22, *range(27, 32), 36, *range(50, 59)}
@@ -38,7 +43,7 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for path, content in zip(batch["file_path"], batch["file_bytes"]):
             try:
                 rows = _first_sheet(zipfile.ZipFile(io.BytesIO(content.as_py())))
-            except _DAMAGE:
+            except (*_BAD_ARCHIVE, *_BAD_CONTENT):
                 continue
             numbers = range(max(rows, default=-1) + 1)
             grid = {

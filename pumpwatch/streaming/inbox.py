@@ -1,12 +1,13 @@
 """Inboxes: folders in which rows of a raw table keep arriving as Parquet files."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pumpwatch.functions.sql import row_hash
-from pumpwatch.runtime import scratch_folder
+from pumpwatch.runtime import concurrently, scratch_folder
 from pumpwatch.sources.files import Folder
 from pumpwatch.sources.published import empty_frame
 from pumpwatch.sources.tables import SCHEMAS
@@ -40,11 +41,13 @@ def replay(
     """
     spark = next(iter(tables.values())).sparkSession
     folder = Folder(spark, scratch_folder(spark, "replay"))
+    writes = []
     for name, rows in tables.items():
         dealt = rows.selectExpr("*", f"pmod({row_hash(rows.columns)}, {deliveries}) AS delivery")
-        dealt.write.partitionBy("delivery").parquet(f"{folder.path}/pending/{name}")
+        writes.append(partial(dealt.write.partitionBy("delivery").parquet, f"{folder.path}/pending/{name}"))
         # A file without rows opens the inbox, so that even an empty table gives a batch and an output.
-        empty_frame(spark, SCHEMAS[name]).write.parquet(f"{folder.path}/inbox/{name}")
+        writes.append(partial(empty_frame(spark, SCHEMAS[name]).write.parquet, f"{folder.path}/inbox/{name}"))
+    concurrently(spark, *writes)
     for delivery in range(deliveries):
         for name in tables:
             if folder.exists(pending := f"pending/{name}/delivery={delivery}"):

@@ -99,6 +99,11 @@ def test_a_history_too_short_to_learn_from_forecasts_no_change(spark, tmp_path):
     assert [row.forecast_price for row in rows] == pytest.approx([6])
 
 
+def segments_of(spark, points) -> list:
+    schema = "codigo_ibge BIGINT, " + ", ".join(f"{name} DOUBLE" for name in segments.PROFILE)
+    return segments.segment(frame(spark, schema, [(code, *point) for code, point in enumerate(points)])).collect()
+
+
 def assert_good_segments(rows: list):
     points, labels = np.array([row[1:5] for row in rows]), np.array([row.segment for row in rows])
     assert set(labels) == {0, 1, 2, 3}
@@ -125,8 +130,12 @@ def test_segments_of_the_sample_tables(spark, medium_tables):
 @pytest.mark.parametrize("varying", [(1, 0, 0, 0), (0, 1, 1, 0)])
 def test_segments_when_only_some_products_vary(spark, varying):
     points = 1 + np.random.default_rng(4).uniform(-0.1, 0.1, (200, 4)) * varying
-    schema = "codigo_ibge BIGINT, " + ", ".join(f"{name} DOUBLE" for name in segments.PROFILE)
-    assert_good_segments(segments.segment(frame(spark, schema, [(n, *p) for n, p in enumerate(points)])).collect())
+    assert_good_segments(segments_of(spark, points))
+
+
+def test_fewer_distinct_points_than_segments(spark):
+    rows = segments_of(spark, [(0.9, 1.1, 1.0, 1.0), (1.1, 0.7, 1.0, 1.0)] * 15)
+    assert len({row[1:] for row in rows}) == len({row.segment for row in rows}) == 2
 
 
 def test_the_name_matcher_beats_the_nearest_name_on_held_out_labels(spark, medium_tables):

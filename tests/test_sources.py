@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -60,6 +61,15 @@ def test_workbooks(spark):
     assert_grids(spark, "xlsx", cases)
 
 
+def test_no_damage_to_a_workbook_fails_the_job(spark):
+    dice, contents = Random(1), {"sound.xlsx": workbook("<row><c><v>1</v></c></row>")}
+    for number in range(3000):
+        damaged = bytearray(contents["sound.xlsx"])
+        damaged[-dice.randrange(dice.choice([450, len(damaged)]))] = dice.choice([0, 12, 14, 255])
+        contents[f"{number}.xlsx"] = bytes(damaged)
+    assert grid_of(spark, contents).select("row_no", "cells").distinct().collect() == [(0, ["1"])]
+
+
 def test_a_header_needs_three_distinct_keywords_in_the_top_rows(spark):
     header = "produto,\xa0Município ,ESTADO\n1,2,3"
     files = {

@@ -1,6 +1,7 @@
 """The few file operations the lake needs, on whatever file system Spark is configured for."""
 
 import json
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,14 +11,19 @@ class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet, and nothing in it is ever deleted."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self.path, self._jvm = path, spark._jvm
+        self._path_type = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._path_type(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self) -> str:
         """The path in full, so that it means the same to a job started elsewhere."""
         return self._file_system.makeQualified(self._entry("")).toString()
 
+    def lists_every_name(self) -> bool:
+        """False on a local disk if the JVM's locale is not UTF-8: listings then omit names with accents."""
+        encoding = self._jvm.System.getProperty("sun.jnu.encoding")
+        return self._file_system.getUri().getScheme() != "file" or os.name == "nt" or encoding == "UTF-8"
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the entry ``name`` in it, exists."""
         return self._file_system.exists(self._entry(name))

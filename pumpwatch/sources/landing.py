@@ -10,6 +10,7 @@ from pumpwatch.functions.sql import named, quote
 from pumpwatch.operators.joins import lookup_join
 from pumpwatch.runtime import materialize
 from pumpwatch.sources.delimited import delimited_grid
+from pumpwatch.sources.files import Folder
 from pumpwatch.sources.workbook import workbook_grid
 
 # What makes a load: the same bytes under another feed are a different one.
@@ -23,6 +24,8 @@ def read_landing_folder(spark: SparkSession, path: str, feed: str, period: str)
 
     Spark's file sources pass over empty files and names that start with '.' or '_', so those get no status.
     """
+    if not Folder(spark, path).lists_every_name():
+        raise RuntimeError("Files with accented names would be missed. Start Spark with LC_ALL=C.UTF-8.")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     return files.selectExpr(
         "path AS file_path",

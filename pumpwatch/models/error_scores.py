@@ -9,8 +9,8 @@ heavy tails keep one large signal from outweighing several that agree.
 from pyspark.sql import DataFrame
 
 from pumpwatch.functions.sql import all_present, named
-from pumpwatch.operators.groups import histogram, histogram_median
 from pumpwatch.operators.joins import Lookup, lookup_join
+from pumpwatch.operators.medians import Histogram
 from pumpwatch.operators.series import SERIES, with_array_median
 from pumpwatch.operators.staging import PRICE_KEY
 from pumpwatch.runtime import concurrently, materialize
@@ -111,7 +111,7 @@ def _usual_prices(rows: DataFrame) -> DataFrame:
 
 
 def _state_prices(rows: DataFrame) -> DataFrame:
-    medians = histogram_median(histogram(rows, _STATE_WEEK, "preco_medio_revenda"), _STATE_WEEK)
+    medians = Histogram.of(rows, _STATE_WEEK, "preco_medio_revenda").median()
     return medians.selectExpr(*_STATE_WEEK, "double(median) AS state_price")
 
 

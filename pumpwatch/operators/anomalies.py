@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from pumpwatch.functions.sql import all_present, named
 from pumpwatch.functions.stats import MEAN, SAMPLE_DEVIATION, moments, round_half_away
-from pumpwatch.operators.groups import histogram, histogram_median, with_median
 from pumpwatch.operators.joins import lookup_join
+from pumpwatch.operators.medians import Histogram
 from pumpwatch.operators.staging import PRICE_KEY
 from pumpwatch.runtime import materialize
 
@@ -77,9 +77,8 @@ def robust_state_anomalies(current: DataFrame, threshold: float = 3.5) -> DataFr
     """
     market = ("uf_sigla", *PRODUCT_WEEK)
     prices = materialize(current.select(*PRICE_KEY, "uf_sigla", "preco_medio_revenda"))
-    centred = with_median(histogram(prices, market, "preco_medio_revenda"), market)
-    distances = centred.selectExpr(*market, "median AS centre", "abs(value - median) AS value", "weight")
-    spreads = histogram_median(distances, market, centre="max(centre)").where("median > 0")
+    distances = Histogram.of(prices, market, "preco_medio_revenda").distances()
+    spreads = distances.median(centre="max(centre)").where("median > 0")
     offset = f"{_MAD_TO_Z} * (preco_medio_revenda - centre)"
     return (
         lookup_join(prices, spreads, market)

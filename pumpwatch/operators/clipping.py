@@ -19,8 +19,9 @@ from pyspark.sql.types import DataType
 
 from pumpwatch.functions.sql import named
 from pumpwatch.operators.anomalies import PRODUCT_WEEK
-from pumpwatch.operators.groups import first_rows, histogram
+from pumpwatch.operators.groups import first_rows
 from pumpwatch.operators.joins import Lookup, lookup_join
+from pumpwatch.operators.medians import Histogram
 from pumpwatch.operators.staging import PRICE_KEY
 from pumpwatch.runtime import materialize
 
@@ -37,7 +38,7 @@ def clipped_anomalies(current: DataFrame, deviations: float = 3, end_prices: int
     prices = materialize(
         current.selectExpr(*PRICE_KEY, "preco_medio_revenda", "bigint(preco_medio_revenda * 1000) AS value")
     )
-    counts = materialize(histogram(prices, PRODUCT_WEEK, "value"))
+    counts = Histogram.of(prices, PRODUCT_WEEK, "value").counts
     remaining, passes = counts.selectExpr("*", "0 AS steps_taken"), []
     while True:
         stepped, figures = Lookup.measure_with(

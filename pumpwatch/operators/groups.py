@@ -1,16 +1,12 @@
-"""Per-group selections and order statistics that never gather a group's rows in one task."""
+"""Per-group selections that never gather a group's rows in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pumpwatch.functions.sql import named
 from pumpwatch.operators.joins import null_safe_join
 
-# The two middle values of a histogram with running totals; they are one value if its count is odd.
-_MIDDLE_VALUES = ("min(IF(2 * reached >= total, value, NULL))", "min(IF(2 * reached > total, value, NULL))")
-
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: str, k: int) -> DataFrame:
     """The first ``k`` rows of each group in SQL ``order``, numbered from 1 in ``rank_no``.
@@ -33,29 +29,6 @@ def leaderboard(rows: DataFrame, keys: Sequence[str], order: str, k: int, **tota
     return null_safe_join(first_rows(rows, keys, order, k), rows.groupBy(*keys).agg(*named(**totals)), keys)
 
 
-def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct ``value``, with its number of rows in ``weight``.
-
-    Prices are quoted in thousandths, so a group's histogram stops growing long before the group does.
-    """
-    return rows.groupBy(*keys, *named(value=value)).agg(F.expr("count(*) AS weight"))
-
-
-def histogram_median(counts: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
-    """Each group's exact ``median`` from its ``histogram``, plus further SQL ``aggregates`` over it.
-
-    With an even count the median is the mean of the middle two values.
-    """
-    median = f"({' + '.join(_MIDDLE_VALUES)}) * 0.5"
-    return _with_running_totals(counts, keys).groupBy(*keys).agg(*named(median=median, **aggregates))
-
-
-def with_median(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a ``histogram``, each with its group's ``histogram_median``."""
-    middle = " + ".join(f"{value} OVER (PARTITION BY {', '.join(keys)})" for value in _MIDDLE_VALUES)
-    return _with_running_totals(counts, keys).selectExpr(*counts.columns, f"({middle}) * 0.5 AS median")
-
-
 def with_previous(rows: DataFrame, keys: Sequence[str], order: str, block: str, value: str) -> DataFrame:
     """Add ``previous``: the non-null SQL ``value`` of the row just before in the group, by unique ``order``.
 
@@ -70,12 +43,3 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: str, block: str,
     lane = "IF(_before IS NULL OR _followed IS NULL, NULL, _block)"
     across = f"lag(_value) OVER (PARTITION BY {group}, {lane} ORDER BY {order})"
     return blocked.select(*rows.columns, *named(previous=f"coalesce(_before, {across})"))
-
-
-def _with_running_totals(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    group = f"PARTITION BY {', '.join(keys)} ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    return counts.selectExpr(
-        "*",
-        f"sum(weight) OVER ({group} CURRENT ROW) AS reached",
-        f"sum(weight) OVER ({group} UNBOUNDED FOLLOWING) AS total",
-    )

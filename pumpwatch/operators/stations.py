@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from pumpwatch.functions.dates import month_start
 from pumpwatch.functions.sql import named
 from pumpwatch.functions.stats import MEAN, SAMPLE_DEVIATION, weighted_moments
-from pumpwatch.operators.groups import greatest_row, histogram_median, leaderboard
+from pumpwatch.operators.groups import greatest_row, leaderboard
 from pumpwatch.operators.joins import lookup_join
+from pumpwatch.operators.medians import Histogram
 from pumpwatch.operators.staging import PRICE_KEY as MARKET
 from pumpwatch.operators.staging import QUOTE_KEY
 from pumpwatch.runtime import materialize
@@ -18,14 +19,8 @@ _OWN_QUOTES = f"PARTITION BY posto_id, {', '.join(MARKET)}"
 def station_weekly_summary(quotes: DataFrame, current: DataFrame) -> DataFrame:
     """Rebuild each market's survey figures from its quotes, beside the published mean in ``current``."""
     first_visit = f"row_number() OVER ({_OWN_QUOTES} ORDER BY data_coleta) = 1"
-    counts = (
-        quotes.selectExpr(*MARKET, "valor_venda AS value", f"{first_visit} AS first_visit")
-        .groupBy(*MARKET, "value")
-        .agg(*named(weight="count(*)", n_stations="count_if(first_visit)"))
-    )
-    summary = histogram_median(
-        counts,
-        MARKET,
+    visits = quotes.selectExpr("*", f"{first_visit} AS first_visit")
+    summary = Histogram.of(visits, MARKET, "valor_venda", n_stations="count_if(first_visit)").median(
         **weighted_moments("value", "weight"),
         n_stations="sum(n_stations)",
         min_price="min(value)",

@@ -7,8 +7,9 @@ from random import Random
 
 import pytest
 
+from pumpwatch.operators import medians
 from pumpwatch.operators.components import connected_components
-from pumpwatch.operators.groups import greatest_row, histogram, histogram_median, leaderboard, with_previous
+from pumpwatch.operators.groups import greatest_row, leaderboard, with_previous
 from pumpwatch.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, lookup_join
 from pumpwatch.operators.sampling import stratified_sample
 from pumpwatch.operators.similarity import similar_names
@@ -54,12 +55,19 @@ def test_leaderboard_keeps_null_groups(spark):
     assert_same_rows(board.collect(), [(None, 3, 1, 3), (None, 2, 2, 3), ("k", 5, 1, 1)])
 
 
-def test_histogram_median_is_exact(spark):
-    dice = Random(1)
-    groups = {n: [money(dice.choice([-1, 2, 2.001, 5, 9999999.999])) for _ in range(n)] for n in range(1, 30)}
-    rows = frame(spark, "key INT, price DECIMAL(10,3)", [(n, price) for n in groups for price in groups[n]])
-    medians = histogram_median(histogram(rows, ["key"], "price"), ["key"])
-    assert dict(medians.collect()) == {n: statistics.median(prices) for n, prices in groups.items()}
+@pytest.mark.parametrize("prices_per_task", [0, 1000])
+def test_medians_are_exact_in_one_task_and_in_bands(spark, monkeypatch, prices_per_task):
+    monkeypatch.setattr(medians, "MAX_PRICES_PER_TASK", prices_per_task)
+    dice, values = Random(1), [-1, 2, 2.001, 5, 99.999, 100, 9999999.999]
+    groups = {n: [money(dice.choice(values)) for _ in range(n)] for n in range(1, 30)}
+    rows = frame(spark, "key INT, price DECIMAL(10,3)", [(n, price) for n in groups for price in [*groups[n], None]])
+    histogram = medians.Histogram.of(rows, ["key"], "price")
+
+    centres = {n: statistics.median(prices) for n, prices in groups.items()}
+    spreads = {n: statistics.median(abs(price - centres[n]) for price in prices) for n, prices in groups.items()}
+    assert histogram.fits_task == bool(prices_per_task)
+    assert dict(histogram.median().collect()) == centres
+    assert dict(histogram.distances().median().collect()) == spreads
 
 
 def test_with_previous_looks_across_blocks(spark):

@@ -105,8 +105,10 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: st
         facts, lookup = (side.join(hot, "_key_hash", "left").drop("_key_hash") for side in (facts, lookup))
     facts = facts.withColumn("_salt", F.expr("pmod(spark_partition_id(), coalesce(_pieces, 1))"))
     lookup = lookup.withColumn("_salt", F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1))"))
-    facts, lookup = (side.drop("_pieces").repartition(tasks, *on, "_salt") for side in (facts, lookup))
-    return facts.join(lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    if facts.isStreaming:
+        # A stateful stream would otherwise join in as few partitions as its state has.
+        facts, lookup = (side.repartition(tasks, *on, "_salt") for side in (facts, lookup))
+    return facts.drop("_pieces").join(lookup.drop("_pieces").hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(facts: DataFrame, tasks: int) -> DataFrame:

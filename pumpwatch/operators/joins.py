@@ -5,10 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
+from pyspark.sql.types import AtomicType, BinaryType, DateType, NumericType, StringType, StructType
 
-from pumpwatch.functions.sql import all_present
-from pumpwatch.runtime import materialize_with
+from pumpwatch.functions.sql import all_present, named
+from pumpwatch.runtime import materialize, materialize_with
 
 BROADCAST_LIMIT_SETTING = "spark.pumpwatch.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
@@ -19,6 +19,8 @@ _FILE_EXPANSION = 32
 # A stream cannot be counted in advance, so all of its keys are split this many ways.
 _STREAM_PIECES = 16
 
+_SALT_TYPES = NumericType | DateType | StringType
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -61,7 +63,36 @@ def lookup_join(facts: DataFrame, lookup: DataFrame | Lookup, on: Sequence[str],
         lookup = Lookup.measure(lookup)
     if lookup.fits_broadcast:
         return facts.join(F.broadcast(lookup.rows), list(on), how)
-    return _salted_join(facts, lookup.rows.where(all_present(*on)), on, how)
+    return salted_join(facts, lookup.rows.where(all_present(*on)), on, how)
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", key_counts: DataFrame | None = None
+) -> DataFrame:
+    """Shuffle join that deals a frequent key's facts to several pieces, and copies its lookup rows to each.
+
+    ``key_counts`` has the keys and their ``n_rows`` among the facts; without it, they are counted here.
+    A row's piece follows from its values and its input partition. The values split a key that lies in one
+    partition, the partition splits identical rows, and both are the same when a lost task runs again.
+    """
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = [f"`{field.name}`" for field in facts.schema if isinstance(field.dataType, _SALT_TYPES)]
+    if facts.isStreaming:
+        facts, lookup = (side.withColumn("_pieces", F.lit(_STREAM_PIECES)) for side in (facts, lookup))
+    else:
+        facts, lookup = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (facts, lookup))
+        if key_counts is None:
+            counts = materialize(facts.groupBy("_key_hash").agg(*named(n_rows="count(*)")))
+        else:
+            counts = key_counts.select(F.xxhash64(*on).alias("_key_hash"), "n_rows")
+        hot = F.broadcast(_hot_keys(counts, tasks))
+        facts, lookup = (side.join(hot, "_key_hash", "left").drop("_key_hash") for side in (facts, lookup))
+    facts = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *values), F.expr("coalesce(_pieces, 1)")))
+    lookup = lookup.withColumn("_salt", F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1))"))
+    if facts.isStreaming:
+        # A stateful stream would otherwise join in as few partitions as its state has.
+        facts, lookup = (side.repartition(tasks, *on, "_salt") for side in (facts, lookup))
+    return facts.drop("_pieces").join(lookup.drop("_pieces").hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -90,29 +121,10 @@ def _row_bytes(schema: StructType) -> str:
     return " + ".join(terms)
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Deal a key's facts to its pieces by input partition, and copy its lookup rows to every piece.
-
-    Unlike a hash of the row, the partition also separates identical rows; unlike a random number, it is
-    the same when a lost task runs again.
-    """
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if facts.isStreaming:
-        facts, lookup = (side.withColumn("_pieces", F.lit(_STREAM_PIECES)) for side in (facts, lookup))
-    else:
-        facts, lookup = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (facts, lookup))
-        hot = F.broadcast(_hot_keys(facts, tasks))
-        facts, lookup = (side.join(hot, "_key_hash", "left").drop("_key_hash") for side in (facts, lookup))
-    facts = facts.withColumn("_salt", F.expr("pmod(spark_partition_id(), coalesce(_pieces, 1))"))
-    lookup = lookup.withColumn("_salt", F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1))"))
-    if facts.isStreaming:
-        # A stateful stream would otherwise join in as few partitions as its state has.
-        facts, lookup = (side.repartition(tasks, *on, "_salt") for side in (facts, lookup))
-    return facts.drop("_pieces").join(lookup.drop("_pieces").hint("merge"), [*on, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(facts: DataFrame, tasks: int) -> DataFrame:
+def _hot_keys(counts: DataFrame, tasks: int) -> DataFrame:
     """The keys with more than a quarter of one task's rows: under four per task, so safe to broadcast."""
-    counts, figures = materialize_with(facts.groupBy("_key_hash").count(), n_rows="coalesce(sum(count), 0)")
-    piece = figures["n_rows"] // (4 * tasks) + 1
-    return counts.where(f"count > {piece}").selectExpr("_key_hash", f"int(ceil(count / {piece})) AS _pieces")
+    piece = (counts.agg(F.sum("n_rows")).first()[0] or 0) // (4 * tasks) + 1
+    hot = counts.where(f"n_rows > {piece}").selectExpr("_key_hash", f"int(ceil(n_rows / {piece})) AS _pieces")
+    # Two keys may share a hash; listing it twice would repeat their rows in the join.
+    distinct = hot.toArrow().group_by("_key_hash").aggregate([("_pieces", "max")])
+    return counts.sparkSession.createDataFrame(distinct.rename_columns(hot.columns), hot.schema)

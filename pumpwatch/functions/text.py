@@ -9,6 +9,11 @@ from pumpwatch.functions.sql import quote
 _SPACE_SEPARATORS = "".join(char for char in map(chr, range(0x3001)) if unicodedata.category(char) == "Zs")
 _DECOMPOSABLE_RANGE = range(0xC0, 0x30000)
 
+# The Hangul letters that join into syllables, and the first code point of each kind.
+_INITIAL, _VOWEL, _FINAL = r"[\x{1100}-\x{1112}]", r"[\x{1161}-\x{1175}]", r"[\x{11A8}-\x{11C2}]"
+_SYLLABLE = r"[\x{AC00}-\x{D7A3}]"
+_FIRST_INITIAL, _FIRST_VOWEL, _FIRST_FINAL, _FIRST_SYLLABLE = 0x1100, 0x1161, 0x11A8, 0xAC00
+
 
 def trim(text: str) -> str:
     """Remove Unicode space separators, such as the no-break space, from both ends. Tabs stay."""
@@ -21,9 +26,11 @@ def label(text: str) -> str:
 
 
 def strip_accents(text: str) -> str:
-    """Drop accents, composed or not. Letters without a decomposition, such as º and ł, stay."""
+    """Drop accents, composed or not, and recompose. Letters without a decomposition, such as º and ł, stay."""
     accented, plain = _accent_table()
-    return rf"regexp_replace(translate({text}, {quote(accented)}, {quote(plain)}), r'\p{{M}}', '')"
+    unmarked = rf"regexp_replace({text}, r'\p{{M}}', '')"
+    composed = f"IF({text} RLIKE r'{_VOWEL}|{_FINAL}', {_compose_syllables(unmarked)}, {unmarked})"
+    return f"translate({composed}, {quote(accented)}, {quote(plain)})"
 
 
 def match_key(text: str) -> str:
@@ -45,6 +52,19 @@ def _trim_separators(text: str) -> str:
     return f"btrim({text}, '{_SPACE_SEPARATORS}')"
 
 
+def _compose_syllables(text: str) -> str:
+    """Join Hangul letters into syllables by Unicode's arithmetic. Nothing else composes once marks are gone."""
+    parts = f"regexp_extract_all({text}, r'(?s){_INITIAL}{_VOWEL}{_FINAL}?|{_SYLLABLE}{_FINAL}|.', 0)"
+    final = f"greatest(ascii(right(part, 1)) - {_FIRST_FINAL} + 1, 0)"
+    pair = f"(ascii(part) - {_FIRST_INITIAL}) * 21 + ascii(substr(part, 2)) - {_FIRST_VOWEL}"
+    character = "decode(unhex(hex({})), 'UTF-16BE')".format
+    joined = f"""CASE WHEN length(part) = 1 THEN part
+        WHEN ascii(part) < {_FIRST_SYLLABLE} THEN {character(f"{_FIRST_SYLLABLE} + ({pair}) * 28 + {final}")}
+        WHEN (ascii(part) - {_FIRST_SYLLABLE}) % 28 = 0 THEN {character(f"ascii(part) + {final}")}
+        ELSE part END"""
+    return f"array_join(transform({parts}, part -> {joined}), '')"
+
+
 @cache
 def _accent_table() -> tuple[str, str]:
     """Every character that has a canonical decomposition, and what is left of it without marks."""

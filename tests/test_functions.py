@@ -1,5 +1,6 @@
 """Cell readers and text keys. The malformed cells are made up for the tests."""
 
+import itertools
 import unicodedata
 from datetime import date, datetime
 from decimal import Decimal
@@ -98,6 +99,12 @@ def test_match_key_follows_unicode_for_every_accented_character(spark):
     assert all(key == again for key, again in evaluate(spark, match_key("cell"), set(keys.values())).items())
 
 
+def test_match_key_recomposes_syllables(spark):
+    letters = "\u1100\u1112\u1113\u1161\u1175\u11a7\u11a8\u11c2가각히É\u0301\n"
+    texts = [unicodedata.normalize("NFD", "서울"), *map("".join, itertools.product(letters, repeat=3))]
+    assert evaluate(spark, match_key("cell"), texts) == {text: brute_force.match_key(text) for text in texts}
+
+
 def test_labels_keep_accents_inner_spaces_and_tabs(spark):
     expected = {" óleo  diesel\xa0": "ÓLEO  DIESEL", "\tglp ": "\tGLP"}
     assert evaluate(spark, label("cell"), expected) == expected

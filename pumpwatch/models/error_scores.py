@@ -9,11 +9,11 @@ heavy tails keep one large signal from outweighing several that agree.
 from pyspark.sql import DataFrame
 
 from pumpwatch.functions.sql import all_present, named
-from pumpwatch.operators.joins import Lookup, lookup_join
+from pumpwatch.operators.joins import lookup_join, salted_join
 from pumpwatch.operators.medians import Histogram
 from pumpwatch.operators.series import SERIES, with_array_median
 from pumpwatch.operators.staging import PRICE_KEY
-from pumpwatch.runtime import concurrently, materialize
+from pumpwatch.runtime import materialize
 
 _SHOWN = (
     "codigo_ibge",
@@ -35,8 +35,8 @@ _STATE_WEEK = ("uf_sigla", "produto", "data_inicial")
 _ORDINARY_SHARE = 0.9
 _LEAST_SCALE = 0.005
 
-# A product with fewer rows than this is measured by the mean scales of the others.
-_ROWS_TO_LEARN_FROM = 100
+# A product's scales are drawn toward those of all rows, which weigh as much as this many rows of its own.
+_POOLED_WEIGHT = 100
 
 
 def _gap(value: str, expected: str) -> str:
@@ -70,12 +70,9 @@ def error_scores(resolved: DataFrame) -> DataFrame:
     ``SIGNALS``, and ``review_rank``, which starts at 1 for the most suspect row and is shared by equal scores.
     """
     signals = materialize(_signals(resolved))
-    scales, overall = _learn_scales(signals)
-    surprises = {
-        name: f"log1p(pow({name} / coalesce({name}_scale, {overall[name] or _LEAST_SCALE}D), 2))" for name in SIGNALS
-    }
+    surprises = {name: f"log1p(pow({name} / {name}_scale, 2))" for name in SIGNALS}
     reasons = ", ".join(f"named_struct('surprise', {sql}, 'name', '{name}')" for name, sql in surprises.items())
-    scored = lookup_join(signals, scales, ["produto"], "left").selectExpr(
+    scored = lookup_join(signals, learn_scales(signals), ["produto"]).selectExpr(
         *_SHOWN,
         "usual_price",
         "state_price",
@@ -85,13 +82,24 @@ def error_scores(resolved: DataFrame) -> DataFrame:
     return lookup_join(scored, _ranks(scored), ["error_score"], "left").select(*scored.columns, "review_rank")
 
 
+def learn_scales(signals: DataFrame) -> DataFrame:
+    """The model: each signal's scale per product. The fewer rows a product has, the nearer it is to the pooled scale.
+
+    Signals are counted in thousandths, so a quantile needs 1,001 counters at most and is the same in every run.
+    """
+    scales = [f"greatest(percentile(int(1000 * {name}), {_ORDINARY_SHARE}) / 1000, {_LEAST_SCALE})" for name in SIGNALS]
+    blends = {
+        f"{name}_scale": f"(count(*) * {own} + {_POOLED_WEIGHT * pooled!r}D) / (count(*) + {_POOLED_WEIGHT})"
+        for name, own, pooled in zip(SIGNALS, scales, signals.selectExpr(*scales).first())
+    }
+    return signals.groupBy("produto").agg(*named(**blends))
+
+
 def _signals(resolved: DataFrame) -> DataFrame:
     priced = resolved.where(all_present("produto", "preco_medio_revenda"))
     rows = materialize(priced.select(*_SHOWN, *named(**_OWN_SIGNALS)))
-    usual, state = concurrently(
-        rows.sparkSession, lambda: Lookup.measure(_usual_prices(rows)), lambda: Lookup.measure(_state_prices(rows))
-    )
-    compared = lookup_join(lookup_join(rows, usual, PRICE_KEY, "left"), state, _STATE_WEEK, "left")
+    with_state = lookup_join(rows, _state_prices(rows), _STATE_WEEK, "left")
+    compared = salted_join(with_state, _usual_prices(rows), PRICE_KEY, "left")
     return compared.select("*", *named(**_PEER_SIGNALS))
 
 
@@ -115,20 +123,6 @@ def _state_prices(rows: DataFrame) -> DataFrame:
     return medians.selectExpr(*_STATE_WEEK, "double(median) AS state_price")
 
 
-def _learn_scales(signals: DataFrame) -> tuple[Lookup, dict]:
-    """The model: each signal's scale per product, and the means of those scales.
-
-    Signals are counted in thousandths, so a quantile needs 1,001 counters at most and is the same in every run.
-    """
-    scales = {
-        f"{name}_scale": f"greatest(percentile(int(1000 * {name}), {_ORDINARY_SHARE}) / 1000, {_LEAST_SCALE})"
-        for name in SIGNALS
-    }
-    products = signals.groupBy("produto").agg(*named(n_rows="count(*)", **scales))
-    overall = {name: f"avg({name}_scale)" for name in SIGNALS}
-    return Lookup.measure_with(products.where(f"n_rows >= {_ROWS_TO_LEARN_FROM}"), **overall)
-
-
 def _ranks(scored: DataFrame) -> DataFrame:
     """The rank of each distinct score. Scores are below 100 and have two decimals, so they fit one task."""
     ahead = "sum(count(*)) OVER (ORDER BY error_score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

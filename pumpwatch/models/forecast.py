@@ -2,7 +2,8 @@
 
 A linear model predicts next week's log change from recent wholesale changes, which reach the pump with a
 delay, and from the series' own recent moves, which partly reverse. Prices that look like recording errors
-are kept out of the training and are forecast to return to their recent median.
+are forecast to return to their recent median. No row is left out of the training: moves beyond
+``largest_move`` log points count as that much, so that errors cannot dominate the fit.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -18,12 +19,12 @@ from pumpwatch.runtime import materialize_with
 
 FEATURES = (*WHOLESALE_CHANGES, "own_change", "own_drift")
 
-# In log points: the largest weekly move that is learned from, and the distance that marks an error.
-_ORDINARY_MOVE = 0.1
+# In log points: the default bound on a weekly move, and the distance that marks an error.
+LARGEST_MOVE = 0.1
 _GROSS_ERROR = 0.5
 
 
-def forecast_inputs(current: DataFrame, wholesale: DataFrame) -> DataFrame:
+def forecast_inputs(current: DataFrame, wholesale: DataFrame, largest_move: float = LARGEST_MOVE) -> DataFrame:
     """One row per positive price: ``FEATURES`` known by its own week and, if there is one, the ``next_price``."""
     series = "codigo_ibge, produto"
     recent = current.where("preco_medio_revenda > 0").selectExpr("*", "ln(preco_medio_revenda) AS level")
@@ -36,19 +37,19 @@ def forecast_inputs(current: DataFrame, wholesale: DataFrame) -> DataFrame:
     screened = with_array_median(recent, "history", "usual").selectExpr(
         "*", "level - usual AS own_drift", f"size(history) > 2 AND abs(level - usual) > {_GROSS_ERROR} AS suspect"
     )
-    bounded = f"IF(suspect, 0, greatest(least(coalesce({{0}}, 0), {_ORDINARY_MOVE}), -{_ORDINARY_MOVE})) AS {{0}}"
     return lookup_join(screened, wholesale_changes(wholesale), WHOLESALE_KEY, "left").selectExpr(
         *PRICE_KEY,
         "preco_medio_revenda",
         "next_price",
         "IF(suspect, usual, level) AS base",
-        *map(bounded.format, FEATURES),
+        *(f"IF(suspect OR {name} IS NULL, 0, {_clamp(name, largest_move)}) AS {name}" for name in FEATURES),
     )
 
 
-def train_forecaster(inputs: DataFrame, model_path: str) -> None:
+def train_forecaster(inputs: DataFrame, model_path: str, largest_move: float = LARGEST_MOVE) -> None:
     """Fit the model to ``forecast_inputs`` and save it to a new folder. Without examples it predicts no change."""
-    examples = inputs.selectExpr(*FEATURES, "ln(next_price) - base AS label").where(f"abs(label) < {_ORDINARY_MOVE}")
+    label = _clamp("ln(next_price) - base", largest_move)
+    examples = inputs.where("next_price IS NOT NULL").selectExpr(*FEATURES, f"{label} AS label")
     if examples.isEmpty():
         stages = [SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")]
     else:
@@ -57,9 +58,9 @@ def train_forecaster(inputs: DataFrame, model_path: str) -> None:
     Pipeline(stages=stages).fit(examples).save(model_path)
 
 
-def forecast_next_week(inputs: DataFrame, model_path: str) -> DataFrame:
+def forecast_next_week(inputs: DataFrame, model_path: str, largest_move: float = LARGEST_MOVE) -> DataFrame:
     """Forecast the week after each of the ``forecast_inputs`` with the saved model."""
-    change = f"greatest(least(prediction, {_ORDINARY_MOVE}), -{_ORDINARY_MOVE})"
+    change = _clamp("prediction", largest_move)
     predicted = PipelineModel.load(model_path).transform(inputs)
     return predicted.selectExpr(
         "codigo_ibge",
@@ -71,11 +72,16 @@ def forecast_next_week(inputs: DataFrame, model_path: str) -> DataFrame:
     )
 
 
-def backtest(current: DataFrame, wholesale: DataFrame, model_path: str, test_days: int = 84) -> DataFrame:
+def backtest(
+    current: DataFrame, wholesale: DataFrame, model_path: str, test_days: int = 84, largest_move: float = LARGEST_MOVE
+) -> DataFrame:
     """Train on what was known ``test_days`` before the last week, then forecast every later price."""
-    inputs, figures = materialize_with(
-        forecast_inputs(current, wholesale), cutoff=f"coalesce(max(unix_date(data_inicial)), 0) - {test_days}"
-    )
+    cutoff = f"coalesce(max(unix_date(data_inicial)), 0) - {test_days}"
+    inputs, figures = materialize_with(forecast_inputs(current, wholesale, largest_move), cutoff=cutoff)
     known = f"unix_date(data_inicial) + 7 <= {figures['cutoff']}"
-    train_forecaster(inputs.where(known), model_path)
-    return forecast_next_week(inputs.where(f"NOT {known} AND next_price IS NOT NULL"), model_path)
+    train_forecaster(inputs.where(known), model_path, largest_move)
+    return forecast_next_week(inputs.where(f"NOT {known} AND next_price IS NOT NULL"), model_path, largest_move)
+
+
+def _clamp(move: str, bound: float) -> str:
+    return f"greatest(least({move}, {bound}), -{bound})"

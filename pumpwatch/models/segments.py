@@ -35,7 +35,7 @@ def segment(profiles: DataFrame, k: int = 4, settled_share: float = 0.01, max_pa
 
     The clusters start as equal slices by gasoline, a start that MLlib's KMeans cannot be given. It makes the
     result repeatable, and numbers the segments roughly from cheap to dear. A pass is one aggregation that
-    returns k rows.
+    returns k rows. It is an error if the segments have not settled after ``max_passes``.
     """
     shares = ", ".join(str(i / k) for i in range(1, k))
     points, figures = materialize_with(profiles, n="count(*)", cuts=f"percentile_approx(gasoline, array({shares}))")
@@ -53,6 +53,8 @@ def segment(profiles: DataFrame, k: int = 4, settled_share: float = 0.01, max_pa
         if len(centres) == k and sum(cluster.n_moved for cluster in clusters) <= settled_share * figures["n"]:
             break
         rule = improved
+    else:
+        raise RuntimeError(f"The segments have not settled after {max_passes} passes.")
     return points.selectExpr("*", f"{rule.segment} AS segment")
 
 

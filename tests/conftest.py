@@ -11,6 +11,12 @@ from tests.awkward import awkward_tables
 from tests.building import write_tables
 
 
+def sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     """A local session in a zone other than UTC, which no result may depend on."""
@@ -29,12 +35,17 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from pumpwatch.models import effects, forecast, pass_through, segments
+from pumpwatch.models import effects, error_scores, forecast, pass_through, segments
 from pumpwatch.queries import models
 from pumpwatch.queries.sql import statement
 from tests.brute_force import edit_distance
@@ -99,9 +99,16 @@ def test_a_history_too_short_to_learn_from_forecasts_no_change(spark, tmp_path):
     assert [row.forecast_price for row in rows] == pytest.approx([6])
 
 
-def segments_of(spark, points) -> list:
+def test_large_moves_are_learned_from_up_to_the_bound(spark, tmp_path):
+    current = current_frame(spark, [(1, n, 1.12**n) for n in range(30)])
+    rows = forecast.backtest(current, wholesale_frame(spark, {}), str(tmp_path / "model"), largest_move=0.05).collect()
+    assert [row.forecast_price / float(row.last_price) for row in rows] == pytest.approx([np.exp(0.05)] * 12)
+
+
+def segments_of(spark, points, **options) -> list:
     schema = "codigo_ibge BIGINT, " + ", ".join(f"{name} DOUBLE" for name in segments.PROFILE)
-    return segments.segment(frame(spark, schema, [(code, *point) for code, point in enumerate(points)])).collect()
+    profiles = frame(spark, schema, [(code, *point) for code, point in enumerate(points)])
+    return segments.segment(profiles, **options).collect()
 
 
 def assert_good_segments(rows: list):
@@ -133,17 +140,23 @@ def test_segments_when_only_some_products_vary(spark, varying):
     assert_good_segments(segments_of(spark, points))
 
 
+def test_segments_that_have_not_settled_are_an_error(spark):
+    points = 1 + np.random.default_rng(4).uniform(-0.1, 0.1, (200, 4))
+    with pytest.raises(RuntimeError, match="not settled"):
+        segments_of(spark, points, max_passes=1)
+
+
 def test_fewer_distinct_points_than_segments(spark):
     rows = segments_of(spark, [(0.9, 1.1, 1.0, 1.0), (1.1, 0.7, 1.0, 1.0)] * 15)
     assert len({row[1:] for row in rows}) == len({row.segment for row in rows}) == 2
 
 
-def test_the_name_matcher_beats_the_nearest_name_on_held_out_labels(spark, medium_tables):
+def test_the_name_matcher_beats_the_nearest_name_on_held_out_labels(spark, large_tables):
     official = defaultdict(list)
-    for code, _, key, state, *_ in duckdb_over(medium_tables).sql(statement("municipality_dimension")).fetchall():
+    for code, _, key, state, *_ in duckdb_over(large_tables).sql(statement("municipality_dimension")).fetchall():
         if code is not None:
             official[state].append((key, code))
-    rows = models.learned_name_matcher(spark, medium_tables).collect()
+    rows = models.learned_name_matcher(spark, large_tables).collect()
     for row in rows:
         assert (row.predicted_code is None) == (row.confidence is None)
         assert row.predicted_code in {None, *(code for _, code in official[row.uf_sigla])}
@@ -152,6 +165,7 @@ def test_the_name_matcher_beats_the_nearest_name_on_held_out_labels(spark, mediu
     labels = [row for row in rows if row.origin == "dictionary"]
     nearest = [min((edit_distance(r.name_key, key), code) for key, code in official[r.uf_sigla] if key) for r in labels]
     baseline = sum(code == row.known_code for row, (_, code) in zip(labels, nearest))
+    assert len(labels) >= 100
     assert sum(row.predicted_code == row.known_code for row in labels) >= baseline > 0
 
 
@@ -202,3 +216,12 @@ def test_planted_errors_head_the_review_list(spark, tmp_path):
     assert {entry._source_file for entry in ranked[: len(errors)]} == {"errors.csv"}
     for entry in ranked:
         assert entry.review_rank == 1 + sum(other.error_score > entry.error_score for other in ranked)
+
+
+def test_a_products_scale_moves_smoothly_from_the_pooled_one_to_its_own(spark):
+    rows = [("0", 0.01)] * 20_000 + [(str(n), 0.5) for n in (1, 99, 100, 101, 1000) for _ in range(n)]
+    signals = frame(spark, "produto STRING, x DOUBLE", rows)
+    signals = signals.selectExpr("produto", *(f"x AS {name}" for name in error_scores.SIGNALS))
+    scales = dict(error_scores.learn_scales(signals).selectExpr("int(produto)", "period_scale").collect())
+    assert scales[1] < 0.02 and scales[1000] > 0.45
+    assert scales[100] - scales[99] == pytest.approx(scales[101] - scales[100], rel=0.05)

@@ -27,7 +27,7 @@ def match_names(
 
     ``predicted_code`` and ``confidence`` are null where no candidate reaches ``min_confidence``.
     """
-    registered = Lookup.of_table(municipality_dimension(registry).select("codigo_ibge", "uf_sigla").distinct())
+    registered = Lookup.measure(municipality_dimension(registry).select("codigo_ibge", "uf_sigla").distinct())
     unresolved = unknown.selectExpr("'unresolved'", "uf_sigla", "nome_municipio_normalizado", "bigint(NULL)")
     requests = materialize(
         _labels(exceptions, registered).union(unresolved).selectExpr("*", f"{match_key('name_key')} AS spelling")

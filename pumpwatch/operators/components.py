@@ -1,13 +1,29 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import batched, count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pumpwatch.functions.sql import named
 from pumpwatch.operators.joins import Lookup, lookup_join
 from pumpwatch.runtime import materialize_step
 
+# The Arrow batches, of 10,000 edges by default, that a task contracts at a time.
+_BLOCK_BATCHES = 200
+
+
+def spanning_stars(edges: DataFrame) -> DataFrame:
+    """Fewer ``edges`` (``node``, ``other``; numbers or strings) with the same components, found without a shuffle.
+
+    In each block of a partition's edges, every node keeps one edge, to the centre of its component there. A centre's
+    edge leads to itself.
+    """
+    edges = edges.select("node", "other")
+    return edges.mapInArrow(_stars, edges.schema)
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the undirected ``edges`` (``node``, ``other``) with a ``component``.
@@ -38,3 +54,21 @@ def _links(edges: DataFrame) -> DataFrame:
     """The distinct edges in both directions, without loops."""
     both_ways = edges.where("node <> other").selectExpr("stack(2, node, other, other, node) AS (node, other)")
     return materialize_step(both_ways.distinct())
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in batched(batches, _BLOCK_BATCHES):
+        ends = pa.concat_arrays(pa.concat_batches(block).columns).dictionary_encode()
+        roots = _roots(len(ends.dictionary), *ends.indices.to_numpy().reshape(2, -1))
+        yield pa.record_batch({"node": ends.dictionary, "other": ends.dictionary.take(roots)})
+
+
+def _roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Union-find on arrays: hook roots under smaller roots and jump pointers, until every edge is inside a tree."""
+    parent = np.arange(n_nodes)
+    while (left != right).any():
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+        left, right = parent[left], parent[right]
+    return parent

@@ -6,11 +6,11 @@ from pumpwatch.functions.sql import all_present, named, quote
 from pumpwatch.functions.stats import exceeds_percent
 from pumpwatch.functions.text import match_key
 from pumpwatch.operators.checks import MAX_UNRESOLVED_PERCENT, check_unique, tag_violations
-from pumpwatch.operators.components import connected_components
+from pumpwatch.operators.components import connected_components, spanning_stars
 from pumpwatch.operators.joins import Lookup, lookup_join
 from pumpwatch.operators.places import NAME_KEY, States
 from pumpwatch.operators.sampling import stratified_sample
-from pumpwatch.operators.similarity import similar_names
+from pumpwatch.operators.similarity import similar_names, similar_names_by_tile
 from pumpwatch.runtime import materialize
 
 ENTRY_KEY = ("nome_anp_normalizado", "uf_sigla")
@@ -104,7 +104,7 @@ def suggest_exceptions(unknown: DataFrame, dimension: DataFrame, max_distance: i
 def entries_from_suggestions(suggestions: DataFrame, dimension: DataFrame) -> DataFrame:
     """Dictionary entries for the suggestions that have exactly one candidate."""
     official_names = dimension.groupBy("codigo_ibge").agg(*named(nome_ibge_correto="min(nome_municipio)"))
-    certain = lookup_join(suggestions.where("n_candidates = 1"), Lookup.of_table(official_names), ["codigo_ibge"])
+    certain = lookup_join(suggestions.where("n_candidates = 1"), Lookup.measure(official_names), ["codigo_ibge"])
     return certain.selectExpr(
         "nome_municipio_normalizado AS nome_anp_normalizado", "uf_sigla", "codigo_ibge", "nome_ibge_correto"
     )
@@ -117,13 +117,14 @@ def upsert_entries(exceptions: DataFrame, entries: DataFrame) -> DataFrame:
 
 def name_variant_clusters(unknown: DataFrame, max_distance: int = 2) -> DataFrame:
     """Group the ``unknown_names`` of a state that chains of small edits connect, under the commonest one."""
-    node = "named_struct('state', uf_sigla, 'name', {})".format
-    links = similar_names(_as_names(unknown), _as_names(unknown), ["uf_sigla"], max_distance)
-    components = connected_components(links.select(*named(node=node("name"), other=node("other"))))
+    node = "concat_ws(':', length(uf_sigla), uf_sigla, {})".format
+    links = similar_names_by_tile(_as_names(unknown), _as_names(unknown), ["uf_sigla"], max_distance)
+    edges = links.where("name < other").select(*named(node=node("name"), other=node("other")))
+    components = connected_components(spanning_stars(edges))
     members = materialize(
         unknown.selectExpr("*", f"{node('nome_municipio_normalizado')} AS node")
         .join(components, "node", "left")
-        .selectExpr(*NAME_KEY, "n_rows", "coalesce(component, node).name AS cluster")
+        .selectExpr(*NAME_KEY, "n_rows", "coalesce(component, node) AS cluster")
     )
     clusters = members.groupBy("uf_sigla", "cluster").agg(
         *named(
@@ -150,7 +151,7 @@ def audit_exceptions(exceptions: DataFrame, dimension: DataFrame) -> DataFrame:
     )
     entries = exceptions.select(*entry).distinct()
     for rows, keys, figures in evidence:
-        entries = lookup_join(entries, Lookup.of_table(rows.groupBy(*keys).agg(*named(**figures))), keys, "left")
+        entries = lookup_join(entries, Lookup.measure(rows.groupBy(*keys).agg(*named(**figures))), keys, "left")
 
     complete = all_present(*entry)
     flaws = {
@@ -174,7 +175,7 @@ def _code_sets(official: DataFrame) -> DataFrame:
     code = ("uf_sigla", "codigo_ibge")
     names = official.selectExpr(*code, "nome_municipio_normalizado AS other").distinct()
     return (
-        lookup_join(names, Lookup.of_table(check_unique(names, *code)), code, "left")
+        lookup_join(names, Lookup.measure(check_unique(names, *code)), code, "left")
         .groupBy("uf_sigla", "other", *named(own_set="IF(n_records > 1, codigo_ibge, NULL)"))
         .agg(*named(least_code="min(codigo_ibge)", n_codes="count(*)"))
     )

@@ -49,8 +49,8 @@ def resolve_former_names(resolved: DataFrame, registry: DataFrame) -> DataFrame:
         .withColumn("days", _snapshot_days(registry))
         .selectExpr(*copied, f"{in_force} AS snapshot_date")
     )
-    recovered = lookup_join(dated, Lookup.of_table(former_codes), ["snapshot_date", *NAME_KEY])
-    return lookup_join(recovered, Lookup.of_table(registered), ["codigo_ibge"], "left").selectExpr(
+    recovered = lookup_join(dated, Lookup.measure(former_codes), ["snapshot_date", *NAME_KEY])
+    return lookup_join(recovered, Lookup.measure(registered), ["codigo_ibge"], "left").selectExpr(
         *copied, "snapshot_date", "codigo_ibge", "registered IS NOT NULL AS still_registered"
     )
 

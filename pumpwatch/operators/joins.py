@@ -1,5 +1,6 @@
 """Many-to-few joins that hold up whatever the size of the lookup and the skew of the keys."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,11 +14,9 @@ from pumpwatch.runtime import materialize, materialize_with
 BROADCAST_LIMIT_SETTING = "spark.pumpwatch.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
-# The allowance for compression when a lookup is sized by its files.
-_FILE_EXPANSION = 32
-
-# A stream cannot be counted in advance, so all of its keys are split this many ways.
-_STREAM_PIECES = 16
+# A stream cannot be counted in advance, so all of its keys are split as many ways as this setting says.
+STREAM_PIECES_SETTING = "spark.pumpwatch.streamJoinPieces"
+DEFAULT_STREAM_PIECES = 16
 
 _SALT_TYPES = NumericType | DateType | StringType
 
@@ -41,13 +40,6 @@ class Lookup:
         stored, figures = materialize_with(rows, n_bytes=size, **aggregates)
         return cls(stored, figures["n_bytes"] <= _broadcast_limit(rows.sparkSession)), figures
 
-    @classmethod
-    def of_table(cls, rows: DataFrame) -> "Lookup":
-        """For a selection from stored files: skip the measuring when the files are far below the limit."""
-        if estimated_bytes(rows) * _FILE_EXPANSION <= _broadcast_limit(rows.sparkSession):
-            return cls(rows, True)
-        return cls.measure(rows)
-
     def part(self, condition: str, *columns: str) -> "Lookup":
         """Some rows and columns of this lookup. They are no larger than it, so its check holds for them."""
         return Lookup(self.rows.where(condition).selectExpr(*columns), self.fits_broadcast)
@@ -76,23 +68,21 @@ def salted_join(
     partition, the partition splits identical rows, and both are the same when a lost task runs again.
     """
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    values = [f"`{field.name}`" for field in facts.schema if isinstance(field.dataType, _SALT_TYPES)]
     if facts.isStreaming:
-        facts, lookup = (side.withColumn("_pieces", F.lit(_STREAM_PIECES)) for side in (facts, lookup))
+        pieces = facts.sparkSession.conf.get(STREAM_PIECES_SETTING, str(DEFAULT_STREAM_PIECES))
     else:
-        facts, lookup = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (facts, lookup))
         if key_counts is None:
-            counts = materialize(facts.groupBy("_key_hash").agg(*named(n_rows="count(*)")))
-        else:
-            counts = key_counts.select(F.xxhash64(*on).alias("_key_hash"), "n_rows")
-        hot = F.broadcast(_hot_keys(counts, tasks))
-        facts, lookup = (side.join(hot, "_key_hash", "left").drop("_key_hash") for side in (facts, lookup))
-    facts = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *values), F.expr("coalesce(_pieces, 1)")))
-    lookup = lookup.withColumn("_salt", F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1))"))
+            key_counts = materialize(facts.groupBy(*on).agg(*named(n_rows="count(*)")))
+        pieces = _pieces_by_key(key_counts, on, tasks)
+    if pieces == "1":
+        return facts.join(lookup.hint("merge"), list(on), how)
+    values = [f"`{field.name}`" for field in facts.schema if isinstance(field.dataType, _SALT_TYPES)]
+    facts = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *values), F.expr(pieces)))
+    lookup = lookup.withColumn("_pieces", F.expr(pieces)).selectExpr("*", "explode(sequence(0, _pieces - 1)) AS _salt")
     if facts.isStreaming:
         # A stateful stream would otherwise join in as few partitions as its state has.
         facts, lookup = (side.repartition(tasks, *on, "_salt") for side in (facts, lookup))
-    return facts.drop("_pieces").join(lookup.drop("_pieces").hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return facts.join(lookup.drop("_pieces").hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -101,11 +91,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.withColumn("_key", key).join(right.withColumn("_key", key).drop(*on), "_key", how).drop("_key")
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which for a file scan is the size of the files. Runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
@@ -121,10 +106,14 @@ def _row_bytes(schema: StructType) -> str:
     return " + ".join(terms)
 
 
-def _hot_keys(counts: DataFrame, tasks: int) -> DataFrame:
-    """The keys with more than a quarter of one task's rows: under four per task, so safe to broadcast."""
-    piece = (counts.agg(F.sum("n_rows")).first()[0] or 0) // (4 * tasks) + 1
-    hot = counts.where(f"n_rows > {piece}").selectExpr("_key_hash", f"int(ceil(n_rows / {piece})) AS _pieces")
-    # Two keys may share a hash; listing it twice would repeat their rows in the join.
-    distinct = hot.toArrow().group_by("_key_hash").aggregate([("_pieces", "max")])
-    return counts.sparkSession.createDataFrame(distinct.rename_columns(hot.columns), hot.schema)
+def _pieces_by_key(counts: DataFrame, on: Sequence[str], tasks: int) -> str:
+    """SQL for a key's number of pieces: the power of two that brings each under a quarter of one task's rows.
+
+    Fewer than four keys per task can need more than one piece, so their hashes fit into the expression.
+    """
+    key, piece = f"xxhash64({', '.join(on)})", (counts.agg(F.sum("n_rows")).first()[0] or 0) // (4 * tasks) + 1
+    hashes = defaultdict(list)
+    for key_hash, n_rows in counts.where(f"n_rows > {piece}").selectExpr(key, "n_rows").collect():
+        hashes[1 << ((n_rows - 1) // piece).bit_length()].append(f"{key_hash}L")
+    cases = " ".join(f"WHEN {key} IN ({', '.join(listed)}) THEN {pieces}" for pieces, listed in sorted(hashes.items()))
+    return f"CASE {cases} ELSE 1 END" if cases else "1"

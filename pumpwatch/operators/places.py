@@ -1,6 +1,6 @@
 """Matching of free-text state and municipality names to official codes."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pumpwatch.functions.sql import all_present, named
 from pumpwatch.functions.text import match_key
 from pumpwatch.operators.joins import Lookup, lookup_join
+from pumpwatch.runtime import concurrently
 
 NAME_KEY = ("uf_sigla", "nome_municipio_normalizado")
 
@@ -48,7 +49,7 @@ class States:
     """The state map, sized once and reusable across batches."""
 
     def __init__(self, state_map: DataFrame):
-        self._codes = Lookup.of_table(state_map.selectExpr(f"{match_key('uf_nome')} AS _state_key", "uf_sigla"))
+        self._codes = Lookup.measure(state_map.selectExpr(f"{match_key('uf_nome')} AS _state_key", "uf_sigla"))
 
     def attach(self, rows: DataFrame, state_name: str = "estado") -> DataFrame:
         """Add ``uf_sigla`` for the state written in ``state_name``; an unknown state gives null."""
@@ -60,24 +61,22 @@ class Municipalities:
     """The municipality dimension and the exception dictionary, sized once and reusable across batches."""
 
     def __init__(self, dimension: DataFrame, exceptions: DataFrame):
-        self._official = Lookup.of_table(
-            dimension.where(all_present(*NAME_KEY)).selectExpr(
-                *NAME_KEY,
-                "codigo_ibge AS _code",
-                "nome_municipio AS _name",
-                "regiao AS _region",
-                f"{_is_repeat('nome_municipio_normalizado', 'nome_municipio, regiao')} AS _repeat",
-            )
+        official = dimension.where(all_present(*NAME_KEY)).selectExpr(
+            *NAME_KEY,
+            "codigo_ibge AS _code",
+            "nome_municipio AS _name",
+            "regiao AS _region",
+            f"{_is_repeat('nome_municipio_normalizado', 'nome_municipio, regiao')} AS _repeat",
         )
-        self._curated = Lookup.of_table(
-            exceptions.where(all_present("uf_sigla", "nome_anp_normalizado")).selectExpr(
-                "uf_sigla",
-                "nome_anp_normalizado AS _unmatched_name",
-                "codigo_ibge AS _curated_code",
-                "nome_ibge_correto AS _curated_name",
-                f"{_is_repeat('nome_anp_normalizado', 'nome_ibge_correto')} AS _curated_repeat",
-            )
+        curated = exceptions.where(all_present("uf_sigla", "nome_anp_normalizado")).selectExpr(
+            "uf_sigla",
+            "nome_anp_normalizado AS _unmatched_name",
+            "codigo_ibge AS _curated_code",
+            "nome_ibge_correto AS _curated_name",
+            f"{_is_repeat('nome_anp_normalizado', 'nome_ibge_correto')} AS _curated_repeat",
         )
+        measurements = (partial(Lookup.measure, rows) for rows in (official, curated))
+        self._official, self._curated = concurrently(dimension.sparkSession, *measurements)
 
     def resolve(self, rows: DataFrame) -> DataFrame:
         """Give rows that have a state code and a name key their municipality, and say how it was found.

@@ -3,9 +3,11 @@
 It rests on the partition filter of Li, Deng, Wang and Feng (Pass-Join, VLDB 2012): cut a name into k + 1
 segments, and any name within k edits holds one of them unchanged at nearly the same place. Names that
 share such a segment form a block. Place names share many segments ('santa ', ' do norte'), so a block
-that is too crowded to compare is filtered again on what is left of its names without that segment.
+that is too crowded to compare is filtered again on what is left of its names, without that segment and
+without the stem and ending that all of them have. A block that this no longer shrinks is compared in tiles.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -25,25 +27,33 @@ def similar_names(
     ``other`` and their Levenshtein ``distance``. ``block_pairs`` is the most comparisons made in one block
     before it is split further; it changes the work, never the result.
     """
+    return similar_names_by_tile(names, others, within, max_distance, block_pairs).distinct()
+
+
+def similar_names_by_tile(
+    names: DataFrame, others: DataFrame, within: Sequence[str], max_distance: int = 2, block_pairs: int = 4096
+) -> DataFrame:
+    """The pairs of ``similar_names``, some several times, still in the tasks that found them."""
 
     def side(rows: DataFrame, probes: bool, growth: str) -> DataFrame:
         usable = rows.where(all_present(*within, "name")).select(*within, "name").distinct()
-        block = f"xxhash64({', '.join(within)}) AS block"
-        return usable.selectExpr("*", f"{probes} AS probes", block, "name AS rest", f"{growth} AS growth")
+        start = named(block=f"xxhash64({', '.join(within)})", rest="name", n_pairs="double('Infinity')")
+        return usable.select("*", *start, *named(probes=str(probes), growth=growth))
 
     # A name probes once for each amount by which it may be longer than its partner.
     entries = side(names, True, f"explode(sequence({-max_distance}, {max_distance}))").union(side(others, False, "0"))
-    found = []
+    settled = []
     while True:
         entries = materialize_step(_remove_segments(entries, within, max_distance))
         blocks, figures = Lookup.measure_with(
             _shared_blocks(entries, max_distance, block_pairs), n_crowded="count_if(crowded)"
         )
-        entries = lookup_join(entries, blocks, ["block"])
-        found.append(_compare(entries.where("NOT crowded"), within, max_distance))
+        entries = lookup_join(entries.drop("pairs_before"), blocks, ["block"])
+        settled.append(entries.where("NOT crowded"))
         if figures["n_crowded"] == 0:
-            return reduce(DataFrame.union, found).distinct()
-        entries = entries.where("crowded").drop("crowded").distinct()
+            return _compare(reduce(DataFrame.union, settled), within, max_distance, 4 * math.isqrt(block_pairs))
+        middle = "substr(rest, stem + 1, length(rest) - stem - ending) AS rest"
+        entries = entries.where("crowded").selectExpr("* EXCEPT (rest)", middle).distinct()
 
 
 def _remove_segments(entries: DataFrame, within: Sequence[str], k: int) -> DataFrame:
@@ -72,28 +82,59 @@ def _remove_segments(entries: DataFrame, within: Sequence[str], k: int) -> DataF
             "xxhash64(block, size, segment, substr(rest, start + 1, stop - start)) AS block",
             "concat(substr(rest, 1, start), substr(rest, stop + 1)) AS rest",
             "growth",
+            "n_pairs AS pairs_before",
         )
     )
 
 
 def _shared_blocks(entries: DataFrame, k: int, block_pairs: int) -> DataFrame:
-    """The blocks with names from both sides.
+    """The blocks with names from both sides, and the lengths of the ``stem`` and ``ending`` that a large one shares.
 
-    With k characters or fewer left there are not enough for k + 1 segments, and most pairs match anyway.
+    A split lists every name about k + 1 times, so a block is split again only if its last split shrank it by more
+    than that. With k characters or fewer left there are not enough for k + 1 segments, and most pairs match anyway.
     """
+    summary = named(
+        n_names="count_if(probes)",
+        n_others="count_if(NOT probes)",
+        pairs_before="max(pairs_before)",
+        size="min(length(rest) - growth)",
+        shortest="min(length(rest))",
+        forward="array(min(rest), max(rest))",
+        backward="array(min(reverse(rest)), max(reverse(rest)))",
+    )
+    worth_splitting = f"n_pairs > {block_pairs} AND n_pairs * {k + 2} <= pairs_before"
     return (
         entries.groupBy("block")
-        .agg(*named(n_pairs="double(count_if(probes)) * count_if(NOT probes)", size="min(length(rest) - growth)"))
+        .agg(*summary)
+        .selectExpr("*", "double(n_names) * n_others AS n_pairs")
         .where("n_pairs > 0")
-        .selectExpr("block", f"n_pairs > {block_pairs} AND size > {k} AS crowded")
+        .selectExpr("*", f"IF({worth_splitting}, {_common_start('forward')}, 0) AS stem")
+        .selectExpr("*", f"IF({worth_splitting}, least({_common_start('backward')}, shortest - stem), 0) AS ending")
+        .selectExpr("*", f"{worth_splitting} AND size - stem - ending > {k} AS crowded")
+        .select("block", "n_names", "n_others", "n_pairs", "stem", "ending", "crowded")
     )
 
 
-def _compare(entries: DataFrame, within: Sequence[str], k: int) -> DataFrame:
-    names = entries.where("probes").select("block", *within, "name")
-    others = entries.where("NOT probes").selectExpr("block", *within, "name AS other")
+def _common_start(extremes: str) -> str:
+    """SQL for the characters with which the least and the greatest text both start, as do all texts between them."""
+    same = f"zip_with(split({extremes}[0], ''), split({extremes}[1], ''), (a, b) -> a <=> b AND a <> '')"
+    return f"int(array_position(array_append({same}, false), false)) - 1"
+
+
+def _compare(entries: DataFrame, within: Sequence[str], k: int, tile_side: int) -> DataFrame:
+    """Compare the two sides of every block, a large one in tiles that are dealt out to all tasks."""
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own = f"pmod(xxhash64(name), ceil({{}} / {tile_side}))".format
+    every = f"explode(sequence(0, ceil({{}} / {tile_side}) - 1))".format
+    names = named(name="name", tile_row=own("n_names"), tile_column=every("n_others"))
+    others = named(other="name", tile_row=every("n_names"), tile_column=own("n_others"))
+    tile = ["block", *within, "tile_row", "tile_column"]
+    names, others = (
+        entries.where(side).select("block", *within, *columns).repartition(tasks, *tile)
+        for side, columns in (("probes", names), ("NOT probes", others))
+    )
     return (
-        names.join(others.hint("merge"), ["block", *within])
+        names.join(others.hint("merge"), tile)
         .selectExpr(*within, "name", "other", f"levenshtein(name, other, {k}) AS distance")
         .where("distance >= 0")
     )

@@ -4,17 +4,22 @@ import statistics
 from collections import Counter
 from itertools import pairwise, product
 from random import Random
+from string import ascii_lowercase
 
+import duckdb
 import pytest
 
-from pumpwatch.operators import medians
+from pumpwatch.operators import components, medians, similarity
 from pumpwatch.operators.components import connected_components
+from pumpwatch.operators.curation import name_variant_clusters
 from pumpwatch.operators.groups import greatest_row, leaderboard, with_previous
 from pumpwatch.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, lookup_join
 from pumpwatch.operators.sampling import stratified_sample
 from pumpwatch.operators.similarity import similar_names
+from pumpwatch.plans.silver import Silver
+from pumpwatch.runtime import materialize_step
 from tests.brute_force import edit_distance
-from tests.building import frame, money
+from tests.building import frame, money, municipality, survey_row, write_tables
 from tests.comparing import assert_same_rows
 
 
@@ -25,8 +30,9 @@ def test_a_salted_join_equals_a_plain_one(spark, no_broadcast, how):
     assert_same_rows(lookup_join(facts, lookup, ["key"], how).collect(), facts.join(lookup, ["key"], how).collect())
 
 
-def test_a_salted_join_spreads_identical_rows(spark, no_broadcast):
-    facts = spark.range(0, 24_000, 1, 24).selectExpr("IF(id % 4 > 0, 0, id + 1) AS key")
+@pytest.mark.parametrize(("n_partitions", "value"), [(24, "0"), (1, "id")])
+def test_a_salted_join_spreads_identical_rows_and_a_single_partition(spark, no_broadcast, n_partitions, value):
+    facts = spark.range(0, 24_000, 1, n_partitions).selectExpr("IF(id % 4 > 0, 0, id + 1) AS key", f"{value} AS value")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         joined = lookup_join(facts, spark.range(24_000).toDF("key"), ["key"])
@@ -44,6 +50,15 @@ def test_a_lookup_is_sized_by_its_measured_bytes(spark, no_broadcast):
     assert not Lookup.measure(spark.range(10).selectExpr("array_repeat('x', 1000) AS cells")).fits_broadcast
 
 
+def test_a_registry_that_is_small_only_on_disk_is_not_broadcast(spark, no_broadcast, tmp_path):
+    registry = [municipality(1, "Vila Um"), *[municipality(2, "Vila Dois")] * 30_000]
+    folder = write_tables(tmp_path, registry_snapshots=registry, weekly_prices=[survey_row()])
+    spark.conf.set(BROADCAST_LIMIT_SETTING, str(200 * (tmp_path / "registry_snapshots.parquet").stat().st_size))
+    resolved = Silver.of_folder(spark, folder).resolved
+    assert "SortMergeJoin" in resolved._jdf.queryExecution().executedPlan().toString()
+    assert resolved.select("codigo_ibge").collect() == [(1,)]
+
+
 def test_greatest_row_ranks_null_lowest(spark):
     rows = frame(spark, "key STRING, a INT, b INT", [("k", None, 9), ("k", 1, None), ("k", 1, 2), (None, None, None)])
     assert_same_rows(greatest_row(rows, ["key"], ["a", "b"]).collect(), [("k", 1, 2), (None, None, None)])
@@ -93,10 +108,43 @@ def test_similar_names_misses_no_pair(spark, max_distance, block_pairs):
     assert_same_rows(found.collect(), [pair for pair in pairs if pair[3] <= max_distance])
 
 
+@pytest.fixture
+def stored_sizes(monkeypatch) -> list[int]:
+    """The numbers of rows that the name join and the search for components store."""
+    sizes = []
+
+    def store(rows):
+        sizes.append((table := materialize_step(rows)).count())
+        return table
+
+    for module in (similarity, components):
+        monkeypatch.setattr(module, "materialize_step", store)
+    return sizes
+
+
+@pytest.mark.parametrize("template", ["{stem}{}", "{stem}{}{stem}"])
+def test_a_long_shared_stem_does_not_multiply_the_work(spark, stored_sizes, template):
+    dice = Random(4)
+    stem = "".join(dice.choices("abcdefgh ", k=200))
+    cores = {"".join(dice.choices("abcdefgh", k=6)) for _ in range(1000)}
+    names = frame(spark, "state STRING, name STRING", [("SP", template.format(core, stem=stem)) for core in cores])
+    found = similar_names(names, names, ["state"]).selectExpr("substr(name, 201, 6)", "substr(other, 201, 6)")
+    close = "SELECT a, b FROM unnest($1) AS x(a), unnest($1) AS y(b) WHERE levenshtein(a, b) <= 2"
+    assert_same_rows(found.collect(), duckdb.execute(close, [list(cores)]).fetchall())
+    assert sum(stored_sizes) < 150 * len(cores)
+
+
+def test_a_dense_cluster_stores_far_fewer_links_than_pairs(spark, stored_sizes):
+    variants = [("SP", f"santa {a}{b} do sul", 1) for a, b in product(ascii_lowercase, repeat=2)]
+    unknown = frame(spark, "uf_sigla STRING, nome_municipio_normalizado STRING, n_rows BIGINT", variants)
+    assert name_variant_clusters(unknown).select("cluster_size").distinct().collect() == [(676,)]
+    assert max(stored_sizes) < 676**2 / 10
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     edges = [*pairwise(range(300)), *((leaf, 1000) for leaf in range(1001, 1050)), (2000, 2001), (2001, 2000), (7, 7)]
-    components = connected_components(frame(spark, "node INT, other INT", edges)).groupBy("component")
-    members = components.agg({"node": "collect_list"}).collect()
+    groups = connected_components(frame(spark, "node INT, other INT", edges)).groupBy("component")
+    members = groups.agg({"node": "collect_list"}).collect()
     assert sorted(sorted(nodes) for _, nodes in members) == [[*range(300)], [*range(1000, 1050)], [2000, 2001]]
 
 

@@ -2,14 +2,17 @@
 
 import argparse
 from collections.abc import Sequence
+from datetime import datetime
 
-from pumpwatch.domain import FEEDS
-from pumpwatch.plans import compaction, incremental, ingest, refresh
+from pyspark.sql import DataFrame
+
+from pumpwatch.domain import FEEDS, WHOLESALE_FEED
+from pumpwatch.plans import compaction, export, incremental, ingest, refresh, warehouse
 from pumpwatch.runtime import build_session, utc_now
 from pumpwatch.sources.lake import Lake
-from pumpwatch.sources.landing import read_landing_folder
+from pumpwatch.sources.landing import STRICT, ReadingRules, read_landing_folder
 from pumpwatch.sources.registry import read_download
-from pumpwatch.sources.seeds import SEEDS, read_seed
+from pumpwatch.sources.seeds import read_seeds
 from pumpwatch.sources.tables import SCHEMAS
 
 # The exit code of a run that published its tables but failed a check, when that is asked for.
@@ -36,20 +39,25 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("folder", help="a folder that holds each table as <name>.parquet")
     options.add_argument("tables", nargs="+", choices=list(SCHEMAS), metavar="table")
 
-    options = command(_ingest)
-    options.add_argument("files", help="a CSV file, a workbook or a folder of them")
-    options.add_argument("--feed", required=True, choices=FEEDS)
-    options.add_argument("--period", required=True, help="a free label such as 2026-01")
+    for options in (command(_ingest), command(_replay)):
+        options.add_argument("files", help="a CSV file, a workbook or a folder of them")
+        options.add_argument("--feed", required=True, choices=[*FEEDS, WHOLESALE_FEED])
+        options.add_argument("--period", required=True, help="a free label such as 2026-01")
+        options.add_argument("--header-rows", type=int, default=STRICT.header_rows, help="how deep a header may lie")
+        options.add_argument("--fallback-encoding", help="for files that are not UTF-8, such as ISO-8859-1")
+        options.add_argument("--csv-extensions", nargs="+", default=STRICT.csv_extensions, help="such as csv txt")
 
     weekly = command(_refresh)
     weekly.add_argument("--registry", required=True, help="the .json or .csv pages of one registry download")
-    weekly.add_argument("--seeds", required=True, help="the folder of state_map.csv and name_exceptions.csv")
+    weekly.add_argument("--seeds", help="a folder with state_map.csv, name_exceptions.csv or both")
     build = command(_build)
     build.add_argument("--strict", action="store_true", help="fail on an unreadable price row")
     for options in (weekly, build):
         options.add_argument("--fail-on-checks", action="store_true", help=f"exit with {CHECKS_FAILED} if any fails")
 
-    for run in (_increment, _backfill, _compact):
+    command(_restate).add_argument("cutoff", type=datetime.fromisoformat, help="a time in UTC, such as 2025-07-01")
+
+    for run in (_increment, _backfill, _retract, _export, _compact):
         command(run)
     return parser
 
@@ -61,13 +69,19 @@ def _adopt(lake: Lake, options: argparse.Namespace) -> None:
 
 def _ingest(lake: Lake, options: argparse.Namespace) -> None:
     """Load survey files into bronze."""
-    files = read_landing_folder(lake.spark, options.files, options.feed, options.period)
-    ingest.ingest_survey_files(files, lake).groupBy("status").count().show()
+    files, rules = _landed(lake, options)
+    ingest.ingest_survey_files(files, lake, rules=rules).groupBy("status").count().show()
+
+
+def _replay(lake: Lake, options: argparse.Namespace) -> None:
+    """Load quarantined files again under wider rules."""
+    files, rules = _landed(lake, options)
+    ingest.replay_refused_files(files, lake, rules).groupBy("status").count().show()
 
 
 def _refresh(lake: Lake, options: argparse.Namespace) -> int:
     """Snapshot the registry, load the seeds, rebuild the marts and check them."""
-    seeds = {name: read_seed(lake.spark, options.seeds, name) for name in SEEDS}
+    seeds = read_seeds(lake.spark, options.seeds) if options.seeds else {}
     return _report(refresh.weekly_refresh(read_download(lake.spark, options.registry, utc_now()), seeds, lake), options)
 
 
@@ -87,11 +101,33 @@ def _backfill(lake: Lake, _options: argparse.Namespace) -> None:
     refresh.dictionary_backfill(lake).orderBy("uf_sigla").show(100)
 
 
+def _retract(lake: Lake, _options: argparse.Namespace) -> None:
+    """Rebuild the marts without double loads and wholly re-issued files."""
+    refresh.retract_superseded_loads(lake).groupBy("retracted").sum("n_rows").show()
+
+
+def _restate(lake: Lake, options: argparse.Namespace) -> None:
+    """Publish gold as it stood at a past time, and count the figures that differ in the last build."""
+    past = warehouse.build_as_of(lake, options.cutoff)
+    warehouse.restatements_since(past, lake).groupBy("change_kind").count().show()
+
+
+def _export(lake: Lake, _options: argparse.Namespace) -> None:
+    """Export the last build as one JSON document per municipality, and print the folder."""
+    export.export_municipality_documents(lake)
+    print(*(folder for folders in lake.table(export.DOCUMENTS).folders().values() for folder in folders))
+
+
 def _compact(lake: Lake, _options: argparse.Namespace) -> None:
-    """Switch bronze to a verified copy with fewer, larger files."""
+    """Replace small bronze files by verified larger ones."""
     compaction.compact_bronze(lake).groupBy("fonte").sum("files_before", "files_after").show()
 
 
+def _landed(lake: Lake, options: argparse.Namespace) -> tuple[DataFrame, ReadingRules]:
+    rules = ReadingRules([options.feed], {}, options.csv_extensions, options.fallback_encoding, options.header_rows)
+    return read_landing_folder(lake.spark, options.files, options.feed, options.period), rules
+
+
 def _report(run: refresh.Run, options: argparse.Namespace) -> int:
     run.quality.report.show(100, truncate=False)
     return CHECKS_FAILED if options.fail_on_checks and run.quality.overall_status == "fail" else 0

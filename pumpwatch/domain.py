@@ -6,6 +6,16 @@ MONTHLY_FEED = "mensal_revenda"
 STATION_FEED = "posto_revendedor"
 FEEDS = (WEEKLY_FEED, MONTHLY_FEED, STATION_FEED)
 
+# Files of this feed are loaded only on request.
+WHOLESALE_FEED = "preco_distribuicao"
+
+# Other names under which files have brought a survey column, in order of preference.
+COLUMN_ALIASES = {
+    "no_de_postos": "numero_de_postos_pesquisados",
+    "n_de_postos": "numero_de_postos_pesquisados",
+    "preco_medio_r_l": "preco_medio_revenda",
+}
+
 # The product labels that the surveys are expected to use.
 GASOLINE = "GASOLINA COMUM"
 ETHANOL = "ETANOL HIDRATADO"
@@ -13,7 +23,34 @@ DIESEL = "OLEO DIESEL S10"
 BOTTLED_GAS = "GLP"
 PRODUCTS = (GASOLINE, "GASOLINA ADITIVADA", ETHANOL, "OLEO DIESEL", DIESEL, BOTTLED_GAS, "GNV")
 
-# The two-letter codes of the 27 states.
-STATE_CODES = tuple(
-    "AC AL AP AM BA CE DF ES GO MA MT MS MG PA PB PR PE PI RJ RN RS RO RR SC SP SE TO".split()
-)
+# The 27 states by their two-letter codes. This is the state map of a lake that is given no other.
+STATES = {
+    "AC": "Acre",
+    "AL": "Alagoas",
+    "AP": "Amapá",
+    "AM": "Amazonas",
+    "BA": "Bahia",
+    "CE": "Ceará",
+    "DF": "Distrito Federal",
+    "ES": "Espírito Santo",
+    "GO": "Goiás",
+    "MA": "Maranhão",
+    "MT": "Mato Grosso",
+    "MS": "Mato Grosso do Sul",
+    "MG": "Minas Gerais",
+    "PA": "Pará",
+    "PB": "Paraíba",
+    "PR": "Paraná",
+    "PE": "Pernambuco",
+    "PI": "Piauí",
+    "RJ": "Rio de Janeiro",
+    "RN": "Rio Grande do Norte",
+    "RS": "Rio Grande do Sul",
+    "RO": "Rondônia",
+    "RR": "Roraima",
+    "SC": "Santa Catarina",
+    "SP": "São Paulo",
+    "SE": "Sergipe",
+    "TO": "Tocantins",
+}
+STATE_CODES = tuple(STATES)

@@ -17,17 +17,6 @@ STATE_WEEK_KEY = ("data_inicial", "data_final", "uf_sigla", "produto")
 _STATE_FIGURES = ("preco_medio_uf", "preco_minimo_uf", "preco_maximo_uf", "desvio_padrao_uf", "n_municipios")
 STATE_WEEK_COLUMNS = (*STATE_WEEK_KEY, *_STATE_FIGURES)
 
-# The columns of the resolved prices that the published marts read.
-MART_INPUTS = (
-    *STATE_WEEK_KEY,
-    "codigo_ibge",
-    "nome_municipio_ibge",
-    "preco_medio_revenda",
-    "desvio_padrao_revenda",
-    "preco_minimo_revenda",
-    "preco_maximo_revenda",
-)
-
 _QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 
@@ -78,8 +67,34 @@ def national_prices(resolved: DataFrame) -> DataFrame:
 
 def national_price_series(resolved: DataFrame) -> DataFrame:
     """``national_prices`` in chart order: by week, then product, nulls last."""
-    series = national_prices(resolved)
-    return series.orderBy(series.data_inicial.asc_nulls_last(), series.produto.asc_nulls_last())
+    return _in_chart_order(national_prices(resolved))
+
+
+def national_series_from_totals(totals: DataFrame) -> DataFrame:
+    """``national_price_series`` from the exact sums in ``state_totals``, without another pass over the prices."""
+    figures = named(
+        preco_medio_brasil="CAST(try_divide(CAST(sum(price_sum) AS DECIMAL(20, 3)), sum(n_prices)) AS DOUBLE)",
+        preco_minimo_brasil="min(preco_minimo_uf)",
+        preco_maximo_brasil="max(preco_maximo_uf)",
+    )
+    return _in_chart_order(totals.groupBy("data_inicial", "produto").agg(*figures))
+
+
+def restatements(then: DataFrame, now: DataFrame) -> DataFrame:
+    """Compare two versions of ``state_totals``: each group was 'added', 'removed', 'unchanged' or 'restated'."""
+    figures = "struct(preco_medio_uf AS price, n_municipios AS n_rows, price_sum, n_prices) AS {}".format
+    key = f"struct({', '.join(STATE_WEEK_KEY)}) AS key"
+    same_mean = "coalesce(a.price_sum * b.n_prices = b.price_sum * a.n_prices, a.n_prices = b.n_prices)"
+    both = then.selectExpr(key, figures("a")).join(now.selectExpr(key, figures("b")), "key", "full")
+    return both.selectExpr(
+        "key.*",
+        "a.price AS price_then",
+        "b.price AS price_now",
+        "coalesce(a.n_rows, 0) AS rows_then",
+        "coalesce(b.n_rows, 0) AS rows_now",
+        f"""CASE WHEN a IS NULL THEN 'added' WHEN b IS NULL THEN 'removed'
+                 WHEN a.n_rows = b.n_rows AND {same_mean} THEN 'unchanged' ELSE 'restated' END AS change_kind""",
+    )
 
 
 def price_dispersion(resolved: DataFrame) -> DataFrame:
@@ -167,6 +182,10 @@ def approx_price_quantiles(resolved: DataFrame, rank_error: float = 0.002) -> Da
     )
 
 
+def _in_chart_order(series: DataFrame) -> DataFrame:
+    return series.orderBy(series.data_inicial.asc_nulls_last(), series.produto.asc_nulls_last())
+
+
 def _by_month(rows: DataFrame) -> DataFrame:
     dated = rows.where(all_present("produto", "data_inicial"))
     return dated.selectExpr("*", f"{month_start('data_inicial')} AS month_start")

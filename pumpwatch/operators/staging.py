@@ -1,11 +1,13 @@
 """Bronze to silver: strict typing of the four price feeds, and the rows that each sets aside."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpwatch.functions.cells import Cell, date_cell, decimal_cell, integer_cell, timestamp_cell
 from pumpwatch.functions.dates import week_start
-from pumpwatch.functions.sql import all_present, named
+from pumpwatch.functions.sql import all_present, named, quote
 from pumpwatch.functions.text import label, match_key, trim
 from pumpwatch.operators.groups import greatest_row
 from pumpwatch.operators.places import Municipalities, States, resolved_only
@@ -15,30 +17,63 @@ PRICE_KEY = ("codigo_ibge", "produto", "data_inicial")
 WHOLESALE_KEY = ("data_inicial", "uf_sigla", "produto")
 QUOTE_KEY = ("posto_id", "produto", "data_coleta")
 
-_LOAD_TIME = timestamp_cell("_ingested_at")
+OUTCOME_COLUMNS = ("is_rejected", "raw_row")
+UNREADABLE_ROW_IN = "Unreadable price row in"
+
+LOAD_TIME = timestamp_cell("_ingested_at")
 _WHOLESALE_CELLS = {
     "data_inicial": date_cell("data_inicial"),
     "preco_medio_distribuicao": decimal_cell("preco_medio_distribuicao"),
-    "ingested_at": _LOAD_TIME,
+    "ingested_at": LOAD_TIME,
 }
 _STATION_CELLS = {
     "data_coleta": date_cell("data_da_coleta", day_first=True),
     "valor_venda": decimal_cell("valor_de_venda", comma=True),
-    "ingested_at": _LOAD_TIME,
+    "ingested_at": LOAD_TIME,
 }
 
 
-def typed_prices(bronze: DataFrame, states: States, strict: bool = False) -> DataFrame:
+def typed_prices(bronze: DataFrame, states: States, strict: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """Type and standardize the weekly or monthly survey and attach the state code.
 
     A row with an unreadable date, time or number is left out (see ``rejected_prices``), or with ``strict``
-    fails the job that reads it. An unreadable margin or coefficient merely becomes null.
+    fails the job that reads it. An unreadable margin or coefficient merely becomes null. The columns ``carry``
+    are passed on as they are.
     """
     acceptable = _acceptable(localized=False)
     if strict:
-        failure = "raise_error(concat('Unreadable price row in ', _source_file))"
-        acceptable = f"IF({acceptable}, true, {failure})"
-    return _type_survey(bronze.where(acceptable), states, localized=False)
+        acceptable = f"IF({acceptable}, true, raise_error(concat('{UNREADABLE_ROW_IN} ', _source_file)))"
+    return _type_survey(bronze.where(acceptable), states, localized=False, carry=carry)
+
+
+def typed_or_rejected(bronze: DataFrame, states: States) -> DataFrame:
+    """Both outcomes of typing in one pass: the columns of ``typed_prices``, the raw ``_ingested_at``, and the
+    ``OUTCOME_COLUMNS``. A row that ``is_rejected`` has its raw cells in ``raw_row`` and nulls elsewhere."""
+    judged = bronze.selectExpr("*", f"NOT ({_acceptable(localized=False)}) AS is_rejected")
+    blanked = judged.selectExpr(
+        *(f"IF(is_rejected, NULL, {column}) AS {column}" for column in bronze.columns),
+        "is_rejected",
+        f"IF(is_rejected, struct({', '.join(bronze.columns)}), NULL) AS raw_row",
+    )
+    carry = ["_ingested_at", *OUTCOME_COLUMNS]
+    return _type_survey(counted(blanked, "rows_judged"), states, localized=False, carry=carry)
+
+
+def with_aliases(bronze: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+    """Fill the null cells of stored bronze rows from columns that their files named otherwise.
+
+    ``aliases`` maps such a name to its column, and the first in its order that has a value counts. Adds the number
+    ``n_recovered`` of cells that were filled.
+    """
+    extra = "get(filter(_extra_cells, cell -> cell.name = {}), 0).value".format
+    cells = {alias: alias if alias in bronze.columns else extra(quote(alias)) for alias in aliases}
+    substitutes = {
+        column: f"coalesce({', '.join(cell for alias, cell in cells.items() if aliases[alias] == column)})"
+        for column in aliases.values()
+    }
+    recovered = (f"int({column} IS NULL AND {other} IS NOT NULL)" for column, other in substitutes.items())
+    filled = {column: F.expr(f"coalesce({column}, {other})") for column, other in substitutes.items()}
+    return bronze.withColumns(filled | {"n_recovered": F.expr(" + ".join(["0", *recovered]))})
 
 
 def rejected_prices(bronze: DataFrame, localized: bool = False) -> DataFrame:
@@ -109,14 +144,14 @@ def current_prices(resolved: DataFrame) -> DataFrame:
     return greatest_row(priced.select(*PRICE_KEY, "uf_sigla", *figures, "ingested_at"), PRICE_KEY, precedence)
 
 
-def wholesale_rows(bronze: DataFrame, states: States) -> DataFrame:
-    """Every usable row of the wholesale feed, typed. A week, state and product may still repeat."""
+def wholesale_rows(bronze: DataFrame, states: States, carry: Sequence[str] = ()) -> DataFrame:
+    """Every usable wholesale row, typed, with the columns ``carry``. A week, state and product may still repeat."""
     figures = {name: cell.value for name, cell in _WHOLESALE_CELLS.items()}
     return (
         states.attach(bronze.where(_complete_wholesale()))
         .where("uf_sigla IS NOT NULL")
-        .select("uf_sigla", *named(produto=label("produto"), **figures))
-        .select(*WHOLESALE_KEY, "preco_medio_distribuicao", "ingested_at")
+        .select("uf_sigla", *carry, *named(produto=label("produto"), **figures))
+        .select(*WHOLESALE_KEY, "preco_medio_distribuicao", "ingested_at", *carry)
     )
 
 
@@ -174,7 +209,7 @@ def _strict_cells(localized: bool) -> dict[str, Cell]:
         "data_final": date_cell("data_final", day_first=localized),
         "numero_postos_pesquisados": integer_cell("numero_de_postos_pesquisados", comma=localized),
         **{name: decimal_cell(name, comma=localized) for name in prices},
-        "ingested_at": _LOAD_TIME,
+        "ingested_at": LOAD_TIME,
     }
 
 
@@ -182,7 +217,7 @@ def _acceptable(localized: bool) -> str:
     return " AND ".join(cell.acceptable for cell in _strict_cells(localized).values())
 
 
-def _type_survey(acceptable: DataFrame, states: States, localized: bool) -> DataFrame:
+def _type_survey(acceptable: DataFrame, states: States, localized: bool, carry: Sequence[str] = ()) -> DataFrame:
     figures = acceptable.selectExpr(
         "regiao",
         "estado",
@@ -190,6 +225,7 @@ def _type_survey(acceptable: DataFrame, states: States, localized: bool) -> Data
         "produto",
         "unidade_de_medida",
         "_source_file",
+        *carry,
         *(f"{cell.value} AS {name}" for name, cell in _strict_cells(localized).items()),
         *(f"{cell.value_or_null} AS {name}" for name, cell in _lenient_cells(localized).items()),
     )
@@ -213,6 +249,7 @@ def _type_survey(acceptable: DataFrame, states: States, localized: bool) -> Data
         "coef_variacao_revenda",
         "_source_file",
         "ingested_at",
+        *carry,
     )
 
 

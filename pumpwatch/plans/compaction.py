@@ -1,20 +1,23 @@
 """Rewriting the many small files that loads leave in bronze as a few large ones."""
 
-import uuid
+from collections import Counter
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from pumpwatch.functions.sql import named, row_hash
-from pumpwatch.operators.joins import Lookup, lookup_join
-from pumpwatch.runtime import materialize
-from pumpwatch.sources.lake import Lake, read_bronze
-from pumpwatch.sources.tables import PARTITION_COLUMNS
+from pumpwatch.functions.sql import row_hash
+from pumpwatch.operators.joins import lookup_join
+from pumpwatch.runtime import concurrently
+from pumpwatch.sources.bronze import BronzeFile, BronzeStore
+from pumpwatch.sources.lake import Lake
+from pumpwatch.sources.tables import PARTITION_COLUMNS, text_schema
 
 SMALL_FILE_BYTES = 64 * 1024 * 1024
 
 # Files are aimed at this multiple of the small-file size, which leaves room for better compression.
 _HEADROOM = 4
+_PARTITION = text_schema(*PARTITION_COLUMNS)
 
 
 class CompactionError(RuntimeError):
@@ -22,56 +25,50 @@ class CompactionError(RuntimeError):
 
 
 def compact_bronze(lake: Lake, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
-    """Copy bronze so that no partition has more than one small file, verify the copy and switch to it.
+    """Merge small files until no partition has more than one. Returns ``files_before`` and ``files_after`` of each.
 
-    The original files stay as they are. Returns ``files_before`` and ``files_after`` per partition. No load
-    may run at the same time.
+    The files are chosen from the listing; large ones and compact partitions are not even read. A copy is verified
+    before it is published, and the original files stay as they are. Loads may run at the same time.
     """
-    original, copy = lake.bronze_path(), f"{lake.root}/bronze/prices-{uuid.uuid4().hex}"
-    before = _inventory(lake, original, small_file_bytes)
-    _repack(lake, original, before, small_file_bytes).parquet(copy)
-    after = _inventory(lake, copy, small_file_bytes)
-    # Small files are mostly footer, so a partition may shrink more than planned. Now that its real size is
-    # known, it is repacked within the copy, which nobody reads yet.
-    while not (scattered := after.where("n_small_files > 1")).isEmpty():
-        writer = _repack(lake, copy, scattered, small_file_bytes)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(copy)
-        after = _inventory(lake, copy, small_file_bytes)
+    store, counts = lake.bronze_store, []
+    loaded_before = {file.name for file in store.files({"compactions": []})}
+    # Small files are mostly footer, so a partition may shrink more than planned and need a second pass.
+    while True:
+        manifest = store.manifest()
+        stored = [file for file in store.files(manifest) if file.compaction or file.name in loaded_before]
+        replaced = {file.name for file in stored} & set(manifest["replaced"])
+        live = [file for file in stored if file.name not in replaced]
+        counts.append(Counter(file.partition for file in live))
+        small = [file for file in live if file.n_bytes < small_file_bytes]
+        n_small = Counter(file.partition for file in small)
+        if not (scattered := [file for file in small if n_small[file.partition] > 1]):
+            break
+        copy = _verified_copy(store, scattered, small_file_bytes * _HEADROOM)
+        replaced |= {file.name for file in scattered}
+        in_use = {file.compaction for file in live if file.compaction and file.name not in replaced}
+        store.publish(manifest, in_use | {copy}, replaced)
+    report = [(*partition, n_files, counts[-1][partition]) for partition, n_files in counts[0].items()]
+    return lake.spark.createDataFrame(report, f"{_PARTITION}, files_before BIGINT, files_after BIGINT")
 
-    old = before.selectExpr(*PARTITION_COLUMNS, "n_files AS files_before", "digest AS original")
-    new = after.selectExpr(*PARTITION_COLUMNS, "n_files AS files_after", "digest AS copy")
-    report = old.join(new, list(PARTITION_COLUMNS), "full")
-    if not report.where("original IS DISTINCT FROM copy").isEmpty():
-        raise CompactionError(f"{copy} differs from {original} and was not published.")
-    lake.switch_bronze(copy)
-    return report.drop("original", "copy")
 
+def _verified_copy(store: BronzeStore, files: Sequence[BronzeFile], target_bytes: int) -> str:
+    """Deal the files' rows evenly to fewer files in each partition, and return the name of the copy."""
+    n_files, n_bytes = Counter(file.partition for file in files), Counter()
+    for file in files:
+        n_bytes[file.partition] += file.n_bytes
+    pieces = [(*key, max(1, min(n_bytes[key] // target_bytes, count - 1))) for key, count in n_files.items()]
+    tasks = max(sum(count for *_, count in pieces), store.spark.sparkContext.defaultParallelism)
 
-def _inventory(lake: Lake, path: str, small_file_bytes: int) -> DataFrame:
-    """Per partition, its files and bytes and a digest of its rows that ignores their order."""
-    rows = read_bronze(lake.spark, path)
-    files = rows.groupBy(*PARTITION_COLUMNS, "_metadata.file_name", "_metadata.file_size").agg(
-        *named(n_rows="count(*)", checksum=f"sum(CAST({row_hash(rows.columns)} AS DECIMAL(28, 0)))")
-    )
-    totals = named(
-        n_files="count(*)",
-        n_small_files=f"count_if(file_size < {small_file_bytes})",
-        size="sum(file_size)",
-        digest="struct(sum(n_rows) AS n_rows, sum(checksum) AS checksum)",
-    )
-    return materialize(files.groupBy(*PARTITION_COLUMNS).agg(*totals))
+    rows = store.read(only=[file.name for file in files])
+    planned = lookup_join(rows, store.spark.createDataFrame(pieces, f"{_PARTITION}, n_pieces INT"), PARTITION_COLUMNS)
+    dealt = planned.repartition(tasks, *PARTITION_COLUMNS, F.expr(f"pmod({row_hash(rows.columns)}, n_pieces)"))
+    name, copy = store.write_compaction(dealt.select(*rows.columns))
+    before, after = concurrently(store.spark, lambda: _digest(rows), lambda: _digest(copy))
+    if before != after:
+        raise CompactionError(f"{store.compaction_path(name)} differs from the original and was not published.")
+    return name
 
 
-def _repack(lake: Lake, path: str, inventory: DataFrame, small_file_bytes: int) -> DataFrameWriter:
-    """A writer of the inventory's partitions, each dealt evenly to fewer files than it has, or to one."""
-    wanted = f"greatest(1, least(size DIV {small_file_bytes * _HEADROOM}, n_files - 1))"
-    plan, figures = Lookup.measure_with(
-        inventory.selectExpr(*PARTITION_COLUMNS, f"{wanted} AS n_pieces"), n_files="coalesce(sum(n_pieces), 0)"
-    )
-    rows = read_bronze(lake.spark, path)
-    runs = rows.selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index DIV 1024) AS run")
-    tasks = max(figures["n_files"], lake.spark.sparkContext.defaultParallelism)
-    dealt = lookup_join(runs, plan, PARTITION_COLUMNS).repartition(
-        tasks, *PARTITION_COLUMNS, F.expr("pmod(run, n_pieces)")
-    )
-    return dealt.select(*rows.columns).write.partitionBy(*PARTITION_COLUMNS)
+def _digest(rows: DataFrame) -> Row:
+    """A count and a checksum that ignore the order of the rows."""
+    return rows.selectExpr("count(*)", f"sum(CAST({row_hash(rows.columns)} AS DECIMAL(28, 0)))").first()

@@ -1,19 +1,28 @@
 """Tables that are kept up to date by merging new loads into the partitions they touch."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from pumpwatch.domain import WEEKLY_FEED
+from pumpwatch.functions.sql import quote
 from pumpwatch.operators import marts
-from pumpwatch.operators.staging import current_prices
+from pumpwatch.operators.joins import Lookup, lookup_join
+from pumpwatch.operators.staging import LOAD_TIME, current_prices
 from pumpwatch.plans.silver import Silver
 from pumpwatch.runtime import materialize_with
-from pumpwatch.sources.lake import Lake
+from pumpwatch.sources.lake import RETRACTED_LOADS, Lake
 from pumpwatch.sources.published import BY_MONTH, BY_WEEK
 
 CURRENT_PRICES = "silver/current_prices"
 STATE_WEEK_TOTALS = "gold/state_weekly_totals"
 
+_LOAD_LOG = "gold/state_weekly_totals_loads"
+
+# A load is known by its file's hash. Adopted rows have none, so theirs is known by its name, time and period.
+_ADOPTED_LOAD = "to_json(array(_source_file, _ingested_at, ano_mes)) AS load"
+
 
 def upsert_current_prices(resolved: DataFrame, lake: Lake) -> DataFrame:
     """Merge a batch of resolved rows into the table of current prices, and return the table.
@@ -29,34 +38,55 @@ def upsert_current_prices(resolved: DataFrame, lake: Lake) -> DataFrame:
 
 
 def refresh_state_prices(lake: Lake, until: datetime | None = None) -> None:
-    """Fold the loads since the last refresh, and before ``until``, into the stored state-week mart.
+    """Fold the loads not counted yet, or those of them stamped before ``until``, into the stored state-week mart.
 
-    The mart stores exact sums, so only the new rows are resolved and only their weeks are rewritten. How far
-    loads have been processed is published with the rows, so no load counts twice. Loads must be stamped in
-    the order in which they happen, and rows already counted are not matched again when the registry or the
-    dictionary changes.
+    The mart stores exact sums, so only the new rows are resolved and only their weeks are rewritten. The loads that
+    it has counted are published with its rows, so each counts once whatever its time stamp. After a retraction the
+    mart starts over. Rows already counted are not matched again when the registry or the dictionary changes.
     """
-    table = lake.table(STATE_WEEK_TOTALS, BY_WEEK, small_partitions=True)
-    mark = table.progress().get("loaded_through")
-    start = datetime.fromisoformat(mark) + timedelta(microseconds=1) if mark else None
-    increment = Silver(lake.read).loaded_between(start, until)
-    totals, figures = materialize_with(
-        marts.state_totals(increment, first_load="min(ingested_at)", last_load="max(ingested_at)"),
-        weeks=f"collect_set({BY_WEEK})",
-        newest="string(max(last_load))",
-    )
-    if not table.exists():
-        table.replace(totals, loaded_through=figures["newest"], increment_after=figures["newest"])
-    elif figures["weeks"]:
-        both = table.read(figures["weeks"]).unionByName(totals)
-        merged = marts.merge_state_totals(both, first_load="min(first_load)", last_load="max(last_load)")
-        table.replace(merged, figures["weeks"], loaded_through=figures["newest"], increment_after=mark)
+    table, log = lake.table(STATE_WEEK_TOTALS, BY_WEEK, small_partitions=True), lake.table(_LOAD_LOG, "string(refresh)")
+    progress, retractions = table.progress(), lake.table(RETRACTED_LOADS).folders()
+    number = progress.get("refresh", -1) + 1
+    since = progress["since"] if progress.get("retractions") == retractions else number
+
+    pending = _complete_loads(lake, until)
+    if since < number:
+        pending = pending.join(log.read(list(map(str, range(since, number)))), "load", "left_anti")
+    pending, figures = Lookup.measure_with(pending, periods="collect_set(ano_mes)")
+    if since < number and not figures["periods"]:
+        return
+    # The log's part counts only once the mart names its number; a refresh that stops before that writes it again.
+    log.replace(pending.rows.selectExpr("load", f"{number} AS refresh"), [str(number)])
+
+    rows = _weekly_rows(lake).where(F.col("ano_mes").isin(list(figures["periods"])))
+    increment = Silver(lake.read).resolve(lake.without_retracted(lookup_join(rows, pending, ["load"], "left_semi")))
+    totals = marts.state_totals(increment, first_refresh=f"min({number})", last_refresh=f"max({number})")
+    weeks = None
+    if since < number:
+        totals, figures = materialize_with(totals, weeks=f"collect_set({BY_WEEK})")
+        both, weeks = table.read(figures["weeks"]).unionByName(totals), figures["weeks"]
+        totals = marts.merge_state_totals(both, first_refresh="min(first_refresh)", last_refresh="max(last_refresh)")
+    table.replace(totals, weeks, refresh=number, since=since, retractions=retractions)
 
 
 def refreshed_state_prices(lake: Lake) -> DataFrame:
     """The stored mart, with what the last increment did to each group: 'kept', 'updated' or 'inserted'."""
     table = lake.table(STATE_WEEK_TOTALS)
-    rows, mark = table.read(), table.progress()["increment_after"]
-    start = f"TIMESTAMP_NTZ '{mark}'" if mark else "NULL"
-    action = f"CASE WHEN last_load <= {start} THEN 'kept' WHEN first_load <= {start} THEN 'updated' ELSE 'inserted' END"
+    rows, progress = table.read(), table.progress()
+    last = max(progress["refresh"], progress["since"] + 1)
+    action = f"IF(last_refresh < {last}, 'kept', IF(first_refresh < {last}, 'updated', 'inserted'))"
     return rows.selectExpr(*marts.STATE_WEEK_COLUMNS, f"{action} AS refresh_action")
+
+
+def _complete_loads(lake: Lake, until: datetime | None) -> DataFrame:
+    """The weekly loads and their periods: those of the adopted history, and those that the ledger has logged."""
+    adopted = lake.history("weekly_prices").select("_source_file", "_ingested_at", "ano_mes").distinct()
+    logged = lake.ledger().where(f"fonte = {quote(WEEKLY_FEED)}").select("file_hash", "ano_mes", "logged_at")
+    loads = adopted.selectExpr(_ADOPTED_LOAD, "ano_mes", "_ingested_at").union(logged)
+    in_time = f"{LOAD_TIME.value_or_null} < TIMESTAMP_NTZ '{until}'" if until else "true"
+    return loads.where(in_time).select("load", "ano_mes")
+
+
+def _weekly_rows(lake: Lake) -> DataFrame:
+    history = lake.history("weekly_prices")
+    return history.selectExpr("*", _ADOPTED_LOAD).union(lake.bronze(WEEKLY_FEED).select(*history.columns, "_file_hash"))

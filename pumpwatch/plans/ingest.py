@@ -9,34 +9,69 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pumpwatch.domain import FEEDS
 from pumpwatch.functions.sql import named, quote, quote_all
 from pumpwatch.functions.text import base_name
-from pumpwatch.operators.joins import Lookup, lookup_join
-from pumpwatch.runtime import concurrently, materialize, utc_now
+from pumpwatch.operators.joins import Lookup, lookup_join, null_safe_join
+from pumpwatch.runtime import concurrently, materialize, materialize_step, utc_now
+from pumpwatch.sources.bronze import CELL_COLUMNS
+from pumpwatch.sources.delimited import IS_UTF8
 from pumpwatch.sources.headers import data_rows, detect_headers, with_row_counts
-from pumpwatch.sources.lake import CELL_COLUMNS, Lake
-from pumpwatch.sources.landing import CONTENT_KEY, FILE_FORMAT, fingerprint, first_copies, read_grid
+from pumpwatch.sources.lake import Lake
+from pumpwatch.sources.landing import (
+    CONTENT_KEY,
+    STRICT,
+    ReadingRules,
+    fingerprint,
+    first_copies,
+    narrowed_to,
+    read_rows,
+)
 from pumpwatch.sources.tables import LINEAGE_COLUMNS, PARTITION_COLUMNS, text_schema
 
 JOURNAL_COLUMNS = (*CONTENT_KEY, "input_file", "ano_mes")
 REFUSED_SCHEMA = text_schema("file_path", "fonte", "ano_mes", "file_hash", "reason", "refused_at")
 
-_KNOWN_FEED = f"fonte IN ({quote_all(FEEDS)})"
+_FILE_KEY = ("file_path", "file_hash")
+_IS_REFUSED = "status IN ('bad_feed', 'rejected')"
 _N_COLS = f"size(column_names) + {len(LINEAGE_COLUMNS)}"
 
 
-def ingest_survey_files(files: DataFrame, lake: Lake, run_time: datetime | None = None) -> DataFrame:
+def ingest_survey_files(
+    files: DataFrame, lake: Lake, run_time: datetime | None = None, rules: ReadingRules = STRICT
+) -> DataFrame:
     """Load the new ones among the landed ``files`` and return every file's status.
 
     The status is 'bad_feed', 'skipped' (already in the ledger), 'rejected' (no header found), 'duplicate'
-    (an earlier file of this run has the same content) or 'loaded'. Refused files never stop the run.
+    (an earlier file of this run has the same content) or 'loaded'. Refused files never stop the run. Rows are
+    stamped with ``run_time``, unless the files bring their own ISO time in a column ``loaded_at``.
     """
-    load = prepare_load(files, lake, run_time)
-    concurrently(lake.spark, load.write_bronze, load.quarantine_refused)
-    load.write_ledger()
-    return load.statuses.drop("format")
+    return prepare_load(files, lake, run_time, rules).complete()
+
+
+def refused_files(lake: Lake) -> DataFrame:
+    """The files that are in quarantine now, each with the ``first_reason`` and the latest ``reason`` for it."""
+    released = lake.appended(lake.released_files_path, text_schema(*_FILE_KEY))
+    held = null_safe_join(lake.appended(lake.refused_files_path, REFUSED_SCHEMA), released, _FILE_KEY, "left_anti")
+    reasons = named(first_reason="min_by(reason, refused_at)", reason="max_by(reason, refused_at)")
+    return held.groupBy(*_FILE_KEY).agg(*reasons)
+
+
+def replay_refused_files(
+    files: DataFrame, lake: Lake, rules: ReadingRules, run_time: datetime | None = None
+) -> DataFrame:
+    """Load those of the landed ``files`` that are in quarantine again under wider ``rules``.
+
+    Returns their new status and their ``first_status``. Files that are no longer refused leave the quarantine.
+    """
+    first_status = "IF(bool_or(first_reason = 'unknown_feed'), 'bad_feed', 'rejected')"
+    held = materialize(refused_files(lake))
+    paths = held.groupBy("file_path").agg(*named(first_status=first_status))
+    statuses = prepare_load(files, lake, run_time, rules, only=paths).complete()
+    released = held.join(statuses.where(f"NOT {_IS_REFUSED}"), "file_path", "left_semi").select(*_FILE_KEY)
+    released.write.mode("append").parquet(lake.released_files_path)
+    return statuses.join(paths, "file_path")
 
 
 def loaded_files(lake: Lake) -> DataFrame:
@@ -45,6 +80,7 @@ def loaded_files(lake: Lake) -> DataFrame:
         file_path="min(input_file)",
         header_row="min(header_row_detected)",
         n_cols="min(n_cols)",
+        column_names=f"min(slice(schema_detected, 1, n_cols - {len(LINEAGE_COLUMNS)}))",
         ledger_records="count(*)",
         logged_rows="sum(n_rows)",
     )
@@ -58,13 +94,19 @@ class Load:
     """A set of files that has been decoded and sorted out, with the writes that complete it."""
 
     lake: Lake
-    loaded_at: str
+    run_at: str
     grid: DataFrame
     accepted: Lookup
     statuses: DataFrame
     n_new: int
     resumed_periods: list[str]
 
+    def complete(self) -> DataFrame:
+        """Do all the writes, and return every file's status."""
+        concurrently(self.lake.spark, self.write_bronze, self.quarantine_refused)
+        self.write_ledger()
+        return self.statuses.drop("flaw")
+
     def write_bronze(self) -> None:
         """Journal the accepted files, then append those of their rows that bronze does not have yet."""
         if self.n_new:
@@ -72,16 +114,17 @@ class Load:
             begun.write.mode("append").parquet(self.lake.journal_path)
         if self.n_new or self.resumed_periods:
             rows = self._without_stored_rows(self._bronze_rows()).hint("rebalance", *PARTITION_COLUMNS)
-            rows.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(self.lake.bronze_path())
+            rows.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(self.lake.bronze_store.path)
 
     def write_ledger(self) -> None:
         """Append one audit record per accepted file, which marks it as loaded for good."""
         if not (self.n_new or self.resumed_periods):
             return
-        folder = f"concat({quote(self.lake.bronze_path())}, '/fonte=', fonte, '/ano_mes=', {_folder_name('ano_mes')})"
+        root = quote(self.lake.bronze_store.path)
+        folder = f"concat({root}, '/fonte=', fonte, '/ano_mes=', {_folder_name('ano_mes')})"
         self.accepted.rows.selectExpr(
             "file_hash",
-            f"{quote(self.loaded_at)} AS logged_at",
+            "loaded_at AS logged_at",
             "input_file",
             "fonte",
             "ano_mes",
@@ -93,19 +136,17 @@ class Load:
         ).write.mode("append").parquet(self.lake.ledger_path)
 
     def quarantine_refused(self) -> None:
-        """Record each refused file once, with the reason."""
-        refused = self.statuses.where("status IN ('bad_feed', 'rejected')").selectExpr(
+        """Record each refused file once per reason."""
+        refused = self.statuses.where(_IS_REFUSED).selectExpr(
             "file_path",
             "fonte",
             "ano_mes",
             "file_hash",
-            """CASE WHEN status = 'bad_feed' THEN 'unknown_feed'
-                    WHEN format = '' THEN 'unknown_extension'
-                    ELSE 'no_readable_header' END AS reason""",
-            f"{quote(self.loaded_at)} AS refused_at",
+            "coalesce(flaw, 'no_readable_header') AS reason",
+            f"{quote(self.run_at)} AS refused_at",
         )
         known = self.lake.appended(self.lake.refused_files_path, REFUSED_SCHEMA)
-        refused = refused.join(known, ["file_path", *CONTENT_KEY], "left_anti")
+        refused = null_safe_join(refused, known, ["file_path", *CONTENT_KEY, "reason"], "left_anti")
         refused.hint("rebalance").write.mode("append").parquet(self.lake.refused_files_path)
 
     def _bronze_rows(self) -> DataFrame:
@@ -113,7 +154,7 @@ class Load:
         extra_cells = "transform(extra_positions, i -> named_struct('name', column_names[i], 'value', get(cells, i)))"
         return data_rows(self.grid, self.accepted).selectExpr(
             *(f"get(cells, positions[{i}]) AS {name}" for i, name in enumerate(CELL_COLUMNS)),
-            f"{quote(self.loaded_at)} AS _ingested_at",
+            "loaded_at AS _ingested_at",
             f"{base_name('input_file')} AS _source_file",
             "file_hash AS _file_hash",
             "row_no AS _row_no",
@@ -131,16 +172,26 @@ class Load:
         return rows.join(stored, ["fonte", "_file_hash", "_row_no"], "left_anti").select(*rows.columns)
 
 
-def prepare_load(files: DataFrame, lake: Lake, run_time: datetime | None = None) -> Load:
-    """Fingerprint the files, decode one copy of each new content and decide every file's status.
-
-    Nothing is written to the lake yet. ``run_time`` is in UTC.
+def prepare_load(
+    files: DataFrame,
+    lake: Lake,
+    run_time: datetime | None = None,
+    rules: ReadingRules = STRICT,
+    only: DataFrame | None = None,
+) -> Load:
+    """Fingerprint the files, or ``only`` those of some paths, decode one copy of each new content and decide every
+    file's status. No file's bytes are shuffled, and nothing is written to the lake yet. ``run_time`` is in UTC.
     """
-    prints = materialize(fingerprint(files).selectExpr("*", f"{FILE_FORMAT} AS format"))
-    contents = Lookup.measure(first_copies(prints.where(_KNOWN_FEED), lake.read("ingestion_log"), "format"))
+    run_at = _iso(run_time or utc_now())
+    prints = _fingerprints(files if only is None else narrowed_to(files, only), run_at, rules)
+    prints = materialize(prints if only is None else prints.join(only, "file_path", "left_semi"))
+    candidates, ledger = prints.where("flaw IS DISTINCT FROM 'unknown_feed'"), lake.read("ingestion_log")
+    contents = Lookup.measure(first_copies(candidates, ledger, "format", details=["ano_mes", "loaded_at"]))
     unlogged = contents.part("NOT logged", *CONTENT_KEY, "format", "first.*")
-    grid = materialize(read_grid(lookup_join(files, unlogged, ["file_path"], "left_semi")))
-    decoded = with_row_counts(detect_headers(grid), grid).join(unlogged.rows, "file_path")
+    # Stored as Parquet, the rows of even one large file are shared between the tasks that read them.
+    grid = materialize_step(read_rows(narrowed_to(files, unlogged.rows), rules))
+    damaged = unlogged.rows.join(grid.where("row_no IS NULL"), "file_path", "left_semi")
+    decoded = with_row_counts(detect_headers(grid, rules.header_rows), grid).join(unlogged.rows, "file_path")
     readable, figures = Lookup.measure_with(
         _with_positions(_readable_contents(decoded, lake)),
         n_new="count_if(accepted AND NOT resumed)",
@@ -148,15 +199,27 @@ def prepare_load(files: DataFrame, lake: Lake, run_time: datetime | None = None)
     )
     return Load(
         lake=lake,
-        loaded_at=_iso(run_time or utc_now()),
+        run_at=run_at,
         grid=grid,
         accepted=readable.part("accepted", "*"),
-        statuses=_statuses(prints, contents, readable),
+        statuses=_statuses(prints, contents, readable, damaged),
         n_new=figures["n_new"],
         resumed_periods=list(figures["resumed_periods"]),
     )
 
 
+def _fingerprints(files: DataFrame, run_at: str, rules: ReadingRules) -> DataFrame:
+    """Each file's hash, corrected feed, ``format`` and load time, and any ``flaw`` that shows without decoding it."""
+    flaw = f"""CASE WHEN fonte NOT IN ({quote_all(rules.feeds)}) THEN 'unknown_feed'
+                    WHEN format = '' THEN 'unknown_extension'
+                    WHEN file_bytes IS NULL THEN 'too_large'
+                    WHEN length(file_bytes) = 0 THEN 'empty_file'
+                    WHEN format = 'csv' AND {not rules.fallback_encoding} AND NOT {IS_UTF8} THEN 'not_utf8' END"""
+    load_time = F.col("loaded_at") if "loaded_at" in files.columns else F.lit(run_at)
+    described = {"fonte": F.expr(rules.feed), "format": F.expr(rules.file_format), "loaded_at": load_time}
+    return fingerprint(files.withColumns(described).withColumn("flaw", F.expr(flaw)))
+
+
 def _readable_contents(decoded: DataFrame, lake: Lake) -> DataFrame:
     """Accept one format of each content. A resumed file keeps the name and period it was journaled under."""
     journal = lake.appended(lake.journal_path, text_schema(*JOURNAL_COLUMNS))
@@ -178,24 +241,25 @@ def _with_positions(headers: DataFrame) -> DataFrame:
     return located.selectExpr("*", "array_except(sequence(0, size(column_names) - 1), positions) AS extra_positions")
 
 
-def _statuses(prints: DataFrame, contents: Lookup, readable: Lookup) -> DataFrame:
+def _statuses(prints: DataFrame, contents: Lookup, readable: Lookup, damaged: DataFrame) -> DataFrame:
     key = (*CONTENT_KEY, "format")
     decoded = readable.part(
         "true", *key, "IF(accepted, file_path, NULL) AS loaded_path", "header_row", "n_rows", f"{_N_COLS} AS n_cols"
     )
     checked = lookup_join(prints, contents.part("logged", *key, "logged"), key, "left")
+    checked = checked.join(damaged.select(*key, *named(is_damaged="true")), list(key), "left")
     return lookup_join(checked, decoded, key, "left").selectExpr(
         "file_path",
         "fonte",
         "ano_mes",
         "file_hash",
-        f"""CASE WHEN NOT {_KNOWN_FEED} THEN 'bad_feed'
-                 WHEN logged THEN 'skipped'
-                 WHEN header_row IS NULL THEN 'rejected'
-                 WHEN file_path = loaded_path THEN 'loaded'
-                 ELSE 'duplicate' END AS status""",
+        """CASE WHEN flaw = 'unknown_feed' THEN 'bad_feed'
+                WHEN logged THEN 'skipped'
+                WHEN header_row IS NULL THEN 'rejected'
+                WHEN file_path = loaded_path THEN 'loaded'
+                ELSE 'duplicate' END AS status""",
         *(f"IF(file_path = loaded_path, {name}, NULL) AS {name}" for name in ("header_row", "n_rows", "n_cols")),
-        "format",
+        "IF(is_damaged, coalesce(flaw, 'damaged_workbook'), flaw) AS flaw",
     )
 
 

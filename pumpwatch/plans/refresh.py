@@ -8,16 +8,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from pumpwatch.domain import WHOLESALE_FEED
 from pumpwatch.functions.sql import named, quote
-from pumpwatch.operators import curation
+from pumpwatch.operators import curation, loads, staging
 from pumpwatch.operators.places import NAME_KEY
 from pumpwatch.plans.ingest import ingest_survey_files
 from pumpwatch.plans.lookups import ingest_registry, load_seeds
 from pumpwatch.plans.quality import QualityRun, run_checks
 from pumpwatch.plans.silver import Silver
-from pumpwatch.plans.warehouse import build_warehouse, summarize
+from pumpwatch.plans.stage import stage_wholesale
+from pumpwatch.plans.warehouse import build_warehouse, published_prices, summarize
 from pumpwatch.runtime import materialize
-from pumpwatch.sources.lake import Lake
+from pumpwatch.sources.lake import RETRACTED_LOADS, Lake
+from pumpwatch.sources.landing import STRICT, ReadingRules
+from pumpwatch.sources.tables import LINEAGE_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -68,9 +72,11 @@ def weekly_refresh(
     return build_and_check(lake, run_time)
 
 
-def files_to_gold(files: DataFrame, lake: Lake, run_time: datetime | None = None) -> Run:
-    """Load newly landed survey files, then rebuild and check."""
-    ingest_survey_files(files, lake, run_time)
+def files_to_gold(files: DataFrame, lake: Lake, run_time: datetime | None = None, rules: ReadingRules = STRICT) -> Run:
+    """Load newly landed files, then rebuild and check. If ``rules`` admit the wholesale feed, it fills the margins."""
+    ingest_survey_files(files, lake, run_time, rules)
+    if WHOLESALE_FEED in rules.feeds:
+        stage_wholesale(lake)
     return build_and_check(lake, run_time)
 
 
@@ -90,3 +96,19 @@ def dictionary_backfill(lake: Lake) -> DataFrame:
     )
     figures = ("n_entries", "unresolved_before", "unresolved_after", "resolved_after")
     return tallies.groupBy("uf_sigla").agg(*named(**{name: f"sum(IF(figure = '{name}', n, 0))" for name in figures}))
+
+
+def retract_superseded_loads(lake: Lake) -> DataFrame:
+    """Withdraw the weekly loads whose every price a later load gives again, and rebuild without them.
+
+    Bronze stays as it is; the stored list also holds for later builds. Returns each load's ``superseded_loads``
+    figures, and how many resolved rows it has in the rebuilt silver.
+    """
+    silver, load = Silver(lake.read), list(LINEAGE_COLUMNS)
+    bronze = silver.raw("weekly_prices")
+    resolved = silver.municipalities.resolve(staging.typed_prices(bronze, silver.states, carry=["_ingested_at"]))
+    verdicts = materialize(loads.superseded_loads(bronze, resolved))
+    lake.table(RETRACTED_LOADS).replace(verdicts.where("retracted").select(load))
+    build_warehouse(lake)
+    remaining = published_prices(lake).groupBy(load).agg(*named(resolved_after="count(codigo_ibge)"))
+    return verdicts.join(remaining, load, "left").fillna(0, "resolved_after")

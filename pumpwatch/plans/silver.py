@@ -6,9 +6,11 @@ from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pumpwatch.functions.sql import quote_all
+from pumpwatch.functions.text import label
 from pumpwatch.operators import staging
 from pumpwatch.operators.places import Municipalities, States, municipality_dimension
-from pumpwatch.sources.tables import read_for_parsing
+from pumpwatch.sources.tables import read_table
 
 
 class Silver:
@@ -23,12 +25,17 @@ class Silver:
     @classmethod
     def of_folder(cls, spark: SparkSession, folder: str, strict: bool = False) -> "Silver":
         """Over a folder that holds the raw tables as Parquet."""
-        return cls(partial(read_for_parsing, spark, folder), strict)
+        return cls(partial(read_table, spark, folder), strict)
 
     def resolve(self, bronze: DataFrame) -> DataFrame:
         """Type and resolve any rows of the weekly or monthly survey, whether a batch or a stream."""
         return self.municipalities.resolve(staging.typed_prices(bronze, self.states, self._strict))
 
+    def current_of(self, *products: str) -> DataFrame:
+        """The ``current`` prices of some products. The rows of others are not even typed."""
+        wanted = self.raw("weekly_prices").where(f"{label('produto')} IN ({quote_all(products)})")
+        return staging.current_prices(self.resolve(wanted))
+
     def loaded_between(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The resolved weekly rows loaded at or after ``start`` and before ``end``, both in UTC.
 

@@ -1,9 +1,11 @@
 """Staging single feeds. Each job publishes the rows it sets aside, whole and raw, and returns the rest."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from pumpwatch.domain import COLUMN_ALIASES, WEEKLY_FEED
 from pumpwatch.operators import history, staging
 from pumpwatch.plans.silver import Silver
 from pumpwatch.runtime import concurrently
@@ -11,8 +13,10 @@ from pumpwatch.sources.lake import Lake
 
 REJECTED_PRICES = "quarantine/weekly_prices"
 UNRECOVERED_PRICES = "quarantine/weekly_prices_unrecovered"
+REJECTED_RENAMED_PRICES = "quarantine/weekly_prices_with_aliases"
 REJECTED_WHOLESALE = "quarantine/wholesale_prices"
 REJECTED_STATION_ROWS = "quarantine/station_prices"
+TYPED_PRICES = "silver/typed_prices"
 RECOVERED_PRICES = "silver/recovered_prices"
 REGISTRY_HISTORY = "silver/registry_history"
 
@@ -22,10 +26,41 @@ def quarantine_weekly_prices(lake: Lake) -> None:
     lake.table(REJECTED_PRICES).replace(staging.rejected_prices(lake.read("weekly_prices")))
 
 
+def publish_accepted(outcomes: DataFrame, lake: Lake, name: str, strict: bool = False) -> DataFrame:
+    """Store ``typed_or_rejected`` rows as the table ``name``, a folder per week, and return the typed ones.
+
+    The rejected ones replace the quarantine. With ``strict`` they are also an error, and the table stays as it was.
+    """
+
+    def quarantine(stored: DataFrame) -> None:
+        rejected = staging.rejected_prices(stored.where("is_rejected").select("raw_row.*"))
+        rejected = lake.table(REJECTED_PRICES).rebuild(rejected)
+        if strict and (row := rejected.first()):
+            raise ValueError(f"{staging.UNREADABLE_ROW_IN} {row._source_file}")
+
+    layout = ("is_rejected", "data_inicial")
+    return accepted_rows(lake.table(name).rebuild(outcomes.hint("rebalance", *layout), layout, inspect=quarantine))
+
+
+def accepted_rows(outcomes: DataFrame) -> DataFrame:
+    """The typed ones among ``typed_or_rejected`` rows."""
+    return outcomes.where("NOT is_rejected").drop(*staging.OUTCOME_COLUMNS)
+
+
 def stage_weekly_prices(lake: Lake, strict: bool = False) -> DataFrame:
-    """Quarantine the unreadable rows of the weekly survey and return the typed ones."""
-    quarantine_weekly_prices(lake)
-    return Silver(lake.read, strict).typed
+    """Type the weekly survey in one pass, quarantine the unreadable rows and return the others."""
+    outcomes = staging.typed_or_rejected(lake.read("weekly_prices"), Silver(lake.read).states)
+    return publish_accepted(outcomes, lake, TYPED_PRICES, strict).drop("_ingested_at")
+
+
+def recover_renamed_columns(lake: Lake, aliases: Mapping[str, str] = COLUMN_ALIASES) -> DataFrame:
+    """Type the weekly rows loaded into the lake, taking missing cells from columns that ``aliases`` name.
+
+    Bronze stays as it is. Returns the readable rows with their ``n_recovered`` cells, and quarantines the others.
+    """
+    filled = staging.with_aliases(lake.bronze(WEEKLY_FEED), aliases)
+    lake.table(REJECTED_RENAMED_PRICES).replace(staging.rejected_prices(filled))
+    return staging.typed_prices(filled, Silver(lake.read).states, carry=["n_recovered"])
 
 
 def reprocess_quarantine(lake: Lake) -> DataFrame:

@@ -1,56 +1,81 @@
 """The full rebuild of silver and gold."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from pumpwatch.functions.sql import named, quote
-from pumpwatch.operators import anomalies, marts, places
+from pumpwatch.operators import anomalies, marts, places, staging
+from pumpwatch.operators.groups import greatest_row
+from pumpwatch.operators.joins import lookup_join
 from pumpwatch.plans.silver import Silver
-from pumpwatch.plans.stage import quarantine_weekly_prices
+from pumpwatch.plans.stage import accepted_rows, publish_accepted
 from pumpwatch.runtime import concurrently
-from pumpwatch.sources.lake import Lake
+from pumpwatch.sources.lake import FEED_TABLES, Lake
 
 GOLD = ("state_weekly_prices", "national_price_series", "price_dispersion", "price_anomalies", "retail_margin")
 
 _RESOLVED_PRICES = "silver/resolve_municipality"
+_STATE_TOTALS = "silver/state_totals"
 
 
 def build_warehouse(lake: Lake, strict: bool = False, anomaly_threshold: float = 2.0) -> dict[str, DataFrame]:
     """Rebuild everything from bronze and the seeds, and return the ``published_datasets``.
 
-    Unreadable price rows are quarantined; with ``strict`` they also fail the build before gold is touched.
-    The resolved prices are stored once, and the marts and both price views read them instead of parsing
-    bronze again. The margin mart has rows only if the lake has a wholesale feed.
+    Bronze is read once, without the loads that have been retracted. Unreadable price rows are quarantined; with
+    ``strict`` they also fail the build before silver or gold is touched. The two tables that grow with the survey
+    have a folder per week. The margin mart has rows only if the lake has a wholesale feed.
     """
-    silver, stored = Silver(lake.read, strict), lake.table(_RESOLVED_PRICES)
-    concurrently(
-        lake.spark,
-        partial(stored.replace, silver.municipalities.resolve_marked(silver.typed)),
-        partial(quarantine_weekly_prices, lake),
-    )
-    resolved = stored.read()
-    builders = {
-        "state_weekly_prices": lambda: marts.state_weekly_prices(resolved),
-        "national_price_series": lambda: marts.national_price_series(resolved),
-        "price_dispersion": lambda: marts.price_dispersion(resolved),
-        "price_anomalies": lambda: anomalies.price_anomalies(
-            anomalies.group_zscore(anomalies.scorable_prices(resolved)), anomaly_threshold
-        ),
-        "retail_margin": lambda: marts.retail_margin(marts.state_totals(resolved), silver.wholesale),
-    }
-
-    def publish(name: str) -> None:
-        lake.table(f"gold/{name}").replace(builders[name]())
-
-    concurrently(lake.spark, *(partial(publish, name) for name in GOLD))
-    return _expose(lake, silver)
+    silver = Silver(partial(_counted_rows, lake))
+    return _expose(silver, *_publish(silver, lake, strict, anomaly_threshold))
 
 
 def published_datasets(lake: Lake) -> dict[str, DataFrame]:
     """The datasets of the last build by name. They also become the session's views silver_* and gold_*."""
-    return _expose(lake, Silver(lake.read))
+    gold = {name: lake.table(f"gold/{name}").read() for name in GOLD}
+    return _expose(Silver(lake.read), published_prices(lake), gold)
+
+
+def published_prices(lake: Lake) -> DataFrame:
+    """The resolved prices of the last build, with the raw ``_ingested_at`` of their load."""
+    return accepted_rows(lake.table(_RESOLVED_PRICES).read())
+
+
+def build_as_of(lake: Lake, cutoff: datetime) -> Lake:
+    """Publish the warehouse that the loads and registry snapshots before ``cutoff`` (UTC) give with today's seeds.
+
+    It goes to a lake of its own under as_of/, which is returned. Bronze and present gold are not touched.
+    """
+
+    def known_then(name: str) -> DataFrame:
+        rows = _counted_rows(lake, name)
+        if name in FEED_TABLES:
+            return rows.where(f"{staging.LOAD_TIME.value_or_null} < TIMESTAMP_NTZ '{cutoff}'")
+        return rows.where(f"snapshot_date < TIMESTAMP_NTZ '{cutoff}'") if name == "registry_snapshots" else rows
+
+    past = Lake(lake.spark, f"{lake.root}/as_of/{cutoff.isoformat().replace(':', '')}")
+    _publish(Silver(known_then), past)
+    return past
+
+
+def restatements_since(past: Lake, present: Lake) -> DataFrame:
+    """How every figure of the stored state-week mart differs between two lakes."""
+    return marts.restatements(past.table(_STATE_TOTALS).read(), present.table(_STATE_TOTALS).read())
+
+
+def traced_margins(lake: Lake) -> DataFrame:
+    """The published margin mart, with when each loaded wholesale price came and how many rows its file had."""
+    feed = FEED_TABLES["wholesale_prices"]
+    offers = staging.wholesale_rows(lake.bronze(feed), Silver(lake.read).states, carry=["_file_hash"])
+    files = lake.ledger().where(f"fonte = {quote(feed)}").selectExpr("file_hash AS _file_hash", "n_rows")
+    precedence = ["ingested_at", "preco_medio_distribuicao", "n_rows"]
+    winners = greatest_row(lookup_join(offers, files, ["_file_hash"], "left"), staging.WHOLESALE_KEY, precedence)
+    key = [*staging.WHOLESALE_KEY, "preco_medio_distribuicao"]
+    margins = lake.table("gold/retail_margin").read()
+    trace = named(wholesale_loaded_at="ingested_at", wholesale_file_rows="n_rows")
+    return margins.join(winners, key, "left").select(*margins.columns, *trace)
 
 
 def summarize(datasets: Mapping[str, DataFrame]) -> DataFrame:
@@ -74,13 +99,41 @@ def summarize(datasets: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (totals(name, rows) for name, rows in datasets.items()))
 
 
-def _expose(lake: Lake, silver: Silver) -> dict[str, DataFrame]:
-    marked = lake.table(_RESOLVED_PRICES).read()
+def _counted_rows(lake: Lake, name: str) -> DataFrame:
+    return lake.without_retracted(lake.read(name)) if name == "weekly_prices" else lake.read(name)
+
+
+def _publish(
+    silver: Silver, lake: Lake, strict: bool = False, anomaly_threshold: float = 2.0
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Store the resolved prices, and the marts from them. Three marts come from one stored set of sums."""
+    outcomes = staging.typed_or_rejected(silver.raw("weekly_prices"), silver.states)
+    resolved = publish_accepted(silver.municipalities.resolve_marked(outcomes), lake, _RESOLVED_PRICES, strict)
+    totals = lake.table(_STATE_TOTALS).rebuild(marts.state_totals(resolved))
+
+    def publish(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return lake.table(f"gold/{name}").rebuild(build(), ["data_inicial"] if name == "price_dispersion" else [])
+
+    builders = {
+        "state_weekly_prices": lambda: totals.select(*marts.STATE_WEEK_COLUMNS),
+        "national_price_series": lambda: marts.national_series_from_totals(totals),
+        "price_dispersion": lambda: marts.price_dispersion(resolved),
+        "price_anomalies": lambda: anomalies.price_anomalies(
+            anomalies.group_zscore(anomalies.scorable_prices(resolved)), anomaly_threshold
+        ),
+        "retail_margin": lambda: marts.retail_margin(totals, silver.wholesale),
+    }
+    gold = concurrently(lake.spark, *(partial(publish, name, builders[name]) for name in GOLD))
+    return resolved, dict(zip(GOLD, gold))
+
+
+def _expose(silver: Silver, prices: DataFrame, gold: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    marked = prices.drop("_ingested_at")
     datasets = {
         "typed_prices": places.before_matching(marked),
         "municipality_dimension": silver.dimension,
         "resolve_municipality": marked.drop("first_match"),
-        **{name: lake.table(f"gold/{name}").read() for name in GOLD},
+        **gold,
     }
     for name, rows in datasets.items():
         rows.createOrReplaceTempView(f"{_layer(name)}_{name}")

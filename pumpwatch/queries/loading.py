@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pumpwatch.domain import WEEKLY_FEED
 from pumpwatch.functions.sql import named
 from pumpwatch.operators import audits
 from pumpwatch.plans import ingest, lookups
@@ -13,9 +14,16 @@ from pumpwatch.runtime import concurrently, materialize, scratch_folder
 from pumpwatch.sources import headers, landing, registry, seeds
 from pumpwatch.sources.delimited import delimited_grid
 from pumpwatch.sources.lake import Lake
-from pumpwatch.sources.tables import SURVEY_COLUMNS, read_for_parsing, read_table
+from pumpwatch.sources.tables import SURVEY_COLUMNS, read_table
 from pumpwatch.sources.workbook import workbook_grid
 
+LENIENT = landing.ReadingRules(
+    feed_corrections={"semanal": WEEKLY_FEED},
+    csv_extensions=("csv", "txt"),
+    fallback_encoding="ISO-8859-1",
+    header_rows=200,
+)
+
 
 def file_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     """The SHA-256 digest and size of every landed file."""
@@ -39,7 +47,7 @@ def workbook_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def header_detect(spark: SparkSession, folder: str) -> DataFrame:
     """Each landed file's header row and column names, or nulls if it has no header."""
-    found = headers.detect_headers(landing.read_grid(_landed(spark, folder))).drop("n_rows")
+    found = _headers(spark, folder)
     return read_table(spark, folder, "landed_files").select("file_path").join(found, "file_path", "left")
 
 
@@ -51,7 +59,7 @@ def header_promote(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The columns that landed files lack or add, compared with their feed's usual layout."""
-    found = headers.detect_headers(landing.read_grid(_landed(spark, folder)))
+    found = _headers(spark, folder)
     feeds = read_table(spark, folder, "landed_files").select("file_path", "fonte")
     return audits.schema_drift(found.join(feeds, "file_path"), read_table(spark, folder, "ingestion_log"))
 
@@ -80,6 +88,15 @@ def ingest_restart(spark: SparkSession, folder: str, stopped_on: date = date(202
     return ingest.loaded_files(reopened).select("fonte", "file_hash", "bronze_rows", "ledger_records", "logged_rows")
 
 
+def replay_refused_files(spark: SparkSession, folder: str, rules: landing.ReadingRules = LENIENT) -> DataFrame:
+    """Load the landed files, then load the refused ones again under wider rules, and say what became of each."""
+    lake = _loaded_lake(spark, folder)
+    statuses = ingest.replay_refused_files(_landed(spark, folder), lake, rules)
+    outcome = ["file_path", "fonte", "file_hash", "first_status", "status"]
+    stored = statuses.select(outcome).join(ingest.loaded_files(lake), outcome[:3], "left")
+    return stored.select(*outcome, "header_row", "column_names", "bronze_rows")
+
+
 def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the ledger with bronze to find files that were loaded twice, never logged or lost."""
     feeds = [read_table(spark, folder, name) for name in ("weekly_prices", "monthly_prices", "station_prices")]
@@ -115,7 +132,11 @@ def load_seeds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _landed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_for_parsing(spark, folder, "landed_files")
+    return read_table(spark, folder, "landed_files")
+
+
+def _headers(spark: SparkSession, folder: str) -> DataFrame:
+    return headers.detect_headers(landing.read_grid(_landed(spark, folder), headers.HEADER_SEARCH_ROWS))
 
 
 def _loaded_lake(spark: SparkSession, folder: str) -> Lake:

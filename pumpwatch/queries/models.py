@@ -27,7 +27,8 @@ def price_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def municipality_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Municipalities in four kinds of market, by how their prices compare with the nation's."""
-    return segments.segment(segments.price_profiles(Silver.of_folder(spark, folder).current))
+    current = Silver.of_folder(spark, folder).current_of(*segments.PROFILE.values())
+    return segments.segment(segments.price_profiles(current))
 
 
 def learned_name_matcher(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pumpwatch.domain import ETHANOL, GASOLINE
 from pumpwatch.operators import anomalies, clipping, marts, series
 from pumpwatch.operators.staging import current_prices
 from pumpwatch.plans.silver import Silver
@@ -92,7 +93,7 @@ def price_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def ethanol_parity(spark: SparkSession, folder: str) -> DataFrame:
     """Where and when ethanol is a better buy than gasoline."""
-    return series.ethanol_parity(Silver.of_folder(spark, folder).current)
+    return series.ethanol_parity(Silver.of_folder(spark, folder).current_of(ETHANOL, GASOLINE))
 
 
 def fill_missing_weeks(spark: SparkSession, folder: str) -> DataFrame:

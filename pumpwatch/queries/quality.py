@@ -1,12 +1,14 @@
 """Data-quality checks, run on the raw tables without building a warehouse first."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pumpwatch.operators import audits, checks, marts
+from pumpwatch.operators import audits, checks, loads, marts, places
 from pumpwatch.plans import quality
 from pumpwatch.plans.silver import Silver
 from pumpwatch.queries._lakes import new_lake
-from pumpwatch.runtime import materialize
+from pumpwatch.runtime import materialize_step
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,6 +55,13 @@ def bronze_profile(spark: SparkSession, folder: str) -> DataFrame:
     return audits.bronze_profile(Silver.of_folder(spark, folder).raw("weekly_prices"))
 
 
+def feed_freshness(spark: SparkSession, folder: str, max_age_days: Mapping[str, int] = loads.MAX_AGE_DAYS) -> DataFrame:
+    """For every Monday's run, how old the newest data of each feed and state was, and whether that is too old."""
+    silver = Silver.of_folder(spark, folder)
+    feeds = {feed: silver.raw(f"{feed}_prices") for feed in max_age_days}
+    return loads.feed_freshness(feeds, silver.raw("state_map"), max_age_days)
+
+
 def store_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Store the violations of the whole suite in one audit table, and read it back."""
     stored = quality.store_failures(_checked_datasets(spark, folder), new_lake(spark, folder))
@@ -66,11 +75,12 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def _checked_datasets(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     silver = Silver.of_folder(spark, folder)
-    resolved = materialize(silver.resolved.select(*marts.MART_INPUTS))
+    marked = materialize_step(silver.municipalities.resolve_marked(silver.typed))
+    resolved = marked.drop("first_match")
     return {
         "name_exceptions": silver.raw("name_exceptions"),
         "municipality_dimension": silver.dimension,
-        "typed_prices": silver.typed,
+        "typed_prices": places.before_matching(marked),
         "resolve_municipality": resolved,
         "state_weekly_prices": marts.state_weekly_prices(resolved),
         "price_dispersion": marts.price_dispersion(resolved),

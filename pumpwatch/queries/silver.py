@@ -1,9 +1,12 @@
 """The typed and matched datasets."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pumpwatch.domain import COLUMN_ALIASES
 from pumpwatch.operators import history, places, staging
-from pumpwatch.plans import stage
+from pumpwatch.plans import ingest, stage
 from pumpwatch.plans.silver import Silver
 from pumpwatch.queries._lakes import LOOKUP_TABLES, new_lake
 from pumpwatch.sources.tables import read_table
@@ -17,10 +20,17 @@ def typed_prices(spark: SparkSession, folder: str, strict: bool = False) -> Data
 def recover_localized_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantined rows that become readable when decimal commas and day-first dates are allowed."""
     lake = new_lake(spark, folder, "weekly_prices", "state_map")
-    stage.stage_weekly_prices(lake)
+    stage.quarantine_weekly_prices(lake)
     return stage.reprocess_quarantine(lake)
 
 
+def recover_renamed_columns(spark: SparkSession, folder: str, aliases: Mapping[str, str] = COLUMN_ALIASES) -> DataFrame:
+    """Load the landed files, then type their weekly rows with the figures that came under renamed columns."""
+    lake = new_lake(spark, folder, "ingestion_log", "state_map")
+    ingest.ingest_survey_files(read_table(spark, folder, "landed_files"), lake)
+    return stage.recover_renamed_columns(lake, aliases).drop("ingested_at")
+
+
 def rejected_price_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Which cells of which files keep rows of the weekly survey in quarantine."""
     return staging.rejected_cells(Silver.of_folder(spark, folder).raw("weekly_prices"))

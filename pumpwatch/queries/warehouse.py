@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpwatch.functions.sql import named
-from pumpwatch.plans import compaction, incremental, refresh, warehouse
+from pumpwatch.plans import compaction, export, incremental, refresh, warehouse
 from pumpwatch.plans.silver import Silver
 from pumpwatch.queries._lakes import LOOKUP_TABLES, new_lake
+from pumpwatch.runtime import concurrently
 from pumpwatch.sources.seeds import SEEDS
-from pumpwatch.sources.tables import PARTITION_COLUMNS, read_for_parsing, read_table
+from pumpwatch.sources.tables import PARTITION_COLUMNS, read_table
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +29,7 @@ def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def files_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Add the landed files to the price history, rebuild and check, and return the state-week mart."""
     lake = new_lake(spark, folder, "weekly_prices", "ingestion_log", *LOOKUP_TABLES)
-    return refresh.files_to_gold(read_for_parsing(spark, folder, "landed_files"), lake).datasets["state_weekly_prices"]
+    return refresh.files_to_gold(read_table(spark, folder, "landed_files"), lake).datasets["state_weekly_prices"]
 
 
 def dictionary_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,6 +37,25 @@ def dictionary_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.dictionary_backfill(new_lake(spark, folder, "weekly_prices", *LOOKUP_TABLES))
 
 
+def retract_superseded_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild without double loads and wholly re-issued files, and report what that did to every load."""
+    return refresh.retract_superseded_loads(new_lake(spark, folder, "weekly_prices", *LOOKUP_TABLES))
+
+
+def gold_as_of(spark: SparkSession, folder: str, cutoff: datetime = datetime(2025, 7, 1)) -> DataFrame:
+    """Publish gold as it stood at ``cutoff`` beside today's, and show which state-week figures have changed."""
+    lake = new_lake(spark, folder, "weekly_prices", *LOOKUP_TABLES)
+    past, _ = concurrently(spark, lambda: warehouse.build_as_of(lake, cutoff), lambda: warehouse.build_warehouse(lake))
+    return warehouse.restatements_since(past, lake)
+
+
+def export_municipality_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Build gold, export one JSON document per municipality with its whole history, and read them back."""
+    lake = new_lake(spark, folder, "weekly_prices", *LOOKUP_TABLES)
+    warehouse.build_warehouse(lake)
+    return export.export_municipality_documents(lake)
+
+
 def upsert_current_prices(spark: SparkSession, folder: str, first_run: datetime = datetime(2025, 7, 1)) -> DataFrame:
     """Build the table of current prices from the loads before ``first_run``, then merge in the later ones."""
     silver, lake = Silver.of_folder(spark, folder), new_lake(spark, folder)
@@ -59,7 +79,7 @@ def compact_bronze(spark: SparkSession, folder: str, writers: int = 4) -> DataFr
     scan = read_table(spark, folder, "weekly_prices")
     tasks = max(writers, scan.rdd.getNumPartitions())
     dealt = scan.repartitionById(tasks, F.expr(f"int(_metadata.row_index % {writers}) + spark_partition_id()"))
-    dealt.write.partitionBy(*PARTITION_COLUMNS).parquet(lake.bronze_path())
+    dealt.write.partitionBy(*PARTITION_COLUMNS).parquet(lake.bronze_store.path)
     files = compaction.compact_bronze(lake)
     contents = named(n_rows="sum(n)", n_sources="count(DISTINCT _source_file)", n_loads="count(DISTINCT _ingested_at)")
     loads = lake.bronze().groupBy(*PARTITION_COLUMNS, "_source_file", "_ingested_at").agg(*named(n="count(*)"))

@@ -5,7 +5,6 @@ with built-in string functions instead.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pumpwatch.functions.sql import quote
 
@@ -13,33 +12,30 @@ from pumpwatch.functions.sql import quote
 DELIMITERS = (",", ";", "\t", "|")
 SNIFFED_LINES = 50
 
-_RECORDS_PER_RUN = 2048
+IS_UTF8 = "is_valid_utf8(string(file_bytes))"
 
 # One cell, with {d} for the delimiter: quoted runs, which may hold anything, then unquoted text.
 _CELL = r'(?:"[^"]*+")*+(?:[^{d}\r\n]++|\r(?!\n))*+'
 
 
-def delimited_grid(files: DataFrame) -> DataFrame:
-    """Cut UTF-8 files (``file_path``, ``file_bytes``) into ``row_no`` and ``cells``. Other bytes give no rows."""
-    texts = files.where("is_valid_utf8(string(file_bytes))").selectExpr(
-        "file_path", f"{without_byte_order_mark('string(file_bytes)')} AS text"
-    )
-    head = texts.selectExpr("*", f"substring_index(text, '\\n', {SNIFFED_LINES}) AS head")
-    return split_text(head.selectExpr("file_path", "text", f"{_commonest_delimiter('head')} AS delimiter"), "file_path")
+def delimited_grid(files: DataFrame, fallback_encoding: str | None = None, top_rows: int | None = None) -> DataFrame:
+    """Cut files (``file_path``, ``file_bytes``) into ``row_no`` and ``cells``, or only their ``top_rows``.
 
+    A file that is not UTF-8 is read in ``fallback_encoding``, and gives no rows without one.
+    """
+    otherwise = f"decode(file_bytes, {quote(fallback_encoding)})" if fallback_encoding else "NULL"
+    text = f"IF({IS_UTF8}, {without_byte_order_mark('string(file_bytes)')}, {otherwise}) AS text"
+    head = files.selectExpr("file_path", text).selectExpr("*", f"substring_index(text, '\\n', {SNIFFED_LINES}) AS head")
+    return split_text(head.selectExpr("file_path", "text", f"{_commonest_delimiter('head')} AS delimiter"), top_rows)
 
-def split_text(texts: DataFrame, key: str) -> DataFrame:
-    """Replace the columns ``text`` and ``delimiter`` by one row per record, with ``row_no`` and ``cells``.
 
-    Only finding the ends of records needs a text in one piece. They are then dealt out in runs, by ``key``,
-    so that everything after that is shared between tasks however large one text is.
-    """
+def split_text(texts: DataFrame, top_rows: int | None = None) -> DataFrame:
+    """Replace the columns ``text`` and ``delimiter`` by one row per record, with ``row_no`` and ``cells``."""
     kept = [column for column in texts.columns if column not in ("text", "delimiter")]
-    return (
-        texts.selectExpr(*kept, "delimiter", f"posexplode({records('text', 'delimiter')}) AS (row_no, record)")
-        .repartition(key, F.expr(f"row_no DIV {_RECORDS_PER_RUN}"))
-        .selectExpr(*kept, "bigint(row_no) AS row_no", f"{cells('record', 'delimiter')} AS cells")
-    )
+    found = records("text", "delimiter")
+    wanted = found if top_rows is None else f"slice({found}, 1, {top_rows})"
+    numbered = texts.selectExpr(*kept, "delimiter", f"posexplode({wanted}) AS (row_no, record)")
+    return numbered.selectExpr(*kept, "bigint(row_no) AS row_no", f"{cells('record', 'delimiter')} AS cells")
 
 
 def without_byte_order_mark(text: str) -> str:

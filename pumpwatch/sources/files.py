@@ -3,10 +3,20 @@
 import json
 import os
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class StoredFile(NamedTuple):
+    """A file's ``path`` as Hadoop writes it, its ``url_path`` with percent escapes, and its size and time."""
+
+    path: str
+    url_path: str
+    n_bytes: int
+    modified_millis: int
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet, and nothing in it is ever deleted."""
 
@@ -34,6 +44,25 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._entry("")))
 
+    def files(self) -> list[StoredFile]:
+        """Every file at any depth, whatever its name or size. If the path is itself a file, that file."""
+        found, pending = [], [self._entry("")]
+        while pending:
+            for status in self._file_system.listStatus(pending.pop()):
+                path = status.getPath()
+                if status.isDirectory():
+                    pending.append(path)
+                else:
+                    names = path.toString(), path.toUri().getRawPath()
+                    found.append(StoredFile(*names, status.getLen(), status.getModificationTime()))
+        return sorted(found)
+
+    def copy_in(self, source: str, name: str) -> None:
+        """Copy a file from any file system to a name that is still free."""
+        origin, settings = self._path_type(source), self._file_system.getConf()
+        copy = self._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(origin.getFileSystem(settings), origin, self._file_system, self._entry(name), False, False, settings)
+
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is still free, so that it appears there complete or not at all."""
         target = self._entry(new_name)

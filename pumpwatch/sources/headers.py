@@ -17,16 +17,16 @@ MIN_KEYWORDS = 3
 HEADER_SEARCH_ROWS = 50
 
 
-def detect_headers(grid: DataFrame) -> DataFrame:
+def detect_headers(grid: DataFrame, top_rows: int = HEADER_SEARCH_ROWS) -> DataFrame:
     """Per file that has a header: ``header_row`` and its ``column_names``.
 
-    The header is the first of the top rows in which enough distinct keywords stand as whole cells.
+    The header is the first of the ``top_rows`` in which enough distinct keywords stand as whole cells.
     """
     space = r"[\p{IsWhite_Space}\x1c-\x1f]"
     titles = rf"transform(cells, cell -> upper(regexp_replace(cell, r'\A{space}++|{space}++\z', '')))"
     keywords = f"size(array_intersect({titles}, array({quote_all(HEADER_KEYWORDS)})))"
     return (
-        grid.where(f"row_no < {HEADER_SEARCH_ROWS} AND {keywords} >= {MIN_KEYWORDS}")
+        grid.where(f"row_no < {top_rows} AND {keywords} >= {MIN_KEYWORDS}")
         .groupBy("file_path")
         .agg(*named(header_row="int(min(row_no))", titles="min_by(cells, row_no)"))
         .select("file_path", "header_row", F.arrow_udf(_name_headers, "ARRAY<STRING>")("titles").alias("column_names"))

@@ -1,36 +1,30 @@
 """The layout of a lake under one root folder.
 
     bronze/prices/fonte=.../ano_mes=.../   the cells of loaded files, append-only
+    bronze/compacted/                      larger files that stand in for small ones of those
     bronze/journal/, bronze/ledger/        loads begun and loads completed, append-only
-    quarantine/files/                      refused files, append-only
+    quarantine/files/, .../released_files/ refused files and those since accepted, append-only
     bronze/registry/, seeds/..., silver/..., gold/..., quality/..., quarantine/...   published tables
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpwatch.domain import MONTHLY_FEED, STATION_FEED, WEEKLY_FEED
+from pumpwatch.domain import MONTHLY_FEED, STATION_FEED, WEEKLY_FEED, WHOLESALE_FEED
+from pumpwatch.operators.joins import lookup_join
+from pumpwatch.sources.bronze import BronzeStore
 from pumpwatch.sources.files import Folder, Versions
 from pumpwatch.sources.published import PublishedTable, empty_frame
-from pumpwatch.sources.seeds import SEEDS
-from pumpwatch.sources.tables import (
-    LINEAGE_COLUMNS,
-    PARTITION_COLUMNS,
-    SCHEMAS,
-    STATION_COLUMNS,
-    SURVEY_COLUMNS,
-    read_for_parsing,
-    text_schema,
-)
-
-FEED_TABLES = {"weekly_prices": WEEKLY_FEED, "monthly_prices": MONTHLY_FEED, "station_prices": STATION_FEED}
-
-# Bronze has one schema, so reading it never merges footers. Columns outside it are kept in _extra_cells.
-CELL_COLUMNS = tuple(dict.fromkeys(SURVEY_COLUMNS + STATION_COLUMNS))
-BRONZE_SCHEMA = (
-    f"{text_schema(*CELL_COLUMNS, *LINEAGE_COLUMNS)}, _file_hash STRING, _row_no BIGINT, "
-    f"_extra_cells ARRAY<STRUCT<name: STRING, value: STRING>>, {text_schema(*PARTITION_COLUMNS)}"
-)
+from pumpwatch.sources.seeds import SEEDS, default_state_map
+from pumpwatch.sources.tables import LINEAGE_COLUMNS, SCHEMAS, read_table
+
+FEED_TABLES = {
+    "weekly_prices": WEEKLY_FEED,
+    "monthly_prices": MONTHLY_FEED,
+    "station_prices": STATION_FEED,
+    "wholesale_prices": WHOLESALE_FEED,
+}
+RETRACTED_LOADS = "silver/retracted_loads"
 
 
 class Lake:
@@ -38,9 +32,11 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        self.bronze_store = BronzeStore(spark, f"{self.root}/bronze")
         self.journal_path = f"{self.root}/bronze/journal"
         self.ledger_path = f"{self.root}/bronze/ledger"
         self.refused_files_path = f"{self.root}/quarantine/files"
+        self.released_files_path = f"{self.root}/quarantine/released_files"
         self._settings = Versions(spark, f"{self.root}/_settings")
 
     def adopt(self, folder: str, *names: str) -> "Lake":
@@ -49,14 +45,6 @@ class Lake:
         self._settings.commit(settings, adopted=settings.get("adopted", {}) | tables)
         return self
 
-    def bronze_path(self) -> str:
-        """The folder that holds bronze prices now."""
-        return f"{self.root}/{self._settings.current().get('bronze', 'bronze/prices')}"
-
-    def switch_bronze(self, path: str) -> None:
-        """From now on, read and append bronze prices at ``path``, a folder under the root."""
-        self._settings.commit(self._settings.current(), bronze=path.removeprefix(f"{self.root}/"))
-
     def table(self, name: str, partition_by: str | None = None, small_partitions: bool = False) -> PublishedTable:
         """The published table called ``name``, such as 'gold/price_anomalies'."""
         return PublishedTable(self.spark, f"{self.root}/{name}", partition_by, small_partitions)
@@ -77,18 +65,23 @@ class Lake:
 
     def bronze(self, feed: str | None = None) -> DataFrame:
         """The price rows loaded into this lake. Given a ``feed``, no other feed's folders are even listed."""
-        root = self.bronze_path()
-        path = f"{root}/fonte={feed}" if feed else root
-        if not Folder(self.spark, path).exists():
-            return empty_frame(self.spark, BRONZE_SCHEMA)
-        return read_bronze(self.spark, root, path)
+        return self.bronze_store.read(feed)
+
+    def history(self, name: str) -> DataFrame:
+        """The adopted part of a raw table, without rows if there is none."""
+        folder = self._adopted().get(name)
+        return read_table(self.spark, folder, name) if folder else empty_frame(self.spark, SCHEMAS[name])
 
     def read(self, name: str) -> DataFrame:
-        """A raw table as it stands: adopted history together with what has been loaded since."""
+        """A raw table as it stands: adopted history together with what has been loaded since.
+
+        A lake that has been given no state map has that of the 27 states.
+        """
         if name in SEEDS and (seed := self.table(f"seeds/{name}")).exists():
             return seed.read()
-        folder = self._settings.current().get("adopted", {}).get(name)
-        history = read_for_parsing(self.spark, folder, name) if folder else empty_frame(self.spark, SCHEMAS[name])
+        if name == "state_map" and name not in self._adopted():
+            return default_state_map(self.spark)
+        history = self.history(name)
         if name in FEED_TABLES:
             loaded = self.bronze(FEED_TABLES[name]).withColumn("posto_id", F.expr("try_cast(posto_id AS BIGINT)"))
             return history.union(loaded.select(*history.columns))
@@ -98,8 +91,12 @@ class Lake:
             return history.where(~F.col("snapshot_date").isin(store.progress()["days"])).union(store.read())
         return history
 
+    def without_retracted(self, weekly_rows: DataFrame) -> DataFrame:
+        """Raw rows of the weekly survey, less those of the loads that have been retracted."""
+        retracted = self.table(RETRACTED_LOADS)
+        if not retracted.exists():
+            return weekly_rows
+        return lookup_join(weekly_rows, retracted.read(), LINEAGE_COLUMNS, "left_anti").select(*weekly_rows.columns)
 
-def read_bronze(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """The bronze store at ``root``, or its part under ``path``. Empty labels, stored as null, are restored."""
-    rows = spark.read.schema(BRONZE_SCHEMA).option("basePath", root).parquet(path or root)
-    return rows.fillna("", list(PARTITION_COLUMNS))
+    def _adopted(self) -> dict[str, str]:
+        return self._settings.current().get("adopted", {})

@@ -1,41 +1,106 @@
 """Landed survey files: listing, fingerprinting and decoding.
 
 A set of landed files is a DataFrame with one row per file: ``file_path`` (unique), its feed ``fonte`` and
-period label ``ano_mes``, ``received_at`` and ``file_bytes``.
+period label ``ano_mes``, ``received_at`` and ``file_bytes``, which are null for a file too large to read.
 """
 
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pumpwatch.functions.sql import named, quote
+from pumpwatch.domain import FEEDS
+from pumpwatch.functions.sql import named, quote, quote_all
+from pumpwatch.functions.text import base_name
 from pumpwatch.operators.joins import lookup_join
-from pumpwatch.runtime import materialize
+from pumpwatch.runtime import materialize, scratch_folder
 from pumpwatch.sources.delimited import delimited_grid
-from pumpwatch.sources.files import Folder
-from pumpwatch.sources.workbook import workbook_grid
+from pumpwatch.sources.files import Folder, StoredFile
+from pumpwatch.sources.headers import HEADER_SEARCH_ROWS
+from pumpwatch.sources.workbook import workbook_rows
 
 # What makes a load: the same bytes under another feed are a different one.
 CONTENT_KEY = ("fonte", "file_hash")
 
-FILE_FORMAT = r"regexp_extract(lower(file_path), r'\.(csv|xlsx)\z', 1)"
+# A file is read as one value, and Spark holds none larger than this.
+MAX_FILE_BYTES = 2**31 - 2**10
+
+# The paths that Spark's file sources pass over.
+_HIDDEN = r"/[_.]|\._COPYING_(/|$)"
+_PATH_BUCKETS = 2**22
+
+
+@dataclass(frozen=True)
+class ReadingRules:
+    """How landed files are read. The defaults are strict; wider rules recover files that they refuse."""
+
+    feeds: Sequence[str] = FEEDS
+    feed_corrections: Mapping[str, str] = field(default_factory=dict)
+    csv_extensions: Sequence[str] = ("csv",)
+    fallback_encoding: str | None = None
+    header_rows: int = HEADER_SEARCH_ROWS
+
+    @property
+    def feed(self) -> str:
+        """SQL for a file's feed after correction."""
+        corrections = quote_all(name for pair in self.feed_corrections.items() for name in pair)
+        return f"coalesce(map({corrections})[fonte], fonte)" if corrections else "fonte"
 
+    @property
+    def file_format(self) -> str:
+        """SQL for 'csv', 'xlsx' or '', by a file's extension in any case."""
+        extension = r"regexp_extract(lower(file_path), r'\.([^./]*)\z', 1)"
+        delimited = quote_all(name.lower() for name in self.csv_extensions)
+        return f"CASE WHEN {extension} IN ({delimited}) THEN 'csv' WHEN {extension} = 'xlsx' THEN 'xlsx' ELSE '' END"
 
-def read_landing_folder(spark: SparkSession, path: str, feed: str, period: str) -> DataFrame:
-    """The files under ``path`` as landed files of the given feed and period label.
 
-    Spark's file sources pass over empty files and names that start with '.' or '_', so those get no status.
+STRICT = ReadingRules()
+
+
+def read_landing_folder(
+    spark: SparkSession, path: str, feed: str, period: str, max_file_bytes: int = MAX_FILE_BYTES
+) -> DataFrame:
+    """Every file under ``path``, whatever its name or size, as a landed file of the given feed and period label.
+
+    Spark's file sources pass over names that start with '.' or '_', so such files are read from a copy in the
+    shared folder. Empty files and those over ``max_file_bytes`` are listed without being opened.
     """
-    if not Folder(spark, path).lists_every_name():
+    folder = Folder(spark, path)
+    if not folder.lists_every_name():
         raise RuntimeError("Files with accented names would be missed. Start Spark with LC_ALL=C.UTF-8.")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    listed, start = folder.files(), folder.absolute().rindex("/")
+    unopened = [file for file in listed if not 0 < file.n_bytes <= max_file_bytes]
+    hidden = [file for file in listed if 0 < file.n_bytes <= max_file_bytes and re.search(_HIDDEN, file.path[start:])]
+
+    visible = _binary_files(spark, path).where(f"length <= {max_file_bytes}")
+    visible = visible.where(f"NOT substr(path, {start + 1}) RLIKE {quote(_HIDDEN)}")
+    files = visible.selectExpr("path", "unix_millis(modificationTime) AS modified_millis", "content")
+    if unopened:
+        files = files.union(_listing(spark, unopened).selectExpr(*files.columns[:2], "IF(n_bytes = 0, X'', NULL)"))
+    if hidden:
+        files = files.union(_read_copies(spark, hidden).select(*files.columns))
     return files.selectExpr(
         "path AS file_path",
         f"{quote(feed)} AS fonte",
         f"{quote(period)} AS ano_mes",
-        "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS received_at",
+        "timestampadd(MILLISECOND, modified_millis, TIMESTAMP_NTZ '1970-01-01') AS received_at",
         "content AS file_bytes",
     )
 
 
+def narrowed_to(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The files whose ``file_path`` is ``wanted``, and perhaps a few more, chosen without shuffling their bytes.
+
+    Paths are compared by hash bucket, and there are few enough buckets to broadcast them all.
+    """
+    bucket = F.pmod(F.xxhash64("file_path"), F.lit(_PATH_BUCKETS))
+    buckets = wanted.select(bucket.alias("wanted_bucket")).distinct()
+    return files.join(F.broadcast(buckets), bucket == F.col("wanted_bucket"), "left_semi")
+
+
 def fingerprint(files: DataFrame) -> DataFrame:
     """Replace each file's bytes by their SHA-256 ``file_hash`` and their length ``n_bytes``."""
     return files.selectExpr(
@@ -43,10 +108,11 @@ def fingerprint(files: DataFrame) -> DataFrame:
     )
 
 
-def first_copies(prints: DataFrame, ledger: DataFrame, *also_by: str) -> DataFrame:
-    """Per content, the ``first`` file to arrive with it and whether the ledger has it ``logged``."""
+def first_copies(prints: DataFrame, ledger: DataFrame, *also_by: str, details: Sequence[str] = ()) -> DataFrame:
+    """Per content, the ``first`` file to arrive with it, with its ``details``, and whether the ledger has it ``logged``."""
     logged = ledger.selectExpr(*CONTENT_KEY, "true AS logged").distinct()
-    firsts = prints.groupBy(*CONTENT_KEY, *also_by).agg(*named(first="min(struct(received_at, file_path, ano_mes))"))
+    first = F.min(F.struct("received_at", "file_path", *details)).alias("first")
+    firsts = prints.groupBy(*CONTENT_KEY, *also_by).agg(first)
     return firsts.join(logged, list(CONTENT_KEY), "left").fillna({"logged": False})
 
 
@@ -63,11 +129,35 @@ def plan_load(files: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def files_of_format(files: DataFrame, extension: str) -> DataFrame:
-    """The files whose name ends in .csv or .xlsx, in any case."""
-    return files.where(f"{FILE_FORMAT} = {quote(extension)}")
+def files_of_format(files: DataFrame, file_format: str, rules: ReadingRules = STRICT) -> DataFrame:
+    """The files that are read as 'csv' or as 'xlsx'."""
+    return files.where(f"{rules.file_format} = {quote(file_format)}")
+
+
+def read_grid(files: DataFrame, top_rows: int | None = None) -> DataFrame:
+    """The cells of all CSV files and workbooks as (``file_path``, ``row_no``, ``cells``), or their ``top_rows``."""
+    return read_rows(files, STRICT, top_rows).where("row_no >= 0" if top_rows is None else f"row_no < {top_rows}")
+
+
+def read_rows(files: DataFrame, rules: ReadingRules, top_rows: int | None = None) -> DataFrame:
+    """The grid under the given rules, with a row whose ``row_no`` is null for each damaged workbook."""
+    delimited = delimited_grid(files_of_format(files, "csv", rules), rules.fallback_encoding, top_rows)
+    return delimited.union(workbook_rows(files_of_format(files, "xlsx", rules)))
+
+
+def _binary_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+
+
+def _listing(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
+    rows = [file._asdict() | {"number": number} for number, file in enumerate(files)]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
-def read_grid(files: DataFrame) -> DataFrame:
-    """The cells of all CSV files and workbooks as (``file_path``, ``row_no``, ``cells``)."""
-    return delimited_grid(files_of_format(files, "csv")).union(workbook_grid(files_of_format(files, "xlsx")))
+def _read_copies(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
+    """The files' listing with their ``content``. The listing was held here, so it is small enough to broadcast."""
+    copies = Folder(spark, scratch_folder(spark, "landed"))
+    for number, file in enumerate(files):
+        copies.copy_in(file.path, str(number))
+    contents = _binary_files(spark, copies.path).selectExpr(f"bigint({base_name('path')}) AS number", "content")
+    return contents.join(F.broadcast(_listing(spark, files)), "number")

@@ -7,7 +7,8 @@ Readers see the old table or the new one, and a job's progress marks change toge
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*").where("false")
 
 
+@dataclass
 class PublishedTable:
     """A table with one writer at a time.
 
@@ -38,9 +40,13 @@ class PublishedTable:
     the data sets ``small_partitions``, and then gets exactly one file for each.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, small_partitions: bool = False):
-        self.spark, self.path, self.partition_by, self.small_partitions = spark, path, partition_by, small_partitions
-        self._versions = Versions(spark, f"{path}/_versions")
+    spark: SparkSession
+    path: str
+    partition_by: str | None = None
+    small_partitions: bool = False
+
+    def __post_init__(self):
+        self._versions = Versions(self.spark, f"{self.path}/_versions")
 
     def exists(self) -> bool:
         """Whether anything has been published, even without rows."""
@@ -64,10 +70,29 @@ class PublishedTable:
         version = self._versions.current()
         if not version:
             raise FileNotFoundError(f"No table has been published at {self.path}.")
-        schema, stored = StructType.fromJson(version["schema"]), version["partitions"]
-        wanted = stored if partitions is None else partitions
-        paths = [f"{self.path}/{folder}" for name in wanted for folder in stored.get(name, [])]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
+        return self._read(version, partitions)
+
+    def rebuild(
+        self,
+        rows: DataFrame,
+        folders_by: Sequence[str] = (),
+        file_format: str = "parquet",
+        inspect: Callable[[DataFrame], object] | None = None,
+    ) -> DataFrame:
+        """Publish ``rows`` as a table that is only ever replaced whole, and return them as stored.
+
+        Each value of the columns ``folders_by`` gets a folder, so that a reader's filter on them prunes folders.
+        ``inspect`` sees the stored rows first; if it raises, they are not published.
+        """
+        version, folder = self._versions.current(), f"data-{uuid.uuid4().hex}"
+        writer = rows.write.format(file_format).option("ignoreNullFields", False).partitionBy(*folders_by)
+        writer.save(f"{self.path}/{folder}")
+        changes = {"schema": json.loads(rows.schema.json()), "partitions": {_WHOLE: [folder]}, "format": file_format}
+        stored = self._read(changes)
+        if inspect:
+            inspect(stored)
+        self._versions.commit(version, **changes)
+        return stored
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, **progress) -> None:
         """Publish ``rows`` in place of the whole table, or of the named partitions, which may end up empty.
@@ -98,6 +123,14 @@ class PublishedTable:
         stored = self.read(figures["touched"]) if self.exists() else changes.where("false")
         self.replace(combine(stored, changes), figures["touched"])
 
+    def _read(self, version: dict, partitions: Collection[str] | None = None) -> DataFrame:
+        schema, stored = StructType.fromJson(version["schema"]), version["partitions"]
+        wanted = stored if partitions is None else partitions
+        paths = [f"{self.path}/{folder}" for name in wanted for folder in stored.get(name, [])]
+        if not paths:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.load(paths, version.get("format", "parquet"), schema).select(*schema.names)
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data-{uuid.uuid4().hex}"
         if self.partition_by is None:

@@ -31,22 +31,25 @@ def read_download(spark: SparkSession, path: str, fetched_at: datetime) -> DataF
 def parse_pages(payloads: DataFrame) -> DataFrame:
     """Add to each page whether it is ``readable``, with its JSON ``items`` or its CSV ``header``."""
     # The JSON parser ignores whatever follows a complete value. Parsing the page ahead of a marker shows
-    # whether it ended where its text does.
-    marked = """IF(formato = 'json', try_parse_json(concat('[', payload, ', "end of page"]')), NULL)"""
-    whole = "try_variant_get(marked, '$[1]', 'STRING') = 'end of page'"
+    # whether it ended where its text does. The marker is the page's digest, which the page cannot contain.
+    marked = _from_json("""concat('[', json, ', "', sha2(json, 256), '"]')""", "ARRAY<STRING>")
+    whole = rf"json RLIKE r'\A\s*\[' AND get({marked}, 1) = sha2(json, 256)"
+    only_objects = f"forall({_from_json('json', 'ARRAY<STRUCT<id: STRING>>')}, item -> item IS NOT NULL)"
     first_record = f"coalesce(get({records('text', "','")}, 0), '')"
-    only_objects = "forall(items, item -> startswith(schema_of_variant(item), 'OBJECT'))"
     names_all_columns = f"size(array_except(array({quote_all(REGISTRY_COLUMNS)}), header)) = 0"
     return (
-        payloads.selectExpr("*", f"{marked} AS marked", f"{without_byte_order_mark('payload')} AS text")
-        .selectExpr(
+        payloads.selectExpr(
             "payload_id",
             "fetched_at",
-            "IF(formato = 'csv', text, NULL) AS text",
-            f"IF({whole}, try_variant_get(marked, '$[0]', 'ARRAY<VARIANT>'), NULL) AS items",
-            f"IF(formato = 'csv', {cells(first_record, "','")}, NULL) AS header",
+            "IF(formato = 'json', payload, NULL) AS json",
+            f"IF(formato = 'csv', {without_byte_order_mark('payload')}, NULL) AS text",
+        )
+        .selectExpr(
+            "* EXCEPT (json)",
+            f"IF({whole} AND {only_objects}, {_from_json('json', 'ARRAY<STRING>')}, NULL) AS items",
+            f"IF(text IS NOT NULL, {cells(first_record, "','")}, NULL) AS header",
         )
-        .selectExpr("*", f"coalesce({only_objects}, {names_all_columns}, false) AS readable")
+        .selectExpr("*", f"items IS NOT NULL OR coalesce({names_all_columns}, false) AS readable")
     )
 
 
@@ -58,13 +61,18 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     return items.selectExpr("payload_id", "fetched_at", f"{integer_code} AS codigo_ibge", *REGISTRY_COLUMNS[1:])
 
 
+def _from_json(text: str, schema: str) -> str:
+    """SQL that parses standard JSON only. Of a repeated key, the last value counts."""
+    return f"from_json({text}, {quote(schema)}, map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"
+
+
 def _json_items(pages: DataFrame) -> DataFrame:
     """Where the main path to the state is incomplete, only the state code is known, from the other path."""
     code, name, region = (f"item.microrregiao.mesorregiao.UF.{leaf}" for leaf in ("sigla", "nome", "regiao.nome"))
     complete = all_present(code, name, region)
     return (
         pages.selectExpr("payload_id", "fetched_at", "explode(items) AS item")
-        .selectExpr("payload_id", "fetched_at", f"try_variant_get(item, '$', {quote(ITEM_SCHEMA)}) AS item")
+        .selectExpr("payload_id", "fetched_at", f"{_from_json('item', ITEM_SCHEMA)} AS item")
         .selectExpr(
             "payload_id",
             "fetched_at",
@@ -78,6 +86,6 @@ def _json_items(pages: DataFrame) -> DataFrame:
 
 
 def _csv_items(pages: DataFrame) -> DataFrame:
-    rows = split_text(pages.selectExpr("payload_id", "fetched_at", "header", "text", "',' AS delimiter"), "payload_id")
+    rows = split_text(pages.selectExpr("payload_id", "fetched_at", "header", "text", "',' AS delimiter"))
     values = (f"get(cells, int(array_position(header, '{name}')) - 1) AS {name}" for name in REGISTRY_COLUMNS)
     return rows.where("row_no > 0").selectExpr("payload_id", "fetched_at", *values)

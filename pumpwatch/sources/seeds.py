@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pumpwatch.domain import STATES
+from pumpwatch.functions.sql import quote_all
+from pumpwatch.sources.files import Folder
 from pumpwatch.sources.tables import SCHEMAS
 
 SEEDS = ("state_map", "name_exceptions")
@@ -16,6 +19,12 @@ _DIALECT = {
 }
 
 
+def default_state_map(spark: SparkSession) -> DataFrame:
+    """The names and codes of the 27 states."""
+    rows = ", ".join(f"({quote_all([name, code])})" for code, name in STATES.items())
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS states(uf_nome, uf_sigla)")
+
+
 def read_seed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``folder/name.csv`` with the seed's schema. Empty cells are null.
 
@@ -26,6 +35,14 @@ def read_seed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     )
 
 
+def read_seeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The seeds that ``folder`` holds, by name. It is an error if it holds neither."""
+    seeds = {name: read_seed(spark, folder, name) for name in SEEDS if Folder(spark, folder).exists(f"{name}.csv")}
+    if not seeds:
+        raise FileNotFoundError(f"{folder} holds no seed file.")
+    return seeds
+
+
 def export_seed(rows: DataFrame, folder: str, name: str) -> None:
     """Write a seed to a new ``folder/name.csv`` for editing, in the form that ``read_seed`` takes."""
     rows.write.csv(f"{folder}/{name}.csv", quoteAll=True, **_DIALECT)

@@ -1,10 +1,6 @@
 """The declared schemas of the raw tables, and a reader for a folder that holds them as Parquet."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from pumpwatch.operators.joins import estimated_bytes
-from pumpwatch.runtime import counted
 
 SURVEY_COLUMNS = (
     "data_inicial",
@@ -71,12 +67,6 @@ SCHEMAS = {
     "state_map": "uf_nome STRING, uf_sigla STRING",
 }
 
-# Below this size a shuffle costs more than the idle cores do.
-_WORTH_SPREADING_BYTES = 600 * 1024
-
-# Parquet is split only between row groups, and those are seldom smaller than this.
-_ROW_GROUP_BYTES = 4 * 1024 * 1024
-
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder of tables keeps the table ``name``, as one Parquet file or a folder of them."""
@@ -86,24 +76,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a raw table with its declared schema. Columns that a file lacks are null."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-
-
-def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``read_table`` for a job that parses every row: price feeds and landed files are ``spread``."""
-    scan = read_table(spark, folder, name)
-    if name == "landed_files":
-        return spread(scan, by="file_path")
-    return spread(scan) if name.endswith("_prices") else scan
-
-
-def spread(scan: DataFrame, by: str = "_metadata.row_index DIV 512") -> DataFrame:
-    """Deal the rows of a file scan out to all cores if its files are too few and small to keep them busy.
-
-    Parsing costs several times as much as scanning, so this pays for a feed that sits in one file. Larger
-    inputs are returned as they are. Counting the rows keeps the optimizer from moving the parsing back
-    ahead of the shuffle.
-    """
-    cores, size = scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan)
-    if not _WORTH_SPREADING_BYTES <= size < cores * _ROW_GROUP_BYTES or len(scan.inputFiles()) > cores / 2:
-        return scan
-    return counted(scan.repartition(cores, F.expr(by)).select(*scan.columns), "rows_read")

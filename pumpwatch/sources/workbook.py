@@ -35,6 +35,11 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 
 def workbook_grid(files: DataFrame) -> DataFrame:
     """Read workbooks (``file_path``, ``file_bytes``) into ``row_no`` and ``cells``. A damaged one gives no rows."""
+    return workbook_rows(files).where("row_no IS NOT NULL")
+
+
+def workbook_rows(files: DataFrame) -> DataFrame:
+    """Like ``workbook_grid``, but a damaged workbook is marked by one row whose ``row_no`` is null."""
     return files.select("file_path", "file_bytes").mapInArrow(_read_batches, GRID_SCHEMA)
 
 
@@ -43,9 +48,9 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for path, content in zip(batch["file_path"], batch["file_bytes"]):
             try:
                 rows = _first_sheet(zipfile.ZipFile(io.BytesIO(content.as_py())))
+                numbers = range(max(rows, default=-1) + 1)
             except (*_BAD_ARCHIVE, *_BAD_CONTENT):
-                continue
-            numbers = range(max(rows, default=-1) + 1)
+                rows, numbers = {}, [None]
             grid = {
                 "file_path": pa.repeat(path, len(numbers)),
                 "row_no": pa.array(numbers, pa.int64()),

@@ -43,8 +43,19 @@ def grid(file: dict) -> Grid:
         return []
 
 
-def header(rows: Grid) -> tuple[int, list[str]] | tuple[None, None]:
-    for number, row in enumerate(rows[:50]):
+def lenient_grid(file: dict) -> Grid:
+    """``grid`` when .txt counts as .csv and Latin-1 stands in for UTF-8."""
+    if not file["file_path"].lower().endswith((".csv", ".txt")):
+        return grid(file)
+    try:
+        text = file["file_bytes"].decode()
+    except UnicodeDecodeError:
+        text = file["file_bytes"].decode("latin-1")
+    return grid({"file_path": "file.csv", "file_bytes": text.encode()})
+
+
+def header(rows: Grid, depth: int = 50) -> tuple[int, list[str]] | tuple[None, None]:
+    for number, row in enumerate(rows[:depth]):
         if sum(any(cell and cell.strip().upper() == word for cell in row) for word in HEADER_KEYWORDS) > 2:
             plain = (re.sub(r"[^\x00-\x7f]", "", unicodedata.normalize("NFKD", cell or "")) for cell in row)
             words = ("".join(char if char.isalnum() else " " for char in text.lower()).split() for text in plain)
@@ -53,12 +64,12 @@ def header(rows: Grid) -> tuple[int, list[str]] | tuple[None, None]:
     return None, None
 
 
-def load(files: list[dict], ledger: list[dict]) -> list[dict]:
+def load(files: list[dict], ledger: list[dict], read=grid, depth: int = 50) -> list[dict]:
     """Take the files one at a time, in order of arrival, and note each one's status and named ``rows``."""
     logged, seen, outcomes = {(record["fonte"], record["file_hash"]) for record in ledger}, set(), []
     for file in sorted(files, key=lambda file: (file["received_at"], file["file_path"])):
-        content, cells = (file["fonte"], hashlib.sha256(file["file_bytes"]).hexdigest()), grid(file)
-        number, names = header(cells)
+        content, cells = (file["fonte"], hashlib.sha256(file["file_bytes"]).hexdigest()), read(file)
+        number, names = header(cells, depth)
         refusals = {
             "bad_feed": file["fonte"] not in FEEDS,
             "skipped": content in logged,

@@ -5,6 +5,7 @@ import json
 from pumpwatch import cli
 from tests.building import inline_rows, workbook
 
+FEED = ["--feed", "semanal_revenda", "--period", "2026"]
 SURVEY = [
     ["Weekly survey"],
     ["DATA INICIAL", "ESTADO", "MUNICÍPIO", "PRODUTO", "PREÇO MÉDIO REVENDA"],
@@ -25,7 +26,7 @@ def test_the_commands_in_turn(spark, lake, tmp_path, monkeypatch):
     town = {"id": 1, "nome": "São Tivó", "regiao-imediata": {"regiao-intermediaria": {"UF": {"sigla": "SP"}}}}
     (registry := tmp_path / "towns.json").write_text(json.dumps([town], indent=2))
 
-    assert cli.main(["ingest", lake.root, str(landing), "--feed", "semanal_revenda", "--period", "2026"]) == 0
+    assert cli.main(["ingest", lake.root, str(landing), *FEED]) == 0
     assert cli.main(["refresh", lake.root, "--registry", str(registry), "--seeds", str(tmp_path)]) == 0
     assert cli.main(["compact", lake.root]) == 0
     assert cli.main(["increment", lake.root]) == 0
@@ -33,4 +34,7 @@ def test_the_commands_in_turn(spark, lake, tmp_path, monkeypatch):
 
     mart = lake.table("gold/state_weekly_prices").read()
     assert mart.select("uf_sigla", "preco_medio_uf", "n_municipios").collect() == [("SP", 200, 4)]
+    for command in (["retract"], ["export"], ["restate", "2020-01-01"], ["replay", str(landing), *FEED]):
+        assert cli.main([command[0], lake.root, *command[1:]]) == 0
+    assert lake.table("exports/municipalities").read().count() == 1
     assert {row._source_file for row in lake.bronze().collect()} == {"semana 1.csv", "preços.xlsx"}

@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from pumpwatch.plans import ingest
 from pumpwatch.plans.ingest import REFUSED_SCHEMA, ingest_survey_files, loaded_files, prepare_load
 from pumpwatch.plans.lookups import ingest_registry
 from pumpwatch.sources.lake import Lake
-from tests.building import landed, municipality, raw_frame, write_tables
+from pumpwatch.sources.landing import ReadingRules, read_landing_folder
+from tests.building import landed, municipality, raw_frame, workbook, write_tables
 from tests.comparing import assert_same_rows
 
 FIRST = "note\nESTADO,MUNICÍPIO,PRODUTO,Obs\nA,B,GLP,x\nA,B,GLP,x\n,,,\nFonte: test"
@@ -61,13 +63,65 @@ def test_a_restart_completes_a_load_wherever_it_stopped(spark, lake, files, tmp_
     rehearsal = Lake(spark, str(tmp_path / "rehearsal"))
     prepare_load(files, rehearsal).write_bronze()
     spark.read.parquet(rehearsal.journal_path).write.parquet(lake.journal_path)
-    rehearsal.bronze().where(written).write.partitionBy("fonte", "ano_mes").parquet(lake.bronze_path())
+    rehearsal.bronze().where(written).write.partitionBy("fonte", "ano_mes").parquet(lake.bronze_store.path)
 
     # The restart sees the first file only through its copy, which has another name and period.
     ingest_survey_files(files.where("file_path <> 'in/first.csv'"), lake)
     assert_loaded_once(lake)
 
 
+def test_every_file_of_a_folder_is_loaded_or_quarantined_for_its_own_reason(spark, lake, tmp_path):
+    # The cut-off workbook and the other flawed files are made up for the test.
+    sound = {name: f"{SECOND}{name}".encode() for name in ("a.csv", "_b.csv", ".c.csv", "_late/d é.csv")}
+    flawed = {
+        "empty_file.csv": b"",
+        "too_large.csv": SECOND.encode() * 1000,
+        "not_utf8.csv": FIRST.encode("latin-1"),
+        "damaged_workbook.xlsx": workbook("")[:-30],
+        "no_readable_header.xlsx": workbook(""),
+    }
+    (landing := tmp_path / "landing").joinpath("_late").mkdir(parents=True)
+    for name, content in (sound | flawed).items():
+        (landing / name).write_bytes(content)
+    for _ in range(2):
+        ingest_survey_files(read_landing_folder(spark, str(landing), "semanal_revenda", "2026", 10_000), lake)
+
+    assert sorted(row.municipio for row in lake.bronze().collect()) == sorted(f"D{name}" for name in sound)
+    refused = lake.appended(lake.refused_files_path, REFUSED_SCHEMA).collect()
+    assert_same_rows([(Path(row.file_path).name, row.reason) for row in refused], [(n, Path(n).stem) for n in flawed])
+
+
+def test_neither_bytes_nor_records_are_shuffled_for_decoding(lake, files, no_broadcast, monkeypatch):
+    store, grids = ingest.materialize_step, []
+    monkeypatch.setattr(ingest, "materialize_step", lambda rows: grids.append(rows) or store(rows))
+    ingest_survey_files(files, lake)
+    plan = grids[0]._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "- Exchange " in line]
+    assert shuffles and all("wanted_bucket" in line for line in shuffles)
+    assert_loaded_once(lake)
+
+
+def test_a_replay_releases_what_wider_rules_accept_and_a_second_one_adds_nothing(spark, lake):
+    late = [
+        landed("deep.csv", "x;\n" * 60 + SECOND),
+        landed("latin.csv", FIRST.encode("latin-1")),
+        landed("text.TXT", f"{SECOND}!"),
+        landed("feed.csv", f"{SECOND}?", feed="semanal"),
+    ]
+    files = raw_frame(spark, "landed_files", [*FILES, *late, landed("notes.txt", "no table")])
+    wider = {"csv_extensions": ["csv", "txt"], "fallback_encoding": "ISO-8859-1", "header_rows": 61}
+    rules = ReadingRules(feed_corrections={"semanal": "semanal_revenda"}, **wider)
+    ingest_survey_files(files, lake)
+    first, second = (ingest.replay_refused_files(files, lake, rules).collect() for _ in range(2))
+
+    still = dict.fromkeys(["in/no_header.csv", "notes.txt"], "no_readable_header") | {"in/other.csv": "unknown_feed"}
+    recovered = {file["file_path"]: "loaded" for file in late} | {"in/first.txt": "skipped"}
+    assert {row.file_path: row.status for row in first if row.file_path not in still} == recovered
+    assert {row.file_path for row in second} == still.keys()
+    assert dict(ingest.refused_files(lake).select("file_path", "reason").collect()) == still
+    assert lake.bronze().count() == 9 + 7
+
+
 def test_a_fetch_replaces_only_its_day_and_a_failed_one_nothing(spark, lake, tmp_path):
     def fetch(*pages: tuple[int, int, str]):
         rows = [

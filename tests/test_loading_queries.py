@@ -4,12 +4,13 @@ from collections import Counter
 
 import pytest
 
-from pumpwatch.domain import WEEKLY_FEED
-from pumpwatch.queries import loading, streams
+from pumpwatch.domain import COLUMN_ALIASES, WEEKLY_FEED
+from pumpwatch.queries import loading, silver, streams
+from pumpwatch.queries.sql import statement
 from pumpwatch.sources.tables import LINEAGE_COLUMNS, SURVEY_COLUMNS
 from tests import brute_force
-from tests.building import read_rows
-from tests.comparing import assert_same_rows
+from tests.building import read_rows, write_tables
+from tests.comparing import assert_same_rows, assert_same_table, duckdb_over
 
 
 @pytest.fixture(params=["medium_tables", "awkward"])
@@ -106,3 +107,29 @@ def test_ingest_registry(spark, folder):
     expected = brute_force.registry_snapshots(read_rows(folder, "registry_payloads"))
     assert expected
     assert_same_rows(loading.ingest_registry(spark, folder).collect(), expected)
+
+
+def test_replay_refused_files(spark, folder, outcomes, loaded):
+    refused = [f | {"first_status": f["status"]} for f in outcomes if f["status"] in ("bad_feed", "rejected")]
+    corrected = [file | {"fonte": WEEKLY_FEED} if file["fonte"] == "semanal" else file for file in refused]
+    replayed = brute_force.load(corrected, read_rows(folder, "ingestion_log") + loaded, brute_force.lenient_grid, 200)
+    expected = [file | {"column_names": file.get("names"), "bronze_rows": file.get("n_rows")} for file in replayed]
+    found = loading.replay_refused_files(spark, folder)
+    assert_same_rows(found.collect(), [map(file.get, found.columns) for file in expected])
+    assert any(file["status"] == "loaded" for file in expected)
+
+
+def test_recover_renamed_columns(spark, medium_tables, tmp_path):
+    def with_aliases(row: dict) -> dict:
+        aliases = reversed(COLUMN_ALIASES.items())
+        found = {name: row[alias] for alias, name in aliases if row.get(alias) and not row.get(name)}
+        # The year of the load time takes the count through the statement.
+        return row | found | {"_ingested_at": f"{2000 + len(found)}-01-01"}
+
+    files = brute_force.load(read_rows(medium_tables, "landed_files"), read_rows(medium_tables, "ingestion_log"))
+    rows = [with_aliases(row) for file in files if file["fonte"] == WEEKLY_FEED for row in file["rows"]]
+    filled = write_tables(tmp_path, weekly_prices=rows, state_map=read_rows(medium_tables, "state_map"))
+    typed = duckdb_over(filled).sql(statement("typed_prices"))
+    expected = typed.select("* EXCLUDE (ingested_at), year(ingested_at) - 2000 AS n_recovered").to_arrow_table()
+    assert_same_table(silver.recover_renamed_columns(spark, medium_tables).toArrow(), expected)
+    assert max(expected["n_recovered"].to_pylist()) > 0

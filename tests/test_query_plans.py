@@ -19,8 +19,13 @@ def final_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().executedPlan().toString()
 
 
-def test_prices_are_shuffled_once_and_only_as_partial_aggregates(spark, small_tables):
-    plan = final_plan(prices.state_weekly_prices(spark, small_tables))
+@pytest.fixture(params=["small_tables", "medium_tables", "large_tables"])
+def tables_of_any_size(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def test_prices_are_shuffled_once_and_only_as_partial_aggregates(spark, tables_of_any_size):
+    plan = final_plan(prices.state_weekly_prices(spark, tables_of_any_size))
     assert plan.count("BroadcastHashJoin") == 3
     assert plan.count("Exchange hashpartitioning") == 1
     assert re.search(r"Exchange hashpartitioning.*\n.*partial_sum", plan)
@@ -50,8 +55,8 @@ def test_no_nested_loops_and_no_python(spark, small_tables, query):
     assert not re.search("NestedLoop|Cartesian|EvalPython|InArrow|InPandas", plan)
 
 
-def test_an_increment_is_filtered_in_the_scan(spark, small_tables, capsys):
-    Silver.of_folder(spark, small_tables).loaded_between(start=datetime(2025, 10, 1)).explain("formatted")
+def test_an_increment_is_filtered_in_the_scan(spark, tables_of_any_size, capsys):
+    Silver.of_folder(spark, tables_of_any_size).loaded_between(start=datetime(2025, 10, 1)).explain("formatted")
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(_ingested_at,2025-09-30\)", capsys.readouterr().out)
 
 
@@ -67,6 +72,11 @@ def test_generated_code_is_small_enough_to_be_compiled(spark, small_tables, caps
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < JIT_LIMIT_BYTES
 
 
+def test_products_are_filtered_before_typing(spark, small_tables):
+    before_typing = final_plan(prices.ethanol_parity(spark, small_tables)).partition("CollectMetrics")[2]
+    assert re.search("Filter .*ETANOL HIDRATADO", before_typing)
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "test")
 

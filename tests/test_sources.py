@@ -100,11 +100,17 @@ def pages_of(spark, payloads: list[str]):
 def test_only_json_arrays_of_objects_are_readable(spark):
     readable = ["[]", " [{}]\n", '[{"id": 1, "microrregiao": "x"}]']
     unreadable = ["", "null", "{}", "[1]", "[null]", '["{}"]', "[[]]"]
-    unreadable += ["[{}", "[{}] x", "[{}],[{}]", "[{'id': 1}]", '"[]"']
+    unreadable += ["[{}", "[{}] x", "[{}],[{}]", "[{'id': 1}]", '"[]"', '[{}], "end of page"', '[{}], "x"] y']
+    unreadable += ["[{}, 1]", "[{}, [{}]]", '[""]', '[{"id": NaN}]']
     pages = pages_of(spark, readable + unreadable).orderBy("payload_id").select("readable").collect()
     assert [page.readable for page in pages] == [True] * len(readable) + [False] * len(unreadable)
 
 
+def test_the_last_of_repeated_keys_counts(spark):
+    page = '[{"id": 1, "nome": "A", "x": 1, "x": 2, "microrregiao": [3], "nome": "B"}]'
+    assert flatten_pages(pages_of(spark, [page])).select("codigo_ibge", "nome_municipio").collect() == [(1, "B")]
+
+
 def test_a_null_leaf_is_kept_but_a_missing_one_falls_back(spark):
     item = '[{"id": 1, "microrregiao": {"mesorregiao": {"UF": %s}}, "regiao-imediata": %s}]'
     fallback = '{"regiao-intermediaria": {"UF": {"sigla": "MT"}}}'

@@ -7,17 +7,18 @@ from pathlib import Path
 
 import pytest
 
-from pumpwatch.domain import WEEKLY_FEED
-from pumpwatch.plans import compaction, incremental, refresh, stage, warehouse
+from pumpwatch.domain import WEEKLY_FEED, WHOLESALE_FEED
+from pumpwatch.plans import compaction, export, incremental, refresh, stage, warehouse
+from pumpwatch.plans.ingest import ingest_survey_files
 from pumpwatch.plans.lookups import load_seeds
 from pumpwatch.plans.silver import Silver
 from pumpwatch.queries import warehouse as queries
 from pumpwatch.queries.sql import statement
-from pumpwatch.sources.lake import read_bronze
+from pumpwatch.sources.landing import ReadingRules
 from pumpwatch.sources.registry import REGISTRY_COLUMNS
 from pumpwatch.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.building import exception, municipality, raw_frame, read_rows, survey_row, week, write_tables
+from tests.building import exception, landed, municipality, raw_frame, read_rows, survey_row, week, write_tables
 from tests.comparing import assert_same_rows, assert_same_table, duckdb_over
 
 
@@ -32,6 +33,15 @@ def stocked(lake, tmp_path):
     return stock
 
 
+def survey_file(spark, *rows: dict, feed: str = WEEKLY_FEED):
+    text = "\n".join(",".join(cells) for cells in [rows[0], *(row.values() for row in rows)])
+    return raw_frame(spark, "landed_files", [landed("week.csv", text, feed)])
+
+
+def load(lake, *rows: dict, run_time: datetime | None = None) -> None:
+    ingest_survey_files(survey_file(lake.spark, *rows), lake, run_time)
+
+
 def copy_with(folder: str, target: Path, **changed: list[dict]) -> str:
     return write_tables(target, **{name: read_rows(folder, name) for name in SCHEMAS} | changed)
 
@@ -154,26 +164,107 @@ def test_compaction_reports_every_partition(spark, awkward):
 
 @pytest.fixture
 def fragmented(spark, lake):
-    cells = ["string(id) AS municipio", "'semanal_revenda' AS fonte", "IF(id % 9 = 0, '', '007') AS ano_mes"]
-    spark.range(0, 3000, 1, 200).selectExpr(*cells).write.partitionBy("fonte", "ano_mes").parquet(lake.bronze_path())
+    period = "IF(id = 0, 'whole', IF(id % 9 = 0, '', IF(id < 99, 'a/é: 5%', '007'))) AS ano_mes"
+    rows = spark.range(0, 3000, 1, 200).selectExpr("string(id) AS municipio", "'semanal_revenda' AS fonte", period)
+    rows.write.partitionBy("fonte", "ano_mes").parquet(lake.bronze_store.path)
     return lake
 
 
-def test_compaction_leaves_one_small_file_at_most_and_the_original_alone(spark, fragmented):
-    original, small = fragmented.bronze_path(), 13_000
-    files = set(Path(original).rglob("*"))
+def test_compaction_leaves_one_small_file_at_most_and_the_original_alone(fragmented):
+    store, small = fragmented.bronze_store, 13_000
+    files, rows = set(Path(store.path).rglob("*")), fragmented.bronze().collect()
     compaction.compact_bronze(fragmented, small)
 
-    assert set(Path(original).rglob("*")) == files
-    assert fragmented.bronze_path() != original
-    sizes = [(path.parent, path.stat().st_size) for path in Path(fragmented.bronze_path()).rglob("part-*.parquet")]
-    assert max(Counter(folder for folder, size in sizes if size < small).values()) == 1
-    assert_same_rows(fragmented.bronze().collect(), read_bronze(spark, original).collect())
+    manifest = store.manifest()
+    live = [file for file in store.files(manifest) if file.name not in manifest["replaced"]]
+    assert set(Path(store.path).rglob("*")) == files
+    assert max(Counter(file.partition for file in live if file.n_bytes < small).values()) == 1
+    assert [file.partition for file in live if not file.compaction] == [(WEEKLY_FEED, "whole")]
+    assert_same_rows(fragmented.bronze().collect(), rows)
+    compaction.compact_bronze(fragmented, small)
+    assert store.manifest() == manifest
 
 
 def test_a_faulty_copy_is_not_published(fragmented, monkeypatch):
-    original, join = fragmented.bronze_path(), compaction.lookup_join
+    manifest, join = fragmented.bronze_store.manifest(), compaction.lookup_join
     monkeypatch.setattr(compaction, "lookup_join", lambda *sides: join(*sides).replace("5", "6", "municipio"))
     with pytest.raises(compaction.CompactionError):
         compaction.compact_bronze(fragmented)
-    assert fragmented.bronze_path() == original
+    assert fragmented.bronze_store.manifest() == manifest
+
+
+def test_a_load_during_compaction_survives(lake, monkeypatch):
+    for price in (5, 6):
+        load(lake, survey_row(price=price))
+    publish = lake.bronze_store.publish
+    monkeypatch.setattr(lake.bronze_store, "publish", lambda *new: load(lake, survey_row(price=7)) or publish(*new))
+    compaction.compact_bronze(lake)
+    assert sorted(row.preco_medio_revenda for row in lake.bronze(WEEKLY_FEED).collect()) == ["5", "6", "7"]
+
+
+def test_every_load_is_counted_once_whatever_its_stamp_until_it_is_retracted(stocked):
+    lake, prices = stocked([survey_row(price=100)]), [100]
+
+    def refreshed() -> list:
+        incremental.refresh_state_prices(lake)
+        return incremental.refreshed_state_prices(lake).select("preco_medio_uf", "n_municipios").collect()
+
+    for price, year in [(120, 2099), (110, 2026), (130, 2026), (90, 2001)]:
+        load(lake, survey_row(price=price), run_time=datetime(year, 1, 1))
+        prices.append(price)
+        assert refreshed() == [(sum(prices) / len(prices), len(prices))]
+    assert refresh.retract_superseded_loads(lake).where("retracted").selectExpr("sum(n_rows)").first()[0] == 4
+    assert refreshed() == [(120, 1)]
+    assert warehouse.build_warehouse(lake)["state_weekly_prices"].first().n_municipios == 1
+    assert lake.read("weekly_prices").count() == 5
+
+
+def test_a_build_reads_bronze_once_and_one_week_prunes_folders(spark, stocked, monkeypatch):
+    lake = stocked([*(survey_row(week_no=n) for n in range(3)), survey_row(price="x")])
+    read, n_read = lake.read, spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def watched(name: str):
+        return read(name).mapInArrow(count, SCHEMAS[name]) if name == "weekly_prices" else read(name)
+
+    monkeypatch.setattr(lake, "read", watched)
+    refresh.build_and_check(lake)
+    assert n_read.value == 4
+    for name in ("price_dispersion", "typed_prices"):
+        one_week = warehouse.published_datasets(lake)[name].where(f"data_inicial = '{week(1)}'")
+        scan = one_week._jdf.queryExecution().sparkPlan().collectLeaves().head()
+        assert one_week.count() == scan.selectedPartitions().partitionCount() == 1
+
+
+def test_wholesale_files_fill_the_margin_mart_only_on_request(spark, stocked):
+    lake, offer = stocked([survey_row(price=6)]), survey_row(preco_medio_distribuicao="5")
+    files = survey_file(spark, offer, offer | {"preco_medio_distribuicao": "-"}, feed=WHOLESALE_FEED)
+    assert ingest_survey_files(files, lake).first().status == "bad_feed"
+    refresh.files_to_gold(files, lake, datetime(2026, 1, 1), ReadingRules(feeds=[WHOLESALE_FEED]))
+    margins = warehouse.traced_margins(lake).select("margem_percentual", "wholesale_loaded_at", "wholesale_file_rows")
+    assert margins.collect() == [(0.2, datetime(2026, 1, 1), 2)]
+    assert lake.table(stage.REJECTED_WHOLESALE).read().count() == 1
+
+
+def test_aliases_fill_only_missing_cells_and_states_have_a_default_map(lake):
+    row = {"estado": "SAO PAULO", "municipio": "A", "produto": "GLP", "preco_medio_revenda": "", "b": "", "a": ""}
+    cells = [{"preco_medio_revenda": "1", "a": "9"}, {"a": "2", "b": "9"}, {"b": "3"}, {"a": "x"}]
+    load(lake, *(row | some for some in cells))
+    typed = stage.recover_renamed_columns(lake, dict.fromkeys("ab", "preco_medio_revenda"))
+    found = typed.select("uf_sigla", "preco_medio_revenda", "n_recovered").orderBy("preco_medio_revenda")
+    assert found.collect() == [("SP", 1, 0), ("SP", 2, 1), ("SP", 3, 1)]
+    assert lake.table(stage.REJECTED_RENAMED_PRICES).read().first().bad_columns == ["preco_medio_revenda"]
+    assert stage.recover_renamed_columns(lake, {}).where("preco_medio_revenda IS NULL").count() == 3
+
+
+def test_exported_documents_come_back_whole_and_once(awkward, lake):
+    warehouse.build_warehouse(lake.adopt(awkward, *SCHEMAS))
+    for _ in range(2):
+        documents = export.export_municipality_documents(lake)
+    expected = duckdb_over(awkward).sql(statement("municipality_documents")).to_arrow_table()
+    assert documents.toArrow().sort_by("codigo_ibge").to_pylist() == expected.sort_by("codigo_ibge").to_pylist()
+    assert all(path.endswith(".json") for path in lake.table(export.DOCUMENTS).read().inputFiles())

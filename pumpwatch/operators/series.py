@@ -3,6 +3,8 @@
 Windows here run over one row per date of a series, so the calendar bounds their size, not the data.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -175,12 +177,12 @@ def price_board(resolved: DataFrame) -> DataFrame:
     )
 
 
-def merge_price_boards(board: DataFrame, other: DataFrame) -> DataFrame:
-    """The ``price_board`` of all the rows behind two boards. A week that fell off one can never return."""
+def merge_price_boards(*boards: DataFrame) -> DataFrame:
+    """The ``price_board`` of all the rows behind some boards. A week that fell off one can never return."""
     weeks = "stack(2, latest_week, latest_load, latest_price, previous_week, previous_load, previous_price)"
-    both = board.unionByName(other)
+    rows = reduce(DataFrame.unionByName, boards)
     return price_board(
-        both.selectExpr("codigo_ibge", "produto", f"{weeks} AS (data_inicial, ingested_at, preco_medio_revenda)")
+        rows.selectExpr("codigo_ibge", "produto", f"{weeks} AS (data_inicial, ingested_at, preco_medio_revenda)")
     )
 
 

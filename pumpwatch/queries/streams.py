@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pumpwatch.plans.ingest import loaded_files
 from pumpwatch.queries._lakes import LOOKUP_TABLES, new_lake
 from pumpwatch.sources.lake import Lake
-from pumpwatch.sources.tables import read_for_parsing
+from pumpwatch.sources.tables import read_table
 from pumpwatch.streaming import jobs
 from pumpwatch.streaming.inbox import replay
 
@@ -28,7 +28,7 @@ def stream_state_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_latest_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The live board of each municipality's latest price per product and the price before it."""
-    board = _backfill(spark, folder, jobs.latest_prices, "weekly_prices").table(jobs.LATEST_PRICES).read()
+    board = jobs.read_latest_prices(_backfill(spark, folder, jobs.latest_prices, "weekly_prices"))
     return board.drop("latest_load", "previous_load")
 
 
@@ -50,5 +50,5 @@ def stream_retail_margin(spark: SparkSession, folder: str) -> DataFrame:
 
 def _backfill(spark: SparkSession, folder: str, job: Callable, *streamed: str) -> Lake:
     lake = new_lake(spark, folder, "ingestion_log", *LOOKUP_TABLES)
-    replay({name: read_for_parsing(spark, folder, name) for name in streamed}, partial(job, lake=lake))
+    replay({name: read_table(spark, folder, name) for name in streamed}, partial(job, lake=lake))
     return lake

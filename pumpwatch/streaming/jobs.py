@@ -18,12 +18,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pumpwatch.functions.sql import named
 from pumpwatch.functions.stats import moments
 from pumpwatch.operators import anomalies, checks, marts, series, staging
-from pumpwatch.operators.joins import null_safe_join
+from pumpwatch.operators.joins import Lookup, lookup_join, null_safe_join
 from pumpwatch.operators.places import resolved_only
 from pumpwatch.plans.ingest import ingest_survey_files
 from pumpwatch.plans.silver import Silver
+from pumpwatch.runtime import materialize, materialize_with
 from pumpwatch.sources.lake import Lake
-from pumpwatch.sources.published import BY_MONTH, PublishedTable
+from pumpwatch.sources.published import BY_MONTH, BY_WEEK, PublishedTable
 
 STATE_PRICES = "live/state_weekly_prices"
 LATEST_PRICES = "live/latest_prices"
@@ -36,6 +37,8 @@ REJECTED_ROWS = "quarantine/streamed_prices"
 _STATE_PARTITIONS = 8
 _STARTING = Lock()
 
+_MAX_BOARD_FOLDERS = 256
+
 
 def ingest_files(files: DataFrame, lake: Lake, every: str | None = None) -> list[StreamingQuery]:
     """Load landed files as they arrive. The ledger, not the checkpoint, recognizes a copy by its content."""
@@ -63,34 +66,55 @@ def load_quality(bronze: DataFrame, lake: Lake, every: str | None = None) -> lis
     return [_start_aggregate(days, partial(_upsert, table, ["load_day"]), lake, LOAD_QUALITY, every)]
 
 
-def latest_prices(bronze: DataFrame, lake: Lake, every: str | None = None, buckets: int = 8) -> list[StreamingQuery]:
-    """Keep the board of each municipality's last two prices current.
+def latest_prices(bronze: DataFrame, lake: Lake, every: str | None = None) -> list[StreamingQuery]:
+    """Keep the board of each municipality's last two prices current; ``read_latest_prices`` gives it.
 
-    A batch rewrites only the buckets of its municipalities. ``buckets`` must stay the same for one board.
+    A batch appends only the board rows of its own municipalities and products. Once the appended rows outnumber
+    the settled ones, or fill many folders, all are merged again, so the cost per row stays level.
     """
-    table = lake.table(LATEST_PRICES, f"string(pmod(xxhash64(codigo_ibge), {buckets}))")
+    table = lake.table(LATEST_PRICES)
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        table.merge(series.price_board(Silver(lake.read).resolve(batch)), series.merge_price_boards)
+        changes, figures = materialize_with(series.price_board(Silver(lake.read).resolve(batch)), n_rows="count(*)")
+        progress, n_folders = table.progress(), sum(map(len, table.folders().values()))
+        n_appended = progress.get("n_appended", 0) + figures["n_rows"]
+        if n_appended <= progress.get("n_settled", 0) and n_folders < _MAX_BOARD_FOLDERS:
+            table.append(changes, n_appended=n_appended)
+        else:
+            if table.exists():
+                changes, figures = materialize_with(series.merge_price_boards(table.read(), changes), n_rows="count(*)")
+            table.replace(changes, n_settled=figures["n_rows"], n_appended=0)
 
     return [_start(bronze.writeStream.foreachBatch(update), lake, LATEST_PRICES, every)]
 
 
+def read_latest_prices(lake: Lake) -> DataFrame:
+    """The board that ``latest_prices`` keeps, one row per municipality and product."""
+    return series.merge_price_boards(lake.table(LATEST_PRICES).read())
+
+
 def price_anomalies(
     bronze: DataFrame, lake: Lake, every: str | None = None, threshold: float = 2.0
 ) -> list[StreamingQuery]:
     """Keep the anomaly mart current.
 
-    A new row moves the scores of all rows of its product and week, so the prices seen so far are stored, and
-    the months that a batch touches are scored again and replaced, possibly by nothing.
+    A new row moves the scores of all rows of its product and week, so the prices seen so far are stored by week.
+    Only the products and weeks that a batch touches are scored again and replaced, possibly by nothing.
     """
-    seen, mart = lake.table(f"{ANOMALIES}_input", BY_MONTH), lake.table(ANOMALIES, BY_MONTH)
+    seen, mart = lake.table(f"{ANOMALIES}_input", BY_WEEK), lake.table(ANOMALIES, BY_WEEK)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         if seen.progress().get("batch_id", -1) < batch_id:
-            seen.append(anomalies.scorable_prices(Silver(lake.read).resolve(batch)), batch_id=batch_id)
-        months = seen.last_written()
-        mart.replace(anomalies.anomalous(anomalies.group_zscore(seen.read(months)), threshold), months)
+            prices = anomalies.scorable_prices(Silver(lake.read).resolve(batch))
+            seen.append(prices.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id=batch_id)
+        weeks, group = seen.last_written(), anomalies.PRODUCT_WEEK
+        prices = seen.read(weeks)
+        touched = Lookup.measure(prices.where(f"batch_id = {batch_id}").select(*group).distinct())
+        scores = anomalies.group_zscore(materialize(lookup_join(prices, touched, group, "left_semi")))
+        found = anomalies.anomalous(scores, threshold)
+        if mart.exists():
+            found = found.unionByName(lookup_join(mart.read(weeks), touched, group, "left_anti"))
+        mart.replace(found, weeks)
 
     return [_start(bronze.writeStream.foreachBatch(update), lake, ANOMALIES, every)]
 

@@ -40,7 +40,7 @@ def test_late_rows_count_and_unreadable_ones_are_quarantined(spark, lake, delive
 def test_the_board_takes_revisions_but_not_older_weeks(lake, deliver):
     deliver(jobs.latest_prices, weekly_prices=[survey_row(price=6, week_no=3), survey_row(price=7, week_no=9)])
     deliver(jobs.latest_prices, weekly_prices=[survey_row(price=n, week_no=n, _ingested_at=LATER) for n in (1, 3)])
-    board = lake.table(jobs.LATEST_PRICES).read().select("latest_week", "previous_week", "price_change")
+    board = jobs.read_latest_prices(lake).select("latest_week", "previous_week", "price_change")
     assert board.collect() == [(week(9), week(3), 4)]
 
 
@@ -51,6 +51,33 @@ def test_an_anomaly_is_withdrawn_when_later_rows_make_it_normal(lake, deliver):
     assert lake.table(jobs.ANOMALIES).read().count() == 0
 
 
+def test_a_batch_writes_only_its_own_board_rows_until_they_outnumber_the_rest(lake, deliver):
+    def batch(n_products: int, week_no: int) -> int:
+        rows = [survey_row(week_no=week_no, produto=str(n)) for n in range(n_products)]
+        deliver(jobs.latest_prices, weekly_prices=rows)
+        return lake.table(jobs.LATEST_PRICES).read().count()
+
+    assert batch(5, week_no=0) == 5
+    settled = set(lake.table(jobs.LATEST_PRICES).read().inputFiles())
+    assert batch(1, week_no=1) == 6
+    assert settled < set(lake.table(jobs.LATEST_PRICES).read().inputFiles())
+    assert jobs.read_latest_prices(lake).count() == batch(5, week_no=2) == 5
+    assert jobs.read_latest_prices(lake).orderBy("produto").first().previous_week == week(1)
+
+
+def test_one_new_row_rescores_one_product_and_week(lake, deliver, monkeypatch):
+    groups = [{"week_no": n, "produto": product} for n in (0, 1) for product in ("GLP", "GNV")]
+    deliver(jobs.price_anomalies, weekly_prices=[survey_row(price=p, **g) for g in groups for p in (5, 5, 5, 5, 5, 11)])
+    mart, score, scored = lake.table(jobs.ANOMALIES), jobs.anomalies.group_zscore, []
+    before = mart.folders()
+    monkeypatch.setattr(jobs.anomalies, "group_zscore", lambda rows: scored.append(rows.count()) or score(rows))
+    deliver(jobs.price_anomalies, weekly_prices=[survey_row(price=11, **groups[0])])
+
+    assert scored == [7]
+    assert mart.read().count() == 3
+    assert mart.folders()[str(week(1))] == before[str(week(1))]
+
+
 def test_a_margin_waits_for_both_feeds_and_follows_either(lake, deliver):
     def margins(retail: list[dict], wholesale: list[dict]) -> list:
         deliver(jobs.retail_margin, weekly_prices=retail, wholesale_prices=wholesale)

@@ -5,7 +5,7 @@ Similar sets share a word among their first few, so only those prefixes are join
 positions and parity bitmaps (Sandes, Teodoro and Melo, 2020), none of which can reject a true match. The
 remaining candidates are verified on the words themselves.
 
-A line needs just one earlier match, so large families never give all their pairs: equal sets collapse before the
+A line needs just one earlier match, so large families never give all their pairs: equal lines collapse before the
 join, and lines that match the first line of their family are only looked up by others.
 """
 
@@ -22,11 +22,15 @@ from pumpwatch.llm.workspace import Workspace
 from pumpwatch.operators.joins import Lookup, lookup_join, salted_join
 
 _PLACE = "struct(doc, variant, line_no)"
+_SPACED = r"replace(replace(text, '\t', ' '), '\r', ' ')"
 _WORDS = "array_remove(split(line, ' '), '')"
 
-# The top byte of a word's code is its frequency class, of which there are four per doubling.
-_CLASSES_PER_DOUBLING = 4
-_CLASS_SHIFT = 56
+# A word's code has 31 bits: its frequency class, of which there are two per doubling, and then a part of its hash.
+_CLASSES_PER_DOUBLING = 2
+_TOP_CLASS = 63
+_CLASS_SHIFT = 25
+
+_LARGE_SET = 72
 
 # Smaller families give so few pairs that the join may as well list them.
 _SMALLEST_FAMILY = 8
@@ -98,67 +102,71 @@ def _matches(work: Workspace, documents: DataFrame, threshold: float, rarity_bit
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1.")
     ratio = Fraction(threshold).limit_denominator(10**6)
-    texts = documents.select(*key_columns(), F.expr(r"replace(replace(text, '\t', ' '), '\r', ' ') AS text"))
+    texts = documents.select(*key_columns(), "text")
 
-    lines = work.store(_signatures(texts, _frequency_classes(work, texts, rarity_bits), ratio))
+    lines = work.store(_signatures(texts, _frequency_classes(work, texts, rarity_bits), rarity_bits, ratio))
     first = named(place=f"min({_PLACE})", n_rows="count(*)")
-    sets = work.store(lines.groupBy("digest", "bits", "half_bits", "size", "prefix").agg(*first))
+    sets = lines.groupBy("digest", "bits", "half_bits", "size", "prefix").agg(*first)
+    sets = work.store(sets.withColumn("number", F.monotonically_increasing_id()))
     copies = work.store(_copies(lines, sets))
     work.release(lines)
 
     followers = _verified(work, texts, _family_candidates(work, sets, ratio), ratio)
-    settled = followers.select("place", F.lit(True).alias("settled"))
-    marked = work.store(sets.join(settled, "place", "left").withColumn("is_open", F.isnull("settled")))
-    work.release(sets)
-    others = _verified(work, texts, _prefix_candidates(marked, ratio, tile_size), ratio)
+    settled = Lookup.measure(followers.select("place", F.lit(True).alias("settled")))
+    marked = lookup_join(sets, settled, ["place"], "left").withColumn("is_open", F.isnull("settled"))
+    marked = marked if settled.fits_broadcast else work.store(marked)
+    pairs = work.store(_prefix_candidates(marked, ratio, tile_size))
+    others = _verified(work, texts, _placed(pairs, sets), ratio)
     return copies.unionByName(followers).unionByName(others)
 
 
-def _frequency_classes(work: Workspace, texts: DataFrame, bits: int) -> bytes:
-    """One byte per hash bucket: the logarithm of the number of words in the whole corpus that fall into it.
+def _frequency_classes(work: Workspace, texts: DataFrame, bits: int) -> Column:
+    """A constant array with, per hash bucket, the logarithm of the number of words in the whole corpus that it gets.
 
-    Any fixed order of words keeps the join exact, so buckets may stand in for words, and the table's size does not
+    Any fixed order of words keeps the join exact, so buckets may stand in for words, and the array's size does not
     depend on the vocabulary.
     """
-    words = texts.selectExpr(r"explode(split(replace(text, '\n', ' '), ' ')) AS word")
+    words = texts.selectExpr(rf"explode(split(replace({_SPACED}, '\n', ' '), ' ')) AS word")
     counts = words.groupBy(F.expr(f"int(xxhash64(word) & {2**bits - 1}) AS bucket")).count()
-    placed = f"shiftleft(least(floor({_CLASSES_PER_DOUBLING} * log2(count)), 127), 8 * (bucket % 8))"
+    placed = f"shiftleft(least(floor({_CLASSES_PER_DOUBLING} * log2(count)), {_TOP_CLASS}), 8 * (bucket % 8))"
     eights = work.store(counts.groupBy(F.expr("bucket DIV 8 AS slot")).agg(*named(classes=f"sum({placed})")))
     table = bytearray(max(2**bits, 8))
     for slot, classes in eights.collect():
         struct.pack_into("<q", table, 8 * slot, classes)
-    return bytes(table[: 2**bits])
+    return F.split(F.lit(",".join(map(str, table))), ",").cast("array<bigint>")
 
 
-def _signatures(texts: DataFrame, classes: bytes, ratio: Fraction) -> DataFrame:
+def _signatures(texts: DataFrame, classes: Column, rarity_bits: int, ratio: Fraction) -> DataFrame:
     """Per line with words: its place, its size, a digest, the codes of its rarest words, and parity bitmaps.
 
-    Every word flips one of the 64 ``bits``. That says little about a large set, so half of its words also flip
-    one of the ``half_bits``, and the two act as a bitmap of twice the width.
+    Words that share a code only add candidates. Every word flips one of the 64 ``bits``. That says little about a
+    large set, so half of its words also flip one of the ``half_bits``, and the two act as one wider bitmap.
     """
 
     def code(word_hash: Column) -> Column:
-        bucket = word_hash.bitwiseAND(len(classes) - 1).cast("int")
-        frequency = F.ascii(F.substring(F.lit(classes), bucket + 1, 1).cast("string")).cast("long")
+        frequency = F.coalesce(classes[word_hash.bitwiseAND(2**rarity_bits - 1)], F.lit(0))
         return F.shiftleft(frequency, _CLASS_SHIFT).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _CLASS_SHIFT))
 
-    lines = texts.selectExpr(*KEY, r"posexplode(split(text, '\n')) AS (line_no, line)").where("trim(line) <> ''")
-    hashes = F.expr(f"array_distinct(transform({_WORDS}, word -> xxhash64(word)))")
-    coded = lines.select(*KEY, "line_no", F.sort_array(F.transform(hashes, code)).alias("codes"))
-    parity = "aggregate(codes, 0L, (bitmap, code) -> bitmap ^ shiftleft({}, int(code & 63)))".format
+    # Spark interprets everything beneath a lambda function. Each step here is used twice by the next, which
+    # keeps the steps apart and so has the removal of repeats and the sorting compiled.
+    line = [*KEY, "line_no"]
+    lines = texts.selectExpr(*KEY, rf"posexplode(split({_SPACED}, '\n')) AS (line_no, line)").where("trim(line) <> ''")
+    hashes = "array_remove(array_distinct(transform(split(line, ' '), word -> xxhash64(word))), xxhash64(''))"
+    codes = F.sort_array(F.transform("hashes", code)).cast("array<int>").alias("codes")
+    coded = lines.select(*line, *named(hashes=hashes)).select(*line, codes, *named(digest="xxhash64(hashes)"))
+    parity = "aggregate(codes, 0L, (bitmap, code) -> bitmap ^ shiftleft({}, code))".format
     may_differ = f"size(codes) * {ratio.denominator - ratio.numerator}L DIV {ratio.denominator}"
     summary = named(
         size="bigint(size(codes))",
-        digest="xxhash64(codes)",
         prefix=f"slice(codes, 1, int({may_differ}) + 1)",
         bits=parity("1L"),
-        half_bits=f"CASE WHEN size(codes) > 64 THEN {parity('shiftright(code, 6) & 1')} END",
+        half_bits=f"CASE WHEN size(codes) > {_LARGE_SET} THEN {parity('bigint(getbit(code, 6))')} END",
     )
-    return coded.select(*KEY, "line_no", *summary)
+    return coded.select(*line, "digest", *summary)
 
 
 def _copies(lines: DataFrame, sets: DataFrame) -> DataFrame:
-    """The lines whose very set of words came earlier. Sets are recognized by their digest and bitmap together."""
+    """The lines whose very words came earlier, in that order. They are recognized by digest and bitmap together."""
     identity = ["digest", "bits"]
     repeated = sets.where("n_rows > 1").selectExpr(*identity, "place AS earlier", "n_rows")
     listed = salted_join(lines.select(*identity, *KEY, "line_no"), repeated, identity, key_counts=repeated)
@@ -176,12 +184,13 @@ def _family_candidates(work: Workspace, sets: DataFrame, ratio: Fraction) -> Dat
 
 
 def _prefix_candidates(sets: DataFrame, ratio: Fraction, tile_size: int) -> DataFrame:
-    """The pairs that pass all filters and whose later line is still without a match.
+    """The pairs (``number``, ``other``) that pass all filters and whose later line may still lack a match.
 
     The larger set of a pair probes with its whole prefix; the smaller is indexed by a shorter one. ``rest`` counts
     the words from an entry to the end of its set, and so bounds the overlap of sets that first agree there.
     """
-    entries = sets.selectExpr("place.*", "size", "bits", "half_bits", "is_open", "posexplode(prefix) AS (rank, code)")
+    line = ["number", "place.doc", "size", "bits", "half_bits", "is_open"]
+    entries = sets.selectExpr(*line, "posexplode(prefix) AS (rank, code)")
     entries = entries.withColumn("rest", F.expr("size - rank")).drop("rank")
     index = entries.where(_overlap_suffices("rest", "2 * size", ratio))
 
@@ -194,16 +203,25 @@ def _prefix_candidates(sets: DataFrame, ratio: Fraction, tile_size: int) -> Data
         return rows.withColumn("code", F.expr("code ^ coalesce(tile, 0)")).drop("tile", "n_tiles")
 
     probes = tiled(entries, "explode_outer(sequence(0, n_tiles - 1))").alias("x")
-    index = tiled(index, "pmod(hash(doc, variant, line_no), n_tiles)").alias("y")
+    index = tiled(index, "pmod(hash(number), n_tiles)").alias("y")
     filters = [
         f"y.size <= x.size AND {ratio.denominator} * y.size >= {ratio.numerator} * x.size",
         _overlap_suffices("least(x.rest, y.rest)", "x.size + y.size", ratio),
         _bitmaps_allow("x", "y", ratio),
     ]
-    x, y = (f"struct({side}.doc, {side}.variant, {side}.line_no)" for side in "xy")
-    needed = f"CASE WHEN {x} > {y} THEN x.is_open ELSE y.is_open AND y.size < x.size END"
-    pairs = probes.join(index.hint("merge"), F.expr(" AND ".join(["x.code = y.code", *filters, needed])))
-    return pairs.selectExpr(f"greatest({x}, {y}) AS place", f"least({x}, {y}) AS earlier").distinct()
+    once = "(y.size < x.size OR y.number < x.number)"
+    needed = "(x.is_open AND x.doc >= y.doc OR y.is_open AND y.doc >= x.doc)"
+    pairs = probes.join(index.hint("merge"), F.expr(" AND ".join(["x.code = y.code", *filters, once, needed])))
+    return pairs.selectExpr("x.number", "y.number AS other").distinct()
+
+
+def _placed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Turn pairs of set numbers into the later ``place`` and the ``earlier`` one."""
+    numbers = pairs.selectExpr("explode(array(number, other)) AS number").distinct()
+    places = Lookup.measure(lookup_join(sets.select("number", "place"), numbers, ["number"], "left_semi"))
+    other_places = places.part("true", "number AS other", "place AS other_place")
+    both = lookup_join(lookup_join(pairs, places, ["number"]), other_places, ["other"])
+    return both.selectExpr("greatest(place, other_place) AS place", "least(place, other_place) AS earlier")
 
 
 def _verified(work: Workspace, texts: DataFrame, candidates: DataFrame, ratio: Fraction) -> DataFrame:
@@ -211,7 +229,7 @@ def _verified(work: Workspace, texts: DataFrame, candidates: DataFrame, ratio: F
     candidates = work.store(candidates)
     places = candidates.selectExpr("inline(array(place, earlier))")
     wanted = places.groupBy(*KEY).agg(*named(line_numbers="collect_set(line_no)"))
-    split = texts.join(wanted, KEY).selectExpr(*KEY, "line_numbers", r"split(text, '\n') AS lines")
+    split = lookup_join(texts, wanted, KEY).selectExpr(*KEY, "line_numbers", rf"split({_SPACED}, '\n') AS lines")
     lines = split.selectExpr(*KEY, "inline(transform(line_numbers, n -> struct(n AS line_no, lines[n] AS line)))")
     words = work.store(lines.distinct().selectExpr(f"{_PLACE} AS place", f"array_distinct({_WORDS}) AS words"))
 

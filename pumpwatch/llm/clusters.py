@@ -1,20 +1,14 @@
 """Groups of near-duplicates from the links between them."""
 
-from collections.abc import Iterator
-from itertools import batched
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpwatch.llm.workspace import Workspace
-from pumpwatch.operators.components import connected_components
+from pumpwatch.operators.components import connected_components, spanning_stars
 from pumpwatch.operators.joins import salted_join
 
-# Links that one task contracts at a time, and the Arrow batches of default size that hold as many.
+# Links that one task contracts.
 _BLOCK_LINKS = 2_000_000
-_BLOCK_BATCHES = 200
 
 
 def least_reachable(work: Workspace, nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -34,7 +28,7 @@ def _components(work: Workspace, links: DataFrame) -> DataFrame:
     """
     links, figures = work.store_with(links.select("node", "other"), n_links="count(*)")
     blocks = links.coalesce(figures["n_links"] // _BLOCK_LINKS + 1)
-    stars = work.store(blocks.mapInArrow(_stars, "node LONG, centre LONG"))
+    stars = work.store(spanning_stars(blocks).toDF("node", "centre"))
     homes = work.store(stars.groupBy("node").agg(F.min("centre").alias("home"), F.max("centre").alias("last")))
     shared = homes.where("home <> last")
     if shared.isEmpty():
@@ -42,21 +36,3 @@ def _components(work: Workspace, links: DataFrame) -> DataFrame:
     bridges = stars.join(shared, "node").selectExpr("centre AS node", "home AS other")
     merged = connected_components(bridges).withColumnRenamed("node", "home")
     return salted_join(homes, merged, ["home"], "left").selectExpr("node", "coalesce(component, home) AS component")
-
-
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in batched(batches, _BLOCK_BATCHES):
-        links = pa.concat_batches(block)
-        nodes, ends = np.unique(np.concatenate([links["node"], links["other"]]), return_inverse=True)
-        yield pa.record_batch({"node": nodes, "centre": nodes[_roots(len(nodes), *ends.reshape(2, -1))]})
-
-
-def _roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Union-find on arrays: hook roots under smaller roots and jump pointers, until every link is inside a tree."""
-    parent = np.arange(n_nodes)
-    while (left != right).any():
-        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-        while (parent[parent] != parent).any():
-            parent = parent[parent]
-        left, right = parent[left], parent[right]
-    return parent

@@ -8,7 +8,6 @@ with the least loss, trusting each bit as far as it proved right for that langua
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa

@@ -1,3 +1,4 @@
+from collections import Counter
 from random import Random
 
 import pytest
@@ -50,7 +51,7 @@ def test_filtering_keeps_rows_whole(spark, classifier):
     dice = Random(4)
     good = prose(dice, 200)
     rows = documents(spark, [(1, good), (1, good), (None, good), (2, junk(dice, 200))])
-    assert sorted(classifier.keep_good(rows).collect(), key=str) == sorted(rows.where(rows.text == good).collect(), key=str)
+    assert Counter(classifier.keep_good(rows).collect()) == Counter(rows.where(rows.text == good).collect())
     assert classifier.keep_good(documents(spark, [])).count() == 0
 
 

@@ -70,7 +70,7 @@ def test_the_states_explain_unseen_text_better_than_word_counts(spark, model):
     dice = Random(3)
     texts = [prose(dice, 200, language) for language in LANGUAGES]
     in_turn, mixed = " ".join(texts), " ".join(dice.sample(" ".join(texts).split(), 600))
-    *pure, in_turn, mixed = model.score(documents(spark, enumerate([*texts, in_turn, mixed]))).orderBy("doc_id").collect()
+    *pure, in_turn, mixed = sorted(model.score(documents(spark, enumerate([*texts, in_turn, mixed]))).collect())
     assert all(row.score > row.base_score + 0.3 * row.n_tokens for row in pure)
     assert in_turn.base_score == pytest.approx(mixed.base_score)
     assert in_turn.score > mixed.score + 100

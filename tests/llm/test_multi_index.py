@@ -21,7 +21,8 @@ def vectors() -> np.ndarray:
 def table(spark, vectors):
     spoiled = ([1.0] * (DIMENSION - 1) + [odd] for odd in (None, np.nan, -np.inf))
     odd = [*zip(range(5000, 6000, 50), [None, [], [1.0], [0.0] * DIMENSION, *spoiled]), (None, vectors[1].tolist())]
-    return embeddings(spark, [*enumerate(vectors.tolist()), *odd, (50, vectors[50].tolist()), (100, [99.0] * DIMENSION)])
+    repeated_ids = [(50, vectors[50].tolist()), (100, [99.0] * DIMENSION)]
+    return embeddings(spark, [*enumerate(vectors.tolist()), *odd, *repeated_ids])
 
 
 @pytest.fixture(scope="module")

@@ -22,7 +22,7 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
 def test_dense_groups_chains_copies_and_odd_vectors_equal_brute_force(spark):
     dice = np.random.default_rng(1)
     scattered = dice.standard_normal((500, DIMENSION))
-    groups = [centre + 0.1 * dice.standard_normal((size, DIMENSION)) for centre, size in zip(scattered, [150, 20, 3, 1])]
+    groups = [centre + 0.1 * dice.standard_normal((n, DIMENSION)) for centre, n in zip(scattered, [150, 20, 3, 1])]
     chain = [np.cos(angle) * scattered[7] + np.sin(angle) * scattered[8] for angle in np.arange(0, 3, 0.2)]
     copies = [scattered[9], scattered[9], 1e30 * scattered[9], groups[1][0]]
     vectors = np.vstack([scattered, *groups, chain, copies]).astype(np.float32).tolist()

@@ -14,7 +14,8 @@ from tests.llm.corpus import documents, edited, junk, prose
 
 
 def write_folder(spark, folder, rows: list[tuple], labels: list[tuple]) -> str:
-    documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
+    table = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
+    table.write.parquet(f"{folder}/documents.parquet")
     frame(spark, "doc_id LONG, quality INT", labels).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 

@@ -2,7 +2,6 @@ from collections import Counter, defaultdict
 from functools import cache
 from random import Random
 
-import pytest
 from sentencepiece import SentencePieceProcessor
 
 from pumpwatch.llm.queries import SENTENCEPIECE_MODEL

@@ -19,7 +19,7 @@ def spanning_stars(edges: DataFrame) -> DataFrame:
     """Fewer ``edges`` (``node``, ``other``; numbers or strings) with the same components, found without a shuffle.
 
     In each block of a partition's edges, every node keeps one edge, to the centre of its component there. A centre's
-    edge leads to itself.
+    edge leads to itself. Centres depend on the order of the rows, so store the result before shuffling it.
     """
     edges = edges.select("node", "other")
     return edges.mapInArrow(_stars, edges.schema)

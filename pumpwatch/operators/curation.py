@@ -120,7 +120,7 @@ def name_variant_clusters(unknown: DataFrame, max_distance: int = 2) -> DataFram
     node = "concat_ws(':', length(uf_sigla), uf_sigla, {})".format
     links = similar_names_by_tile(_as_names(unknown), _as_names(unknown), ["uf_sigla"], max_distance)
     edges = links.where("name < other").select(*named(node=node("name"), other=node("other")))
-    components = connected_components(spanning_stars(edges))
+    components = connected_components(materialize(spanning_stars(edges)))
     members = materialize(
         unknown.selectExpr("*", f"{node('nome_municipio_normalizado')} AS node")
         .join(components, "node", "left")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpwatch.domain import FEEDS
-from pumpwatch.functions.sql import named, quote, quote_all
+from pumpwatch.functions.sql import quote, quote_all
 from pumpwatch.functions.text import base_name
 from pumpwatch.operators.joins import lookup_join
 from pumpwatch.runtime import materialize, scratch_folder
@@ -109,7 +109,7 @@ def fingerprint(files: DataFrame) -> DataFrame:
 
 
 def first_copies(prints: DataFrame, ledger: DataFrame, *also_by: str, details: Sequence[str] = ()) -> DataFrame:
-    """Per content, the ``first`` file to arrive with it, with its ``details``, and whether the ledger has it ``logged``."""
+    """Per content, the ``first`` file to arrive with it, with its ``details``, and whether it is ``logged``."""
     logged = ledger.selectExpr(*CONTENT_KEY, "true AS logged").distinct()
     first = F.min(F.struct("received_at", "file_path", *details)).alias("first")
     firsts = prints.groupBy(*CONTENT_KEY, *also_by).agg(first)

@@ -2,8 +2,8 @@
 
 Texts are compressed in blocks, because a dictionary stops mattering once the compressor has seen enough of the text
 itself. The bytes that the good dictionary saves over the bad one, per byte of text, are the text's *advantage*, and
-Platt scaling turns that into a probability. There are two pairs of dictionaries, each built from half of the training
-texts, so that the scaling is fitted on texts that the dictionaries have not seen.
+Platt scaling turns that into a probability. There are four pairs of dictionaries, each built without one fold of the
+training texts, so that the scaling is fitted on texts that the dictionaries have not seen.
 """
 
 import random
@@ -25,7 +25,14 @@ from pumpwatch.llm.workspace import Workspace
 
 _BLOCK_BYTES = 1024
 _LEVEL = 3
-_FOLDS = (0, 1)
+_FOLDS = range(4)
+
+# A few bytes compress at random, so every text counts as if it had this many more of the usual advantage.
+_USUAL_BYTES = 64
+
+# Both dictionaries get the size that the scarcer label's text can fill with recurring strings.
+_TEXT_PER_DICTIONARY_BYTE = 3
+_SMALLEST_DICTIONARY = 4096
 
 
 class Dictionaries(NamedTuple):
@@ -37,9 +44,10 @@ class Dictionaries(NamedTuple):
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """Pairs of dictionaries, and the logistic curve from their mean advantage to a score."""
+    """Pairs of dictionaries, the median advantage, and the logistic curve from an advantage to a score."""
 
     pairs: Sequence[Dictionaries]
+    usual: float
     slope: float
     intercept: float
 
@@ -50,7 +58,7 @@ class CompressionClassifier:
         """Learn from a uniform sample of at most ``max_documents`` of the ids that ``labels`` gives a ``quality``.
 
         Null ids, labels other than 0 and 1, and ids labelled both ways teach nothing. A repeated id counts once, with
-        its least text. Without examples of both labels, every text scores 0 if all examples are bad, and else 1.
+        its least text. Without examples of both labels, a text scores 0 if all examples are bad, and else 1.
         """
         known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
         known = known.where("label IN (0, 1)").join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -61,37 +69,46 @@ class CompressionClassifier:
             folded = texts.withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(len(_FOLDS))))
             sample, figures = work.store_with(folded, n_texts="count(*)", n_good="count_if(label = 1)")
             if figures["n_good"] in (0, figures["n_texts"]):
-                return cls([], 0.0, np.inf if figures["n_good"] == figures["n_texts"] else -np.inf)
+                return cls([], 0.0, 0.0, np.inf if figures["n_good"] == figures["n_texts"] else -np.inf)
             pairs = _build_dictionaries(sample, max_documents // figures["n_texts"], dictionary_bytes)
+            data = F.col("data")
             unseen = [
-                sample.where(f"fold <> {fold}").select(_advantage([pairs[fold]], F.col("data")), "label")
+                sample.where(f"fold = {fold}").select(_bytes_saved([pairs[fold]], data), F.length(data), "label")
                 for fold in _FOLDS
             ]
-            advantages, outcomes = np.array(sorted(reduce(DataFrame.union, unseen).collect())).T
-        return cls(pairs, *_platt_scaling(advantages, outcomes))
+            saved, n_bytes, outcomes = np.array(sorted(reduce(DataFrame.union, unseen).collect())).T
+        usual = float(np.median(saved / np.maximum(n_bytes, 1)))
+        return cls(pairs, usual, *_platt_scaling(_advantage(saved, n_bytes, usual), outcomes))
 
     def score(self) -> Column:
-        """The probability that the whole of ``text`` is good. A null or empty text has no advantage either way."""
-        advantage = _advantage(self.pairs, text_bytes()) if self.pairs else F.lit(0.0)
-        return 1 / (1 + F.exp(-(advantage * self.slope + self.intercept)))
+        """The probability that the whole of ``text`` is good. It is 0 for a null, empty or blank text."""
+        saved = _bytes_saved(self.pairs, text_bytes()) if self.pairs else F.lit(0.0)
+        log_odds = _advantage(saved, F.octet_length("text"), self.usual) * self.slope + self.intercept
+        return F.when(F.col("text").rlike(r"\S"), 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
 
     def keep_good(self, documents: DataFrame, threshold: float = 0.7) -> DataFrame:
         """The rows, with all their columns, that score at least ``threshold``. Each row is judged by its text alone."""
         return documents.where(self.score() >= threshold)
 
 
-def _advantage(pairs: Sequence[Dictionaries], data: Column) -> Column:
+def _advantage[Numbers: (Column, np.ndarray)](saved: Numbers, n_bytes: Numbers, usual: float) -> Numbers:
+    return (saved + _USUAL_BYTES * usual) / (n_bytes + _USUAL_BYTES)
+
+
+def _bytes_saved(pairs: Sequence[Dictionaries], data: Column) -> Column:
+    """How much smaller the good dictionary makes ``data`` than the bad one, averaged over the pairs."""
+
     @F.arrow_udf("double")
-    def advantage(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def bytes_saved(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compressors = [(sign, _compressor(dictionary)) for pair in pairs for sign, dictionary in zip((1, -1), pair)]
         for batch in batches:
             texts, saved = objects(batch), 0
             # One dictionary at a time, so that its tables stay in the processor's cache.
             for sign, compressor in compressors:
                 saved += sign * np.array([sum(map(len, map(compressor.compress, _blocks(text)))) for text in texts])
-            yield pa.array(saved / len(pairs) / [max(len(text), 1) for text in texts], pa.float64())
+            yield pa.array(saved / len(pairs), pa.float64())
 
-    return advantage(data)
+    return bytes_saved(data)
 
 
 def _blocks(text: bytes) -> list[bytes]:
@@ -105,8 +122,8 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=_LEVEL, dict_data=prepared, write_dict_id=False, write_content_size=False)
 
 
-def _build_dictionaries(sample: DataFrame, blocks_per_text: int, size: int) -> list[Dictionaries]:
-    """A pair per fold, from a few random blocks of each text: a kilobyte for each document that the sample may hold.
+def _build_dictionaries(sample: DataFrame, blocks_per_text: int, max_bytes: int) -> list[Dictionaries]:
+    """Per fold, a pair from random blocks of the other folds' texts: a kilobyte per document that the sample may hold.
 
     Lines that several texts share are left out. Such boilerplate comes with either label, and whichever dictionary
     happened to hold it would win every short text that has it too.
@@ -114,17 +131,22 @@ def _build_dictionaries(sample: DataFrame, blocks_per_text: int, size: int) -> l
     draw = partial(_draw_blocks, count=blocks_per_text)
     drawn = sorted(sample.mapInArrow(draw, "fold LONG, label DOUBLE, seed LONG, blocks ARRAY<BINARY>").collect())
     texts_with = Counter(line for row in drawn for line in set(b"\n".join(row.blocks).split(b"\n")))
-
-    def dictionary(fold: int, label: int) -> bytes:
-        blocks = (bytes(block) for row in drawn if (row.fold, row.label) == (fold, label) for block in row.blocks)
+    material = {(fold, label): [] for fold in _FOLDS for label in (0, 1)}
+    for fold, label, _, blocks in drawn:
         own = [b"\n".join(line for line in block.split(b"\n") if texts_with[line] == 1) for block in blocks]
-        try:
-            return zstandard.train_dictionary(size, own, k=256, d=6, level=_LEVEL).as_bytes()
-        except zstandard.ZstdError:
-            # Too little text to choose from: all of it serves as the dictionary.
-            return b" ".join(own)[-size:]
+        for other in set(_FOLDS) - {fold}:
+            material[other, label] += own
+    scarcest = min(sum(map(len, blocks)) for blocks in material.values())
+    size = min(max(scarcest // _TEXT_PER_DICTIONARY_BYTE, _SMALLEST_DICTIONARY), max_bytes)
+    return [Dictionaries(_dictionary(material[fold, 0], size), _dictionary(material[fold, 1], size)) for fold in _FOLDS]
+
 
-    return [Dictionaries(dictionary(fold, 0), dictionary(fold, 1)) for fold in _FOLDS]
+def _dictionary(blocks: list[bytes], size: int) -> bytes:
+    try:
+        return zstandard.train_dictionary(size, blocks, k=256, d=6, level=_LEVEL).as_bytes()
+    except zstandard.ZstdError:
+        # Too little text to choose from: all of it serves as the dictionary.
+        return b" ".join(blocks)[-size:]
 
 
 def _draw_blocks(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
@@ -139,7 +161,11 @@ def _draw_blocks(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.R
 
 
 def _platt_scaling(advantages: np.ndarray, outcomes: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Newton's method with step halving, on Platt's softened targets."""
+    """Slope and intercept by Newton's method with step halving, on Platt's softened targets.
+
+    Those targets would let very clear cases flatten the curve, so no advantage counts beyond either label's median.
+    """
+    advantages = advantages.clip(*sorted(np.median(advantages[outcomes == label]) for label in (0, 1)))
     n_good, spread = outcomes.sum(), advantages.std() or 1.0
     targets = np.where(outcomes == 1, (n_good + 1) / (n_good + 2), 1 / (len(outcomes) - n_good + 2))
     design = np.column_stack([advantages / spread, np.ones(len(outcomes))])

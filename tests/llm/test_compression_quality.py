@@ -41,10 +41,10 @@ def test_the_whole_text_counts(spark, classifier):
     assert bad_tail < 0.3 < 0.7 < good_tail
 
 
-def test_null_and_empty_texts_share_one_score(spark, classifier):
-    null, empty, tiny = scores(spark, classifier, [None, "", "é"])
-    assert null == empty
-    assert 0 <= min(null, tiny) <= max(null, tiny) <= 1
+def test_blank_texts_score_zero_and_tiny_ones_like_the_usual_text(spark, classifier):
+    *blank, tiny = scores(spark, classifier, [None, "", " \n", "é"])
+    assert blank == [0] * 3
+    assert 0.7 <= tiny <= 1
 
 
 def test_filtering_keeps_rows_whole(spark, classifier):
@@ -56,9 +56,9 @@ def test_filtering_keeps_rows_whole(spark, classifier):
 
 
 @pytest.mark.parametrize(("known", "expected"), [([], 1), ([(1, 1)], 1), ([(1, 0)], 0)])
-def test_without_both_labels_every_text_scores_alike(spark, known, expected):
+def test_without_both_labels_the_score_is_constant(spark, known, expected):
     fitted = CompressionClassifier.fit(documents(spark, [(1, "a")][: len(known)]), labels(spark, known))
-    assert scores(spark, fitted, ["a", None]) == [expected] * 2
+    assert scores(spark, fitted, ["a", None]) == [expected, 0]
 
 
 def test_two_examples_are_enough_to_give_scores(spark):

@@ -45,7 +45,7 @@ def test_each_stage_removes_its_planted_case_and_clean_documents_stay(spark, tmp
         packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
 
     filtered, without_lines, without_copies, without_passages = texts
-    assert planted.keys() <= filtered.keys() and not filtered.keys() & range(200, 280)
+    assert planted.keys() <= filtered.keys() and not filtered.keys() & {*range(200, 280), 400, 401}
     assert not {300, None} & without_lines.keys() and without_lines[301] == planted[301].splitlines()[0]
     assert 302 in without_lines.keys() - without_copies.keys()
     assert without_copies[303] == planted[303] and without_passages[303] == planted[303].replace(passage, "")

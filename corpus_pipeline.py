@@ -18,7 +18,7 @@ from pumpwatch.sources.tables import table_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the compression classifier rejects. A null text is judged as an empty one."""
+    """Drop the rows that the compression classifier rejects, null and blank texts among them."""
     return queries.fit_quality_classifier(docs, sf_dir).keep_good(docs, queries.QUALITY_THRESHOLD)
 
 

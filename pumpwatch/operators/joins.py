@@ -63,7 +63,7 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join that deals a frequent key's facts to several pieces, and copies its lookup rows to each.
 
-    ``key_counts`` has the keys and their ``n_rows`` among the facts; without it, they are counted here.
+    ``key_counts``, which is read at once, has the keys and their ``n_rows`` among the facts; else they are counted.
     A row's piece follows from its values and its input partition. The values split a key that lies in one
     partition, the partition splits identical rows, and both are the same when a lost task runs again.
     """

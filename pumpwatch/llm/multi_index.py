@@ -140,7 +140,7 @@ class MultiIndex:
         meetings = entries.groupBy("shard", "block").cogroup(visits.drop("n_blocks").groupBy("shard", "block"))
         return _top(meetings.applyInArrow(rerank, _FOUND), k).select("query_id", "rank", "vec_id", "score")
 
-    def entries_for_recall(self, queries: DataFrame, k: int = 10, recall: float = 0.98, audit_size: int = 128) -> int:
+    def entries_for_recall(self, queries: DataFrame, k: int = 10, recall: float = 0.99, audit_size: int = 128) -> int:
         """How many entries a search must see to find this share of the true neighbours.
 
         It is measured by brute force for at most ``audit_size`` of the queries and as many indexed vectors.

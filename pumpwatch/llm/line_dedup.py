@@ -22,6 +22,7 @@ from pumpwatch.llm.workspace import Workspace
 from pumpwatch.operators.joins import Lookup, lookup_join, salted_join
 
 _PLACE = "struct(doc, variant, line_no)"
+_DIGESTS = ["digest", "second_digest"]
 _SPACED = r"replace(replace(text, '\t', ' '), '\r', ' ')"
 _WORDS = "array_remove(split(line, ' '), '')"
 
@@ -33,7 +34,10 @@ _CLASS_SHIFT = 25
 _LARGE_SET = 72
 
 # Smaller families give so few pairs that the join may as well list them.
-_SMALLEST_FAMILY = 8
+_SMALLEST_FAMILY = 4
+
+# In a family of this size, a single line that is left over costs the join many pairs.
+_LARGE_FAMILY = 256
 
 
 def remove_similar_lines(
@@ -104,10 +108,11 @@ def _matches(work: Workspace, documents: DataFrame, threshold: float, rarity_bit
     ratio = Fraction(threshold).limit_denominator(10**6)
     texts = documents.select(*key_columns(), "text")
 
-    lines = work.store(_signatures(texts, _frequency_classes(work, texts, rarity_bits), rarity_bits, ratio))
+    lines = work.store(_hashed_lines(texts), dictionaries=False)
+    signed = _signatures(lines, _frequency_classes(work, lines, rarity_bits), rarity_bits, ratio)
     first = named(place=f"min({_PLACE})", n_rows="count(*)")
-    sets = lines.groupBy("digest", "bits", "half_bits", "size", "prefix").agg(*first)
-    sets = work.store(sets.withColumn("number", F.monotonically_increasing_id()))
+    sets = signed.groupBy(*_DIGESTS, "bits", "half_bits", "size", "prefix").agg(*first)
+    sets = work.store(sets.withColumn("number", F.monotonically_increasing_id()), dictionaries=False)
     copies = work.store(_copies(lines, sets))
     work.release(lines)
 
@@ -120,14 +125,22 @@ def _matches(work: Workspace, documents: DataFrame, threshold: float, rarity_bit
     return copies.unionByName(followers).unionByName(others)
 
 
-def _frequency_classes(work: Workspace, texts: DataFrame, bits: int) -> Column:
-    """A constant array with, per hash bucket, the logarithm of the number of words in the whole corpus that it gets.
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """Per line with words: its place, the 64-bit ``hashes`` of its distinct words, and two digests of those."""
+    lines = texts.selectExpr(*KEY, rf"posexplode(split({_SPACED}, '\n')) AS (line_no, line)").where("trim(line) <> ''")
+    hashes = "array_remove(array_distinct(transform(split(line, ' '), word -> xxhash64(word))), xxhash64(''))"
+    hashed = lines.select(*KEY, "line_no", *named(hashes=hashes))
+    return hashed.select("*", *named(digest="xxhash64(hashes)", second_digest="hash(hashes)"))
+
+
+def _frequency_classes(work: Workspace, lines: DataFrame, bits: int) -> Column:
+    """A constant array with, per hash bucket, the logarithm of how often its words occur in all the lines.
 
     Any fixed order of words keeps the join exact, so buckets may stand in for words, and the array's size does not
     depend on the vocabulary.
     """
-    words = texts.selectExpr(rf"explode(split(replace({_SPACED}, '\n', ' '), ' ')) AS word")
-    counts = words.groupBy(F.expr(f"int(xxhash64(word) & {2**bits - 1}) AS bucket")).count()
+    words = lines.selectExpr("explode_outer(hashes) AS word")
+    counts = words.groupBy(F.expr(f"int(word & {2**bits - 1}) AS bucket")).count()
     placed = f"shiftleft(least(floor({_CLASSES_PER_DOUBLING} * log2(count)), {_TOP_CLASS}), 8 * (bucket % 8))"
     eights = work.store(counts.groupBy(F.expr("bucket DIV 8 AS slot")).agg(*named(classes=f"sum({placed})")))
     table = bytearray(max(2**bits, 8))
@@ -136,24 +149,19 @@ def _frequency_classes(work: Workspace, texts: DataFrame, bits: int) -> Column:
     return F.split(F.lit(",".join(map(str, table))), ",").cast("array<bigint>")
 
 
-def _signatures(texts: DataFrame, classes: Column, rarity_bits: int, ratio: Fraction) -> DataFrame:
-    """Per line with words: its place, its size, a digest, the codes of its rarest words, and parity bitmaps.
+def _signatures(lines: DataFrame, classes: Column, rarity_bits: int, ratio: Fraction) -> DataFrame:
+    """Replace the hashes of each line by its size, the codes of its rarest words, and parity bitmaps.
 
     Words that share a code only add candidates. Every word flips one of the 64 ``bits``. That says little about a
     large set, so half of its words also flip one of the ``half_bits``, and the two act as one wider bitmap.
     """
 
     def code(word_hash: Column) -> Column:
-        frequency = F.coalesce(classes[word_hash.bitwiseAND(2**rarity_bits - 1)], F.lit(0))
-        return F.shiftleft(frequency, _CLASS_SHIFT).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _CLASS_SHIFT))
+        frequency = F.shiftleft(classes[word_hash.bitwiseAND(2**rarity_bits - 1)], _CLASS_SHIFT)
+        # No code is null. Spark sorts an array far faster when its type says so.
+        return F.coalesce(frequency.bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _CLASS_SHIFT)), F.lit(0))
 
-    # Spark interprets everything beneath a lambda function. Each step here is used twice by the next, which
-    # keeps the steps apart and so has the removal of repeats and the sorting compiled.
-    line = [*KEY, "line_no"]
-    lines = texts.selectExpr(*KEY, rf"posexplode(split({_SPACED}, '\n')) AS (line_no, line)").where("trim(line) <> ''")
-    hashes = "array_remove(array_distinct(transform(split(line, ' '), word -> xxhash64(word))), xxhash64(''))"
-    codes = F.sort_array(F.transform("hashes", code)).cast("array<int>").alias("codes")
-    coded = lines.select(*line, *named(hashes=hashes)).select(*line, codes, *named(digest="xxhash64(hashes)"))
+    coded = lines.withColumn("codes", F.sort_array(F.transform("hashes", code)).cast("array<int>"))
     parity = "aggregate(codes, 0L, (bitmap, code) -> bitmap ^ shiftleft({}, code))".format
     may_differ = f"size(codes) * {ratio.denominator - ratio.numerator}L DIV {ratio.denominator}"
     summary = named(
@@ -162,25 +170,31 @@ def _signatures(texts: DataFrame, classes: Column, rarity_bits: int, ratio: Frac
         bits=parity("1L"),
         half_bits=f"CASE WHEN size(codes) > {_LARGE_SET} THEN {parity('bigint(getbit(code, 6))')} END",
     )
-    return coded.select(*line, "digest", *summary)
+    return coded.select(*KEY, "line_no", *_DIGESTS, *summary)
 
 
 def _copies(lines: DataFrame, sets: DataFrame) -> DataFrame:
-    """The lines whose very words came earlier, in that order. They are recognized by digest and bitmap together."""
-    identity = ["digest", "bits"]
-    repeated = sets.where("n_rows > 1").selectExpr(*identity, "place AS earlier", "n_rows")
-    listed = salted_join(lines.select(*identity, *KEY, "line_no"), repeated, identity, key_counts=repeated)
+    """The lines whose very words came earlier, in that order."""
+    repeated = sets.where("n_rows > 1").selectExpr(*_DIGESTS, "place AS earlier", "n_rows")
+    listed = salted_join(lines.select(*_DIGESTS, *KEY, "line_no"), repeated, _DIGESTS, key_counts=repeated)
     return listed.selectExpr(f"{_PLACE} AS place", "earlier", "1D AS similarity").where("place <> earlier")
 
 
 def _family_candidates(work: Workspace, sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """Pair each line with the first line whose prefix ends in the same two words, as near copies tend to do."""
-    members = sets.selectExpr("xxhash64(slice(reverse(prefix), 1, 2)) AS family", "place", "size", "bits", "half_bits")
-    first = named(first="min(struct(place, size, bits, half_bits))", n_rows="count(*)")
-    families = work.store(members.groupBy("family").agg(*first).where(f"n_rows >= {_SMALLEST_FAMILY}"))
-    pairs = salted_join(members, families, ["family"], key_counts=families).alias("line")
+    """Pair a line with the first line that has two of its prefix words in a row, as its near copies tend to have.
+
+    The last two words are tried for every line, and all others for lines whose words are common enough.
+    """
+    starts = f"IF({_may_have_large_family()}, sequence(0, size(prefix) - 1), array(size(prefix) - 2))"
+    line = ["place", "size", "bits", "half_bits"]
+    members = sets.selectExpr(*line, "prefix", f"explode({starts}) AS start").where("start + 1 < size(prefix)")
+    members = members.selectExpr(*line, "xxhash64(get(prefix, start), prefix[start + 1]) AS family")
+    sizes = work.store(members.groupBy("family").agg(*named(n_rows="count(*)")).where(f"n_rows >= {_SMALLEST_FAMILY}"))
+    members = work.store(salted_join(members, sizes, ["family"], "left_semi", key_counts=sizes))
+    firsts = members.groupBy("family").agg(*named(first=f"min(struct({', '.join(line)}))"))
+    pairs = salted_join(members, firsts, ["family"], key_counts=sizes).alias("line")
     likely = pairs.where(f"place <> first.place AND {_bitmaps_allow('line', 'first', ratio)}")
-    return likely.selectExpr("place", "first.place AS earlier")
+    return likely.groupBy("place").agg(*named(earlier="min(struct(bit_count(bits ^ first.bits), first.place)).place"))
 
 
 def _prefix_candidates(sets: DataFrame, ratio: Fraction, tile_size: int) -> DataFrame:
@@ -189,14 +203,13 @@ def _prefix_candidates(sets: DataFrame, ratio: Fraction, tile_size: int) -> Data
     The larger set of a pair probes with its whole prefix; the smaller is indexed by a shorter one. ``rest`` counts
     the words from an entry to the end of its set, and so bounds the overlap of sets that first agree there.
     """
-    line = ["number", "place.doc", "size", "bits", "half_bits", "is_open"]
+    line = ["number", f"IF({_may_have_large_family()}, place.doc, NULL) AS doc", "size", "bits", "half_bits", "is_open"]
     entries = sets.selectExpr(*line, "posexplode(prefix) AS (rank, code)")
     entries = entries.withColumn("rest", F.expr("size - rank")).drop("rank")
     index = entries.where(_overlap_suffices("rest", "2 * size", ratio))
 
-    frequent = math.floor(_CLASSES_PER_DOUBLING * math.log2(tile_size)) << _CLASS_SHIFT
-    n_tiles = named(n_tiles=f"int(ceil(count(*) / {tile_size}))")
-    crowded = Lookup.measure(index.where(f"code >= {frequent}").groupBy("code").agg(*n_tiles).where("n_tiles > 1"))
+    frequent = index.where(f"code >= {_least_code(tile_size)}").groupBy("code")
+    crowded = Lookup.measure(frequent.agg(*named(n_tiles=f"int(ceil(count(*) / {tile_size}))")).where("n_tiles > 1"))
 
     def tiled(rows: DataFrame, tile: str) -> DataFrame:
         rows = lookup_join(rows, crowded, ["code"], "left").withColumn("tile", F.expr(tile))
@@ -210,7 +223,7 @@ def _prefix_candidates(sets: DataFrame, ratio: Fraction, tile_size: int) -> Data
         _bitmaps_allow("x", "y", ratio),
     ]
     once = "(y.size < x.size OR y.number < x.number)"
-    needed = "(x.is_open AND x.doc >= y.doc OR y.is_open AND y.doc >= x.doc)"
+    needed = "(x.is_open AND (x.doc < y.doc) IS NOT TRUE OR y.is_open AND (y.doc < x.doc) IS NOT TRUE)"
     pairs = probes.join(index.hint("merge"), F.expr(" AND ".join(["x.code = y.code", *filters, once, needed])))
     return pairs.selectExpr("x.number", "y.number AS other").distinct()
 
@@ -241,6 +254,15 @@ def _verified(work: Workspace, texts: DataFrame, candidates: DataFrame, ratio: F
     return work.store(similar.selectExpr("place", "earlier", "overlap / (total - overlap) AS similarity"))
 
 
+def _may_have_large_family() -> str:
+    return f"prefix[size(prefix) DIV 2] >= {_least_code(_LARGE_FAMILY)}"
+
+
+def _least_code(count: int) -> int:
+    """No word that occurs in ``count`` lines or more has a lower code."""
+    return math.floor(_CLASSES_PER_DOUBLING * math.log2(count)) << _CLASS_SHIFT
+
+
 def _overlap_suffices(overlap: str, total_size: str, ratio: Fraction) -> str:
     """SQL, in whole numbers: two sets of this total size and overlap reach the Jaccard similarity ``ratio``."""
     return f"{ratio.numerator + ratio.denominator}L * ({overlap}) >= {ratio.numerator}L * ({total_size})"

@@ -29,11 +29,11 @@ class Workspace:
     def __exit__(self, *_) -> None:
         self.release(*self._paths)
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once, and return the table that holds them."""
+    def store(self, rows: DataFrame, dictionaries: bool = True, codec: str | None = None) -> DataFrame:
+        """Compute ``rows`` once, and return their table. One of mostly hashes is faster without ``dictionaries``."""
         path = scratch_folder(self._spark, self._purpose)
         with _shuffle_files_freed(self._spark):
-            rows.write.parquet(path)
+            rows.write.option("parquet.enable.dictionary", dictionaries).parquet(path, compression=codec)
         table = self._spark.read.schema(rows.schema).parquet(path)
         self._paths[table] = path
         return table

@@ -67,9 +67,9 @@ def test_a_match_counts_at_the_threshold_and_even_if_it_is_removed_itself(spark)
 def test_a_large_family_gives_few_pairs_and_no_step_runs_python(spark, monkeypatch):
     store, sizes, plans = Workspace.store, [], []
 
-    def watched(work, rows):
+    def watched(work, rows, **options):
         plans.append(rows._jdf.queryExecution().executedPlan().toString())
-        sizes.append((table := store(work, rows)).count())
+        sizes.append((table := store(work, rows, **options)).count())
         return table
 
     monkeypatch.setattr(Workspace, "store", watched)

@@ -4,7 +4,7 @@ Fingerprints within ``d`` bits of each other have the same byte at ``8 - d`` pos
 fingerprints under each (position, byte); a pair's tally is the number of lists that it shares; pairs that reach
 ``8 - d`` are verified bit by bit.
 
-There are only 2,048 such lists, so the index is sharded by the bytes at the first few positions where a pair
+There are only 2,048 such lists, so the index is sharded by the bytes at the first three positions where a pair
 agrees. A crowded shard is divided by the next position of agreement until it is small. Every close pair lies
 together in some shard, so no link is lost, and the work per fingerprint does not grow with the corpus.
 """
@@ -27,6 +27,10 @@ from pumpwatch.llm.workspace import Workspace
 from pumpwatch.operators.joins import salted_join
 
 _BYTES = 8
+
+# Shards of fewer bytes would be crowded in any large corpus, so they are not even counted.
+_FIRST_DEPTH = 3
+
 _SHINGLES_AT_ONCE = 2**15
 _TALLIES_AT_ONCE = 2**20
 _BLOCK_ROWS = 4096
@@ -91,7 +95,9 @@ def close_fingerprints(work: Workspace, fingerprints: DataFrame, max_distance: i
     deepest = _BYTES - max_distance - 1
     crowded, settled = fingerprints.selectExpr("node", "0L AS mask", "0 AS next_position"), []
     for depth in range(1, deepest + 1):
-        entries = _divide(crowded, last_position=depth - 1 + max_distance)
+        entries = crowded = _divide(crowded, last_position=depth - 1 + max_distance)
+        if depth < min(_FIRST_DEPTH, deepest):
+            continue
         sizes = entries.groupBy("shard").agg(*named(n_rows="count(*)")).where("n_rows > 1")
         sizes, figures = work.store_with(sizes, largest="coalesce(max(n_rows), 0)")
         entries = work.store(salted_join(entries, sizes, ["shard"], key_counts=sizes))

@@ -107,8 +107,8 @@ def retract_superseded_loads(lake: Lake) -> DataFrame:
     silver, load = Silver(lake.read), list(LINEAGE_COLUMNS)
     bronze = silver.raw("weekly_prices")
     resolved = silver.municipalities.resolve(staging.typed_prices(bronze, silver.states, carry=["_ingested_at"]))
-    verdicts = materialize(loads.superseded_loads(bronze, resolved))
-    lake.table(RETRACTED_LOADS).replace(verdicts.where("retracted").select(load))
+    judged = materialize(loads.superseded_loads(bronze, resolved))
+    lake.table(RETRACTED_LOADS).replace(judged.where("retracted").select(load))
     build_warehouse(lake)
     remaining = published_prices(lake).groupBy(load).agg(*named(resolved_after="count(codigo_ibge)"))
-    return verdicts.join(remaining, load, "left").fillna(0, "resolved_after")
+    return judged.join(remaining, load, "left").fillna(0, "resolved_after")

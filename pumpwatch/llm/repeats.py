@@ -9,6 +9,7 @@ suffix array once, and an anchor with too many different excerpts is divided by
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -45,10 +46,9 @@ def remove_repeats(
     task, does not affect the result.
     """
     with Workspace(documents.sparkSession, "repeats") as work:
-        excerpts, distinct, members = _repeats(work, documents, min_length, anchor_size)
-        spans = _later_occurrences(excerpts, distinct, members)
+        found = _Search(work, Winnowing(min_length), anchor_size, nested=False).occurrences(documents)
         packed = named(spans="collect_set(shiftleft(start, 32) | length)")
-        removals = work.keep(work.store(spans.groupBy(*KEY).agg(*packed)))
+        removals = work.keep(work.store(found.where(f"{_PLACE} <> origin").groupBy(*KEY).agg(*packed)))
 
     @F.arrow_udf("kept BINARY, removed_spans ARRAY<STRUCT<start: LONG, length: LONG>>")
     def cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -68,79 +68,87 @@ def repeat_groups(documents: DataFrame, min_length: int = 100, anchor_size: int
     ``remove_repeats``.
     """
     with Workspace(documents.sparkSession, "repeats") as work:
-        excerpts, distinct, members = _repeats(work, documents, min_length, anchor_size)
-        found = salted_join(excerpts.select("digest", *KEY, "start"), members, ["digest"], key_counts=distinct)
-        found = work.keep(work.store(found.selectExpr("origin", "length", *KEY, "start + offset AS start").distinct()))
+        found = _Search(work, Winnowing(min_length), anchor_size, nested=True).occurrences(documents)
+        found = work.keep(work.store(found.distinct()))
     origin = [id_of("origin.doc").alias("origin_doc_id"), F.col("origin.start").alias("origin_start")]
     return found.select(*origin, "length", id_of("doc").alias("doc_id"), "start")
 
 
-def _repeats(work: Workspace, documents: DataFrame, min_length: int, anchor_size: int) -> tuple[DataFrame, ...]:
-    """The excerpts that may hold repeats, the distinct ones among them, and the repeats that each of those holds."""
-    if min_length < 1 or anchor_size < 1:
-        raise ValueError("min_length and anchor_size must be positive.")
-    winnowing = Winnowing(min_length)
-    excerpts = winnowing.shared_excerpts(work, documents)
-    distinct = work.store(_distinct(excerpts.selectExpr("*", f"{_PLACE} AS first", "false AS recurs")))
-    return excerpts, distinct, work.store(_members(work, winnowing, distinct, winnowing.n_leads, anchor_size))
-
-
-def _distinct(excerpts: DataFrame) -> DataFrame:
-    """One row per digest, with its ``first`` place and whether it ``recurs`` in another."""
-    summary = named(
-        data="max(data)", first="min(first)", recurs="bool_or(recurs) OR min(first) <> max(first)", n_rows="count(*)"
-    )
-    return excerpts.groupBy("digest", "anchor", "lead").agg(*summary)
-
-
-def _members(work: Workspace, winnowing: Winnowing, distinct: DataFrame, n_leads: int, anchor_size: int) -> DataFrame:
-    """Where the repeats lie in the distinct excerpts, and where each repeat first occurs in the corpus."""
-    sizes = distinct.groupBy("anchor").count()
-    crowded, figures = Lookup.measure_with(sizes.where(f"count > {anchor_size}").select("anchor"), n_rows="count(*)")
-    if n_leads == 1 or not figures["n_rows"]:
-        return _scanned(distinct, winnowing.window)
-
-    parts, n_leads = winnowing.split(lookup_join(distinct, crowded, ["anchor"], "left_semi"), n_leads)
-    parts = work.store(parts)
-    distinct_parts = work.store(_distinct(parts))
-    in_parts = _members(work, winnowing, distinct_parts, n_leads, anchor_size)
-    parents = parts.select("digest", "parent", "shift", "first.*")
-    in_parents = salted_join(parents, in_parts, ["digest"], key_counts=distinct_parts)
-    roomy = _scanned(lookup_join(distinct, crowded, ["anchor"], "left_anti"), winnowing.window)
-    return roomy.union(in_parents.selectExpr("parent", "offset + shift", "length", "origin"))
-
+@dataclass(frozen=True)
+class _Search:
+    """The search for repeats. Without ``nested``, it skips occurrences that would not change what is removed."""
 
-def _scanned(distinct: DataFrame, min_length: int) -> DataFrame:
-    blocks = distinct.select("anchor", "digest", "data", "recurs", "first.*").repartition("anchor")
-    return blocks.sortWithinPartitions("anchor").mapInArrow(partial(_scan, min_length=min_length), _MEMBERS)
+    work: Workspace
+    winnowing: Winnowing
+    anchor_size: int
+    nested: bool
 
-
-def _scan(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
+    def occurrences(self, documents: DataFrame) -> DataFrame:
+        """Every place (``doc``, ``variant``, ``start``) of a repeat, with its ``length`` and its first, ``origin``."""
+        if self.winnowing.window < 1 or self.anchor_size < 1:
+            raise ValueError("min_length and anchor_size must be positive.")
+        excerpts = self.winnowing.shared_excerpts(self.work, documents)
+        distinct = self._distinct(excerpts.selectExpr("*", f"{_PLACE} AS first", "false AS recurs"))
+        members = self.work.store(self._members(distinct, self.winnowing.n_leads))
+        found = salted_join(excerpts.select("digest", *KEY, "start"), members, ["digest"], key_counts=distinct)
+        self.work.release(distinct)
+        return found.selectExpr("origin", "length", *KEY, "start + offset AS start")
+
+    def _distinct(self, excerpts: DataFrame) -> DataFrame:
+        """One row per digest, with its ``first`` place and whether it ``recurs`` in another."""
+        recurs = "bool_or(recurs) OR min(first) <> max(first)"
+        summary = named(data="max(data)", first="min(first)", recurs=recurs, n_rows="count(*)")
+        return self.work.store(excerpts.groupBy("digest", "anchor", "lead").agg(*summary))
+
+    def _members(self, distinct: DataFrame, n_leads: int) -> DataFrame:
+        """Where the repeats lie in the distinct excerpts, and where each repeat first occurs in the corpus."""
+        sizes = distinct.groupBy("anchor").count().where(f"count > {self.anchor_size}")
+        crowded, figures = Lookup.measure_with(sizes.select("anchor"), n_rows="count(*)")
+        if n_leads == 1 or not figures["n_rows"]:
+            return self._scanned(distinct)
+
+        parts, n_leads = self.winnowing.split(lookup_join(distinct, crowded, ["anchor"], "left_semi"), n_leads)
+        parts = self.work.store(parts)
+        distinct_parts, parents = self._distinct(parts), parts.select("digest", "parent", "shift", "first.*")
+        in_parts = self._members(distinct_parts, n_leads).withColumnRenamed("offset", "offset_in_part")
+        inherited = salted_join(parents, in_parts, ["digest"], key_counts=distinct_parts)
+        roomy = self._scanned(lookup_join(distinct, crowded, ["anchor"], "left_anti"))
+        return roomy.union(inherited.selectExpr("parent", "offset_in_part + shift", "length", "origin"))
+
+    def _scanned(self, distinct: DataFrame) -> DataFrame:
+        blocks = distinct.select("anchor", "digest", "data", "recurs", "first.*").repartition("anchor")
+        scan = partial(_scan, min_length=self.winnowing.window, nested=self.nested)
+        return blocks.sortWithinPartitions("anchor").mapInArrow(scan, _MEMBERS)
+
+
+def _scan(batches: Iterator[pa.RecordBatch], min_length: int, nested: bool) -> Iterator[pa.RecordBatch]:
     for block in whole_groups(batches, "anchor", _BLOCK_EXCERPTS):
         data, offsets = flat_bytes(block["data"])
         repeats = maximal_repeats(data, np.diff(offsets), np.asarray(block["recurs"]), min_length)
         doc, variant, start = (block[name].to_numpy()[repeats.excerpt] for name in (*KEY, "start"))
         start, group = start + repeats.offset, np.repeat(np.arange(len(repeats.length)), repeats.n_members)
         origin = np.lexsort((start, variant, doc, group))[offsets_of(repeats.n_members)[group]]
-        yield pa.record_batch(
+        length = repeats.length[group]
+        members = pa.record_batch(
             {
                 "digest": block["digest"].take(repeats.excerpt),
                 "offset": repeats.offset,
-                "length": repeats.length[group],
+                "length": length,
                 "origin": pa.StructArray.from_arrays([doc[origin], variant[origin], start[origin]], [*KEY, "start"]),
             }
         )
-
-
-def _later_occurrences(excerpts: DataFrame, distinct: DataFrame, members: DataFrame) -> DataFrame:
-    """Spans that cover all occurrences of the repeats but their first.
-
-    A later copy of an excerpt is one such occurrence as a whole, so the repeats inside it need not be listed.
-    """
-    span, recurring = [*KEY, "start", "length"], distinct.where("recurs").select("digest", "first", "n_rows")
-    copies = salted_join(excerpts.select("digest", *span), recurring, ["digest"], key_counts=recurring)
-    inside = members.join(distinct.select("digest", "first.*"), "digest").withColumn("start", F.expr("start + offset"))
-    return copies.where(f"{_PLACE} <> first").select(span).union(inside.where(f"{_PLACE} <> origin").select(span))
+        if not nested:
+            # Other copies of an excerpt need it whole; its first copy needs the outermost later occurrences in it.
+            needed, later = length == np.diff(offsets)[repeats.excerpt], np.flatnonzero(origin != np.arange(len(group)))
+            needed[later[_outermost((offsets[repeats.excerpt] + repeats.offset)[later], length[later])]] = True
+            members = members.filter(needed)
+        yield members
+
+
+def _outermost(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The indices of the spans that lie inside no other."""
+    order = np.lexsort((-lengths, starts))
+    return order[np.diff(np.maximum.accumulate((starts + lengths)[order]), prepend=0) > 0]
 
 
 def _cut_out(texts: pa.Array, packed_spans: pa.Array, whole_characters: bool) -> pa.Array:

@@ -58,7 +58,7 @@ class Winnowing:
         runs = work.store(wanted.groupBy(*KEY).agg(*named(runs="collect_set(run)")))
         work.release(anchors, shared)
         schema = "anchor LONG, digest BINARY, doc LONG, variant LONG, start LONG, length LONG, lead LONG, data BINARY"
-        excerpts = work.store(texts.join(runs.hint("merge"), KEY).mapInArrow(self._cut, schema))
+        excerpts = work.store(texts.join(runs.hint("merge"), KEY).mapInArrow(self._cut, schema), codec="zstd")
         work.release(runs)
         return excerpts
 

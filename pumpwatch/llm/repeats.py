@@ -98,7 +98,7 @@ class _Search:
         """One row per digest, with its ``first`` place and whether it ``recurs`` in another."""
         recurs = "bool_or(recurs) OR min(first) <> max(first)"
         summary = named(data="max(data)", first="min(first)", recurs=recurs, n_rows="count(*)")
-        return self.work.store(excerpts.groupBy("digest", "anchor", "lead").agg(*summary))
+        return self.work.store(excerpts.groupBy("digest", "anchor", "lead").agg(*summary), codec="zstd")
 
     def _members(self, distinct: DataFrame, n_leads: int) -> DataFrame:
         """Where the repeats lie in the distinct excerpts, and where each repeat first occurs in the corpus."""

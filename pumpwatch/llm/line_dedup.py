@@ -9,8 +9,7 @@ A line needs just one earlier match, so large families never give all their pair
 join, and lines that match the first line of their family are only looked up by others.
 """
 
-import math
-import struct
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -24,13 +23,8 @@ from pumpwatch.operators.joins import Lookup, lookup_join, salted_join
 _PLACE = "struct(doc, variant, line_no)"
 _DIGESTS = ["digest", "second_digest"]
 _SPACED = r"replace(replace(text, '\t', ' '), '\r', ' ')"
-_WORDS = "array_remove(split(line, ' '), '')"
-
-# A word's code has 31 bits: its frequency class, of which there are two per doubling, and then a part of its hash.
-_CLASSES_PER_DOUBLING = 2
-_TOP_CLASS = 63
-_CLASS_SHIFT = 25
 
+_CLASS_SHIFT = 27
 _LARGE_SET = 72
 
 # Smaller families give so few pairs that the join may as well list them.
@@ -108,20 +102,21 @@ def _matches(work: Workspace, documents: DataFrame, threshold: float, rarity_bit
     ratio = Fraction(threshold).limit_denominator(10**6)
     texts = documents.select(*key_columns(), "text")
 
-    lines = work.store(_hashed_lines(texts), dictionaries=False)
-    signed = _signatures(lines, _frequency_classes(work, lines, rarity_bits), rarity_bits, ratio)
+    lines = work.store(_hashed_lines(texts), dictionaries=False, codec="none")
+    rarity = _Rarity.count(work, lines, max(rarity_bits, 5))
+    signed = _signatures(lines, rarity, ratio)
     first = named(place=f"min({_PLACE})", n_rows="count(*)")
     sets = signed.groupBy(*_DIGESTS, "bits", "half_bits", "size", "prefix").agg(*first)
     sets = work.store(sets.withColumn("number", F.monotonically_increasing_id()), dictionaries=False)
     copies = work.store(_copies(lines, sets))
     work.release(lines)
 
-    followers = _verified(work, texts, _family_candidates(work, sets, ratio), ratio)
+    followers = _verified(work, texts, _family_candidates(work, sets, rarity, ratio), ratio)
     settled = Lookup.measure(followers.select("place", F.lit(True).alias("settled")))
     marked = lookup_join(sets, settled, ["place"], "left").withColumn("is_open", F.isnull("settled"))
     marked = marked if settled.fits_broadcast else work.store(marked)
-    pairs = work.store(_prefix_candidates(marked, ratio, tile_size))
-    others = _verified(work, texts, _placed(pairs, sets), ratio)
+    pairs = work.store(_prefix_candidates(marked, rarity, ratio, tile_size))
+    others = _verified(work, texts, _placed(work, pairs, sets), ratio)
     return copies.unionByName(followers).unionByName(others)
 
 
@@ -133,35 +128,54 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
     return hashed.select("*", *named(digest="xxhash64(hashes)", second_digest="hash(hashes)"))
 
 
-def _frequency_classes(work: Workspace, lines: DataFrame, bits: int) -> Column:
-    """A constant array with, per hash bucket, the logarithm of how often its words occur in all the lines.
+@dataclass(frozen=True)
+class _Rarity:
+    """The frequency class of every hash bucket of words, sixteen to a number in ``packed``.
 
-    Any fixed order of words keeps the join exact, so buckets may stand in for words, and the array's size does not
-    depend on the vocabulary.
+    Any fixed order of words keeps the join exact, so buckets may stand in for words, and the table's size does not
+    depend on the vocabulary. A class is the binary logarithm of a count, less ``lowest``, between 0 and 15.
     """
-    words = lines.selectExpr("explode_outer(hashes) AS word")
-    counts = words.groupBy(F.expr(f"int(word & {2**bits - 1}) AS bucket")).count()
-    placed = f"shiftleft(least(floor({_CLASSES_PER_DOUBLING} * log2(count)), {_TOP_CLASS}), 8 * (bucket % 8))"
-    eights = work.store(counts.groupBy(F.expr("bucket DIV 8 AS slot")).agg(*named(classes=f"sum({placed})")))
-    table = bytearray(max(2**bits, 8))
-    for slot, classes in eights.collect():
-        struct.pack_into("<q", table, 8 * slot, classes)
-    return F.split(F.lit(",".join(map(str, table))), ",").cast("array<bigint>")
 
+    packed: list[int]
+    lowest: int
+
+    @classmethod
+    def count(cls, work: Workspace, lines: DataFrame, bits: int) -> "_Rarity":
+        """Count the words of all the lines in ``2 ** bits`` buckets."""
+        bucket = f"int(shiftrightunsigned(word, {68 - bits}) * 16 + (word & 60) DIV 4) AS bucket"
+        counts = lines.selectExpr("explode_outer(hashes) AS word").groupBy(F.expr(bucket)).count()
+        levels = work.store(counts.selectExpr("bucket", "floor(log2(count)) AS level"))
+        lowest = int(levels.agg(F.percentile("level", 0.1)).first()[0] or 0)
+        placed = f"shiftleft(least(greatest(level - {lowest}, 0), 15), 60 - bucket % 16 * 4)"
+        found = dict(levels.groupBy(F.expr("bucket DIV 16")).agg(F.bit_or(F.expr(placed))).collect())
+        return cls([found.get(slot, 0) for slot in range(2**bits // 16)], lowest)
+
+    def code(self, word: Column) -> Column:
+        """A 31-bit code for a word's hash: its class in the top four bits, and hash bits below."""
+        table = F.split(F.lit(",".join(map(str, self.packed))), ",").cast("array<bigint>")
+        sixteen = table[F.shiftrightunsigned(word, 65 - len(self.packed).bit_length())]
+        class_on_top = F.call_function("shiftleft", sixteen, word.bitwiseAND(60).cast("int"))
+        code = F.shiftrightunsigned(class_on_top, 33).bitwiseXOR(word.bitwiseAND(2**_CLASS_SHIFT - 1))
+        # No code is null. Spark sorts an array far faster when its type says so.
+        return F.coalesce(code, F.lit(0))
+
+    def least_code(self, count: int) -> int:
+        """No word that occurs in ``count`` lines or more has a lower code."""
+        return min(max(count.bit_length() - 1 - self.lowest, 0), 15) << _CLASS_SHIFT
+
+    @property
+    def allows_large_family(self) -> str:
+        """SQL: the words in a line's ``prefix`` are common enough for it to have many near copies."""
+        return f"prefix[size(prefix) DIV 2] >= {self.least_code(_LARGE_FAMILY)}"
 
-def _signatures(lines: DataFrame, classes: Column, rarity_bits: int, ratio: Fraction) -> DataFrame:
+
+def _signatures(lines: DataFrame, rarity: _Rarity, ratio: Fraction) -> DataFrame:
     """Replace the hashes of each line by its size, the codes of its rarest words, and parity bitmaps.
 
     Words that share a code only add candidates. Every word flips one of the 64 ``bits``. That says little about a
     large set, so half of its words also flip one of the ``half_bits``, and the two act as one wider bitmap.
     """
-
-    def code(word_hash: Column) -> Column:
-        frequency = F.shiftleft(classes[word_hash.bitwiseAND(2**rarity_bits - 1)], _CLASS_SHIFT)
-        # No code is null. Spark sorts an array far faster when its type says so.
-        return F.coalesce(frequency.bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _CLASS_SHIFT)), F.lit(0))
-
-    coded = lines.withColumn("codes", F.sort_array(F.transform("hashes", code)).cast("array<int>"))
+    coded = lines.withColumn("codes", F.sort_array(F.transform("hashes", rarity.code)).cast("array<int>"))
     parity = "aggregate(codes, 0L, (bitmap, code) -> bitmap ^ shiftleft({}, code))".format
     may_differ = f"size(codes) * {ratio.denominator - ratio.numerator}L DIV {ratio.denominator}"
     summary = named(
@@ -180,12 +194,12 @@ def _copies(lines: DataFrame, sets: DataFrame) -> DataFrame:
     return listed.selectExpr(f"{_PLACE} AS place", "earlier", "1D AS similarity").where("place <> earlier")
 
 
-def _family_candidates(work: Workspace, sets: DataFrame, ratio: Fraction) -> DataFrame:
+def _family_candidates(work: Workspace, sets: DataFrame, rarity: _Rarity, ratio: Fraction) -> DataFrame:
     """Pair a line with the first line that has two of its prefix words in a row, as its near copies tend to have.
 
     The last two words are tried for every line, and all others for lines whose words are common enough.
     """
-    starts = f"IF({_may_have_large_family()}, sequence(0, size(prefix) - 1), array(size(prefix) - 2))"
+    starts = f"IF({rarity.allows_large_family}, sequence(0, size(prefix) - 1), array(size(prefix) - 2))"
     line = ["place", "size", "bits", "half_bits"]
     members = sets.selectExpr(*line, "prefix", f"explode({starts}) AS start").where("start + 1 < size(prefix)")
     members = members.selectExpr(*line, "xxhash64(get(prefix, start), prefix[start + 1]) AS family")
@@ -197,18 +211,20 @@ def _family_candidates(work: Workspace, sets: DataFrame, ratio: Fraction) -> Dat
     return likely.groupBy("place").agg(*named(earlier="min(struct(bit_count(bits ^ first.bits), first.place)).place"))
 
 
-def _prefix_candidates(sets: DataFrame, ratio: Fraction, tile_size: int) -> DataFrame:
+def _prefix_candidates(sets: DataFrame, rarity: _Rarity, ratio: Fraction, tile_size: int) -> DataFrame:
     """The pairs (``number``, ``other``) that pass all filters and whose later line may still lack a match.
 
     The larger set of a pair probes with its whole prefix; the smaller is indexed by a shorter one. ``rest`` counts
     the words from an entry to the end of its set, and so bounds the overlap of sets that first agree there.
     """
-    line = ["number", f"IF({_may_have_large_family()}, place.doc, NULL) AS doc", "size", "bits", "half_bits", "is_open"]
+    # The order of documents saves work only in large families, so other lines do not carry it through the shuffle.
+    doc = f"IF({rarity.allows_large_family}, place.doc, NULL) AS doc"
+    line = ["number", doc, "size", "bits", "half_bits", "is_open"]
     entries = sets.selectExpr(*line, "posexplode(prefix) AS (rank, code)")
     entries = entries.withColumn("rest", F.expr("size - rank")).drop("rank")
     index = entries.where(_overlap_suffices("rest", "2 * size", ratio))
 
-    frequent = index.where(f"code >= {_least_code(tile_size)}").groupBy("code")
+    frequent = index.where(f"code >= {rarity.least_code(tile_size)}").groupBy("code")
     crowded = Lookup.measure(frequent.agg(*named(n_tiles=f"int(ceil(count(*) / {tile_size}))")).where("n_tiles > 1"))
 
     def tiled(rows: DataFrame, tile: str) -> DataFrame:
@@ -218,9 +234,9 @@ def _prefix_candidates(sets: DataFrame, ratio: Fraction, tile_size: int) -> Data
     probes = tiled(entries, "explode_outer(sequence(0, n_tiles - 1))").alias("x")
     index = tiled(index, "pmod(hash(number), n_tiles)").alias("y")
     filters = [
+        _bitmaps_allow("x", "y", ratio),
         f"y.size <= x.size AND {ratio.denominator} * y.size >= {ratio.numerator} * x.size",
         _overlap_suffices("least(x.rest, y.rest)", "x.size + y.size", ratio),
-        _bitmaps_allow("x", "y", ratio),
     ]
     once = "(y.size < x.size OR y.number < x.number)"
     needed = "(x.is_open AND (x.doc < y.doc) IS NOT TRUE OR y.is_open AND (y.doc < x.doc) IS NOT TRUE)"
@@ -228,12 +244,11 @@ def _prefix_candidates(sets: DataFrame, ratio: Fraction, tile_size: int) -> Data
     return pairs.selectExpr("x.number", "y.number AS other").distinct()
 
 
-def _placed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _placed(work: Workspace, pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Turn pairs of set numbers into the later ``place`` and the ``earlier`` one."""
     numbers = pairs.selectExpr("explode(array(number, other)) AS number").distinct()
-    places = Lookup.measure(lookup_join(sets.select("number", "place"), numbers, ["number"], "left_semi"))
-    other_places = places.part("true", "number AS other", "place AS other_place")
-    both = lookup_join(lookup_join(pairs, places, ["number"]), other_places, ["other"])
+    places = work.store(lookup_join(sets.select("number", "place"), numbers, ["number"], "left_semi"))
+    both = salted_join(salted_join(pairs, places, ["number"]), places.toDF("other", "other_place"), ["other"])
     return both.selectExpr("greatest(place, other_place) AS place", "least(place, other_place) AS earlier")
 
 
@@ -244,23 +259,16 @@ def _verified(work: Workspace, texts: DataFrame, candidates: DataFrame, ratio: F
     wanted = places.groupBy(*KEY).agg(*named(line_numbers="collect_set(line_no)"))
     split = lookup_join(texts, wanted, KEY).selectExpr(*KEY, "line_numbers", rf"split({_SPACED}, '\n') AS lines")
     lines = split.selectExpr(*KEY, "inline(transform(line_numbers, n -> struct(n AS line_no, lines[n] AS line)))")
-    words = work.store(lines.distinct().selectExpr(f"{_PLACE} AS place", f"array_distinct({_WORDS}) AS words"))
+    lines = work.store(lines.distinct().selectExpr(f"{_PLACE} AS place", "line"), dictionaries=False)
 
     uses = work.store(candidates.groupBy("earlier").agg(*named(n_rows="count(*)")))
-    earlier = words.selectExpr("place AS earlier", "words AS earlier_words")
-    pairs = salted_join(candidates.select("*", "place.*"), earlier, ["earlier"], key_counts=uses).join(words, "place")
+    earlier = lines.toDF("earlier", "earlier_line")
+    pairs = salted_join(candidates.select("*", "place.*"), earlier, ["earlier"], key_counts=uses).join(lines, "place")
+    words = "array_remove(array_distinct(split({}, ' ')), '')".format
+    pairs = pairs.select("place", "earlier", *named(words=words("line"), earlier_words=words("earlier_line")))
     sizes = named(overlap="size(array_intersect(words, earlier_words))", total="size(words) + size(earlier_words)")
-    similar = pairs.select("place", "earlier", *sizes).where(_overlap_suffices("overlap", "total", ratio))
-    return work.store(similar.selectExpr("place", "earlier", "overlap / (total - overlap) AS similarity"))
-
-
-def _may_have_large_family() -> str:
-    return f"prefix[size(prefix) DIV 2] >= {_least_code(_LARGE_FAMILY)}"
-
-
-def _least_code(count: int) -> int:
-    """No word that occurs in ``count`` lines or more has a lower code."""
-    return math.floor(_CLASSES_PER_DOUBLING * math.log2(count)) << _CLASS_SHIFT
+    similar = work.store(pairs.select("place", "earlier", *sizes)).where(_overlap_suffices("overlap", "total", ratio))
+    return similar.selectExpr("place", "earlier", "overlap / (total - overlap) AS similarity")
 
 
 def _overlap_suffices(overlap: str, total_size: str, ratio: Fraction) -> str:

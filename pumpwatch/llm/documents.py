@@ -8,6 +8,8 @@ by id, those without an id last, and by a hash of the text where ids are equal.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pumpwatch.operators.joins import Lookup
+
 KEY = ["doc", "variant"]
 
 _LAST_ID = 2**63 - 1
@@ -38,12 +40,17 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def attach(documents: DataFrame, results: DataFrame) -> tuple[DataFrame, str]:
-    """Add a struct column with each document's row of ``results``, or null. Returns the rows and its name."""
+def attach(documents: DataFrame, results: DataFrame | Lookup) -> tuple[DataFrame, str]:
+    """Add a struct column with each document's row of ``results``, or null. Returns the rows and its name.
+
+    The results are broadcast only if they come as a lookup that has been measured to fit.
+    """
+    results = results if isinstance(results, Lookup) else Lookup(results, fits_broadcast=False)
     name = unused_name(documents, "result")
     doc, variant = key_columns()
     same = (doc == F.col(f"{name}.doc")) & (variant == F.col(f"{name}.variant"))
-    return documents.join(results.select(F.struct("*").alias(name)).hint("merge"), same, "left"), name
+    nested = results.rows.select(F.struct("*").alias(name)).hint("broadcast" if results.fits_broadcast else "merge")
+    return documents.join(nested, same, "left"), name
 
 
 def bounded_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pumpwatch.functions.sql import named
 from pumpwatch.llm.documents import KEY, attach, id_of, key_columns
-from pumpwatch.llm.workspace import Workspace
+from pumpwatch.llm.workspace import Workspace, session_setting
 from pumpwatch.operators.joins import Lookup, lookup_join, salted_join
 
 _PLACE = "struct(doc, variant, line_no)"
@@ -53,7 +53,7 @@ def remove_similar_lines(
     with Workspace(documents.sparkSession, "lines") as work:
         matches = _matches(work, documents, threshold, rarity_bits, tile_size).select("place.*")
         numbers = named(line_numbers="sort_array(collect_set(line_no))")
-        removals = work.keep(work.store(matches.groupBy(*KEY).agg(*numbers)))
+        removals = Lookup.measure(matches.groupBy(*KEY).agg(*numbers))
     rows, found = attach(documents, removals)
     removed, lines = F.col(f"{found}.line_numbers"), F.split("text", "\n")
     n_lines = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))) + 1
@@ -107,7 +107,9 @@ def _matches(work: Workspace, documents: DataFrame, threshold: float, rarity_bit
     signed = _signatures(lines, rarity, ratio)
     first = named(place=f"min({_PLACE})", n_rows="count(*)")
     sets = signed.groupBy(*_DIGESTS, "bits", "half_bits", "size", "prefix").agg(*first)
-    sets = work.store(sets.withColumn("number", F.monotonically_increasing_id()), dictionaries=False)
+    # Adaptive execution would copy the rarity table into a new description of the plan after every stage.
+    with session_setting(documents.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        sets = work.store(sets.withColumn("number", F.monotonically_increasing_id()), dictionaries=False)
     copies = work.store(_copies(lines, sets))
     work.release(lines)
 
@@ -116,7 +118,7 @@ def _matches(work: Workspace, documents: DataFrame, threshold: float, rarity_bit
     marked = lookup_join(sets, settled, ["place"], "left").withColumn("is_open", F.isnull("settled"))
     marked = marked if settled.fits_broadcast else work.store(marked)
     pairs = work.store(_prefix_candidates(marked, rarity, ratio, tile_size))
-    others = _verified(work, texts, _placed(work, pairs, sets), ratio)
+    others = _verified(work, texts, lookup_join(_placed(work, pairs, sets), settled, ["place"], "left_anti"), ratio)
     return copies.unionByName(followers).unionByName(others)
 
 
@@ -204,7 +206,7 @@ def _family_candidates(work: Workspace, sets: DataFrame, rarity: _Rarity, ratio:
     members = sets.selectExpr(*line, "prefix", f"explode({starts}) AS start").where("start + 1 < size(prefix)")
     members = members.selectExpr(*line, "xxhash64(get(prefix, start), prefix[start + 1]) AS family")
     sizes = work.store(members.groupBy("family").agg(*named(n_rows="count(*)")).where(f"n_rows >= {_SMALLEST_FAMILY}"))
-    members = work.store(salted_join(members, sizes, ["family"], "left_semi", key_counts=sizes))
+    members = work.store(lookup_join(members, sizes.select("family"), ["family"], "left_semi"))
     firsts = members.groupBy("family").agg(*named(first=f"min(struct({', '.join(line)}))"))
     pairs = salted_join(members, firsts, ["family"], key_counts=sizes).alias("line")
     likely = pairs.where(f"place <> first.place AND {_bitmaps_allow('line', 'first', ratio)}")

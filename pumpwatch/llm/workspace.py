@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pumpwatch.functions.sql import named
 from pumpwatch.runtime import scratch_folder
 
+# Has Spark drop a query's shuffle files when it ends, not at some later garbage collection.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -32,7 +33,7 @@ class Workspace:
     def store(self, rows: DataFrame, dictionaries: bool = True, codec: str | None = None) -> DataFrame:
         """Compute ``rows`` once, and return their table. One of mostly hashes is faster without ``dictionaries``."""
         path = scratch_folder(self._spark, self._purpose)
-        with _shuffle_files_freed(self._spark):
+        with session_setting(self._spark, _SHUFFLE_CLEANUP, "true"):
             rows.write.option("parquet.enable.dictionary", dictionaries).parquet(path, compression=codec)
         table = self._spark.read.schema(rows.schema).parquet(path)
         self._paths[table] = path
@@ -56,11 +57,11 @@ class Workspace:
 
 
 @contextmanager
-def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give one of Spark's settings another value for the length of a ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)

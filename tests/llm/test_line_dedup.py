@@ -59,7 +59,7 @@ def test_removals_equal_brute_force(spark, rows, threshold, tuning):
     assert cleaned.columns == table.columns
 
 
-def test_a_match_counts_at_the_threshold_and_even_if_it_is_removed_itself(spark):
+def test_a_match_counts_at_the_threshold_and_even_if_it_is_removed_itself(spark, no_broadcast):
     chain = documents(spark, [(1, "a b c d"), (2, "other\na b c d e"), (3, "b c d e"), (4, "a b c x")])
     assert sorted(similar_lines(chain).collect()) == [(2, 1, 1, 0, 0.8), (3, 0, 2, 1, 0.8)]
 

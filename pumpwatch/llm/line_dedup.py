@@ -22,7 +22,9 @@ from pumpwatch.operators.joins import Lookup, lookup_join, salted_join
 
 _PLACE = "struct(doc, variant, line_no)"
 _DIGESTS = ["digest", "second_digest"]
-_SPACED = r"replace(replace(text, '\t', ' '), '\r', ' ')"
+
+# Few texts hold either character, and looking for one is several times faster than replacing none.
+_SPACED = r"IF(contains(text, '\t') OR contains(text, '\r'), replace(replace(text, '\t', ' '), '\r', ' '), text)"
 
 _CLASS_SHIFT = 27
 _LARGE_SET = 72
@@ -56,11 +58,10 @@ def remove_similar_lines(
         removals = Lookup.measure(matches.groupBy(*KEY).agg(*numbers))
     rows, found = attach(documents, removals)
     removed, lines = F.col(f"{found}.line_numbers"), F.split("text", "\n")
-    n_lines = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))) + 1
     kept = F.zip_with(lines, _flags(removed), lambda line, is_removed: F.when(is_removed.isNull(), line))
     results = {
         "text": F.when(removed.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
-        "n_lines": F.coalesce(n_lines, F.lit(0)),
+        "n_lines": F.coalesce(F.array_size(lines), F.lit(0)),
         "removed_lines": F.coalesce(removed, F.array().cast("array<int>")),
     }
     return rows.withColumns(results).drop(found)
@@ -125,7 +126,7 @@ def _matches(work: Workspace, documents: DataFrame, threshold: float, rarity_bit
 def _hashed_lines(texts: DataFrame) -> DataFrame:
     """Per line with words: its place, the 64-bit ``hashes`` of its distinct words, and two digests of those."""
     lines = texts.selectExpr(*KEY, rf"posexplode(split({_SPACED}, '\n')) AS (line_no, line)").where("trim(line) <> ''")
-    hashes = "array_remove(array_distinct(transform(split(line, ' '), word -> xxhash64(word))), xxhash64(''))"
+    hashes = "array_except(transform(split(line, ' '), word -> xxhash64(word)), array(xxhash64('')))"
     hashed = lines.select(*KEY, "line_no", *named(hashes=hashes))
     return hashed.select("*", *named(digest="xxhash64(hashes)", second_digest="hash(hashes)"))
 
@@ -266,7 +267,7 @@ def _verified(work: Workspace, texts: DataFrame, candidates: DataFrame, ratio: F
     uses = work.store(candidates.groupBy("earlier").agg(*named(n_rows="count(*)")))
     earlier = lines.toDF("earlier", "earlier_line")
     pairs = salted_join(candidates.select("*", "place.*"), earlier, ["earlier"], key_counts=uses).join(lines, "place")
-    words = "array_remove(array_distinct(split({}, ' ')), '')".format
+    words = "array_except(split({}, ' '), array(''))".format
     pairs = pairs.select("place", "earlier", *named(words=words("line"), earlier_words=words("earlier_line")))
     sizes = named(overlap="size(array_intersect(words, earlier_words))", total="size(words) + size(earlier_words)")
     similar = work.store(pairs.select("place", "earlier", *sizes)).where(_overlap_suffices("overlap", "total", ratio))

@@ -103,7 +103,7 @@ def _matches(work: Workspace, documents: DataFrame, threshold: float, rarity_bit
     ratio = Fraction(threshold).limit_denominator(10**6)
     texts = documents.select(*key_columns(), "text")
 
-    lines = work.store(_hashed_lines(texts), dictionaries=False, codec="none")
+    lines, _ = work.checkpoint(_hashed_lines(texts))
     rarity = _Rarity.count(work, lines, max(rarity_bits, 5))
     signed = _signatures(lines, rarity, ratio)
     first = named(place=f"min({_PLACE})", n_rows="count(*)")

@@ -7,14 +7,14 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from pumpwatch.functions.sql import named
-from pumpwatch.runtime import scratch_folder
+from pumpwatch.runtime import materialize, scratch_folder
 
 # Has Spark drop a query's shuffle files when it ends, not at some later garbage collection.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Workspace:
-    """The Parquet tables that one job writes under ``spark.checkpoint.dir``.
+    """The tables that one job writes under ``spark.checkpoint.dir``.
 
     Leaving the ``with`` block removes them, except those passed to ``keep``, which the job's result still
     reads. Only folders that this object created are ever removed.
@@ -31,7 +31,7 @@ class Workspace:
         self.release(*self._paths)
 
     def store(self, rows: DataFrame, dictionaries: bool = True, codec: str | None = None) -> DataFrame:
-        """Compute ``rows`` once, and return their table. One of mostly hashes is faster without ``dictionaries``."""
+        """Compute ``rows`` once into a Parquet table. One of mostly hashes is faster without ``dictionaries``."""
         path = scratch_folder(self._spark, self._purpose)
         with session_setting(self._spark, _SHUFFLE_CLEANUP, "true"):
             rows.write.option("parquet.enable.dictionary", dictionaries).parquet(path, compression=codec)
@@ -44,6 +44,16 @@ class Workspace:
         observation = Observation()
         return self.store(rows.observe(observation, *named(**aggregates))), observation.get
 
+    def checkpoint(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like ``store``, in Spark's row format: no column can be skipped, but an array is copied in one piece.
+
+        Also returns the number of partitions.
+        """
+        table = materialize(rows)
+        stored = table._jdf.queryExecution().logical().rdd()
+        self._paths[table] = stored.getCheckpointFile().get()
+        return table, stored.getNumPartitions()
+
     def keep(self, table: DataFrame) -> DataFrame:
         """Let a stored table outlive the block."""
         del self._paths[table]

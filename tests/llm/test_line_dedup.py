@@ -1,6 +1,7 @@
 import re
 from collections import Counter
 from fractions import Fraction
+from functools import partialmethod
 from random import Random
 
 import pytest
@@ -65,14 +66,16 @@ def test_a_match_counts_at_the_threshold_and_even_if_it_is_removed_itself(spark,
 
 
 def test_a_large_family_gives_few_pairs_and_no_step_runs_python(spark, monkeypatch):
-    store, sizes, plans = Workspace.store, [], []
+    sizes, plans = [], []
 
-    def watched(work, rows, **options):
+    def watched(work, store, rows, **options):
         plans.append(rows._jdf.queryExecution().executedPlan().toString())
-        sizes.append((table := store(work, rows, **options)).count())
-        return table
+        stored = store(work, rows, **options)
+        sizes.append((stored[0] if isinstance(stored, tuple) else stored).count())
+        return stored
 
-    monkeypatch.setattr(Workspace, "store", watched)
+    for name in ("store", "checkpoint"):
+        monkeypatch.setattr(Workspace, name, partialmethod(watched, getattr(Workspace, name)))
     dice = Random(2)
     line = prose(dice, 60)
     cleaned = remove_similar_lines(documents(spark, ((n, edited(dice, line, 1)) for n in range(2000))), rarity_bits=14)

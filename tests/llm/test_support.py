@@ -27,6 +27,16 @@ def test_a_workspace_removes_its_own_tables_unless_they_are_kept(spark):
     assert not spent_file.parent.exists()
 
 
+def test_a_workspace_removes_its_own_checkpoints(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    with Workspace(spark, "test") as work:
+        table, n_partitions = work.checkpoint(spark.range(0, 6, 1, 3))
+        assert (table.count(), n_partitions) == (6, 3)
+        assert set(shared.glob("*/*")) > before
+    assert set(shared.glob("*/*")) == before
+
+
 def test_documents_are_ordered_by_id_with_missing_ids_last(spark):
     rows = documents(spark, [(None, "a"), (2, "b"), (-5, None), (2, "b")])
     assert in_order(rows) == [(-5, None), (2, "b"), (None, "a")]

@@ -26,8 +26,13 @@ _DIGESTS = ["digest", "second_digest"]
 # Few texts hold either character, and looking for one is several times faster than replacing none.
 _SPACED = r"IF(contains(text, '\t') OR contains(text, '\r'), replace(replace(text, '\t', ' '), '\r', ' '), text)"
 
+# Together these have Spark count words in plain arrays, with room for 2 ** 20 buckets before its slower general map.
+_COLUMNAR_MAP = ("spark.sql.codegen.aggregate.map.vectorized.enable", "true")
+_MAP_CAPACITY = ("spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20")
+
 _CLASS_SHIFT = 27
 _LARGE_SET = 72
+_PARTITIONS_PER_COUNT = 6
 
 # Smaller families give so few pairs that the join may as well list them.
 _SMALLEST_FAMILY = 4
@@ -103,8 +108,9 @@ def _matches(work: Workspace, documents: DataFrame, threshold: float, rarity_bit
     ratio = Fraction(threshold).limit_denominator(10**6)
     texts = documents.select(*key_columns(), "text")
 
-    lines, _ = work.checkpoint(_hashed_lines(texts))
-    rarity = _Rarity.count(work, lines, max(rarity_bits, 5))
+    lines, n_partitions = work.checkpoint(_hashed_lines(texts))
+    # A task sends one count for every bucket that it meets, however many partitions it reads.
+    rarity = _Rarity.count(work, lines.coalesce(n_partitions // _PARTITIONS_PER_COUNT + 1), max(rarity_bits, 5))
     signed = _signatures(lines, rarity, ratio)
     first = named(place=f"min({_PLACE})", n_rows="count(*)")
     sets = signed.groupBy(*_DIGESTS, "bits", "half_bits", "size", "prefix").agg(*first)
@@ -147,7 +153,8 @@ class _Rarity:
         """Count the words of all the lines in ``2 ** bits`` buckets."""
         bucket = f"int(shiftrightunsigned(word, {68 - bits}) * 16 + (word & 60) DIV 4) AS bucket"
         counts = lines.selectExpr("explode_outer(hashes) AS word").groupBy(F.expr(bucket)).count()
-        levels = work.store(counts.selectExpr("bucket", "floor(log2(count)) AS level"))
+        with session_setting(lines.sparkSession, *_COLUMNAR_MAP), session_setting(lines.sparkSession, *_MAP_CAPACITY):
+            levels = work.store(counts.selectExpr("bucket", "floor(log2(count)) AS level"))
         lowest = int(levels.agg(F.percentile("level", 0.1)).first()[0] or 0)
         placed = f"shiftleft(least(greatest(level - {lowest}, 0), 15), 60 - bucket % 16 * 4)"
         found = dict(levels.groupBy(F.expr("bucket DIV 16")).agg(F.bit_or(F.expr(placed))).collect())

@@ -186,17 +186,27 @@ def _signatures(lines: DataFrame, rarity: _Rarity, ratio: Fraction) -> DataFrame
     large set, so half of its words also flip one of the ``half_bits``, and the two act as one wider bitmap.
     """
     coded = lines.withColumn("codes", F.sort_array(F.transform("hashes", rarity.code)).cast("array<int>"))
-    parity = "aggregate(codes, 0L, (bitmap, code) -> bitmap ^ shiftleft({}, code))".format
     may_differ = f"size(codes) * {ratio.denominator - ratio.numerator}L DIV {ratio.denominator}"
     summary = named(
         size="bigint(size(codes))",
         prefix=f"slice(codes, 1, int({may_differ}) + 1)",
-        bits=parity("1L"),
-        half_bits=f"CASE WHEN size(codes) > {_LARGE_SET} THEN {parity('bigint(getbit(code, 6))')} END",
+        bits=_parity("1L"),
+        half_bits=f"CASE WHEN size(codes) > {_LARGE_SET} THEN {_parity('bigint(getbit({code}, 6))')} END",
     )
     return coded.select(*KEY, "line_no", *_DIGESTS, *summary)
 
 
+def _parity(flip: str) -> str:
+    """SQL for the bitmap in which each of the ``codes`` flips its bit if ``flip``, given the ``{code}``, is 1.
+
+    The terms of a small set are written out, because Spark compiles those but interprets a lambda function.
+    """
+    bit = f"shiftleft({flip}, {{code}})".format
+    first = (f"coalesce({bit(code=f'get(codes, {index})')}, 0L)" for index in range(_LARGE_SET))
+    others = f"slice(codes, {_LARGE_SET + 1}, size(codes))"
+    return " ^ ".join([*first, f"aggregate({others}, 0L, (bitmap, code) -> bitmap ^ {bit(code='code')})"])
+
+
 def _copies(lines: DataFrame, sets: DataFrame) -> DataFrame:
     """The lines whose very words came earlier, in that order."""
     repeated = sets.where("n_rows > 1").selectExpr(*_DIGESTS, "place AS earlier", "n_rows")

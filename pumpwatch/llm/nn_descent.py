@@ -5,11 +5,15 @@ vectors' neighbour lists. The first cells come from random hyperplanes. After th
 neighbours and reverse neighbours, in which neighbours of neighbours meet. A list that fills up with links is doubled,
 so no link is ever pushed out. When a round finds no new link, a sample of vectors is compared with all others; if too
 many of their links are missing, fresh hyperplanes are drawn and the descent goes on.
+
+No neighbour need lead to an isolated pair, so the hyperplanes alone must bring it together. A larger table has more of
+them to a cell, and gets as many more tables of cells as keep the chance of missing such a pair the same.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +24,6 @@ from pyspark.sql import functions as F
 from pumpwatch.functions.sql import named
 from pumpwatch.llm.batches import run_offsets, whole_groups
 from pumpwatch.llm.clusters import least_reachable
-from pumpwatch.llm.documents import bounded_sample
 from pumpwatch.llm.vectors import checked_vectors, common_dimension, directions
 from pumpwatch.llm.workspace import Workspace
 from pumpwatch.operators.joins import salted_join
@@ -28,24 +31,39 @@ from pumpwatch.operators.joins import salted_join
 _EDGES = "node LONG, other LONG, other_rows LONG, cosine DOUBLE"
 _MEAN_CELL_SIZE = 128
 _BLOCK_ROWS = 2048
+_FEWEST_TABLES = 12
+
+_DRAWS = 2**40
+_PROBE_VALUES_AT_ONCE = 2**21
+_PROBE_BLOCK_ROWS = 512
+
+# Vectors with so few links get little help from the descent, and dense groups must not hide their losses.
+_HAS_FEW_LINKS = "degree <= 2"
 
 
 def embedding_duplicates(
     embeddings: DataFrame,
     threshold: float = 0.95,
     list_size: int = 8,
-    n_tables: int = 12,
+    n_tables: int | None = None,
     min_recall: float = 0.99,
     audit_size: int = 1000,
     max_rounds: int = 60,
     tile_size: int = 1024,
+    miss_chance: float = 1e-4,
+    min_linked_probes: int = 300,
 ) -> DataFrame:
     """Link the ``embedding`` vectors whose cosine is at least ``threshold``. No link is false; a few may be missed.
 
     Returns per input row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the least id that
-    links reach), ``kept`` (it is the row's own id) and ``audited_recall``: the mean share of their true links that
-    were found for a sample of at most ``audit_size`` vectors. It is an error if ``max_rounds`` do not settle the
-    links with a recall of ``min_recall``.
+    links reach), ``kept`` (it is the row's own id) and ``audited_recall``. It is an error if ``max_rounds`` do not
+    settle the links with a recall of ``min_recall``. Unless ``n_tables`` is given, there are enough tables of
+    hyperplanes that a pair at the threshold shares no cell with at most ``miss_chance``, whatever the number of rows.
+
+    The audit compares about ``audit_size`` random vectors with all others, and then more, until ``min_linked_probes``
+    of them have just one or two links or none is left. So the rarer such vectors are, the nearer its cost comes to that
+    of comparing all pairs. ``audited_recall`` is the mean share of their true links that were found for these vectors
+    or for those with more links, whichever is lower. It is null if the table has no link between distinct vectors.
 
     A vector that is null, zero, not all finite or not of the commonest length links with nothing. Equal vectors,
     repeated rows included, are searched once and all link with each other. A row without an id links like any other
@@ -56,7 +74,8 @@ def embedding_duplicates(
     distinct = rows.where("vector IS NOT NULL").groupBy("vector").agg(*named(value="min(vec_id)", n_rows="count(*)"))
     with Workspace(embeddings.sparkSession, "descent") as work:
         nodes = work.store(distinct.withColumn("node", F.monotonically_increasing_id()))
-        links, recall = descent.run(work, nodes, n_tables, min_recall, audit_size, max_rounds)
+        true_degrees = descent.audit(work, nodes, audit_size, min_linked_probes)
+        links, recall = descent.run(work, nodes, true_degrees, n_tables, miss_chance, min_recall, max_rounds)
         degrees = links.groupBy("node").agg(*named(n_linked="sum(other_rows)"))
         classes = nodes.join(degrees, "node", "left").join(least_reachable(work, nodes, links), "node", "left")
         summary = named(n_links="n_rows - 1 + coalesce(n_linked, 0)", least="coalesce(least, value)")
@@ -64,7 +83,16 @@ def embedding_duplicates(
     linked = salted_join(rows.where("vector IS NOT NULL"), classes, ["vector"], key_counts=classes)
     unusable = rows.where("vector IS NULL").selectExpr("vec_id", "0L", "vec_id")
     results = linked.selectExpr("vec_id", "n_links", "least AS component_id").union(unusable)
-    return results.select("*", *named(kept="coalesce(vec_id = component_id, false)", audited_recall=f"{recall!r}D"))
+    audited = F.lit(recall).cast("double").alias("audited_recall")
+    return results.select("*", *named(kept="coalesce(vec_id = component_id, false)"), audited)
+
+
+def tables_needed(n_planes: int, threshold: float, miss_chance: float) -> int:
+    """How many tables of ``n_planes`` hyperplanes all part a pair at ``threshold`` with at most ``miss_chance``."""
+    together = (1 - math.acos(min(max(threshold, -1), 1)) / math.pi) ** n_planes
+    if together in (0, 1):
+        return _FEWEST_TABLES
+    return max(math.ceil(math.log(miss_chance) / math.log1p(-together)), _FEWEST_TABLES)
 
 
 @dataclass(frozen=True)
@@ -79,12 +107,32 @@ class _Descent:
         """SQL: the edge reaches the threshold."""
         return f"cosine >= {self.threshold!r}D"
 
+    def audit(self, work: Workspace, nodes: DataFrame, audit_size: int, min_linked_probes: int) -> DataFrame:
+        """The true ``degree`` of random linked nodes, drawn until enough have few links or all have been drawn."""
+        draw, n_nodes = F.pmod(F.xxhash64("vector"), F.lit(_DRAWS)), max(nodes.count(), 1)
+        audited, start, size, n_linked = [], 0, max(audit_size, 1), 0
+        while start < _DRAWS and n_linked < max(min_linked_probes, 1):
+            end = start + math.ceil(_DRAWS * size / n_nodes)
+            degrees = self._true_degrees(nodes, nodes.where(draw.between(start, end - 1)).toArrow())
+            degrees, figures = work.store_with(degrees, n_linked=f"count_if({_HAS_FEW_LINKS})")
+            audited.append(degrees)
+            start, n_linked = end, n_linked + figures["n_linked"]
+            size = max(size, min(4 * size, _PROBE_VALUES_AT_ONCE // self.dimension))
+        return reduce(DataFrame.union, audited)
+
     def run(
-        self, work: Workspace, nodes: DataFrame, n_tables: int, min_recall: float, audit_size: int, max_rounds: int
-    ) -> tuple[DataFrame, float]:
+        self,
+        work: Workspace,
+        nodes: DataFrame,
+        true_degrees: DataFrame,
+        n_tables: int | None,
+        miss_chance: float,
+        min_recall: float,
+        max_rounds: int,
+    ) -> tuple[DataFrame, float | None]:
         """The links between the ``nodes`` in both directions, and their audited recall."""
         n_planes = math.ceil(math.log2(max(nodes.count() / _MEAN_CELL_SIZE, 1)))
-        true_degrees = self._true_degrees(nodes, audit_size)
+        n_tables = n_tables or tables_needed(n_planes, self.threshold, miss_chance)
         graph = work.store(nodes.sparkSession.createDataFrame([], f"{_EDGES}, is_sampled BOOLEAN").limit(0))
         n_links, needs_seeds = None, True
         for number in range(max_rounds):
@@ -96,8 +144,11 @@ class _Descent:
             refined, figures = work.store_with(refined, n_links=f"count_if({self.is_link})")
             work.release(graph, cells)
             graph, needs_seeds, n_links = refined, figures["n_links"] == n_links, figures["n_links"]
-            if needs_seeds and (recall := _recall(graph.where(self.is_link), true_degrees)) >= min_recall:
-                return graph.where(self.is_link), recall
+            if needs_seeds:
+                recall = _recall(graph.where(self.is_link), true_degrees)
+                # An audit stays empty only once it has compared all pairs, so then there is no link to find.
+                if recall is None or recall >= min_recall:
+                    return graph.where(self.is_link), recall
         raise RuntimeError(f"The links did not settle with a recall of {min_recall} in {max_rounds} rounds.")
 
     def _random_cells(self, nodes: DataFrame, n_tables: int, n_planes: int, seed: int) -> DataFrame:
@@ -166,9 +217,8 @@ class _Descent:
         is_sampled = f"2 * rank <= {self.list_size + 1} OR other <=> least_linked"
         return lists.select(*distinct.columns, *named(is_sampled=is_sampled))
 
-    def _true_degrees(self, nodes: DataFrame, audit_size: int) -> dict[int, int]:
-        """By brute force, the number of links of those sampled nodes that have any."""
-        probes = bounded_sample(nodes, audit_size, "vector").toArrow()
+    def _true_degrees(self, nodes: DataFrame, probes: pa.Table) -> DataFrame:
+        """By brute force, the number of links of those ``probes`` that have any."""
         names, vectors = probes["node"].to_numpy(), directions(probes["vector"], self.dimension)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,15 +226,19 @@ class _Descent:
             for batch in batches:
                 for start in range(0, len(batch), _BLOCK_ROWS):
                     block = batch[start : start + _BLOCK_ROWS]
-                    close = vectors @ directions(block["vector"], self.dimension).T >= self.threshold
-                    degrees += (close & (names[:, None] != block["node"].to_numpy())).sum(axis=1)
-            yield pa.record_batch({"node": names, "degree": degrees}).filter(degrees > 0)
-
-        return dict(nodes.mapInArrow(count, "node LONG, degree LONG").groupBy("node").sum("degree").collect())
-
-
-def _recall(links: DataFrame, true_degrees: dict[int, int]) -> float:
-    if not true_degrees:
-        return 1.0
-    found = dict(links.where(f"node IN ({', '.join(map(str, true_degrees))})").groupBy("node").count().collect())
-    return sum(min(found.get(node, 0) / degree, 1) for node, degree in true_degrees.items()) / len(true_degrees)
+                    others, columns = block["node"].to_numpy(), directions(block["vector"], self.dimension).T
+                    for first in range(0, len(names), _PROBE_BLOCK_ROWS):
+                        some = slice(first, first + _PROBE_BLOCK_ROWS)
+                        close = vectors[some] @ columns >= self.threshold
+                        degrees[some] += (close & (names[some, None] != others)).sum(axis=1)
+            yield pa.record_batch({"node": names, "degree": degrees}).filter(pa.array(degrees > 0))
+
+        counts = nodes.mapInArrow(count, "node LONG, degree LONG")
+        return counts.groupBy("node").agg(*named(degree="sum(degree)"))
+
+
+def _recall(links: DataFrame, true_degrees: DataFrame) -> float | None:
+    """The lower of the mean recalls of the audited nodes with few links and with many; None without such nodes."""
+    audited = true_degrees.join(links.groupBy("node").agg(*named(n_found="count(*)")), "node", "left")
+    recalls = audited.groupBy(F.expr(_HAS_FEW_LINKS)).agg(*named(recall="avg(least(coalesce(n_found, 0) / degree, 1))"))
+    return recalls.agg(F.min("recall")).first()[0]

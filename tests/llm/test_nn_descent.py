@@ -19,6 +19,13 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     return [(own, n - 1, first, own is not None and own == first) for own, n, first in zip(ids, linked.sum(1), firsts)]
 
 
+def twins_of(dice: np.random.Generator, originals: np.ndarray, cosine: float) -> np.ndarray:
+    along = originals / np.linalg.norm(originals, axis=1, keepdims=True)
+    across = dice.standard_normal(originals.shape)
+    across -= along * (across * along).sum(axis=1, keepdims=True)
+    return cosine * along + np.sqrt(1 - cosine**2) * across / np.linalg.norm(across, axis=1, keepdims=True)
+
+
 def test_dense_groups_chains_copies_and_odd_vectors_equal_brute_force(spark):
     dice = np.random.default_rng(1)
     scattered = dice.standard_normal((500, DIMENSION))
@@ -45,5 +52,30 @@ def test_a_failed_audit_draws_more_hyperplanes_or_is_an_error(spark):
         embedding_duplicates(table, **weak_start, max_rounds=2)
 
 
+def test_the_hyperplanes_find_isolated_pairs_without_help_from_the_audit(spark):
+    dice = np.random.default_rng(3)
+    originals = dice.standard_normal((600, 256))
+    # A low threshold parts as many pairs in this small table as a high one does in millions of rows.
+    table = embeddings(spark, enumerate(np.vstack([originals, twins_of(dice, originals, 0.52)]).tolist()))
+    found = embedding_duplicates(table, threshold=0.5, list_size=1, min_recall=0)
+    assert found.where("n_links = 1").count() == 1200
+
+
+def test_the_audit_draws_on_until_it_can_judge_rare_pairs_apart_from_dense_groups(spark):
+    dice = np.random.default_rng(4)
+    originals = dice.standard_normal((20, 128))
+    groups = np.repeat(dice.standard_normal((30, 128)), 20, axis=0) + 0.01 * dice.standard_normal((600, 128))
+    table = embeddings(spark, enumerate(np.vstack([originals, twins_of(dice, originals, 0.951), groups]).tolist()))
+    found = embedding_duplicates(table, n_tables=1, list_size=1, min_recall=0, audit_size=10).collect()
+    share = sum(row.n_links for row in found if row.vec_id < 40) / 40
+    assert share < 1
+    assert found[0].audited_recall == pytest.approx(share)
+
+
+def test_a_table_without_links_has_no_recall(spark):
+    found = embedding_duplicates(embeddings(spark, enumerate(np.eye(DIMENSION).tolist())), audit_size=1).collect()
+    assert [(row.n_links, row.audited_recall) for row in found] == [(0, None)] * DIMENSION
+
+
 def test_an_empty_table(spark):
     assert embedding_duplicates(embeddings(spark, [])).collect() == []

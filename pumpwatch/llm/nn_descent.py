@@ -174,13 +174,13 @@ class _Descent:
         return sampled.selectExpr("stack(3, node, other, other, node, node, node) AS (cell, node)").distinct()
 
     def _local_join(self, work: Workspace, nodes: DataFrame, cells: DataFrame) -> DataFrame:
-        """Compare the members of each cell. A crowded cell is dealt into parts: those of a random cell are simply
-        smaller random cells, while every two parts of a neighbourhood meet in a tile of their own."""
+        """Compare the members of each cell. A crowded cell is dealt into parts, and every two parts meet in a tile of
+        their own, so all its pairs are compared while no task holds more than two parts."""
         sizes = work.store(cells.groupBy("cell").agg(*named(n_rows="count(*)")).where(f"n_rows > {self.tile_size}"))
         n_parts = f"coalesce(ceil(n_rows / {self.tile_size}), 1)"
         parts = salted_join(cells, sizes, ["cell"], "left", key_counts=sizes)
         parts = parts.withColumn("part", F.expr(f"pmod(xxhash64(cell, node), {n_parts})"))
-        met = parts.selectExpr("*", f"explode(if(cell < 0, array(part), sequence(0, {n_parts} - 1))) AS met")
+        met = parts.selectExpr("*", f"explode(sequence(0, {n_parts} - 1)) AS met")
         tile = "xxhash64(cell, least(part, met), greatest(part, met)) AS tile"
         members = met.selectExpr("node", tile, "int(sign(part - met)) AS side").join(nodes.drop("value"), "node")
         return members.repartition("tile").sortWithinPartitions("tile", "node").mapInArrow(self._compare, _EDGES)

@@ -72,6 +72,15 @@ def test_the_audit_draws_on_until_it_can_judge_rare_pairs_apart_from_dense_group
     assert found[0].audited_recall == pytest.approx(share)
 
 
+def test_isolated_pairs_in_a_crowded_cluster_below_the_threshold_equal_brute_force(spark):
+    dice = np.random.default_rng(5)
+    cluster = dice.standard_normal(128) + 0.4 * dice.standard_normal((400, 128))
+    rows = list(enumerate(np.vstack([cluster, twins_of(dice, cluster[:100], 0.96)]).astype(np.float32).tolist()))
+    found = embedding_duplicates(embeddings(spark, rows), list_size=1, min_recall=0, tile_size=16).collect()
+    assert sum(row.n_links for row in found) == 200
+    assert Counter(row[:4] for row in found) == Counter(brute_force(rows))
+
+
 def test_a_table_without_links_has_no_recall(spark):
     found = embedding_duplicates(embeddings(spark, enumerate(np.eye(DIMENSION).tolist())), audit_size=1).collect()
     assert [(row.n_links, row.audited_recall) for row in found] == [(0, None)] * DIMENSION

@@ -27,7 +27,6 @@ _BUCKET_BITS = 18
 _CHARACTERS_AT_ONCE = 2**13
 
 _DRAWS = 2**48
-_SNIPPET_CHARACTERS = 600
 _SHORT_CHARACTERS = 40
 _SNIPPETS_PER_TASK = 1000
 _EPOCHS = 3
@@ -47,14 +46,19 @@ class LanguageIdentifier:
     trust: np.ndarray
 
     @classmethod
-    def fit(cls, documents: DataFrame, max_per_language: int = 2000) -> "LanguageIdentifier":
-        """Learn ``lang`` from ``text``, using a random passage from at most ``max_per_language`` texts of each.
+    def fit(
+        cls, documents: DataFrame, max_per_language: int = 2000, passage_characters: int = 600
+    ) -> "LanguageIdentifier":
+        """Learn ``lang`` from ``text``, using at most ``max_per_language`` passages of ``passage_characters`` for each.
+
+        A language with that many texts gives a random passage from each of a sample of them. The texts of a rarer one
+        give passages in turn until the quota is full or they have been read whole.
 
         Rows with a null language or without a letter teach nothing, and equal texts count once.
         """
         spark = documents.sparkSession
         with Workspace(spark, "languages") as work:
-            snippets = work.store(_snippets(documents, max_per_language))
+            snippets = work.store(_snippets(documents, max_per_language, passage_characters))
             sizes = dict(snippets.groupBy("lang").count().collect())
             languages, code = sorted(sizes), codewords(len(sizes))
             targets, n_tasks = dict(zip(languages, code)), max(math.ceil(sum(sizes.values()) / _SNIPPETS_PER_TASK), 1)
@@ -106,17 +110,30 @@ def codewords(n_languages: int) -> np.ndarray:
     return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(n_languages, 1)].max())
 
 
-def _snippets(documents: DataFrame, max_per_language: int) -> DataFrame:
+def _snippets(documents: DataFrame, max_per_language: int, passage_characters: int) -> DataFrame:
     """A hash threshold first thins each language to about twice its quota, so no task ranks a large one whole."""
     texts = documents.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
     texts = texts.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.expr(f"pmod(xxhash64(text), {_DRAWS})"))
-    limit = (2.0 * max_per_language + 100) * _DRAWS / F.count_distinct("draw")
-    limits = texts.groupBy("lang").agg(limit.alias("limit"))
-    start = f"int(1 + pmod(draw, greatest(length(text) - {_SNIPPET_CHARACTERS}, 0) + 1))"
-    passage = f"make_valid_utf8(substring(text, {start}, {_SNIPPET_CHARACTERS})) AS snippet"
-    thinned = lookup_join(texts, limits, ["lang"]).where("draw < limit").selectExpr("lang", "draw", passage).distinct()
-    numbered = thinned.withColumn("number", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "snippet")))
-    return numbered.where(f"number <= {max_per_language}")
+    counts = texts.groupBy("lang").agg(F.count_distinct("draw").alias("n_texts"))
+    limit = (2.0 * max_per_language + 100) * _DRAWS / F.col("n_texts")
+    thinned = lookup_join(texts, counts, ["lang"]).where(F.col("draw") < limit)
+    passages = _passages(thinned, max_per_language, passage_characters).distinct()
+    in_turn = Window.partitionBy("lang").orderBy("turn", "draw", "snippet")
+    return passages.withColumn("number", F.row_number().over(in_turn)).where(f"number <= {max_per_language}")
+
+
+def _passages(texts: DataFrame, quota: int, size: int) -> DataFrame:
+    """Each text's ``snippet`` for every ``turn`` that it may get.
+
+    Below the quota, the turns go round the text from a random passage on, and its last passage ends where it does.
+    """
+    texts = texts.withColumn("last_start", F.expr(f"greatest(length(text) - {size}, 0)"))
+    n_passages = f"ceil(last_start / {size}) + 1"
+    turns = f"explode(sequence(0, least({n_passages} - 1, greatest({quota} - n_texts, 0)))) AS turn"
+    rotating = f"least(pmod(draw + turn, {n_passages}) * {size}, last_start)"
+    start = f"int(1 + if(n_texts < {quota}, {rotating}, pmod(draw, last_start + 1)))"
+    passage = f"make_valid_utf8(substring(text, {start}, {size})) AS snippet"
+    return texts.selectExpr("*", turns).selectExpr("lang", "draw", "turn", passage)
 
 
 def _train_bits(snippets: DataFrame, targets: dict[str, np.ndarray], n_bits: int, n_tasks: int) -> np.ndarray:

@@ -1,9 +1,11 @@
+from collections import Counter
 from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
 
+from pumpwatch.llm import language_id
 from pumpwatch.llm.language_id import LanguageIdentifier, codewords
 from tests.building import frame
 from tests.llm.corpus import SYLLABLES, documents, prose, with_clashes
@@ -41,6 +43,20 @@ def test_the_whole_text_counts(spark, identifier):
     assert identify(spark, identifier, [f"{prose(dice, 3000, 'aa')} {prose(dice, 30_000, 'dd')}"])[0][0] == "dd"
 
 
+@pytest.mark.parametrize(("options", "size"), [({}, 600), ({"passage_characters": 400}, 400)])
+def test_a_rare_language_fills_its_quota_with_more_passages_up_to_the_whole_text(spark, monkeypatch, options, size):
+    train, read = language_id._train_bits, []
+    monkeypatch.setattr(language_id, "_train_bits", lambda *given: read.extend(given[0].collect()) or train(*given))
+    # The rare text is made up for the test: no letter repeats in it, so the letters show how much was read.
+    rare, dice = "".join(map(chr, range(0x4E00, 0x4E00 + 3100))), Random(4)
+    rows = [(language, prose(dice, 1000, language)) for language in ["aa"] * 30 + ["bb"] * 3]
+    fit(spark, [*rows, ("gg", rare), ("gg", rare)], max_per_language=10, **options)
+    assert len({letter for row in read if row.lang == "gg" for letter in row.snippet}) == len(rare)
+    assert sorted(Counter(row.draw for row in read if row.lang == "aa").values()) == [1] * 10
+    assert sorted(Counter(row.draw for row in read if row.lang == "bb").values()) == [3, 3, 4]
+    assert {len(row.snippet) for row in read} == {size}
+
+
 def test_texts_without_a_letter_are_undetermined(spark, identifier):
     assert identify(spark, identifier, [None, "", " 12 !? ½ 😀"]) == [("und", 0, True)] * 3
 

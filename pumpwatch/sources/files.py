@@ -3,9 +3,10 @@
 import json
 import os
 import uuid
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class StoredFile(NamedTuple):
@@ -17,6 +18,35 @@ class StoredFile(NamedTuple):
     modified_millis: int
 
 
+def read_listed(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
+    """The rows of Spark's ``binaryFile`` source for exactly these files, each opened in a task where it lies.
+
+    Spark drops hidden names while listing, even if they are given one by one, so the scan is put together here from
+    its parts. Unlike a reader in Python, this reaches every store that Spark does, with the session's credentials.
+    """
+    jvm, session = spark._jvm, spark._jsparkSession
+    sql, to_seq = jvm.org.apache.spark.sql, jvm.PythonUtils.toSeq
+    sources, path_of = sql.execution.datasources, jvm.org.apache.spark.paths.SparkPath.fromPathString
+    nothing, no_options, no_hosts = to_seq([]), jvm.PythonUtils.toScalaMap({}), sql.types.StructType().fieldNames()
+    whole_file, no_values = sources.PartitionedFile, sql.catalyst.InternalRow.empty()
+    parts = [
+        whole_file(no_values, path_of(path), 0, n_bytes, no_hosts, modified_millis, n_bytes, no_options)
+        for path, _, n_bytes, modified_millis in files
+    ]
+    settings = session.sessionState().conf()
+    cost = sum(file.n_bytes for file in files) + len(files) * settings.filesOpenCostInBytes()
+    task_bytes = min(settings.filesMaxPartitionBytes(), cost // spark.sparkContext.defaultParallelism)
+    tasks = sources.FilePartition.getFilePartitions(session, to_seq(parts), task_bytes)
+
+    source, hadoop = sources.binaryfile.BinaryFileFormat(), session.sessionState().newHadoopConf()
+    schema, options = sources.binaryfile.BinaryFileFormat.schema(), sql.catalyst.FileSourceOptions(no_options)
+    reader = source.buildReaderWithPartitionValues(
+        session, schema, sql.types.StructType(), schema, nothing, no_options, hadoop
+    )
+    scan = sources.FileScanRDD(session, reader, tasks, schema, nothing, no_options, options)
+    return DataFrame(session.internalCreateDataFrame(scan, schema, False), spark)
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet, and nothing in it is ever deleted."""
 
@@ -57,12 +87,6 @@ class Folder:
                     found.append(StoredFile(*names, status.getLen(), status.getModificationTime()))
         return sorted(found)
 
-    def copy_in(self, source: str, name: str) -> None:
-        """Copy a file from any file system to a name that is still free."""
-        origin, settings = self._path_type(source), self._file_system.getConf()
-        copy = self._jvm.org.apache.hadoop.fs.FileUtil.copy
-        copy(origin.getFileSystem(settings), origin, self._file_system, self._entry(name), False, False, settings)
-
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is still free, so that it appears there complete or not at all."""
         target = self._entry(new_name)

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from pumpwatch.domain import FEEDS
 from pumpwatch.functions.sql import quote, quote_all
-from pumpwatch.functions.text import base_name
 from pumpwatch.operators.joins import lookup_join
-from pumpwatch.runtime import materialize, scratch_folder
+from pumpwatch.runtime import materialize
 from pumpwatch.sources.delimited import delimited_grid
-from pumpwatch.sources.files import Folder, StoredFile
+from pumpwatch.sources.files import Folder, StoredFile, read_listed
 from pumpwatch.sources.headers import HEADER_SEARCH_ROWS
 from pumpwatch.sources.workbook import workbook_rows
 
@@ -65,8 +64,8 @@ def read_landing_folder(
 ) -> DataFrame:
     """Every file under ``path``, whatever its name or size, as a landed file of the given feed and period label.
 
-    Spark's file sources pass over names that start with '.' or '_', so such files are read from a copy in the
-    shared folder. Empty files and those over ``max_file_bytes`` are listed without being opened.
+    Spark's file sources pass over names that start with '.' or '_', so such files are handed to the tasks by
+    name. Empty files and those over ``max_file_bytes`` are listed without being opened.
     """
     folder = Folder(spark, path)
     if not folder.lists_every_name():
@@ -77,11 +76,12 @@ def read_landing_folder(
 
     visible = _binary_files(spark, path).where(f"length <= {max_file_bytes}")
     visible = visible.where(f"NOT substr(path, {start + 1}) RLIKE {quote(_HIDDEN)}")
-    files = visible.selectExpr("path", "unix_millis(modificationTime) AS modified_millis", "content")
+    columns = "path", "unix_millis(modificationTime) AS modified_millis", "content"
+    files = visible.selectExpr(*columns)
     if unopened:
         files = files.union(_listing(spark, unopened).selectExpr(*files.columns[:2], "IF(n_bytes = 0, X'', NULL)"))
     if hidden:
-        files = files.union(_read_copies(spark, hidden).select(*files.columns))
+        files = files.union(read_listed(spark, hidden).selectExpr(*columns))
     return files.selectExpr(
         "path AS file_path",
         f"{quote(feed)} AS fonte",
@@ -150,14 +150,4 @@ def _binary_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _listing(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
-    rows = [file._asdict() | {"number": number} for number, file in enumerate(files)]
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
-
-
-def _read_copies(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
-    """The files' listing with their ``content``. The listing was held here, so it is small enough to broadcast."""
-    copies = Folder(spark, scratch_folder(spark, "landed"))
-    for number, file in enumerate(files):
-        copies.copy_in(file.path, str(number))
-    contents = _binary_files(spark, copies.path).selectExpr(f"bigint({base_name('path')}) AS number", "content")
-    return contents.join(F.broadcast(_listing(spark, files)), "number")
+    return spark.createDataFrame(pa.Table.from_pylist([file._asdict() for file in files]))

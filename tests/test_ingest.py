@@ -8,6 +8,8 @@ import pytest
 from pumpwatch.plans import ingest
 from pumpwatch.plans.ingest import REFUSED_SCHEMA, ingest_survey_files, loaded_files, prepare_load
 from pumpwatch.plans.lookups import ingest_registry
+from pumpwatch.runtime import shared_folder
+from pumpwatch.sources.files import Folder
 from pumpwatch.sources.lake import Lake
 from pumpwatch.sources.landing import ReadingRules, read_landing_folder
 from tests.building import landed, municipality, raw_frame, workbook, write_tables
@@ -91,6 +93,22 @@ def test_every_file_of_a_folder_is_loaded_or_quarantined_for_its_own_reason(spar
     assert_same_rows([(Path(row.file_path).name, row.reason) for row in refused], [(n, Path(n).stem) for n in flawed])
 
 
+@pytest.mark.parametrize("name", ["_incoming", ".staging"])
+def test_hidden_files_are_read_by_tasks_where_they_lie(spark, tmp_path, name):
+    (landing := tmp_path / name).joinpath("_late").mkdir(parents=True)
+    paths = [landing / entry for entry in ("a.csv", "_b.csv", ".c [1] 5%.csv", "_late/d é.csv", "e.csv._COPYING_")]
+    for path in paths:
+        path.write_bytes(path.name.encode())
+    shared = Folder(spark, shared_folder(spark))
+    before = shared.names()
+
+    files = read_landing_folder(spark, str(landing), "semanal_revenda", "2026")
+    rows = files.selectExpr("file_path", "file_bytes", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in rows) == sorted((f"file:{path}", path.read_bytes()) for path in paths)
+    assert shared.names() == before
+    assert len({row.task for row in rows}) > 1
+
+
 def test_neither_bytes_nor_records_are_shuffled_for_decoding(lake, files, no_broadcast, monkeypatch):
     store, grids = ingest.materialize_step, []
     monkeypatch.setattr(ingest, "materialize_step", lambda rows: grids.append(rows) or store(rows))

@@ -7,8 +7,9 @@ training texts, so that the scaling is fitted on texts that the dictionaries hav
 """
 
 import random
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -53,10 +54,19 @@ class CompressionClassifier:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, labels: DataFrame, max_documents: int = 8000, dictionary_bytes: int = 2**16
+        cls,
+        documents: DataFrame,
+        labels: DataFrame,
+        max_documents: int = 8000,
+        dictionary_bytes: int = 2**16,
+        text_bytes_per_label: int = 2**23,
     ) -> "CompressionClassifier":
         """Learn from a uniform sample of at most ``max_documents`` of the ids that ``labels`` gives a ``quality``.
 
+        The dictionaries are built from a label's whole texts if these fit into ``text_bytes_per_label``. If not, its
+        longer texts each give as many random blocks of a kilobyte as do fit, and at least one. The scaling is always
+        fitted on whole texts.
+
         Null ids, labels other than 0 and 1, and ids labelled both ways teach nothing. A repeated id counts once, with
         its least text. Without examples of both labels, a text scores 0 if all examples are bad, and else 1.
         """
@@ -70,7 +80,7 @@ class CompressionClassifier:
             sample, figures = work.store_with(folded, n_texts="count(*)", n_good="count_if(label = 1)")
             if figures["n_good"] in (0, figures["n_texts"]):
                 return cls([], 0.0, 0.0, np.inf if figures["n_good"] == figures["n_texts"] else -np.inf)
-            pairs = _build_dictionaries(sample, max_documents // figures["n_texts"], dictionary_bytes)
+            pairs = _build_dictionaries(sample, _blocks_per_text(sample, text_bytes_per_label), dictionary_bytes)
             data = F.col("data")
             unseen = [
                 sample.where(f"fold = {fold}").select(_bytes_saved([pairs[fold]], data), F.length(data), "label")
@@ -122,13 +132,25 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=_LEVEL, dict_data=prepared, write_dict_id=False, write_content_size=False)
 
 
-def _build_dictionaries(sample: DataFrame, blocks_per_text: int, max_bytes: int) -> list[Dictionaries]:
-    """Per fold, a pair from random blocks of the other folds' texts: a kilobyte per document that the sample may hold.
+def _blocks_per_text(sample: DataFrame, budget: int) -> dict[float, int]:
+    """Per label, the most blocks that every text may give within ``budget`` bytes. Shorter texts give all they have."""
+
+    def most(lengths: np.ndarray) -> int:
+        n_blocks = np.maximum(-(-lengths // _BLOCK_BYTES), 1)
+        counts = range(2, n_blocks.max() + 1)
+        return 1 + bisect_right(counts, budget, key=lambda count: lengths @ np.minimum(count / n_blocks, 1))
+
+    by_label = sample.groupBy("label").agg(F.sort_array(F.collect_list(F.length("data"))))
+    return {label: most(np.array(lengths)) for label, lengths in by_label.collect()}
+
+
+def _build_dictionaries(sample: DataFrame, blocks_per_text: Mapping[float, int], max_bytes: int) -> list[Dictionaries]:
+    """Per fold, a pair from the other folds' texts, each giving at most its label's ``blocks_per_text`` at random.
 
     Lines that several texts share are left out. Such boilerplate comes with either label, and whichever dictionary
     happened to hold it would win every short text that has it too.
     """
-    draw = partial(_draw_blocks, count=blocks_per_text)
+    draw = partial(_draw_blocks, counts=blocks_per_text)
     drawn = sorted(sample.mapInArrow(draw, "fold LONG, label DOUBLE, seed LONG, blocks ARRAY<BINARY>").collect())
     texts_with = Counter(line for row in drawn for line in set(b"\n".join(row.blocks).split(b"\n")))
     material = {(fold, label): [] for fold in _FOLDS for label in (0, 1)}
@@ -149,13 +171,13 @@ def _dictionary(blocks: list[bytes], size: int) -> bytes:
         return b" ".join(blocks)[-size:]
 
 
-def _draw_blocks(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+def _draw_blocks(batches: Iterator[pa.RecordBatch], counts: Mapping[float, int]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         seeds, drawn = [], []
-        for text in objects(batch["data"]):
+        for text, label in zip(objects(batch["data"]), batch["label"].to_pylist()):
             blocks, generator = _blocks(text), random.Random(text)
             seeds.append(generator.getrandbits(63))
-            drawn.append(generator.sample(blocks, min(count, len(blocks))))
+            drawn.append(generator.sample(blocks, min(counts[label], len(blocks))))
         columns = {"seed": pa.array(seeds, pa.int64()), "blocks": pa.array(drawn, pa.list_(pa.binary()))}
         yield pa.record_batch({"fold": batch["fold"], "label": batch["label"], **columns})
 

@@ -3,6 +3,7 @@ from random import Random
 
 import pytest
 
+from pumpwatch.llm import compression_quality
 from pumpwatch.llm.compression_quality import CompressionClassifier
 from tests.building import frame
 from tests.llm.corpus import documents, junk, prose, with_clashes
@@ -41,6 +42,18 @@ def test_the_whole_text_counts(spark, classifier):
     assert bad_tail < 0.3 < 0.7 < good_tail
 
 
+@pytest.mark.parametrize(("options", "good_blocks"), [({}, 5), ({"text_bytes_per_label": 80_000}, 2)])
+def test_a_label_is_read_whole_if_it_fits_its_own_budget(spark, monkeypatch, options, good_blocks):
+    build, read = compression_quality._dictionary, []
+    monkeypatch.setattr(compression_quality, "_dictionary", lambda *given: read.append(given[0]) or build(*given))
+    dice = Random(5)
+    rows = [(n, (junk if n < 4 else prose)(dice, 2000)[:5000]) for n in range(40)]
+    known = labels(spark, [(n, int(n >= 4)) for n in range(40)])
+    CompressionClassifier.fit(documents(spark, rows), known, max_documents=40, **options)
+    bad, good = (sum(map(len, set().union(*read[label::2]))) for label in (0, 1))
+    assert (bad, good) == (4 * 5000, 36 * good_blocks * 1000)
+
+
 def test_blank_texts_score_zero_and_tiny_ones_like_the_usual_text(spark, classifier):
     *blank, tiny = scores(spark, classifier, [None, "", " \n", "é"])
     assert blank == [0] * 3

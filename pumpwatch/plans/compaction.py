@@ -1,10 +1,11 @@
 """Rewriting the many small files that loads leave in bronze as a few large ones."""
 
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from pumpwatch.functions.sql import row_hash
 from pumpwatch.operators.joins import lookup_join
@@ -43,26 +44,56 @@ def compact_bronze(lake: Lake, small_file_bytes: int = SMALL_FILE_BYTES) -> Data
         n_small = Counter(file.partition for file in small)
         if not (scattered := [file for file in small if n_small[file.partition] > 1]):
             break
-        copy = _verified_copy(store, scattered, small_file_bytes * _HEADROOM)
+        copies = _verified_copies(store, scattered, small_file_bytes)
         replaced |= {file.name for file in scattered}
         in_use = {file.compaction for file in live if file.compaction and file.name not in replaced}
-        store.publish(manifest, in_use | {copy}, replaced)
+        store.publish(manifest, in_use | copies, replaced)
     report = [(*partition, n_files, counts[-1][partition]) for partition, n_files in counts[0].items()]
     return lake.spark.createDataFrame(report, f"{_PARTITION}, files_before BIGINT, files_after BIGINT")
 
 
-def _verified_copy(store: BronzeStore, files: Sequence[BronzeFile], target_bytes: int) -> str:
-    """Deal the files' rows evenly to fewer files in each partition, and return the name of the copy."""
-    n_files, n_bytes = Counter(file.partition for file in files), Counter()
+def _verified_copies(store: BronzeStore, files: Sequence[BronzeFile], small_file_bytes: int) -> set[str]:
+    """Merge the files into fewer in each partition, and return the names of the copies.
+
+    Rows are many times larger in a shuffle than in Parquet. So a large partition is divided into groups of whole
+    files, each read by the task that merges it. Only partitions that will still be one small file share a shuffle.
+    """
+    partitions, tiny, jobs = defaultdict(list), [], []
+    for file in sorted(files, key=lambda file: file.n_bytes):
+        partitions[file.partition].append(file)
+    for members in partitions.values():
+        if (n_bytes := sum(file.n_bytes for file in members)) < small_file_bytes:
+            tiny += members
+        else:
+            n_groups = max(1, n_bytes // (small_file_bytes * _HEADROOM))
+            groups = (members[first::n_groups] for first in range(n_groups))
+            jobs += [partial(_verified_copy, store, group, lambda rows: rows.coalesce(1)) for group in groups]
+    if tiny:
+        jobs.append(partial(_verified_copy, store, tiny, lambda rows: _by_partition(rows, tiny, small_file_bytes)))
+    waves = batched(jobs, store.spark.sparkContext.defaultParallelism)
+    return {name for wave in waves for name in concurrently(store.spark, *wave)}
+
+
+def _by_partition(rows: DataFrame, files: Sequence[BronzeFile], task_bytes: int) -> DataFrame:
+    """Deal the files' rows to tasks in whole partitions, which share a task only within ``task_bytes`` as stored."""
+    spark, sizes = rows.sparkSession, Counter()
     for file in files:
-        n_bytes[file.partition] += file.n_bytes
-    pieces = [(*key, max(1, min(n_bytes[key] // target_bytes, count - 1))) for key, count in n_files.items()]
-    tasks = max(sum(count for *_, count in pieces), store.spark.sparkContext.defaultParallelism)
+        sizes[file.partition] += file.n_bytes
+    capacity = min(task_bytes, sizes.total() // spark.sparkContext.defaultParallelism)
+    places, task, room = [], -1, -1
+    for partition, n_bytes in sizes.most_common():
+        if n_bytes > room:
+            task, room = task + 1, capacity
+        room -= n_bytes
+        places.append((*partition, task))
+    planned = lookup_join(rows, spark.createDataFrame(places, f"{_PARTITION}, task INT"), PARTITION_COLUMNS)
+    return planned.repartitionById(task + 1, "task").select(*rows.columns)
+
 
+def _verified_copy(store: BronzeStore, files: Sequence[BronzeFile], arrange: Callable[[DataFrame], DataFrame]) -> str:
+    """Write the files' rows from the tasks that ``arrange`` puts them in, and return the name of the copy."""
     rows = store.read(only=[file.name for file in files])
-    planned = lookup_join(rows, store.spark.createDataFrame(pieces, f"{_PARTITION}, n_pieces INT"), PARTITION_COLUMNS)
-    dealt = planned.repartition(tasks, *PARTITION_COLUMNS, F.expr(f"pmod({row_hash(rows.columns)}, n_pieces)"))
-    name, copy = store.write_compaction(dealt.select(*rows.columns))
+    name, copy = store.write_compaction(arrange(rows))
     before, after = concurrently(store.spark, lambda: _digest(rows), lambda: _digest(copy))
     if before != after:
         raise CompactionError(f"{store.compaction_path(name)} differs from the original and was not published.")

@@ -1,15 +1,15 @@
 """Building and maintaining the warehouse."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pumpwatch.functions.sql import named
 from pumpwatch.plans import compaction, export, incremental, refresh, warehouse
 from pumpwatch.plans.silver import Silver
 from pumpwatch.queries._lakes import LOOKUP_TABLES, new_lake
-from pumpwatch.runtime import concurrently
+from pumpwatch.runtime import concurrently, unsorted_writes
 from pumpwatch.sources.seeds import SEEDS
 from pumpwatch.sources.tables import PARTITION_COLUMNS, read_table
 
@@ -77,9 +77,9 @@ def compact_bronze(spark: SparkSession, folder: str, writers: int = 4) -> DataFr
     """Import the weekly feed with several ``writers`` per partition, compact it, and describe the result."""
     lake = new_lake(spark, folder)
     scan = read_table(spark, folder, "weekly_prices")
-    tasks = max(writers, scan.rdd.getNumPartitions())
-    dealt = scan.repartitionById(tasks, F.expr(f"int(_metadata.row_index % {writers}) + spark_partition_id()"))
-    dealt.write.partitionBy(*PARTITION_COLUMNS).parquet(lake.bronze_store.path)
+    shares = (scan.where(f"_metadata.row_index % {writers} = {writer}") for writer in range(writers))
+    with unsorted_writes(spark):
+        reduce(DataFrame.union, shares).write.partitionBy(*PARTITION_COLUMNS).parquet(lake.bronze_store.path)
     files = compaction.compact_bronze(lake)
     contents = named(n_rows="sum(n)", n_sources="count(DISTINCT _source_file)", n_loads="count(DISTINCT _ingested_at)")
     loads = lake.bronze().groupBy(*PARTITION_COLUMNS, "_source_file", "_ingested_at").agg(*named(n="count(*)"))

@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -23,6 +26,12 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+# Every open Parquet file holds buffers of its own.
+_OPEN_FILES_PER_TASK = 48
+_OPEN_FILES_USERS, _OPEN_FILES_LOCK = Counter(), Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults; ``settings`` override them."""
@@ -78,6 +87,29 @@ def materialize_step(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let the session's partitioned writes keep a file open per folder, instead of sorting and spilling their rows.
+
+    A task that meets too many folders sorts its remaining rows after all. A limit that the session sets itself holds.
+    """
+    session = spark._jsparkSession
+    with _OPEN_FILES_LOCK:
+        if borrowed := session in _OPEN_FILES_USERS or spark.conf.get(OPEN_FILES_SETTING, None) is None:
+            spark.conf.set(OPEN_FILES_SETTING, _OPEN_FILES_PER_TASK)
+            _OPEN_FILES_USERS[session] += 1
+    try:
+        yield
+    finally:
+        # Spark reads the setting when it plans a write and again when it runs it, so only the last user resets it.
+        if borrowed:
+            with _OPEN_FILES_LOCK:
+                _OPEN_FILES_USERS[session] -= 1
+                if not _OPEN_FILES_USERS[session]:
+                    del _OPEN_FILES_USERS[session]
+                    spark.conf.unset(OPEN_FILES_SETTING)
+
+
 def counted(rows: DataFrame, metric: str) -> DataFrame:
     """Report the number of rows passing here to Spark's query listeners, under a name starting with ``metric``.
 

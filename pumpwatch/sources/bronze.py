@@ -13,6 +13,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from pumpwatch.functions.sql import quote_all
+from pumpwatch.runtime import unsorted_writes
 from pumpwatch.sources.files import Folder, Versions
 from pumpwatch.sources.published import empty_frame
 from pumpwatch.sources.tables import (
@@ -82,7 +83,8 @@ class BronzeStore:
     def write_compaction(self, rows: DataFrame) -> tuple[str, DataFrame]:
         """Write rows to a new folder that no reader sees yet. Returns its name and the rows as stored."""
         path = self.compaction_path(name := f"c{uuid.uuid4().hex}")
-        rows.write.partitionBy(*PARTITION_COLUMNS).parquet(path)
+        with unsorted_writes(rows.sparkSession):
+            rows.write.partitionBy(*PARTITION_COLUMNS).parquet(path)
         return name, self._scan(path, [path], "true")
 
     def publish(self, base: dict, compactions: Collection[str], replaced: Collection[str]) -> None:

@@ -1,8 +1,9 @@
 import os
 from collections.abc import Iterator
+from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from pumpwatch.operators.joins import BROADCAST_LIMIT_SETTING
 from pumpwatch.runtime import build_session
@@ -68,3 +69,28 @@ def no_broadcast(spark) -> Iterator[None]:
     yield
     for setting in settings:
         spark.conf.unset(setting)
+
+
+@pytest.fixture
+def writes(monkeypatch) -> list[SimpleNamespace]:
+    """The ``path`` and ``plan`` of each write, and whether Spark ``sorts`` its rows to put them in folders."""
+    seen, partition_by = [], DataFrameWriter.partitionBy
+
+    def partitioned(writer, *columns):
+        writer.has_folders = bool(columns)
+        return partition_by(writer, *columns)
+
+    def watched(write):
+        def record(writer, path):
+            sorts = getattr(writer, "has_folders", False)
+            sorts &= writer._spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+            plan = writer._df._jdf.queryExecution().executedPlan().toString()
+            seen.append(SimpleNamespace(path=path, plan=plan, sorts=sorts))
+            write(writer, path)
+
+        return record
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", partitioned)
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name)))
+    return seen

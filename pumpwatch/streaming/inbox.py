@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pumpwatch.functions.sql import row_hash
-from pumpwatch.runtime import concurrently, scratch_folder
+from pumpwatch.runtime import concurrently, scratch_folder, unsorted_writes
 from pumpwatch.sources.files import Folder
 from pumpwatch.sources.published import empty_frame
 from pumpwatch.sources.tables import SCHEMAS
@@ -47,7 +47,8 @@ def replay(
         writes.append(partial(dealt.write.partitionBy("delivery").parquet, f"{folder.path}/pending/{name}"))
         # A file without rows opens the inbox, so that even an empty table gives a batch and an output.
         writes.append(partial(empty_frame(spark, SCHEMAS[name]).write.parquet, f"{folder.path}/inbox/{name}"))
-    concurrently(spark, *writes)
+    with unsorted_writes(spark):
+        concurrently(spark, *writes)
     for delivery in range(deliveries):
         for name in tables:
             if folder.exists(pending := f"pending/{name}/delivery={delivery}"):

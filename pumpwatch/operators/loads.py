@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 
 from pumpwatch.functions.cells import date_cell
 from pumpwatch.functions.sql import all_present, named, quote
-from pumpwatch.operators.joins import salted_join
 from pumpwatch.operators.places import States
 from pumpwatch.operators.staging import LOAD_TIME, PRICE_KEY
-from pumpwatch.runtime import materialize, materialize_with
+from pumpwatch.runtime import materialize_with
 from pumpwatch.sources.tables import LINEAGE_COLUMNS
 
 MAX_AGE_DAYS = {"weekly": 14, "monthly": 45, "station": 45, "wholesale": 14}
@@ -57,10 +56,13 @@ def superseded_loads(bronze: DataFrame, resolved: DataFrame) -> DataFrame:
     ``resolved`` are the rows of ``bronze`` with their municipality and their raw ``_ingested_at``.
     """
     load, priced = list(LINEAGE_COLUMNS), resolved.where(all_present(*PRICE_KEY, "preco_medio_revenda"))
-    keys = materialize(priced.select(*load, *PRICE_KEY, "ingested_at").distinct())
-    latest = materialize(keys.groupBy(*PRICE_KEY).agg(*named(latest="max(ingested_at)", n_rows="count(*)")))
-    counts = named(n_keys="count(*)", n_superseded="count_if(ingested_at < latest)")
-    judged = salted_join(keys, latest, PRICE_KEY, key_counts=latest).groupBy(load).agg(*counts)
+    lineage = ", ".join(load)
+    newest_first = f"PARTITION BY {', '.join(PRICE_KEY)} ORDER BY ingested_at DESC, {lineage}"
+    latest = f"max(ingested_at) OVER ({newest_first} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    repeated = " AND ".join(f"{column} <=> lag({column}) OVER ({newest_first})" for column in load)
+    marks = named(superseded=f"ingested_at < {latest}", repeated=repeated)
+    counts = named(n_keys="count(*)", n_superseded="count_if(superseded)")
+    judged = priced.select(*load, *marks).where("NOT repeated").groupBy(load).agg(*counts)
     sizes = bronze.groupBy(load).agg(*named(n_rows="count(*)"))
     loads = sizes.join(judged, load, "left").fillna(0, ["n_keys", "n_superseded"])
     return loads.selectExpr("*", "n_keys > 0 AND n_superseded = n_keys AS retracted")

@@ -22,7 +22,7 @@ from pumpwatch.operators.joins import Lookup, lookup_join, null_safe_join
 from pumpwatch.operators.places import resolved_only
 from pumpwatch.plans.ingest import ingest_survey_files
 from pumpwatch.plans.silver import Silver
-from pumpwatch.runtime import materialize, materialize_with
+from pumpwatch.runtime import materialize_with
 from pumpwatch.sources.lake import Lake
 from pumpwatch.sources.published import BY_MONTH, BY_WEEK, PublishedTable
 
@@ -110,7 +110,7 @@ def price_anomalies(
         weeks, group = seen.last_written(), anomalies.PRODUCT_WEEK
         prices = seen.read(weeks)
         touched = Lookup.measure(prices.where(f"batch_id = {batch_id}").select(*group).distinct())
-        scores = anomalies.group_zscore(materialize(lookup_join(prices, touched, group, "left_semi")))
+        scores = anomalies.group_zscore(lookup_join(prices, touched, group, "left_semi"))
         found = anomalies.anomalous(scores, threshold)
         if mart.exists():
             found = found.unionByName(lookup_join(mart.read(weeks), touched, group, "left_anti"))

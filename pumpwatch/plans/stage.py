@@ -30,6 +30,7 @@ def publish_accepted(outcomes: DataFrame, lake: Lake, name: str, strict: bool =
     """Store ``typed_or_rejected`` rows as the table ``name``, a folder per week, and return the typed ones.
 
     The rejected ones replace the quarantine. With ``strict`` they are also an error, and the table stays as it was.
+    Rows are written by the task that typed them, so a week has a file for each task that met it.
     """
 
     def quarantine(stored: DataFrame) -> None:
@@ -39,7 +40,7 @@ def publish_accepted(outcomes: DataFrame, lake: Lake, name: str, strict: bool =
             raise ValueError(f"{staging.UNREADABLE_ROW_IN} {row._source_file}")
 
     layout = ("is_rejected", "data_inicial")
-    return accepted_rows(lake.table(name).rebuild(outcomes.hint("rebalance", *layout), layout, inspect=quarantine))
+    return accepted_rows(lake.table(name).rebuild(outcomes, layout, inspect=quarantine))
 
 
 def accepted_rows(outcomes: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pumpwatch.functions.sql import quote
-from pumpwatch.runtime import materialize_with
+from pumpwatch.runtime import materialize_with, unsorted_writes
 from pumpwatch.sources.files import Folder, Versions
 
 BY_WEEK = "coalesce(string(data_inicial), 'undated')"
@@ -86,7 +86,8 @@ class PublishedTable:
         """
         version, folder = self._versions.current(), f"data-{uuid.uuid4().hex}"
         writer = rows.write.format(file_format).option("ignoreNullFields", False).partitionBy(*folders_by)
-        writer.save(f"{self.path}/{folder}")
+        with unsorted_writes(rows.sparkSession):
+            writer.save(f"{self.path}/{folder}")
         changes = {"schema": json.loads(rows.schema.json()), "partitions": {_WHOLE: [folder]}, "format": file_format}
         stored = self._read(changes)
         if inspect:
@@ -142,6 +143,7 @@ class PublishedTable:
         else:
             # Rebalancing gives a small partition one file and lets several tasks share a large one.
             placed = placed.hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        with unsorted_writes(placed.sparkSession):
+            placed.write.partitionBy("part").parquet(f"{self.path}/{folder}")
         written = Folder(self.spark, f"{self.path}/{folder}").names()
         return {name.removeprefix("part="): f"{folder}/{name}" for name in written if name.startswith("part=")}

@@ -13,7 +13,7 @@ from pumpwatch.operators.joins import lookup_join, salted_join
 from pumpwatch.operators.medians import Histogram
 from pumpwatch.operators.series import SERIES, with_array_median
 from pumpwatch.operators.staging import PRICE_KEY
-from pumpwatch.runtime import materialize
+from pumpwatch.runtime import materialize, materialize_step
 
 _SHOWN = (
     "codigo_ibge",
@@ -69,7 +69,7 @@ def error_scores(resolved: DataFrame) -> DataFrame:
     Adds ``usual_price`` and ``state_price`` for comparison, ``error_score``, the ``main_reason`` among the
     ``SIGNALS``, and ``review_rank``, which starts at 1 for the most suspect row and is shared by equal scores.
     """
-    signals = materialize(_signals(resolved))
+    signals = materialize_step(_signals(resolved))
     surprises = {name: f"log1p(pow({name} / {name}_scale, 2))" for name in SIGNALS}
     reasons = ", ".join(f"named_struct('surprise', {sql}, 'name', '{name}')" for name, sql in surprises.items())
     scored = lookup_join(signals, learn_scales(signals), ["produto"]).selectExpr(
@@ -87,35 +87,38 @@ def learn_scales(signals: DataFrame) -> DataFrame:
 
     Signals are counted in thousandths, so a quantile needs 1,001 counters at most and is the same in every run.
     """
-    scales = [f"greatest(percentile(int(1000 * {name}), {_ORDINARY_SHARE}) / 1000, {_LEAST_SCALE})" for name in SIGNALS]
+    thousandths = ", ".join(f"int(1000 * {name})" for name in SIGNALS)
+    values = signals.selectExpr("produto", f"posexplode(array({thousandths})) AS (signal, value)")
+    counts = materialize(values.groupBy("produto", "signal", "value").agg(*named(n="count(*)")))
+    ordinary = f"percentile(value, {_ORDINARY_SHARE}, n) FILTER (WHERE signal = {{}})".format
+    scales = [f"greatest({ordinary(signal)} / 1000, {_LEAST_SCALE})" for signal in range(len(SIGNALS))]
+    n_rows = "sum(IF(signal = 0, n, 0))"
     blends = {
-        f"{name}_scale": f"(count(*) * {own} + {_POOLED_WEIGHT * pooled!r}D) / (count(*) + {_POOLED_WEIGHT})"
-        for name, own, pooled in zip(SIGNALS, scales, signals.selectExpr(*scales).first())
+        f"{name}_scale": f"({n_rows} * {own} + {_POOLED_WEIGHT * pooled!r}D) / ({n_rows} + {_POOLED_WEIGHT})"
+        for name, own, pooled in zip(SIGNALS, scales, counts.selectExpr(*scales).first())
     }
-    return signals.groupBy("produto").agg(*named(**blends))
+    return counts.groupBy("produto").agg(*named(**blends))
 
 
 def _signals(resolved: DataFrame) -> DataFrame:
     priced = resolved.where(all_present("produto", "preco_medio_revenda"))
-    rows = materialize(priced.select(*_SHOWN, *named(**_OWN_SIGNALS)))
+    rows = materialize_step(priced.select(*_SHOWN, *named(**_OWN_SIGNALS)))
+    figures = named(price="double(avg(preco_medio_revenda))", n_rows="count(*)")
+    # Keys seldom repeat, so aggregating before the shuffle would fill memory and save nothing.
+    weeks = materialize_step(rows.repartition("codigo_ibge", "produto").groupBy(*PRICE_KEY).agg(*figures))
     with_state = lookup_join(rows, _state_prices(rows), _STATE_WEEK, "left")
-    compared = salted_join(with_state, _usual_prices(rows), PRICE_KEY, "left")
+    compared = salted_join(with_state, _usual_prices(weeks), PRICE_KEY, "left", key_counts=weeks)
     return compared.select("*", *named(**_PEER_SIGNALS))
 
 
-def _usual_prices(rows: DataFrame) -> DataFrame:
+def _usual_prices(weeks: DataFrame) -> DataFrame:
     """Per municipality, product and week, the median of its prices in the four weeks before and after."""
     around = " || ".join(
         f"collect_list(price) OVER ({SERIES} RANGE BETWEEN {frame})"
         for frame in ("28 PRECEDING AND 1 PRECEDING", "1 FOLLOWING AND 28 FOLLOWING")
     )
-    weeks = (
-        rows.where(all_present(*PRICE_KEY))
-        .groupBy(*PRICE_KEY)
-        .agg(*named(price="double(avg(preco_medio_revenda))"))
-        .selectExpr(*PRICE_KEY, f"{around} AS around")
-    )
-    return with_array_median(weeks, "around", "usual_price").drop("around")
+    neighbours = weeks.where(all_present(*PRICE_KEY)).selectExpr(*PRICE_KEY, f"{around} AS around")
+    return with_array_median(neighbours, "around", "usual_price").drop("around")
 
 
 def _state_prices(rows: DataFrame) -> DataFrame:

@@ -19,12 +19,20 @@ def municipality_documents(dispersion: DataFrame, anomalies: DataFrame) -> DataF
     """Per municipality, its name and its ``products``, each with all its ``weeks`` in order and their anomaly flags.
 
     Repeated figures collapse before anything is gathered, so a document grows only with what it has to say.
-    Conflicting figures for a week all stay.
+    Conflicting figures for a week all stay. Both marts are shuffled once, together, to their municipality's task.
     """
     price, names = [*PRICE_KEY, "preco_medio_revenda"], ("uf_sigla", "nome_municipio_ibge")
     least_names = named(**{name: f"min({name})" for name in names})
-    flagged = anomalies.selectExpr(*price, "true AS is_anomaly").distinct()
-    figures = dispersion.groupBy(*price, "coeficiente_variacao").agg(*least_names).join(flagged, price, "left")
+    flags = anomalies.where(all_present(*price)).selectExpr(*price, "true AS is_flag")
+    rows = dispersion.selectExpr(*price, *names, "coeficiente_variacao", "false AS is_flag")
+    figures = (
+        rows.unionByName(flags, allowMissingColumns=True)
+        .repartition("codigo_ibge")
+        .groupBy(*price, "coeficiente_variacao", "is_flag")
+        .agg(*least_names)
+        .selectExpr("*", f"max(is_flag) OVER (PARTITION BY {', '.join(price)}) AS is_anomaly")
+        .where("NOT is_flag")
+    )
 
     week = "struct(data_inicial, preco_medio_revenda, coeficiente_variacao, is_anomaly IS TRUE AS is_anomaly) AS week"
     order = "data_inicial, preco_medio_revenda IS NULL, preco_medio_revenda, coeficiente_variacao IS NULL"

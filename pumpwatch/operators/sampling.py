@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from pumpwatch.functions.sql import named, row_hash
-from pumpwatch.operators.groups import leaderboard
+from pumpwatch.operators.groups import first_rows
+from pumpwatch.operators.joins import lookup_join, null_safe_join
+from pumpwatch.runtime import materialize, materialize_step
+
+# A stratum has this many hash buckets per row to be drawn, and about one in as many of its rows stays a contender.
+_BUCKETS_PER_DRAW = 64
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int = 0) -> DataFrame:
@@ -14,15 +19,40 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     Every row draws an exponential waiting time from its hash, and the earliest win. Identical rows share a
     hash, so they are counted first and draw together: among n copies the next arrival comes after an
     exponential time divided by the number still waiting, and only the first ``size`` arrivals can win.
+
+    Counting the copies of every row would hold them all in memory, so those that cannot win are ruled out first.
     """
-    wait = f"-ln((shiftrightunsigned(xxhash64({seed}, _hash, {{0}}), 11) + 0.5D) / {2**53}) / (_copies - {{0}})".format
+    draw = f"-ln((shiftrightunsigned(xxhash64({seed}, _hash, {{0}}), 11) + 0.5D) / {2**53})"
+    wait = f"{draw} / (_copies - {{0}})".format
     arrival = f"IF(_copy = 0, {wait(0)}, aggregate(sequence(0, _copy), 0D, (elapsed, i) -> elapsed + {wait('i')}))"
+    others = [column for column in rows.columns if column not in strata]
+    hashed = (
+        materialize_step(rows.select(*others, *strata))
+        .selectExpr("*", f"{row_hash(rows.columns)} AS _hash")
+        .selectExpr("*", f"pmod(_hash, {_BUCKETS_PER_DRAW * max(size, 1)}) AS _bucket", f"{draw.format(0)} AS _draw")
+    )
+    buckets = materialize(hashed.groupBy(*strata, "_bucket").agg(*named(_n_rows="count(*)", _draw="min(_draw)")))
     tickets = (
-        rows.groupBy(*rows.columns)
+        _contenders(hashed, buckets, strata, size)
+        .groupBy(*rows.columns, "_hash")
         .agg(*named(_copies="count(*)"))
-        .selectExpr("*", f"{row_hash(rows.columns)} AS _hash")
         .selectExpr("*", f"explode(sequence(0, int(least(_copies, {size})) - 1)) AS _copy")
         .selectExpr("*", f"{arrival} AS _arrival")
     )
-    drawn = leaderboard(tickets, strata, "_arrival, _hash", size, stratum_rows="sum(IF(_copy = 0, _copies, 0))")
+    totals = buckets.groupBy(*strata).agg(*named(stratum_rows="sum(_n_rows)"))
+    drawn = null_safe_join(first_rows(tickets, strata, "_arrival, _hash", size), totals, strata)
     return drawn.select(*rows.columns, "stratum_rows")
+
+
+def _contenders(hashed: DataFrame, buckets: DataFrame, strata: Sequence[str], size: int) -> DataFrame:
+    """The rows that may be drawn, with all their copies. No winner is left out.
+
+    A row arrives no later than its ``_draw``, so a stratum is full by the ``size``-th least draw of its buckets.
+    Nor does it arrive sooner than if its whole bucket were copies of it.
+    """
+    stratum = f"PARTITION BY {', '.join(strata)} ORDER BY _draw"
+    full = f"nth_value(_draw, {max(size, 1)}) OVER ({stratum} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    cell = f"struct({', '.join(strata)}, _bucket) AS _cell"
+    bounds = buckets.selectExpr(cell, "_n_rows", f"{full} AS _full")
+    bounded = lookup_join(hashed.selectExpr("*", cell), bounds, ["_cell"])
+    return bounded.where("_full IS NULL OR _draw / _n_rows <= _full")

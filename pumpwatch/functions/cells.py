@@ -6,6 +6,7 @@ on the tests and then pays only for the casts of the columns it selects. No read
 none depends on the session's time zone or ANSI mode.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pumpwatch.functions.text import trim
@@ -29,11 +30,15 @@ _UTC_OFFSET = r"[+-](?:0\d|1[0-4]):[0-5]\d"
 
 @dataclass(frozen=True)
 class Cell:
-    """SQL for one raw column: whether a cell is ``readable`` (null for a null cell) and its ``value``."""
+    """SQL for one raw column: whether a cell is ``readable`` (null for a null cell) and its ``value``.
+
+    ``usual`` is a pattern of the commonest readable forms. It matches nothing unreadable, and no semicolon.
+    """
 
     source: str
     readable: str
     value: str
+    usual: str
 
     @property
     def value_or_null(self) -> str:
@@ -46,12 +51,18 @@ class Cell:
         return f"({self.source} IS NULL OR {self.readable})"
 
 
+def all_acceptable(cells: Collection[Cell]) -> str:
+    """True if every cell is acceptable. One match settles a row of usual forms; other rows are tested cell by cell."""
+    row, usual = " || ';' || ".join(cell.source for cell in cells), ";".join(cell.usual for cell in cells)
+    return rf"IF(({row}) RLIKE r'\A{usual}\z', true, {' AND '.join(cell.acceptable for cell in cells)})"
+
+
 def date_cell(source: str, day_first: bool = False) -> Cell:
     """A valid yyyy-MM-dd date, or with ``day_first`` also dd/MM/yyyy."""
     text, shape = trim(source), _ISO_DATE
     if day_first:
         text, shape = f"array_join(reverse(split({text}, '/')), '-')", f"{_DAY_FIRST_DATE}|{_ISO_DATE}"
-    return Cell(source, _has_shape(source, shape), f"try_cast({text} AS DATE)")
+    return Cell(source, _has_shape(source, shape), f"try_cast({text} AS DATE)", f"(?:{_ISO_DATE})")
 
 
 def decimal_cell(source: str, scale: int = 3, comma: bool = False) -> Cell:
@@ -63,7 +74,8 @@ def decimal_cell(source: str, scale: int = 3, comma: bool = False) -> Cell:
     digits = 10 - scale
     rounds_over = f"9{{{digits}}}{mark}9{{{scale}}}[5-9]"
     shape = rf"[+-]?0*(?!{rounds_over})\d{{1,{digits}}}+(?:{mark}\d+)?"
-    return Cell(source, _has_shape(source, shape), f"try_cast({text} AS DECIMAL(10, {scale}))")
+    usual = rf"\d{{1,{digits - 1}}}+(?:\.\d++)?+"
+    return Cell(source, _has_shape(source, shape), f"try_cast({text} AS DECIMAL(10, {scale}))", usual)
 
 
 def integer_cell(source: str, comma: bool = False) -> Cell:
@@ -71,7 +83,8 @@ def integer_cell(source: str, comma: bool = False) -> Cell:
     text, mark = _number_text(source, comma)
     value = f"try_cast(try_cast({text} AS DECIMAL(10, 0)) AS INT)"
     shaped = _has_shape(source, rf"[+-]?\d+(?:{mark}\d+)?")
-    return Cell(source, f"({shaped} AND (octet_length({source}) < 10 OR {value} IS NOT NULL))", value)
+    readable = f"({shaped} AND (octet_length({source}) < 10 OR {value} IS NOT NULL))"
+    return Cell(source, readable, value, r"\d{1,7}+(?:\.\d)?+")
 
 
 def timestamp_cell(source: str) -> Cell:
@@ -81,7 +94,7 @@ def timestamp_cell(source: str) -> Cell:
     local_time = rf"try_cast(regexp_extract({source}, r'\d.*\d', 0) AS TIMESTAMP_NTZ)"
     in_any_zone = f"convert_timezone(concat('UTC', regexp_extract({source}, r'{_UTC_OFFSET}', 0)), 'UTC', {local_time})"
     value = f"coalesce(IF(endswith({source}, '+00:00'), {as_stamped}, NULL), {in_any_zone})"
-    return Cell(source, _has_shape(source, shape), value)
+    return Cell(source, _has_shape(source, shape), value, shape)
 
 
 def _number_text(source: str, comma: bool) -> tuple[str, str]:

@@ -3,6 +3,9 @@
 Per product, ln(price) = municipality effect + week effect is fitted by least squares. Centring every series
 on its own mean eliminates the municipalities, however many there are, and leaves normal equations with one
 unknown per week. Spark sums those equations; solving them is small work, and exact.
+
+The equations need no single price, only each week's total and each series' total and set of weeks. Such a set is
+kept as one 64-bit mask per span of 64 dates seven days apart, so one pass of plain sums reduces the prices.
 """
 
 from collections.abc import Iterator
@@ -19,6 +22,11 @@ from pumpwatch.runtime import materialize
 _EQUATIONS = "produto STRING, week INT, other_week INT, link DOUBLE, total DOUBLE"
 _WEEK_EFFECTS = "produto STRING, week INT, week_effect DOUBLE, island INT"
 
+# A week is the day ``span + 7 * slot``, whatever its weekday.
+_SLOTS = 64
+_SLOT = f"int(pmod(week, {7 * _SLOTS}) DIV 7)"
+_SPAN_AND_BIT = (f"week - 7 * {_SLOT} AS span", f"shiftleft(1L, {_SLOT}) AS week_bit")
+
 
 def municipality_price_effects(current: DataFrame) -> DataFrame:
     """Each municipality's ``price_factor`` per product: 1.05 means 5% dearer than comparable municipalities.
@@ -26,25 +34,32 @@ def municipality_price_effects(current: DataFrame) -> DataFrame:
     Municipalities are comparable when chains of shared weeks connect them, and the factors of each such
     island have a geometric mean of 1.
     """
-    series = materialize(
+    series_span, product_week = ["codigo_ibge", "produto", "span"], ["produto", "week"]
+    sums = materialize(
         current.where(f"preco_medio_revenda > 0 AND produto IN ({quote_all(PRODUCTS)})")
         .selectExpr("produto", "codigo_ibge", "unix_date(data_inicial) AS week", "ln(preco_medio_revenda) AS level")
-        .groupBy("produto", "codigo_ibge")
-        .agg(*named(prices="collect_list(struct(week, level))"))
+        .selectExpr("*", *_SPAN_AND_BIT)
+        .groupingSets([series_span, product_week], *series_span, "week")
+        .agg(*named(mask="bit_or(week_bit)", total="sum(level)"))
     )
+    spans = sums.where("span IS NOT NULL").drop("week")
+    week_totals = sums.where("week IS NOT NULL").selectExpr(*product_week, "week AS other_week", "0D AS link", "total")
     weeks = (
-        series.selectExpr("produto", "prices.week AS weeks", "prices.level AS levels")
+        spans.groupBy("codigo_ibge", "produto")
+        .agg(*named(parts="collect_list(struct(span, mask))", mean_level="sum(total) / sum(bit_count(mask))"))
+        .selectExpr("produto", "parts.span AS spans", "parts.mask AS masks", "mean_level")
         .mapInPandas(_partial_equations, _EQUATIONS)
+        .unionByName(week_totals)
         .groupBy("produto", "week", "other_week")
         .agg(*named(link="sum(link)", total="sum(total)"))
         .groupBy("produto")
         .applyInPandas(_solve, _WEEK_EFFECTS)
     )
-    prices = series.selectExpr("produto", "codigo_ibge", "inline(prices)")
     effects = materialize(
-        lookup_join(prices, weeks, ["produto", "week"])
+        lookup_join(spans, weeks.selectExpr("*", *_SPAN_AND_BIT), ["produto", "span"])
+        .where("(mask & week_bit) <> 0")
         .groupBy("produto", "codigo_ibge", "island")
-        .agg(*named(n_weeks="count(*)", effect="avg(level - week_effect)"))
+        .agg(*named(n_weeks="count(*)", effect="avg(total / bit_count(mask) - week_effect)"))
     )
     centres = effects.groupBy("produto", "island").agg(*named(centre="avg(effect)"))
     return lookup_join(effects, centres, ["produto", "island"]).selectExpr(
@@ -53,14 +68,15 @@ def municipality_price_effects(current: DataFrame) -> DataFrame:
 
 
 def _partial_equations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For a batch of series: how strongly each two weeks are linked, and each week's centred total."""
+    """For a batch of series: how strongly each two weeks are linked, and what centring adds to each week's total."""
     for batch in batches:
         for product, series in batch.groupby("produto"):
-            lengths = series["weeks"].map(len).to_numpy()
-            owner = np.repeat(np.arange(len(series)), lengths)
-            weeks, column = np.unique(np.concatenate(series["weeks"].tolist()), return_inverse=True)
-            levels = np.concatenate(series["levels"].tolist())
-            totals = np.bincount(column, levels - (np.bincount(owner, levels) / lengths)[owner])
+            masks = np.concatenate(series["masks"].tolist())
+            part, slot = np.nonzero((masks[:, None] >> np.arange(_SLOTS)) & 1)
+            owner = np.repeat(np.arange(len(series)), series["masks"].map(len))[part]
+            weeks, column = np.unique(np.concatenate(series["spans"].tolist())[part] + 7 * slot, return_inverse=True)
+            lengths = np.bincount(owner)
+            totals = -np.bincount(column, series["mean_level"].to_numpy()[owner])
             presence = np.zeros((len(series), len(weeks)))
             presence[owner, column] = 1
             links = presence.T @ (presence / lengths[:, None])

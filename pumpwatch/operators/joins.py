@@ -1,7 +1,7 @@
 """Many-to-few joins that hold up whatever the size of the lookup and the skew of the keys."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,17 +45,26 @@ class Lookup:
         return Lookup(self.rows.where(condition).selectExpr(*columns), self.fits_broadcast)
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame | Lookup, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame | Lookup,
+    on: Sequence[str],
+    how: str = "inner",
+    count_keys: Callable[[], DataFrame] | None = None,
+) -> DataFrame:
     """Equi-join ``facts`` to ``lookup``; ``how`` is inner, left, left_semi or left_anti.
 
     A lookup within ``spark.pumpwatch.broadcastLimitBytes`` is broadcast, so the facts do not move. A larger
     one is joined by a shuffle in which each frequent key is split over as many tasks as its share needs.
+    Finding those shares computes the facts twice, unless ``count_keys`` has a cheaper way to the keys and their
+    ``n_rows``. Its counts may be rough: they balance the tasks and never change the result.
     """
     if not isinstance(lookup, Lookup):
         lookup = Lookup.measure(lookup)
     if lookup.fits_broadcast:
         return facts.join(F.broadcast(lookup.rows), list(on), how)
-    return salted_join(facts, lookup.rows.where(all_present(*on)), on, how)
+    key_counts = materialize(count_keys()) if count_keys and not facts.isStreaming else None
+    return salted_join(facts, lookup.rows.where(all_present(*on)), on, how, key_counts)
 
 
 def salted_join(

@@ -1,5 +1,6 @@
 """Matching of free-text state and municipality names to official codes."""
 
+from collections.abc import Callable
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -78,20 +79,20 @@ class Municipalities:
         measurements = (partial(Lookup.measure, rows) for rows in (official, curated))
         self._official, self._curated = concurrently(dimension.sparkSession, *measurements)
 
-    def resolve(self, rows: DataFrame) -> DataFrame:
+    def resolve(self, rows: DataFrame, count_names: Callable[[], DataFrame] | None = None) -> DataFrame:
         """Give rows that have a state code and a name key their municipality, and say how it was found.
 
         The dimension is tried first, and the dictionary wherever that gives no code. No row is lost, and
-        a key that is listed several times gives several rows.
+        a key that is listed several times gives several rows. ``count_names`` is ``lookup_join``'s ``count_keys``.
         """
-        return self.resolve_marked(rows).drop("first_match")
+        return self.resolve_marked(rows, count_names).drop("first_match")
 
-    def resolve_marked(self, rows: DataFrame) -> DataFrame:
+    def resolve_marked(self, rows: DataFrame, count_names: Callable[[], DataFrame] | None = None) -> DataFrame:
         """``resolve`` with a column ``first_match`` that is true once for each input row."""
         if self._official.fits_broadcast and self._curated.fits_broadcast:
             matched = self._cascade(rows)
         else:
-            matched = lookup_join(rows, self._index, NAME_KEY, "left")
+            matched = lookup_join(rows, self._index, NAME_KEY, "left", count_names)
         first_match = "_repeat IS NOT TRUE AND _curated_repeat IS NOT TRUE"
         return matched.select(*rows.columns, *named(**_MATCH_COLUMNS, first_match=first_match))
 

@@ -5,12 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpwatch.functions.cells import Cell, date_cell, decimal_cell, integer_cell, timestamp_cell
+from pumpwatch.functions.cells import Cell, all_acceptable, date_cell, decimal_cell, integer_cell, timestamp_cell
 from pumpwatch.functions.dates import week_start
 from pumpwatch.functions.sql import all_present, named, quote
 from pumpwatch.functions.text import label, match_key, trim
 from pumpwatch.operators.groups import greatest_row
-from pumpwatch.operators.places import Municipalities, States, resolved_only
+from pumpwatch.operators.places import NAME_KEY, Municipalities, States, resolved_only
 from pumpwatch.runtime import counted
 
 PRICE_KEY = ("codigo_ibge", "produto", "data_inicial")
@@ -59,6 +59,12 @@ def typed_or_rejected(bronze: DataFrame, states: States) -> DataFrame:
     return _type_survey(counted(blanked, "rows_judged"), states, localized=False, carry=carry)
 
 
+def name_counts(bronze: DataFrame, states: States) -> DataFrame:
+    """The ``n_rows`` of each state code and name key, readable or not. Each spelling is normalized only once."""
+    spellings = bronze.groupBy("estado", "municipio").agg(*named(n_rows="count(*)"))
+    return _with_name_key(spellings, states).groupBy(*NAME_KEY).agg(*named(n_rows="sum(n_rows)"))
+
+
 def with_aliases(bronze: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     """Fill the null cells of stored bronze rows from columns that their files named otherwise.
 
@@ -141,7 +147,10 @@ def current_prices(resolved: DataFrame) -> DataFrame:
         "uf_sigla",
     )
     priced = resolved.where(all_present(*PRICE_KEY, "preco_medio_revenda"))
-    return greatest_row(priced.select(*PRICE_KEY, "uf_sigla", *figures, "ingested_at"), PRICE_KEY, precedence)
+    # A sort compares whole rows only where its first column ties, so one number that tells most keys apart leads.
+    lead = "shiftleft(bigint(codigo_ibge), 16) | (hash(produto, data_inicial) & 65535) AS _lead"
+    rows = priced.selectExpr(*PRICE_KEY, "uf_sigla", *figures, "ingested_at", lead)
+    return greatest_row(rows, ("_lead", *PRICE_KEY), precedence).drop("_lead")
 
 
 def wholesale_rows(bronze: DataFrame, states: States, carry: Sequence[str] = ()) -> DataFrame:
@@ -214,7 +223,7 @@ def _strict_cells(localized: bool) -> dict[str, Cell]:
 
 
 def _acceptable(localized: bool) -> str:
-    return " AND ".join(cell.acceptable for cell in _strict_cells(localized).values())
+    return all_acceptable(_strict_cells(localized).values())
 
 
 def _type_survey(acceptable: DataFrame, states: States, localized: bool, carry: Sequence[str] = ()) -> DataFrame:
@@ -230,14 +239,14 @@ def _type_survey(acceptable: DataFrame, states: States, localized: bool, carry:
         *(f"{cell.value_or_null} AS {name}" for name, cell in _lenient_cells(localized).items()),
     )
     # Figures and text are compiled apart. Together they exceed the largest method that the JVM optimizes.
-    return states.attach(counted(figures, "rows_typed")).selectExpr(
+    return _with_name_key(counted(figures, "rows_typed"), states).selectExpr(
         "data_inicial",
         "data_final",
         f"{label('regiao')} AS regiao",
         f"{label('estado')} AS uf_nome_raw",
         "uf_sigla",
         f"{label('municipio')} AS nome_municipio_raw",
-        f"{match_key('municipio')} AS nome_municipio_normalizado",
+        "nome_municipio_normalizado",
         f"{label('produto')} AS produto",
         "numero_postos_pesquisados",
         f"{trim('unidade_de_medida')} AS unidade_medida",
@@ -265,4 +274,5 @@ def _complete_quote() -> str:
 
 
 def _with_name_key(bronze: DataFrame, states: States) -> DataFrame:
-    return states.attach(bronze).selectExpr("*", f"{match_key('municipio')} AS nome_municipio_normalizado")
+    # A match key interrupts generated code. Made before the join, this one shares that cost with the state's key.
+    return states.attach(bronze.selectExpr("*", f"{match_key('municipio')} AS nome_municipio_normalizado"))

@@ -29,7 +29,8 @@ class Silver:
 
     def resolve(self, bronze: DataFrame) -> DataFrame:
         """Type and resolve any rows of the weekly or monthly survey, whether a batch or a stream."""
-        return self.municipalities.resolve(staging.typed_prices(bronze, self.states, self._strict))
+        typed = staging.typed_prices(bronze, self.states, self._strict)
+        return self.municipalities.resolve(typed, partial(staging.name_counts, bronze, self.states))
 
     def current_of(self, *products: str) -> DataFrame:
         """The ``current`` prices of some products. The rows of others are not even typed."""
@@ -76,7 +77,7 @@ class Silver:
     @cached_property
     def resolved(self) -> DataFrame:
         """The typed rows with their municipality, or flagged as unresolved."""
-        return self.municipalities.resolve(self.typed)
+        return self.resolve(self.raw("weekly_prices"))
 
     @cached_property
     def current(self) -> DataFrame:

@@ -8,6 +8,7 @@ from pumpwatch.domain import BOTTLED_GAS
 from pumpwatch.functions.sql import all_present, named, quote, quote_all
 from pumpwatch.functions.stats import exceeds_percent
 from pumpwatch.operators.joins import lookup_join
+from pumpwatch.operators.places import NAME_KEY, Municipalities
 from pumpwatch.runtime import materialize
 
 MAX_UNRESOLVED_PERCENT = 2
@@ -98,13 +99,22 @@ def check_price_consistency(typed: DataFrame) -> DataFrame:
     return broken.select("broken_rule", *_GRAIN, "preco_medio_revenda", "_source_file", "ingested_at")
 
 
-def load_quality(resolved: DataFrame, late_after_days: int = 14) -> DataFrame:
-    """Per UTC day of loading, the rows that were unresolved, implausible or late, and an ``alert`` flag."""
+def load_quality(typed: DataFrame, municipalities: Municipalities, late_after_days: int = 14) -> DataFrame:
+    """Per UTC day of loading, the rows that were unresolved, implausible or late, and an ``alert`` flag.
+
+    Rows are judged before they are matched, so that a large registry makes them shuffle two flags, not their figures.
+    """
+    judged = typed.selectExpr(
+        *NAME_KEY,
+        "date(ingested_at) AS load_day",
+        f"{implausible_price()} AS is_implausible",
+        f"datediff(date(ingested_at), data_final) > {late_after_days} AS is_late",
+    )
     counts = named(
         n_rows="count(*)",
         n_unresolved="count_if(municipio_nao_resolvido)",
-        n_out_of_range=f"count_if({implausible_price()})",
-        n_late=f"count_if(datediff(load_day, data_final) > {late_after_days})",
+        n_out_of_range="count_if(is_implausible)",
+        n_late="count_if(is_late)",
     )
-    days = resolved.selectExpr("*", "date(ingested_at) AS load_day").groupBy("load_day").agg(*counts)
+    days = municipalities.resolve(judged).groupBy("load_day").agg(*counts)
     return days.selectExpr("*", f"{exceeds_percent('n_unresolved', 'n_rows', MAX_UNRESOLVED_PERCENT)} AS alert")

@@ -44,7 +44,8 @@ def replay(
     writes = []
     for name, rows in tables.items():
         dealt = rows.selectExpr("*", f"pmod({row_hash(rows.columns)}, {deliveries}) AS delivery")
-        writes.append(partial(dealt.write.partitionBy("delivery").parquet, f"{folder.path}/pending/{name}"))
+        writer = dealt.write.option("compression", "zstd").partitionBy("delivery")
+        writes.append(partial(writer.parquet, f"{folder.path}/pending/{name}"))
         # A file without rows opens the inbox, so that even an empty table gives a batch and an output.
         writes.append(partial(empty_frame(spark, SCHEMAS[name]).write.parquet, f"{folder.path}/inbox/{name}"))
     with unsorted_writes(spark):

@@ -62,7 +62,8 @@ def state_prices(bronze: DataFrame, lake: Lake, every: str | None = None) -> lis
 
 def load_quality(bronze: DataFrame, lake: Lake, every: str | None = None) -> list[StreamingQuery]:
     """Keep each load day's counts of unresolved, implausible and late rows current."""
-    days, table = checks.load_quality(Silver(lake.read).resolve(bronze)), lake.table(LOAD_QUALITY)
+    silver, table = Silver(lake.read), lake.table(LOAD_QUALITY)
+    days = checks.load_quality(staging.typed_prices(bronze, silver.states), silver.municipalities)
     return [_start_aggregate(days, partial(_upsert, table, ["load_day"]), lake, LOAD_QUALITY, every)]
 
 

@@ -1,6 +1,10 @@
 """What a backfill of the daily load figures stores on its way."""
 
+import re
+
+from pumpwatch.operators.joins import BROADCAST_LIMIT_SETTING
 from pumpwatch.queries import streams
+from pumpwatch.streaming import inbox
 from tests.building import municipality, survey_row, write_tables
 
 
@@ -9,3 +13,19 @@ def test_daily_figures_are_backfilled_without_sorting_the_feed(spark, tmp_path,
     folder = write_tables(tmp_path, weekly_prices=rows, registry_snapshots=[municipality(1, "Vila Um")])
     assert streams.stream_quality_monitor(spark, folder).drop("load_day").collect() == [(6, 3, 2, 6, True)]
     assert not any(write.sorts for write in writes)
+
+
+def test_figures_are_not_shuffled_to_meet_a_large_registry(spark, tmp_path, no_broadcast, monkeypatch):
+    spark.conf.set(BROADCAST_LIMIT_SETTING, 200)
+    rows = [survey_row(name, price) for name in ("VILA UM", "NOWHERE") for price in (5, None, 30)]
+    registry = [municipality(code, "Vila Um") for code in (1, 2)]
+    folder = write_tables(tmp_path, weekly_prices=rows, registry_snapshots=registry)
+    run_to_end, started = inbox.run_to_end, []
+    monkeypatch.setattr(inbox, "run_to_end", lambda queries: started.extend(queries) or run_to_end(queries))
+    assert streams.stream_quality_monitor(spark, folder).drop("load_day").collect() == [(9, 3, 3, 9, True)]
+
+    step = started[0]._jsq.streamingQuery().lastExecution().optimizedPlan()
+    while step.nodeName() != "RepartitionByExpression":
+        step = step.children().head()
+    shuffled = set(re.findall(r"(\w+)#", step.output().toString()))
+    assert shuffled == {"uf_sigla", "nome_municipio_normalizado", "_salt", "load_day", "is_implausible", "is_late"}
